@@ -305,3 +305,49 @@ def build_models(spark: SparkSession, root: str) -> DataFrame:
 def ingest_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Landed price and post rows per outcome, a quick check of an ingest run."""
     return _decoded(spark, root).groupBy("topic", "outcome").agg(F.count(F.lit(1)).alias("messages"))
+
+
+# --- streaming jobs ------------------------------------------------------------
+
+def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Run the ingest stream over the stored topic log; return each message's outcome."""
+    from tickwatch.streaming import ingest
+
+    work = new_run_dir(spark, "stream_ingest")
+    messages = ingest.stored_messages(spark, tables.stream_path(root, "feed_messages"))
+    ingest.run_available(messages, f"{work}/ingest_log", f"{work}/checkpoint")
+    return ingest.outcomes(spark, f"{work}/ingest_log")
+
+
+def stream_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Run the refresh stream over the landing tables; return the newest gate report."""
+    from tickwatch.streaming import refresh as stream_refresh_job
+
+    work = new_run_dir(spark, "stream_refresh")
+    query = stream_refresh_job.start_stream_refresh(
+        spark,
+        tables.stream_path(root, "raw_market_prices"),
+        tables.stream_path(root, "raw_sentiment"),
+        f"{work}/marts",
+        f"{work}/checkpoint",
+        trigger={"availableNow": True},
+    )
+    query.awaitTermination()
+    return stream_refresh_job.latest_gate_report(spark, f"{work}/marts")
+
+
+def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Run the incremental panic-mart stream over the landing tables; return the published mart."""
+    from tickwatch.streaming import incremental
+
+    work = new_run_dir(spark, "incremental_refresh")
+    query = incremental.start_incremental(
+        spark,
+        tables.stream_path(root, "raw_market_prices"),
+        tables.stream_path(root, "raw_sentiment"),
+        f"{work}/marts",
+        f"{work}/checkpoint",
+        trigger={"availableNow": True},
+    )
+    query.awaitTermination()
+    return incremental.published_panic(spark, f"{work}/marts")

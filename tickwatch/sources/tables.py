@@ -16,6 +16,16 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(root: str, name: str) -> str:
+    """Path pattern a file stream can watch for relation ``name``.
+
+    A file stream watches a folder or a glob; the last character is written as a
+    one-letter class so the pattern matches ``<name>.parquet`` whether it is a
+    single file or a folder of part files.
+    """
+    return f"{root.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read relation ``name`` below ``root`` with its declared schema."""
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))

@@ -72,19 +72,22 @@ def _frame(w):
     return w.rowsBetween(-(FRAME_ROWS - 1), 0)
 
 
-def tick_series(stg_prices: DataFrame, plan: ChunkPlan = ChunkPlan()) -> DataFrame:
-    """Staged ticks with rolling mean, population deviation and prior price.
+def tick_series(
+    stg_prices: DataFrame, plan: ChunkPlan = ChunkPlan(), rolling_stats: bool = True
+) -> DataFrame:
+    """Staged ticks with the prior price and, unless ``rolling_stats`` is off, the
+    rolling mean and population deviation of the last five prices.
 
-    One window pass computes all three (they share partitioning and order).
+    One window pass computes all of them (they share partitioning and order).
     Keeps the series position columns for exact "latest row" picks.
     """
 
     def compute(w):
-        return {
-            "rolling_avg_price": F.avg("asset_price").over(_frame(w)),
-            "rolling_price_volatility": F.stddev_pop("asset_price").over(_frame(w)),
-            "prior_price": F.lag("asset_price").over(w),
-        }
+        cols = {"prior_price": F.lag("asset_price").over(w)}
+        if rolling_stats:
+            cols["rolling_avg_price"] = F.avg("asset_price").over(_frame(w))
+            cols["rolling_price_volatility"] = F.stddev_pop("asset_price").over(_frame(w))
+        return cols
 
     return rolling.rolling_apply(
         stg_prices.select(*STG_PRICE_COLUMNS), "asset_ticker", TICK_ORDER, compute, plan.width_micros
@@ -182,7 +185,7 @@ def panic_rows(
 def panic_with_position(
     stg_prices: DataFrame, stg_posts: DataFrame, plan: ChunkPlan = ChunkPlan()
 ) -> DataFrame:
-    ticks = tick_series(stg_prices, plan)
+    ticks = tick_series(stg_prices, plan, rolling_stats=False)
     minutes = minute_sentiment_keyed(stg_posts, plan)
     return panic_rows(ticks, minutes, chunked_join=True)
 

@@ -24,8 +24,8 @@ The chunked form used here keeps the exact row-frame semantics:
 The tails table holds ``lookback`` rows per non-empty chunk, so it grows with
 the number of chunks, not with the data. The chunk width is picked from
 cheap statistics so that the busiest ticker's chunks hold about
-``rows_per_chunk`` rows; when every ticker already fits, the plain window is
-used and the extra pass is skipped.
+``rows_per_chunk`` rows even if one ticker held every row; when all rows fit
+in one partition, the plain window is used and the extra pass is skipped.
 """
 
 from __future__ import annotations
@@ -74,24 +74,22 @@ def plan_chunk_width(
 ) -> int | None:
     """Chunk width in microseconds for the given (frame, key column, time column) series.
 
-    Runs one small aggregate per series (row count and time range per key,
-    partially aggregated before the shuffle) and returns a width, a whole
-    number of minutes, under which the busiest key's chunks hold about
-    ``rows_per_chunk`` rows on average. Returns None when every key already
-    fits in one partition, which selects the plain window. Several series
-    (ticks and posts) share one width so their chunks line up and joins on
+    Runs one global aggregate (row count and time range; no grouping, so no
+    shuffle) and sizes chunks as if a single key held every row: the width,
+    a whole number of minutes, gives about ``rows_per_chunk`` rows per chunk
+    even then, so a hot key is always split. Returns None when all rows fit
+    in one partition, which selects the plain window. Several series (ticks
+    and posts) share one width so their chunks line up and joins on
     (ticker, chunk, minute) need no further shuffle.
     """
     parts = None
-    for frame, key, ts in series:
-        stats = frame.groupBy(F.col(key).alias("k")).agg(
-            F.count(F.lit(1)).alias("n"),
-            F.min(ntz_micros(F.col(ts))).alias("lo"),
-            F.max(ntz_micros(F.col(ts))).alias("hi"),
-        )
-        parts = stats if parts is None else parts.unionByName(stats)
-    row = parts.agg(F.max("n").alias("n"), F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
-    if row is None or row["n"] is None or row["n"] <= rows_per_chunk or row["lo"] is None:
+    for frame, _key, ts in series:
+        times = frame.select(ntz_micros(F.col(ts)).alias("us"))
+        parts = times if parts is None else parts.unionByName(times)
+    row = parts.agg(
+        F.count(F.lit(1)).alias("n"), F.min("us").alias("lo"), F.max("us").alias("hi")
+    ).first()
+    if row is None or row["n"] <= rows_per_chunk or row["lo"] is None:
         return None
     span = max(int(row["hi"]) - int(row["lo"]) + 1, 1)
     width = span * rows_per_chunk // int(row["n"])

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tickwatch.functions.timecols import MICROS_PER_MINUTE, instant_ceil
 from tickwatch.operators import quality
-from tickwatch.schemas import PRICE_TOPIC, SENTIMENT_TOPIC
+from tickwatch.schemas import PRICE_TOPIC
+from tickwatch.sources import feed
 
 TRIGGER_MINUTES = 5
 
@@ -29,41 +30,32 @@ def _fails_any(df: DataFrame, rules: list[quality.Rule]):
     return cond
 
 
-def gate_timeline(decoded: DataFrame, trigger_minutes: int = TRIGGER_MINUTES) -> DataFrame:
+def gate_timeline(messages: DataFrame, trigger_minutes: int = TRIGGER_MINUTES) -> DataFrame:
+    """Per trigger: landed price and post rows so far, and whether the gate passes on them."""
     step = trigger_minutes * MICROS_PER_MINUTE
-    bucket = instant_ceil(F.col("broker_ts"), step).alias("trigger_time")
+    decoded = feed.decode(messages)
+    is_price = F.col("topic") == PRICE_TOPIC
     landed = decoded.filter(F.col("outcome") == "landed")
-
-    prices = landed.filter(F.col("topic") == PRICE_TOPIC)
-    stg_p = prices.select(
-        "broker_ts",
+    # Both feeds in one pass, under staging column names (the other feed's columns are null).
+    staged = landed.select(
+        instant_ceil(F.col("broker_ts"), step).alias("trigger_time"),
+        is_price.alias("_is_price"),
         F.col("timestamp").alias("fact_timestamp"),
-        F.col("ticker").alias("asset_ticker"),
+        F.when(is_price, F.col("ticker")).otherwise(F.col("asset_tag")).alias("asset_ticker"),
         F.col("price").alias("asset_price"),
         F.col("volume").alias("traded_volume"),
-    )
-    posts = landed.filter(F.col("topic") == SENTIMENT_TOPIC)
-    stg_s = posts.select(
-        "broker_ts",
-        F.col("timestamp").alias("fact_timestamp"),
-        F.col("asset_tag").alias("asset_ticker"),
         F.col("text_payload").alias("raw_text"),
         F.col("sentiment_score").alias("simulated_sentiment_score"),
-        F.col("source").alias("analytics_source"),
     )
-    per_bucket = stg_p.select(
-        bucket, F.lit(1).alias("m"), F.lit(0).alias("s"),
-        _fails_any(stg_p, quality.STAGING_PRICE_RULES).cast("int").alias("bad"),
-    ).unionByName(
-        stg_s.select(
-            bucket, F.lit(0).alias("m"), F.lit(1).alias("s"),
-            _fails_any(stg_s, quality.STAGING_SENTIMENT_RULES).cast("int").alias("bad"),
-        )
-    ).groupBy("trigger_time").agg(
-        F.sum("m").alias("m"), F.sum("s").alias("s"), F.sum("bad").alias("bad")
+    bad = F.when(
+        F.col("_is_price"), _fails_any(staged, quality.STAGING_PRICE_RULES)
+    ).otherwise(_fails_any(staged, quality.STAGING_SENTIMENT_RULES))
+    per_bucket = staged.groupBy("trigger_time").agg(
+        F.count_if(F.col("_is_price")).alias("m"),
+        F.count_if(~F.col("_is_price")).alias("s"),
+        F.count_if(bad).alias("bad"),
     )
-
-    extent = decoded.agg(
+    extent = messages.agg(
         instant_ceil(F.min("broker_ts"), step).alias("first"),
         instant_ceil(F.max("broker_ts"), step).alias("last"),
     )

@@ -33,8 +33,30 @@ def _plan(spark: SparkSession, root: str, prices: bool = True, posts: bool = Tru
     )
 
 
+class _Models:
+    """Staged inputs, one chunk plan and one tick series shared by a query's marts."""
+
+    def __init__(self, spark: SparkSession, root: str, rolling_stats: bool = True):
+        self.stg_prices = _stg_prices(spark, root)
+        self.stg_posts = _stg_posts(spark, root)
+        self.plan = marts.ChunkPlan.for_feeds(self.stg_prices, self.stg_posts)
+        self.ticks = marts.tick_series(self.stg_prices, self.plan, rolling_stats)
+
+    def minutes(self) -> DataFrame:
+        return marts.minute_sentiment_keyed(self.stg_posts, self.plan)
+
+    def panic_with_position(self) -> DataFrame:
+        return marts.panic_rows(self.ticks, self.minutes(), chunked_join=True)
+
+    def anomalies_with_position(self) -> DataFrame:
+        return marts.anomalies_from_series(self.ticks)
+
+    def dim(self) -> DataFrame:
+        return marts.dim_assets(self.stg_prices)
+
+
 def _decoded(spark: SparkSession, root: str) -> DataFrame:
-    return feed.decode(tables.feed_messages(spark, root))
+    return feed.decode(tables.spread(tables.feed_messages(spark, root)))
 
 
 # --- staging, intermediate relations and marts -------------------------------
@@ -102,13 +124,13 @@ def staging_sentiment_contract(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_tests(spark: SparkSession, root: str) -> DataFrame:
-    stg_p, stg_s = _stg_prices(spark, root), _stg_posts(spark, root)
+    m = _Models(spark, root)
     return quality.model_tests({
-        "stg_market_prices": stg_p,
-        "stg_sentiment": stg_s,
-        "dim_assets": marts.dim_assets(stg_p),
-        "fact_market_panic_index": fact_market_panic_index(spark, root),
-        "fact_market_anomalies": fact_market_anomalies(spark, root),
+        "stg_market_prices": m.stg_prices,
+        "stg_sentiment": m.stg_posts,
+        "dim_assets": m.dim(),
+        "fact_market_panic_index": marts.strip_position(m.panic_with_position()),
+        "fact_market_anomalies": marts.strip_position(m.anomalies_with_position()),
     })
 
 
@@ -180,19 +202,13 @@ def distinct_assets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def asset_scorecard(spark: SparkSession, root: str) -> DataFrame:
-    stg_p, stg_s = _stg_prices(spark, root), _stg_posts(spark, root)
-    plan = marts.ChunkPlan.for_feeds(stg_p, stg_s)
-    ticks = marts.tick_series(stg_p, plan)
-    panic = marts.panic_rows(ticks, marts.minute_sentiment_keyed(stg_s, plan), chunked_join=True)
-    return serving.asset_scorecard(marts.dim_assets(stg_p), marts.anomalies_from_series(ticks), panic)
+    m = _Models(spark, root)
+    return serving.asset_scorecard(m.dim(), m.anomalies_with_position(), m.panic_with_position())
 
 
 def sentiment_match_rate(spark: SparkSession, root: str) -> DataFrame:
-    stg_p, stg_s = _stg_prices(spark, root), _stg_posts(spark, root)
-    plan = marts.ChunkPlan.for_feeds(stg_p, stg_s)
-    return serving.sentiment_match_rate(
-        marts.tick_series(stg_p, plan), marts.minute_sentiment_keyed(stg_s, plan)
-    )
+    m = _Models(spark, root, rolling_stats=False)
+    return serving.sentiment_match_rate(m.ticks, m.minutes())
 
 
 def panic_distribution_approx(spark: SparkSession, root: str) -> DataFrame:
@@ -239,7 +255,7 @@ def ingest_resume(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gate_timeline(spark: SparkSession, root: str) -> DataFrame:
-    return timeline.gate_timeline(_decoded(spark, root))
+    return timeline.gate_timeline(tables.spread(tables.feed_messages(spark, root)))
 
 
 # --- sources, sinks and ad-hoc SQL ---------------------------------------------

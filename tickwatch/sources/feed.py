@@ -37,17 +37,13 @@ _DECIMAL_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 _ISO_TIME = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}(:\d{2}(\.\d+)?)?)(Z|z|[+-]\d{2}:?\d{2})?$"
 
 
-def _field(v: Column, name: str) -> Column:
-    return F.try_variant_get(v, f"$.{name}", "variant")
+_OFFSET = r"(Z|z|[+-]\d{2}:?\d{2})$"
+_NTZ_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
 def _jtype(v: Column, name: str) -> Column:
     """JSON type of a field: 'STRING', 'DECIMAL(..)', 'VOID' (null), ...; null when absent."""
-    return F.schema_of_variant(_field(v, name))
-
-
-def _present(jtype: Column) -> Column:
-    return jtype.isNotNull() & (jtype != F.lit("VOID"))
+    return F.schema_of_variant(F.try_variant_get(v, f"$.{name}", "variant"))
 
 
 def _is_number(jtype: Column) -> Column:
@@ -57,43 +53,20 @@ def _is_number(jtype: Column) -> Column:
     return cond
 
 
-def _string(v: Column, name: str) -> Column:
-    return F.try_variant_get(v, f"$.{name}", "string")
-
+def parse_iso_time(text: Column) -> Column:
+    """ISO-8601 text to a UTC zone-less timestamp; null when it does not parse.
 
-def _to_double(v: Column, name: str) -> tuple[Column, Column]:
-    """(value, uncastable) of a numeric field."""
-    jtype = _jtype(v, name)
-    text = _string(v, name)
-    from_number = F.try_variant_get(v, f"$.{name}", "double")
-    from_text = F.when(text.rlike(_DECIMAL_TEXT), F.trim(text).try_cast("double"))
-    value = (
-        F.when(_is_number(jtype), from_number)
-        .when(jtype == F.lit("STRING"), from_text)
-    )
-    return value, _present(jtype) & value.isNull()
+    The text is validated once; text without an offset is read as UTC by
+    appending 'Z', and the instant is turned into UTC wall time with epoch
+    arithmetic, so the session time zone never matters.
+    """
+    utc = F.when(text.rlike(_OFFSET), text).otherwise(F.concat(text, F.lit("Z")))
+    instant = F.when(text.rlike(_ISO_TIME), utc.try_cast("timestamp"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_NTZ_EPOCH))
 
 
-def parse_iso_time(text: Column) -> Column:
-    """ISO-8601 text to a UTC zone-less timestamp; null when it does not parse."""
-    date = F.regexp_extract(text, _ISO_TIME, 1)
-    clock = F.regexp_extract(text, _ISO_TIME, 2)
-    offset = F.regexp_extract(text, _ISO_TIME, 5)
-    local = F.when(text.rlike(_ISO_TIME), F.concat_ws(" ", date, clock).try_cast("timestamp_ntz"))
-    digits = F.regexp_replace(offset, ":", "")
-    sign = F.when(F.substring(digits, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    minutes = F.when(
-        F.length(digits) == 5,
-        sign * (F.substring(digits, 2, 2).cast("int") * 60 + F.substring(digits, 4, 2).cast("int")),
-    ).otherwise(F.lit(0))
-    return F.timestamp_add("MINUTE", -minutes, local)
-
-
-def _to_time(v: Column, name: str) -> tuple[Column, Column]:
-    """(value, uncastable) of a time field; only strings can convert."""
-    jtype = _jtype(v, name)
-    value = F.when(jtype == F.lit("STRING"), parse_iso_time(_string(v, name)))
-    return value, _present(jtype) & value.isNull()
+_NUMERIC_FIELDS = ("price", "volume", "sentiment_score")
+_TEXT_FIELDS = ("ticker", "asset_tag", "text_payload", "source")
 
 
 def decode(messages: DataFrame) -> DataFrame:
@@ -103,51 +76,88 @@ def decode(messages: DataFrame) -> DataFrame:
     ``ticker``, ``price``, ``volume`` (prices) and ``asset_tag``,
     ``text_payload``, ``sentiment_score``, ``source`` (posts). Landing columns
     are null for messages of the other feed.
+
+    The work is split into projections that each compute a value once: parse,
+    then read field types and texts, then convert, then decide the outcome.
+    Spark keeps these apart because each value is used several times.
     """
     text = F.when(F.expr("is_valid_utf8(msg_value)"), F.col("msg_value").cast("string"))
     parsed = messages.select(*ENVELOPE_COLUMNS, F.try_parse_json(text).alias("_v"))
+
     v = F.col("_v")
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-
-    ts, ts_bad = _to_time(v, "timestamp")
-    price, price_bad = _to_double(v, "price")
-    volume, volume_bad = _to_double(v, "volume")
-    score, score_bad = _to_double(v, "sentiment_score")
-    ticker_type = _jtype(v, "ticker")
-    ticker_text = _string(v, "ticker")
-    tag = _string(v, "asset_tag")
-    chosen = F.when(
-        (ticker_type == F.lit("STRING")) & (ticker_text != F.lit("")), ticker_text
-    ).otherwise(tag)
+    fields = parsed.select(
+        *ENVELOPE_COLUMNS,
+        F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)).alias("_is_object"),
+        _jtype(v, "timestamp").alias("_t_timestamp"),
+        F.try_variant_get(v, "$.timestamp", "string").alias("_s_timestamp"),
+        *[_jtype(v, f).alias(f"_t_{f}") for f in _NUMERIC_FIELDS + ("ticker",)],
+        *[F.try_variant_get(v, f"$.{f}", "string").alias(f"_s_{f}") for f in _NUMERIC_FIELDS + _TEXT_FIELDS],
+        *[F.try_variant_get(v, f"$.{f}", "double").alias(f"_n_{f}") for f in _NUMERIC_FIELDS],
+    )
+
+    def present(name: str) -> Column:
+        t = F.col(f"_t_{name}")
+        return t.isNotNull() & (t != F.lit("VOID"))
+
+    def number(name: str) -> Column:
+        t, s = F.col(f"_t_{name}"), F.col(f"_s_{name}")
+        return (
+            F.when(_is_number(t), F.col(f"_n_{name}"))
+            .when((t == F.lit("STRING")) & s.rlike(_DECIMAL_TEXT), F.trim(s).try_cast("double"))
+        )
+
+    ticker_text = F.col("_s_ticker")
+    converted = fields.select(
+        *ENVELOPE_COLUMNS,
+        "_is_object",
+        *[present(f).alias(f"_p_{f}") for f in ("timestamp",) + _NUMERIC_FIELDS],
+        F.when(F.col("_t_timestamp") == F.lit("STRING"), parse_iso_time(F.col("_s_timestamp"))).alias("timestamp"),
+        *[number(f).alias(f"_c_{f}") for f in _NUMERIC_FIELDS],
+        F.when(
+            (F.col("_t_ticker") == F.lit("STRING")) & (ticker_text != F.lit("")), ticker_text
+        ).otherwise(F.col("_s_asset_tag")).alias("_chosen"),
+        *[F.col(f"_s_{f}") for f in ("asset_tag", "text_payload", "source")],
+    )
+
+    def bad(name: str) -> Column:
+        value = F.col("timestamp") if name == "timestamp" else F.col(f"_c_{name}")
+        return F.col(f"_p_{name}") & value.isNull()
 
     topic = F.col("topic")
     is_price = topic == F.lit(PRICE_TOPIC)
     is_post = topic == F.lit(SENTIMENT_TOPIC)
     reason = (
-        F.when(~is_object, F.lit("bad_json"))
-        .when(is_price & chosen.isNull(), F.lit("no_ticker"))
-        .when(is_price & (ts_bad | price_bad | volume_bad), F.lit("uncastable"))
-        .when(is_post & (ts_bad | score_bad), F.lit("uncastable"))
+        F.when(~F.col("_is_object"), F.lit("bad_json"))
+        .when(is_price & F.col("_chosen").isNull(), F.lit("no_ticker"))
+        .when(is_price & (bad("timestamp") | bad("price") | bad("volume")), F.lit("uncastable"))
+        .when(is_post & (bad("timestamp") | bad("sentiment_score")), F.lit("uncastable"))
         .when(~(is_price | is_post), F.lit("unknown_topic"))
     )
+    decided = converted.select("*", reason.alias("reason"))
+    r = F.col("reason")
     outcome = (
-        F.when(reason.isNull(), F.lit("landed"))
-        .when(reason == F.lit("no_ticker"), F.lit("dropped"))
+        F.when(r.isNull(), F.lit("landed"))
+        .when(r == F.lit("no_ticker"), F.lit("dropped"))
         .otherwise(F.lit("rejected"))
     )
-    return parsed.select(
-        *ENVELOPE_COLUMNS,
+    values = F.struct(
         outcome.alias("outcome"),
-        reason.alias("reason"),
-        ts.alias("timestamp"),
-        F.when(is_price, chosen).alias("ticker"),
-        F.when(is_price, price).alias("price"),
-        F.when(is_price, volume).alias("volume"),
-        F.when(is_post, tag).alias("asset_tag"),
-        F.when(is_post, _string(v, "text_payload")).alias("text_payload"),
-        F.when(is_post, score).alias("sentiment_score"),
-        F.when(is_post, _string(v, "source")).alias("source"),
+        F.col("reason").alias("reason"),
+        F.col("timestamp").alias("timestamp"),
+        F.when(is_price, F.col("_chosen")).alias("ticker"),
+        F.when(is_price, F.col("_c_price")).alias("price"),
+        F.when(is_price, F.col("_c_volume")).alias("volume"),
+        F.when(is_post, F.col("_s_asset_tag")).alias("asset_tag"),
+        F.when(is_post, F.col("_s_text_payload")).alias("text_payload"),
+        F.when(is_post, F.col("_c_sentiment_score")).alias("sentiment_score"),
+        F.when(is_post, F.col("_s_source")).alias("source"),
     )
+    # The decoded values leave through a one-row generator. A later filter on
+    # ``outcome`` (landed rows, rejects) then tests the computed value; without
+    # this boundary the optimizer would push such a filter below the
+    # projections and re-derive every field from the JSON inside the filter.
+    # Filters on envelope columns (``topic``) still reach the scan.
+    return decided.select(*ENVELOPE_COLUMNS, F.inline(F.array(values)))
 
 
 def outcomes(decoded: DataFrame) -> DataFrame:

@@ -47,6 +47,20 @@ def consumer_offsets(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "consumer_offsets")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Rebalance an input that reads as fewer partitions than the session has task slots.
+
+    A few large files with single row groups scan as one task each; CPU-heavy
+    per-row work (JSON decoding) then runs on a handful of cores. Inputs that
+    already have enough partitions (any large table) are returned unchanged,
+    so no shuffle is added at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
+
+
 def source_select(
     spark: SparkSession,
     root: str,

@@ -125,3 +125,54 @@ def ingest_resume(messages: DataFrame, offsets: DataFrame, group: str = "landing
         "end_offset",
         (F.col("end_offset") - start).alias("to_read"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Oracle SQL (DuckDB) over the topic and commit logs, used by the tests.
+
+_EXTENTS_SQL = """
+select topic, kafka_partition, min(kafka_offset) as oldest_offset,
+       max(kafka_offset) + 1 as end_offset
+from feed_messages group by topic, kafka_partition
+"""
+
+_LATEST_COMMITS_SQL = """
+select consumer_group, topic, kafka_partition, committed_offset from (
+  select *, row_number() over (
+      partition by consumer_group, topic, kafka_partition
+      order by committed_at desc, committed_offset desc) as rn
+  from consumer_offsets) where rn = 1
+"""
+
+CONSUMER_LAG_SQL = f"""
+with e as ({_EXTENTS_SQL}), c as ({_LATEST_COMMITS_SQL}),
+g as (select distinct consumer_group from consumer_offsets)
+select g.consumer_group, e.topic, e.kafka_partition, c.committed_offset, e.end_offset,
+       e.end_offset - c.committed_offset as lag
+from g cross join e
+left join c on c.consumer_group = g.consumer_group and c.topic = e.topic
+           and c.kafka_partition = e.kafka_partition
+"""
+
+INGEST_RESUME_SQL = f"""
+with e as ({_EXTENTS_SQL}),
+c as (select * from ({_LATEST_COMMITS_SQL}) where consumer_group = 'landing_sink'),
+s as (
+  select e.*, case when c.committed_offset between e.oldest_offset and e.end_offset
+                   then c.committed_offset else e.end_offset end as start_offset
+  from e left join c on c.topic = e.topic and c.kafka_partition = e.kafka_partition
+)
+select topic, kafka_partition, oldest_offset, start_offset, end_offset,
+       end_offset - start_offset as to_read
+from s
+"""
+
+REPLAY_DUPLICATES_SQL = """
+select topic, kafka_partition, kafka_offset, copies from (
+  select topic, kafka_partition, kafka_offset,
+         count(*) over (partition by topic, msg_key, msg_value) as copies,
+         row_number() over (partition by topic, msg_key, msg_value
+                            order by broker_ts, kafka_partition, kafka_offset) as rn
+  from feed_messages where msg_value is not null and octet_length(msg_value) > 0
+) where rn = 1 and copies >= 2
+"""

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwatch.functions import scoring
@@ -148,26 +148,40 @@ def dim_assets(stg_prices: DataFrame) -> DataFrame:
     )
 
 
-def panic_rows(
-    ticks: DataFrame, minutes: DataFrame, chunked_join: bool
-) -> DataFrame:
-    """Join ticks to minute sentiment and score them; keeps series position columns.
+def attach_minute_sentiment(ticks: DataFrame, minutes: DataFrame) -> DataFrame:
+    """Ticks with the rolling score of their (ticker, minute), as ``_m_score`` and ``_m_found``.
 
-    With a shared chunk plan the join key includes the chunk, which both sides
-    are already partitioned by after their windows, so Spark joins them
-    without another shuffle of the tick table.
+    Works as a left join on (ticker, minute) in which null keys never match. It
+    is written as a union of tick rows and minute rows followed by a window
+    over (ticker, chunk, minute): both inputs come out of their series windows
+    hash-partitioned by (ticker, chunk), the union keeps that partitioning and
+    a window on a superset of those keys needs no exchange. A join would
+    shuffle the whole tick table again on (ticker, minute, chunk).
     """
-    t = ticks.withColumn("_minute", minute_floor(F.col("fact_timestamp")))
+    minute = F.col("_minute")
+    t = ticks.withColumn("_minute", minute_floor(F.col("fact_timestamp"))).withColumn(
+        "_is_tick", F.lit(True)
+    )
     m = minutes.select(
-        F.col("asset_ticker").alias("_m_ticker"),
-        F.col(rolling.CHUNK).alias("_m_chunk"),
-        F.col("sentiment_minute").alias("_m_minute"),
-        F.col("rolling_sentiment_score").alias("_m_score"),
+        "asset_ticker",
+        rolling.CHUNK,
+        F.col("sentiment_minute").alias("_minute"),
+        F.col("rolling_sentiment_score").alias("_m_value"),
+        F.lit(False).alias("_is_tick"),
     )
-    cond = [t["asset_ticker"] == m["_m_ticker"], t["_minute"] == m["_m_minute"]]
-    if chunked_join:
-        cond.append(t[rolling.CHUNK] == m["_m_chunk"])
-    joined = t.join(m, cond, "left")
+    both = t.unionByName(m, allowMissingColumns=True)
+    same_minute = Window.partitionBy("asset_ticker", rolling.CHUNK, "_minute")
+    keyed = F.col("asset_ticker").isNotNull() & minute.isNotNull()
+    return both.select(
+        "*",
+        F.when(keyed, F.max("_m_value").over(same_minute)).alias("_m_score"),
+        (keyed & (F.count_if(~F.col("_is_tick")).over(same_minute) > 0)).alias("_m_found"),
+    ).filter(F.col("_is_tick")).drop("_is_tick", "_m_value", "_minute")
+
+
+def panic_rows(ticks: DataFrame, minutes: DataFrame) -> DataFrame:
+    """Score ticks against minute sentiment of the same chunk plan; keeps series positions."""
+    joined = attach_minute_sentiment(ticks, minutes)
     score = F.coalesce(F.col("_m_score"), F.lit(0.0))
     drop = scoring.price_drop_ratio(F.col("prior_price"), F.col("asset_price"))
     return joined.select(
@@ -187,7 +201,7 @@ def panic_with_position(
 ) -> DataFrame:
     ticks = tick_series(stg_prices, plan, rolling_stats=False)
     minutes = minute_sentiment_keyed(stg_posts, plan)
-    return panic_rows(ticks, minutes, chunked_join=True)
+    return panic_rows(ticks, minutes)
 
 
 def fact_market_panic_index(

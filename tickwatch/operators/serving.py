@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwatch.functions import scoring
-from tickwatch.functions.timecols import minute_floor
 from tickwatch.operators import rolling
 from tickwatch.operators.marts import (
     ANOMALY_CTES,
@@ -25,6 +24,7 @@ from tickwatch.operators.marts import (
     PANIC_COLUMNS,
     PANIC_CTES,
     STAGING_CTES,
+    attach_minute_sentiment,
 )
 
 PANIC_FEED_ROWS = 200
@@ -209,27 +209,13 @@ def sentiment_match_rate(ticks: DataFrame, minutes_keyed: DataFrame) -> DataFram
     """Per ticker, ticks whose (ticker, minute) has minute sentiment, and their share.
 
     ``ticks`` is :func:`tick_series` output and ``minutes_keyed`` the matching
-    :func:`minute_sentiment_keyed`, both under one chunk plan, so the join is
-    co-partitioned. Null keys never match.
+    :func:`minute_sentiment_keyed`, both under one chunk plan, so the match
+    needs no further shuffle. Null keys never match.
     """
-    t = ticks.select("asset_ticker", rolling.CHUNK, minute_floor(F.col("fact_timestamp")).alias("_minute"))
-    m = minutes_keyed.select(
-        F.col("asset_ticker").alias("_m_ticker"),
-        F.col(rolling.CHUNK).alias("_m_chunk"),
-        F.col("sentiment_minute").alias("_m_minute"),
-    )
-    joined = t.join(
-        m,
-        [
-            t["asset_ticker"] == m["_m_ticker"],
-            t[rolling.CHUNK] == m["_m_chunk"],
-            t["_minute"] == m["_m_minute"],
-        ],
-        "left",
-    )
-    agg = joined.groupBy("asset_ticker").agg(
+    matched = attach_minute_sentiment(ticks, minutes_keyed)
+    agg = matched.groupBy("asset_ticker").agg(
         F.count(F.lit(1)).alias("ticks"),
-        F.count(F.col("_m_ticker")).alias("matched_ticks"),
+        F.count_if(F.col("_m_found")).alias("matched_ticks"),
     )
     return agg.select(
         "asset_ticker", "ticks", "matched_ticks",

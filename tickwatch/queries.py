@@ -46,7 +46,7 @@ class _Models:
         return marts.minute_sentiment_keyed(self.stg_posts, self.plan)
 
     def panic_with_position(self) -> DataFrame:
-        return marts.panic_rows(self.ticks, self.minutes(), chunked_join=True)
+        return marts.panic_rows(self.ticks, self.minutes())
 
     def anomalies_with_position(self) -> DataFrame:
         return marts.anomalies_from_series(self.ticks)

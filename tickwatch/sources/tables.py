@@ -89,3 +89,7 @@ def landing_append(df: DataFrame, root: str, name: str) -> None:
     df.select(*schemas.LANDING[name].fieldNames()).write.mode("append").parquet(
         table_path(root, name)
     )
+
+
+# Oracle SQL (DuckDB) of the default scan: the price landing table unchanged.
+SOURCE_SELECT_SQL = "select * from raw_market_prices"

@@ -156,8 +156,8 @@ def update_once(
     stg_posts = recent_posts.drop("_is_new")
     panic = marts.strip_position(
         marts.panic_rows(
-            marts.tick_series(stg_ticks, plan), marts.minute_sentiment_keyed(stg_posts, plan),
-            chunked_join=True,
+            marts.tick_series(stg_ticks, plan, rolling_stats=False),
+            marts.minute_sentiment_keyed(stg_posts, plan),
         )
     ).select(*marts.PANIC_COLUMNS)
     day = F.to_date(F.col("fact_timestamp")).cast("string")

@@ -76,3 +76,93 @@ def gate_timeline(messages: DataFrame, trigger_minutes: int = TRIGGER_MINUTES) -
         F.sum("s").over(running).cast("long").alias("sentiment_rows"),
         (F.sum("bad").over(running) == 0).alias("passed"),
     )
+
+
+_TICK_KEY = ["asset_ticker", "fact_timestamp", "asset_price", "traded_volume"]
+
+
+def _landed_staging(decoded: DataFrame, cutoff=None) -> tuple[DataFrame, DataFrame]:
+    rows = decoded.filter(F.col("outcome") == "landed")
+    if cutoff is not None:
+        rows = rows.filter(F.col("broker_ts") <= cutoff)
+    prices = rows.filter(F.col("topic") == PRICE_TOPIC).select(
+        F.col("timestamp").alias("fact_timestamp"),
+        F.col("ticker").alias("asset_ticker"),
+        F.col("price").alias("asset_price"),
+        F.col("volume").alias("traded_volume"),
+    )
+    posts = rows.filter(F.col("topic") != PRICE_TOPIC).select(
+        F.col("timestamp").alias("fact_timestamp"),
+        F.col("asset_tag").alias("asset_ticker"),
+        F.col("text_payload").alias("raw_text"),
+        F.col("sentiment_score").alias("simulated_sentiment_score"),
+        F.col("source").alias("analytics_source"),
+    )
+    return prices, posts
+
+
+def halfway_trigger(messages: DataFrame, trigger_minutes: int = TRIGGER_MINUTES):
+    """The refresh trigger halfway through the topic log (a default 'earlier refresh')."""
+    step = trigger_minutes * MICROS_PER_MINUTE
+    row = messages.agg(
+        ((F.unix_micros(F.min("broker_ts")) + F.unix_micros(F.max("broker_ts"))) / 2)
+        .cast("long").alias("mid")
+    ).first()
+    if row["mid"] is None:
+        return None
+    mid = int(row["mid"])
+    return mid + (-mid) % step
+
+
+def late_row_restatements(messages: DataFrame, earlier_micros: int | None = None) -> DataFrame:
+    """Panic-mart values that changed between an earlier refresh and the final one.
+
+    The earlier refresh is the mart over the rows landed from messages appended
+    at or before the trigger ``earlier_micros`` (epoch microseconds; default:
+    the trigger halfway through the log); the final one uses every landed row.
+    Late ticks change the drop of the next tick and up to four volatility
+    rows; late posts change rolling scores and so whole minutes of ticks.
+
+    The two marts are compared as multisets of (ticker, time, price, volume,
+    index): each output row is one such value with its row count in either
+    mart, kept where the counts differ and the tick already existed at the
+    earlier refresh. A changed tick therefore shows its old value (present
+    earlier, gone later) and its new one. Only grouped counts and joins on the
+    full key are used, so repeated ticks never gather in one task.
+    """
+    from tickwatch.operators import marts
+
+    decoded = feed.decode(messages)
+    if earlier_micros is None:
+        earlier_micros = halfway_trigger(messages)
+    cutoff = F.timestamp_micros(F.lit(earlier_micros))
+
+    def mart(prices: DataFrame, posts: DataFrame) -> DataFrame:
+        plan = marts.ChunkPlan.for_feeds(prices, posts)
+        return marts.strip_position(
+            marts.panic_rows(
+                marts.tick_series(prices, plan, rolling_stats=False),
+                marts.minute_sentiment_keyed(posts, plan),
+            )
+        )
+
+    key = _TICK_KEY + ["market_panic_index"]
+    early = mart(*_landed_staging(decoded, cutoff)).groupBy(*key).agg(
+        F.count(F.lit(1)).alias("earlier_rows")
+    )
+    final = mart(*_landed_staging(decoded)).groupBy(*key).agg(
+        F.count(F.lit(1)).alias("final_rows")
+    )
+    diff = early.join(final, [early[c].eqNullSafe(final[c]) for c in key], "full_outer").select(
+        *[F.coalesce(early[c], final[c]).alias(c) for c in key],
+        F.coalesce(F.col("earlier_rows"), F.lit(0)).alias("earlier_rows"),
+        F.coalesce(F.col("final_rows"), F.lit(0)).alias("final_rows"),
+    ).filter(F.col("earlier_rows") != F.col("final_rows"))
+    existed = early.select(*_TICK_KEY).distinct()
+    kept = diff.join(existed, [diff[c].eqNullSafe(existed[c]) for c in _TICK_KEY], "left_semi")
+    return kept.select(
+        F.timestamp_micros(F.lit(earlier_micros)).alias("earlier_refresh"),
+        *key,
+        F.col("earlier_rows").cast("long").alias("earlier_rows"),
+        F.col("final_rows").cast("long").alias("final_rows"),
+    )

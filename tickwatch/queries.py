@@ -254,6 +254,10 @@ def ingest_resume(spark: SparkSession, root: str) -> DataFrame:
     return feedops.ingest_resume(tables.feed_messages(spark, root), tables.consumer_offsets(spark, root))
 
 
+def late_row_restatements(spark: SparkSession, root: str) -> DataFrame:
+    return timeline.late_row_restatements(tables.spread(tables.feed_messages(spark, root)))
+
+
 def gate_timeline(spark: SparkSession, root: str) -> DataFrame:
     return timeline.gate_timeline(tables.spread(tables.feed_messages(spark, root)))
 

@@ -8,6 +8,7 @@ field and empty text is a quoted empty field, so the two round-trip apart.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickwatch import schemas
 
@@ -15,30 +16,35 @@ _CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "encoding": "UTF-8",
-    "mode": "FAILFAST",
 }
+# Spark reads a quoted empty field as null unless it is given another value
+# for it. U+FFFF is a Unicode noncharacter, reserved for internal use and
+# absent from interchanged text, so it marks empty text while reading and is
+# turned back into '' right after.
+_EMPTY_MARK = "\uffff"
+_WRITE_OPTIONS = {**_CSV_OPTIONS, "emptyValue": '""', "quoteAll": "false"}
+_READ_OPTIONS = {**_CSV_OPTIONS, "emptyValue": _EMPTY_MARK, "multiLine": "true", "mode": "FAILFAST"}
 
 
 def write_seed(df: DataFrame, path: str) -> None:
     """Write rows as one headed CSV file set (the seed format)."""
-    (
-        df.write.mode("errorifexists")
-        .options(**{k: v for k, v in _CSV_OPTIONS.items() if k not in ("multiLine", "mode")})
-        .option("quoteAll", "false")
-        .csv(path)
-    )
+    df.write.mode("errorifexists").options(**_WRITE_OPTIONS).csv(path)
 
 
 def read_seed(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Load a seed CSV for landing table ``name`` with its declared schema."""
-    return spark.read.schema(schemas.LANDING[name]).options(**_CSV_OPTIONS).csv(path)
+    schema = schemas.LANDING[name]
+    raw = spark.read.schema(schema).options(**_READ_OPTIONS).csv(path)
+    return raw.select(*[
+        F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if f.dataType.typeName() == "string" else F.col(f.name)
+        for f in schema.fields
+    ])
 
 
 def seed_load(spark: SparkSession, seed_paths: dict[str, str], landing_root: str) -> dict[str, DataFrame]:

@@ -39,6 +39,9 @@ from tickwatch.functions.timecols import MICROS_PER_MINUTE, floor_div, ntz_micro
 
 CHUNK = "_series_chunk"
 POS = "_series_pos"
+# True on a chunk's last row and on its last row with a non-null time: the only
+# candidates for a ticker's "latest row" (latest time, null times oldest).
+LATEST_CANDIDATE = "_series_latest_candidate"
 _CTX = "_series_context"
 _TAIL_RANK = "_series_tail_rank"
 _PREV_CHUNK = "_series_prev_chunk"
@@ -125,11 +128,15 @@ def rolling_apply(
         )
     w = Window.partitionBy(key, CHUNK).orderBy(F.col(_CTX).desc(), *ascending(order))
     added = compute(w)
+    ts = F.col(order[0])
+    is_last = F.lead(F.lit(True)).over(w).isNull()
+    last_timed = ts.isNotNull() & F.lead(ts).over(w).isNull()
     out = rows.select(
         *[F.col(c) for c in columns],
         F.col(CHUNK),
         F.col(_CTX),
         F.row_number().over(w).alias(POS),
+        (is_last | last_timed).alias(LATEST_CANDIDATE),
         *[expr.alias(name) for name, expr in added.items()],
     )
     return out.filter(~F.col(_CTX)).drop(_CTX)

@@ -78,8 +78,13 @@ def series_latest_key() -> Column:
 
 
 def latest_per_asset(panic_with_pos: DataFrame) -> DataFrame:
-    """Newest panic row of each ticker, sorted by ticker, with ``rn`` (always 1)."""
-    latest = panic_with_pos.groupBy("asset_ticker").agg(
+    """Newest panic row of each ticker, sorted by ticker, with ``rn`` (always 1).
+
+    Only the rows the series window flagged as candidates (about two per
+    chunk) enter the per-ticker pick, so the aggregate is tiny.
+    """
+    candidates = panic_with_pos.filter(F.col(rolling.LATEST_CANDIDATE))
+    latest = candidates.groupBy("asset_ticker").agg(
         F.max_by(F.struct(*PANIC_COLUMNS), series_latest_key()).alias("r")
     )
     return latest.select(
@@ -181,12 +186,16 @@ def asset_scorecard(
     dim: DataFrame, anomalies_with_pos: DataFrame, panic_with_pos: DataFrame
 ) -> DataFrame:
     """Per asset: name, tick and anomaly counts, latest panic index and volatility."""
+    candidate = F.col(rolling.LATEST_CANDIDATE)
     ticks = anomalies_with_pos.groupBy("asset_ticker").agg(
         F.count(F.lit(1)).alias("tick_count"),
         F.count_if(F.col("is_structural_anomaly")).alias("anomaly_count"),
-        F.max_by(F.col("local_volatility_score"), series_latest_key()).alias("latest_volatility"),
+        F.max_by(
+            F.when(candidate, F.col("local_volatility_score")),
+            F.when(candidate, series_latest_key()),
+        ).alias("latest_volatility"),
     )
-    panic = panic_with_pos.groupBy("asset_ticker").agg(
+    panic = panic_with_pos.filter(candidate).groupBy("asset_ticker").agg(
         F.max_by(F.col("market_panic_index"), series_latest_key()).alias("latest_panic_index")
     )
     t = ticks.withColumnRenamed("asset_ticker", "_t_ticker")

@@ -125,19 +125,21 @@ def odd_series(spark):
     return spark.createDataFrame(rows, "fact_timestamp timestamp_ntz, asset_ticker string, asset_price double, traded_volume double")
 
 
-@pytest.mark.parametrize("width_minutes", [1, 2, 7, 600])
-def test_chunked_equals_plain_ticks(spark, width_minutes):
+@pytest.mark.parametrize("width_seconds", [1, 7, 60, 120, 420, 36000])
+def test_chunked_equals_plain_ticks(spark, width_seconds):
     stg = odd_series(spark)
     plain = marts.fact_market_anomalies(stg, marts.ChunkPlan()).toPandas()
-    chunked = marts.fact_market_anomalies(stg, marts.ChunkPlan(width_minutes * 60_000_000)).toPandas()
+    chunked = marts.fact_market_anomalies(stg, marts.ChunkPlan(width_seconds * 1_000_000)).toPandas()
     assert_same_rows(chunked, plain)
 
 
-def test_chunked_equals_plain_on_tables(spark, sf001):
+@pytest.mark.parametrize("rows_per_chunk", [40, 5000])
+def test_chunked_equals_plain_on_tables(spark, sf001, rows_per_chunk):
     stg_p = staging.stg_market_prices(tables.raw_market_prices(spark, sf001))
     stg_s = staging.stg_sentiment(tables.raw_sentiment(spark, sf001))
-    plan = marts.ChunkPlan.for_feeds(stg_p, stg_s, rows_per_chunk=40)
+    plan = marts.ChunkPlan.for_feeds(stg_p, stg_s, rows_per_chunk=rows_per_chunk)
     assert plan.width_micros is not None
+    assert plan.minute_aligned == (rows_per_chunk == 5000)
     for build in (
         lambda p: marts.fact_market_panic_index(stg_p, stg_s, p),
         lambda p: marts.int_sentiment_scores(stg_s, p),

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwatch.functions import scoring
-from tickwatch.functions.timecols import minute_floor
+from tickwatch.functions.timecols import MICROS_PER_MINUTE, minute_floor
 from tickwatch.operators import rolling
 from tickwatch.operators.staging import STG_MARKET_PRICES_SQL, STG_SENTIMENT_SQL
 
@@ -53,6 +53,11 @@ class ChunkPlan:
 
     width_micros: int | None = None
 
+    @property
+    def minute_aligned(self) -> bool:
+        """True when every minute lies inside one chunk (plain, or whole-minute widths)."""
+        return self.width_micros is None or self.width_micros % MICROS_PER_MINUTE == 0
+
     @classmethod
     def for_feeds(
         cls,
@@ -95,7 +100,9 @@ def tick_series(
 
 
 def post_series(stg_posts: DataFrame, plan: ChunkPlan = ChunkPlan()) -> DataFrame:
-    """Staged posts with the rolling score and a last-post-of-its-minute flag."""
+    """Staged posts with the rolling score and a flag on the last post of its
+    minute within its chunk (the minute's last post overall when minutes do
+    not cross chunks)."""
 
     def compute(w):
         minute = minute_floor(F.col("fact_timestamp"))
@@ -104,7 +111,7 @@ def post_series(stg_posts: DataFrame, plan: ChunkPlan = ChunkPlan()) -> DataFram
         return {
             "rolling_sentiment_score": F.avg("simulated_sentiment_score").over(_frame(w)),
             "sentiment_minute": minute,
-            "_last_in_minute": is_final | ~next_minute.eqNullSafe(minute),
+            "_minute_candidate": is_final | ~next_minute.eqNullSafe(minute),
         }
 
     return rolling.rolling_apply(
@@ -123,13 +130,30 @@ def int_sentiment_scores(stg_posts: DataFrame, plan: ChunkPlan = ChunkPlan()) ->
 
 
 def minute_sentiment_keyed(stg_posts: DataFrame, plan: ChunkPlan = ChunkPlan()) -> DataFrame:
-    """Minute sentiment with its chunk id, so it joins ticks of the same plan co-partitioned.
-
-    The last post of a minute is found with ``lead`` inside the series window,
-    so this needs no shuffle beyond the window's own.
+    """Minute sentiment with the chunk id of its minute (null for sub-minute chunks).
+
+    When minutes lie inside chunks, the last post of a minute is found with
+    ``lead`` inside the series window and needs no shuffle beyond the
+    window's own; the result stays partitioned like the tick series of the
+    same plan. With sub-minute chunks, each chunk proposes the last post it
+    holds of every minute and a grouped ``max_by`` over those few candidates
+    (partially aggregated) keeps the latest per (ticker, minute).
     """
-    return post_series(stg_posts, plan).filter(F.col("_last_in_minute")).select(
-        "asset_ticker", rolling.CHUNK, "sentiment_minute", "rolling_sentiment_score"
+    candidates = post_series(stg_posts, plan).filter(F.col("_minute_candidate"))
+    if plan.minute_aligned:
+        return candidates.select(
+            "asset_ticker", rolling.CHUNK, "sentiment_minute", "rolling_sentiment_score"
+        )
+    picked = candidates.groupBy("asset_ticker", "sentiment_minute").agg(
+        F.max_by("rolling_sentiment_score", F.struct(rolling.CHUNK, rolling.POS)).alias(
+            "rolling_sentiment_score"
+        )
+    )
+    return picked.select(
+        "asset_ticker",
+        F.lit(None).cast("long").alias(rolling.CHUNK),
+        "sentiment_minute",
+        "rolling_sentiment_score",
     )
 
 
@@ -148,20 +172,33 @@ def dim_assets(stg_prices: DataFrame) -> DataFrame:
     )
 
 
-def attach_minute_sentiment(ticks: DataFrame, minutes: DataFrame) -> DataFrame:
+def attach_minute_sentiment(ticks: DataFrame, minutes: DataFrame, plan: ChunkPlan) -> DataFrame:
     """Ticks with the rolling score of their (ticker, minute), as ``_m_score`` and ``_m_found``.
 
-    Works as a left join on (ticker, minute) in which null keys never match. It
-    is written as a union of tick rows and minute rows followed by a window
-    over (ticker, chunk, minute): both inputs come out of their series windows
-    hash-partitioned by (ticker, chunk), the union keeps that partitioning and
-    a window on a superset of those keys needs no exchange. A join would
-    shuffle the whole tick table again on (ticker, minute, chunk).
+    Works as a left join on (ticker, minute) in which null keys never match.
+    When minutes lie inside chunks it is written as a union of tick rows and
+    minute rows followed by a window over (ticker, chunk, minute): both inputs
+    come out of their series windows hash-partitioned by (ticker, chunk), the
+    union keeps that partitioning and a window on a superset of those keys
+    needs no exchange, where a join would shuffle the whole tick table again.
+    With sub-minute chunks it is a plain left join on (ticker, minute); AQE's
+    skew handling splits a hot minute across tasks.
     """
     minute = F.col("_minute")
-    t = ticks.withColumn("_minute", minute_floor(F.col("fact_timestamp"))).withColumn(
-        "_is_tick", F.lit(True)
-    )
+    t = ticks.withColumn("_minute", minute_floor(F.col("fact_timestamp")))
+    if not plan.minute_aligned:
+        m = minutes.select(
+            F.col("asset_ticker").alias("_m_ticker"),
+            F.col("sentiment_minute").alias("_m_minute"),
+            F.col("rolling_sentiment_score").alias("_m_score"),
+        )
+        joined = t.join(
+            m, (t["asset_ticker"] == m["_m_ticker"]) & (minute == m["_m_minute"]), "left"
+        )
+        return joined.withColumn("_m_found", F.col("_m_ticker").isNotNull()).drop(
+            "_m_ticker", "_m_minute", "_minute"
+        )
+    t = t.withColumn("_is_tick", F.lit(True))
     m = minutes.select(
         "asset_ticker",
         rolling.CHUNK,
@@ -179,9 +216,9 @@ def attach_minute_sentiment(ticks: DataFrame, minutes: DataFrame) -> DataFrame:
     ).filter(F.col("_is_tick")).drop("_is_tick", "_m_value", "_minute")
 
 
-def panic_rows(ticks: DataFrame, minutes: DataFrame) -> DataFrame:
+def panic_rows(ticks: DataFrame, minutes: DataFrame, plan: ChunkPlan) -> DataFrame:
     """Score ticks against minute sentiment of the same chunk plan; keeps series positions."""
-    joined = attach_minute_sentiment(ticks, minutes)
+    joined = attach_minute_sentiment(ticks, minutes, plan)
     score = F.coalesce(F.col("_m_score"), F.lit(0.0))
     drop = scoring.price_drop_ratio(F.col("prior_price"), F.col("asset_price"))
     return joined.select(
@@ -202,7 +239,7 @@ def panic_with_position(
 ) -> DataFrame:
     ticks = tick_series(stg_prices, plan, rolling_stats=False)
     minutes = minute_sentiment_keyed(stg_posts, plan)
-    return panic_rows(ticks, minutes)
+    return panic_rows(ticks, minutes, plan)
 
 
 def fact_market_panic_index(

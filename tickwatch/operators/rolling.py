@@ -7,8 +7,8 @@ stops scaling with the cluster. AQE cannot split a window partition.
 
 The chunked form used here keeps the exact row-frame semantics:
 
-1. Every row gets a *chunk*: its event time floored to a fixed width (a whole
-   number of minutes). Rows with a null time, which sort last, share the last
+1. Every row gets a *chunk*: its event time floored to a fixed width (whole
+   minutes, or whole milliseconds when a minute is too dense). Rows with a null time, which sort last, share the last
    chunk. Chunks are monotonic in the series order, so a series is the
    concatenation of its chunks.
 2. The last ``lookback`` rows of every (ticker, chunk) form a small *tails*
@@ -35,7 +35,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickwatch.functions.timecols import MICROS_PER_MINUTE, floor_div, ntz_micros
+from tickwatch.functions.timecols import MICROS_PER_MILLI, MICROS_PER_MINUTE, floor_div, ntz_micros
 
 CHUNK = "_series_chunk"
 POS = "_series_pos"
@@ -78,12 +78,13 @@ def plan_chunk_width(
     """Chunk width in microseconds for the given (frame, key column, time column) series.
 
     Runs one global aggregate (row count and time range; no grouping, so no
-    shuffle) and sizes chunks as if a single key held every row: the width,
-    a whole number of minutes, gives about ``rows_per_chunk`` rows per chunk
-    even then, so a hot key is always split. Returns None when all rows fit
-    in one partition, which selects the plain window. Several series (ticks
-    and posts) share one width so their chunks line up and joins on
-    (ticker, chunk, minute) need no further shuffle.
+    shuffle) and sizes chunks as if a single key held every row, so that a
+    chunk holds about ``rows_per_chunk`` rows even then and a hot key is
+    always split. Widths of a minute or more are rounded up to whole minutes,
+    which keeps every minute inside one chunk; denser data gets sub-minute
+    widths in whole milliseconds. Returns None when all rows fit in one
+    partition, which selects the plain window. Ticks and posts share one
+    width so their chunks line up.
     """
     parts = None
     for frame, _key, ts in series:
@@ -95,9 +96,10 @@ def plan_chunk_width(
     if row is None or row["n"] <= rows_per_chunk or row["lo"] is None:
         return None
     span = max(int(row["hi"]) - int(row["lo"]) + 1, 1)
-    width = span * rows_per_chunk // int(row["n"])
-    minutes = max(1, -(-width // MICROS_PER_MINUTE))
-    return minutes * MICROS_PER_MINUTE
+    width = max(span * rows_per_chunk // int(row["n"]), 1)
+    if width >= MICROS_PER_MINUTE:
+        return -(-width // MICROS_PER_MINUTE) * MICROS_PER_MINUTE
+    return -(-width // MICROS_PER_MILLI) * MICROS_PER_MILLI
 
 
 def rolling_apply(
@@ -112,9 +114,8 @@ def rolling_apply(
 
     ``w`` is partitioned by ``key`` (and the chunk) and ordered by ``order``
     ascending with nulls last; ``order[0]`` must be the event time. Frames in
-    ``compute`` may look back at most ``lookback`` rows and must not look
-    forward across a chunk (``lead`` is safe only for facts that end at a
-    minute, since chunks are whole minutes). The result keeps every input row
+    ``compute`` may look back at most ``lookback`` rows; ``lead`` sees only
+    the rest of the row's chunk. The result keeps every input row
     and column, plus ``_series_chunk`` and ``_series_pos``: together with the
     time they give the row's exact place in its series.
     """

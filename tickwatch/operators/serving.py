@@ -214,14 +214,14 @@ def asset_scorecard(
     )
 
 
-def sentiment_match_rate(ticks: DataFrame, minutes_keyed: DataFrame) -> DataFrame:
+def sentiment_match_rate(ticks: DataFrame, minutes_keyed: DataFrame, plan) -> DataFrame:
     """Per ticker, ticks whose (ticker, minute) has minute sentiment, and their share.
 
     ``ticks`` is :func:`tick_series` output and ``minutes_keyed`` the matching
     :func:`minute_sentiment_keyed`, both under one chunk plan, so the match
     needs no further shuffle. Null keys never match.
     """
-    matched = attach_minute_sentiment(ticks, minutes_keyed)
+    matched = attach_minute_sentiment(ticks, minutes_keyed, plan)
     agg = matched.groupBy("asset_ticker").agg(
         F.count(F.lit(1)).alias("ticks"),
         F.count_if(F.col("_m_found")).alias("matched_ticks"),

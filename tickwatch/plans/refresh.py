@@ -78,7 +78,7 @@ def build_marts(
     return {
         "dim_assets": marts.dim_assets(stg_prices),
         "fact_market_panic_index": marts.strip_position(
-            marts.panic_rows(ticks, minutes)
+            marts.panic_rows(ticks, minutes, plan)
         ).select(*marts.PANIC_COLUMNS),
         "fact_market_anomalies": marts.anomalies_from_series(ticks).select(*marts.ANOMALY_COLUMNS),
         "_ticks": ticks,

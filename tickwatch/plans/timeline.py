@@ -143,6 +143,7 @@ def late_row_restatements(messages: DataFrame, earlier_micros: int | None = None
             marts.panic_rows(
                 marts.tick_series(prices, plan, rolling_stats=False),
                 marts.minute_sentiment_keyed(posts, plan),
+                plan,
             )
         )
 

@@ -46,7 +46,7 @@ class _Models:
         return marts.minute_sentiment_keyed(self.stg_posts, self.plan)
 
     def panic_with_position(self) -> DataFrame:
-        return marts.panic_rows(self.ticks, self.minutes())
+        return marts.panic_rows(self.ticks, self.minutes(), self.plan)
 
     def anomalies_with_position(self) -> DataFrame:
         return marts.anomalies_from_series(self.ticks)
@@ -208,7 +208,7 @@ def asset_scorecard(spark: SparkSession, root: str) -> DataFrame:
 
 def sentiment_match_rate(spark: SparkSession, root: str) -> DataFrame:
     m = _Models(spark, root, rolling_stats=False)
-    return serving.sentiment_match_rate(m.ticks, m.minutes())
+    return serving.sentiment_match_rate(m.ticks, m.minutes(), m.plan)
 
 
 def panic_distribution_approx(spark: SparkSession, root: str) -> DataFrame:

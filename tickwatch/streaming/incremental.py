@@ -158,6 +158,7 @@ def update_once(
         marts.panic_rows(
             marts.tick_series(stg_ticks, plan, rolling_stats=False),
             marts.minute_sentiment_keyed(stg_posts, plan),
+            plan,
         )
     ).select(*marts.PANIC_COLUMNS)
     day = F.to_date(F.col("fact_timestamp")).cast("string")

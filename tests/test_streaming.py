@@ -92,6 +92,9 @@ def test_failed_gate_keeps_published_marts(spark, workdir):
     assert_same_rows(refresh.published_mart(spark, root, "fact_market_panic_index").toPandas(), first)
     stored = spark.read.parquet(f"{root}/quarantine_report")
     assert stored.filter(F.col("run_id") == failed.run_id).count() == 2
+    rows = spark.read.parquet(f"{root}/quarantined_rows").filter(F.col("run_id") == failed.run_id).collect()
+    assert [r.asset_ticker for r in rows] == ["DOGEUSDT"]
+    assert list(rows[0].failed_rules) == ["asset_price_positive", "asset_ticker_in_set"]
 
 
 def test_stream_refresh_publishes_once_per_batch(spark, workdir):
@@ -114,3 +117,18 @@ def test_stream_refresh_publishes_once_per_batch(spark, workdir):
 def test_registered_stream_queries_match_batch(spark, sf0001):
     assert_same_rows(q.stream_ingest(spark, sf0001).toPandas(), q.ingest_outcomes(spark, sf0001).toPandas())
     assert_same_rows(q.stream_refresh(spark, sf0001).toPandas(), q.gated_refresh(spark, sf0001).toPandas())
+
+
+def test_ingest_resumes_from_committed_offsets(spark, sf0001, workdir):
+    from tickwatch.operators import feedops
+
+    messages = tables.feed_messages(spark, sf0001)
+    resume = feedops.ingest_resume(messages, tables.consumer_offsets(spark, sf0001))
+    out, ckpt = f"{workdir}/ingest", f"{workdir}/ckpt"
+    stream = ingest.from_resume_points(ingest.stored_messages(spark, tables.stream_path(sf0001, "feed_messages")), resume)
+    ingest.run_available(stream, out, ckpt)
+    landed = ingest.outcomes(spark, out).count()
+    expected = messages.join(resume, ["topic", "kafka_partition"]).filter("kafka_offset >= start_offset").count()
+    assert landed == expected == resume.agg(F.sum("to_read")).first()[0]
+    spec = ingest.starting_offsets_json(resume)
+    assert "market_prices" in spec and "social_sentiment" in spec

@@ -7,6 +7,7 @@ Publishing layout below a mart root::
     runs/<run_id>/fact_market_anomalies/      Parquet
     _published/run_id=<run_id>/               one-row commit marker, written last
     quarantine_report/                        appended on every failed gate
+    quarantined_rows/                         the failing rows of every failed gate
 
 A run writes its three marts into a fresh folder and only then writes its
 commit marker, so readers (``published_mart``) see all three marts of one run
@@ -179,6 +180,10 @@ def gated_refresh(
             F.lit(error).cast("string").alias("error"),
         )
         report.write.mode("append").parquet(f"{mart_root}/quarantine_report")
+        if error is None:
+            quality.quarantined_rows(stg_prices, stg_posts).select(
+                F.lit(run_id).alias("run_id"), "*"
+            ).write.mode("append").parquet(f"{mart_root}/quarantined_rows")
     return RefreshResult(run_id, published, gate, quarantine, error)
 
 
@@ -206,14 +211,17 @@ def build_models(
     raw_posts: DataFrame,
     mart_root: str,
     rows_per_chunk: int | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Build every model without a gate: views registered, marts replaced.
 
     Staging and intermediate relations are registered as temporary views
-    under their names; the marts are written to ``<mart_root>/<name>``,
-    replacing earlier versions. Returns one row per relation with its kind
-    and row count (counted on the written marts and the views).
+    under their names. The marts are published like a gated refresh (a new
+    run folder, then its commit marker), so the new marts replace the earlier
+    ones for every reader at once and nothing is deleted. Returns one row per
+    relation with its kind and row count (marts counted as written).
     """
+    run_id = run_id or f"{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     stg_prices = staging.stg_market_prices(raw_prices)
     stg_posts = staging.stg_sentiment(raw_posts)
     built = build_marts(stg_prices, stg_posts, rows_per_chunk)
@@ -228,10 +236,10 @@ def build_models(
     for name, df in views.items():
         df.createOrReplaceTempView(name)
     try:
-        for name in MART_NAMES:
-            built[name].write.mode("overwrite").parquet(f"{mart_root}/{name}")
+        write_marts(built, mart_root, run_id)
     finally:
         release(built)
+    commit_run(spark, mart_root, run_id)
     counts = []
     for name in views:
         counts.append(
@@ -241,7 +249,7 @@ def build_models(
         )
     for name in MART_NAMES:
         counts.append(
-            spark.read.parquet(f"{mart_root}/{name}").agg(F.count(F.lit(1)).alias("row_count")).select(
+            published_mart(spark, mart_root, name).agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(name).alias("relation"), F.lit("table").alias("kind"), "row_count"
             )
         )

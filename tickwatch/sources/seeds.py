@@ -1,6 +1,7 @@
 """CSV seed files: headed, quoted CSV loaded with declared types, never inferred.
 
-Seeds use the landing tables' names and replace them. Text fields are quoted
+Seeds use the landing tables' names and replace them: loading writes a new
+table root, which jobs then read instead of the old one. Text fields are quoted
 when they hold commas, quotes or line breaks; a null is an empty unquoted
 field and empty text is a quoted empty field, so the two round-trip apart.
 """
@@ -48,12 +49,15 @@ def read_seed(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def seed_load(spark: SparkSession, seed_paths: dict[str, str], landing_root: str) -> dict[str, DataFrame]:
-    """Load every seed and replace its landing table below ``landing_root``.
+    """Load every seed into ``landing_root`` as its landing table; return them as read back.
 
-    Returns the landing tables as read back after the replacement.
+    ``landing_root`` must be a new table root: the loaded tables replace the
+    previous landing tables by becoming the root that jobs read from, and
+    nothing existing is overwritten or deleted (writing fails if a table is
+    already there).
     """
     from tickwatch.sources.tables import read_table, table_path
 
     for name, path in seed_paths.items():
-        read_seed(spark, path, name).write.mode("overwrite").parquet(table_path(landing_root, name))
+        read_seed(spark, path, name).write.mode("errorifexists").parquet(table_path(landing_root, name))
     return {name: read_table(spark, landing_root, name) for name in seed_paths}

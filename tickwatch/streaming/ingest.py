@@ -72,6 +72,28 @@ def starting_offsets_json(resume: DataFrame) -> str:
     return json.dumps(spec, sort_keys=True)
 
 
+def from_resume_points(messages: DataFrame, resume: DataFrame) -> DataFrame:
+    """Messages at or after each partition's resume offset (works on a stream too).
+
+    ``resume`` is :func:`tickwatch.operators.feedops.ingest_resume` output: one
+    row per stored partition, so the join is a stream-static join against a
+    small table. Partitions it does not list (created later) are read in full.
+    """
+    starts = resume.select(
+        F.col("topic").alias("_r_topic"),
+        F.col("kafka_partition").alias("_r_partition"),
+        F.col("start_offset").alias("_r_start"),
+    )
+    joined = messages.join(
+        starts,
+        (messages["topic"] == starts["_r_topic"])
+        & (messages["kafka_partition"] == starts["_r_partition"]),
+        "left",
+    )
+    keep = F.col("_r_start").isNull() | (F.col("kafka_offset") >= F.col("_r_start"))
+    return joined.filter(keep).drop("_r_topic", "_r_partition", "_r_start")
+
+
 def stored_messages(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The envelope as a stream over stored topic-log Parquet files at ``path`` (a folder or glob)."""
     reader = spark.readStream.schema(schemas.FEED_MESSAGES)

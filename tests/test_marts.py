@@ -164,3 +164,35 @@ def test_window_plan_has_no_python(spark, sf0001):
     text = marts.fact_market_panic_index(stg_p, stg_s, plan)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in text and "ArrowEval" not in text
     assert rolling.CHUNK in text
+
+
+def hot_copies(spark):
+    """A series where one exact tick (and one exact post) is repeated thousands of times."""
+    base = dt.datetime(2026, 3, 2, 12, 0)
+    ticks = [(base + dt.timedelta(seconds=s), "BTCUSDT", 100.0 + s % 5, 1.0 + s % 3) for s in range(0, 600, 3)]
+    ticks += [(base + dt.timedelta(seconds=301), "BTCUSDT", 101.0, 2.0)] * 3000
+    ticks += [(base + dt.timedelta(seconds=s), "ETHUSDT", 10.0 + s % 7, 3.0) for s in range(0, 600, 5)]
+    # Made-up post text for the test.
+    posts = [(base + dt.timedelta(seconds=s), "BTCUSDT", "calm", ((s % 9) - 4) / 4, "feed") for s in range(0, 600, 4)]
+    posts += [(base + dt.timedelta(seconds=302), "BTCUSDT", "dump", -0.9, "feed")] * 1500
+    return (
+        spark.createDataFrame(ticks, "fact_timestamp timestamp_ntz, asset_ticker string, asset_price double, traded_volume double"),
+        spark.createDataFrame(posts, "fact_timestamp timestamp_ntz, asset_ticker string, raw_text string, simulated_sentiment_score double, analytics_source string"),
+    )
+
+
+def test_hot_copy_groups_are_split_and_exact(spark):
+    stg_p, stg_s = hot_copies(spark)
+    plan = marts.ChunkPlan.for_feeds(stg_p, stg_s, rows_per_chunk=200)
+    assert plan.hot_ticks and plan.hot_posts and not plan.minute_aligned
+    sizes = marts.tick_series(stg_p, plan).groupBy("asset_ticker", rolling.CHUNK).count()
+    assert sizes.agg(F.max("count")).first()[0] <= 600
+    plain = marts.ChunkPlan()
+    for build in (
+        lambda p: marts.fact_market_panic_index(stg_p, stg_s, p),
+        lambda p: marts.int_volatility(stg_p, p),
+        lambda p: marts.int_sentiment_scores(stg_s, p),
+        lambda p: marts.minute_sentiment(stg_s, p),
+        lambda p: serving.latest_per_asset(marts.panic_with_position(stg_p, stg_s, p)),
+    ):
+        assert_same_rows(build(plan).toPandas(), build(plain).toPandas())

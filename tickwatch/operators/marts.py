@@ -49,13 +49,18 @@ ANOMALY_COLUMNS = [
 
 @dataclass(frozen=True)
 class ChunkPlan:
-    """Chunk width shared by the tick and post series (None: plain windows)."""
+    """Chunk width shared by the tick and post series (None: plain windows), and
+    the hot copy groups of each series that are spread over several chunks."""
 
     width_micros: int | None = None
+    hot_ticks: tuple[rolling.HotGroup, ...] = ()
+    hot_posts: tuple[rolling.HotGroup, ...] = ()
 
     @property
     def minute_aligned(self) -> bool:
         """True when every minute lies inside one chunk (plain, or whole-minute widths)."""
+        if self.hot_ticks or self.hot_posts:
+            return False
         return self.width_micros is None or self.width_micros % MICROS_PER_MINUTE == 0
 
     @classmethod
@@ -70,7 +75,16 @@ class ChunkPlan:
             for frame in (stg_prices, stg_posts)
             if frame is not None
         ]
-        return cls(rolling.plan_chunk_width(series, rows_per_chunk))
+        width = rolling.plan_chunk_width(series, rows_per_chunk)
+        if width is None:
+            return cls(None)
+        hot_ticks = () if stg_prices is None else rolling.find_hot_groups(
+            stg_prices, "asset_ticker", TICK_ORDER, rows_per_chunk
+        )
+        hot_posts = () if stg_posts is None else rolling.find_hot_groups(
+            stg_posts, "asset_ticker", POST_ORDER, rows_per_chunk
+        )
+        return cls(width, hot_ticks, hot_posts)
 
 
 def _frame(w):
@@ -95,7 +109,8 @@ def tick_series(
         return cols
 
     return rolling.rolling_apply(
-        stg_prices.select(*STG_PRICE_COLUMNS), "asset_ticker", TICK_ORDER, compute, plan.width_micros
+        stg_prices.select(*STG_PRICE_COLUMNS), "asset_ticker", TICK_ORDER, compute,
+        plan.width_micros, hot=plan.hot_ticks,
     )
 
 
@@ -115,7 +130,8 @@ def post_series(stg_posts: DataFrame, plan: ChunkPlan = ChunkPlan()) -> DataFram
         }
 
     return rolling.rolling_apply(
-        stg_posts.select(*STG_POST_COLUMNS), "asset_ticker", POST_ORDER, compute, plan.width_micros
+        stg_posts.select(*STG_POST_COLUMNS), "asset_ticker", POST_ORDER, compute,
+        plan.width_micros, hot=plan.hot_posts,
     )
 
 

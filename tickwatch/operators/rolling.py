@@ -30,7 +30,10 @@ in one partition, the plain window is used and the extra pass is skipped.
 
 from __future__ import annotations
 
+import datetime as _dt
+import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -52,6 +55,26 @@ DEFAULT_LOOKBACK = 4
 DEFAULT_ROWS_PER_CHUNK = 1_000_000
 # The chunk id of rows whose event time is null; they sort after every time.
 NULL_TIME_CHUNK = 2**62
+# Sampled rows expected per ``rows_per_chunk`` rows when looking for hot copy groups.
+HOT_SAMPLE_PER_CHUNK = 200
+# At most this many hot copy groups are salted; each is at least ``rows_per_chunk`` rows.
+MAX_HOT_GROUPS = 64
+SALT = "_series_salt"
+_SALT_SEED = 20260302
+_EPOCH = _dt.datetime(1970, 1, 1)
+
+
+@dataclass(frozen=True)
+class HotGroup:
+    """Identical rows (same key and order values) numerous enough to need several chunks.
+
+    Copies are interchangeable in a series, so they are spread over ``splits``
+    consecutive sub-chunks by a random tie-breaker without changing any result.
+    """
+
+    key: object
+    values: tuple
+    splits: int
 
 
 def ascending(order: Sequence[str]) -> list[Column]:
@@ -71,6 +94,100 @@ def chunk_id(ts: Column, width_micros: int | None) -> Column:
     return F.coalesce(floor_div(ntz_micros(ts), width_micros), F.lit(NULL_TIME_CHUNK).cast("long"))
 
 
+def _literal(value, is_time: bool) -> Column:
+    if is_time:
+        return F.lit((value - _EPOCH) // _dt.timedelta(microseconds=1)).cast("long")
+    return F.lit(value)
+
+
+def _comparable(col: str, is_time: bool) -> Column:
+    return ntz_micros(F.col(col)) if is_time else F.col(col)
+
+
+def _after(order: Sequence[str], values: tuple) -> Column:
+    """Row is later than ``values`` in the series order (ascending, nulls last)."""
+    later, same = F.lit(False), F.lit(True)
+    for i, (col, value) in enumerate(zip(order, values)):
+        c = _comparable(col, i == 0)
+        if value is not None:
+            later = later | (same & (c.isNull() | (c > _literal(value, i == 0))))
+            same = same & c.eqNullSafe(_literal(value, i == 0))
+        else:
+            same = same & c.isNull()
+    return later
+
+
+def _equal(order: Sequence[str], values: tuple) -> Column:
+    same = F.lit(True)
+    for i, (col, value) in enumerate(zip(order, values)):
+        c = _comparable(col, i == 0)
+        same = same & (c.isNull() if value is None else c.eqNullSafe(_literal(value, i == 0)))
+    return same
+
+
+def _bucket_of(ts: _dt.datetime | None, width_micros: int) -> int:
+    if ts is None:
+        return NULL_TIME_CHUNK
+    return ((ts - _EPOCH) // _dt.timedelta(microseconds=1)) // width_micros
+
+
+def salted_chunk_id(
+    key: str, order: Sequence[str], width_micros: int, hot: Sequence[HotGroup]
+) -> Column:
+    """Chunk id that also splits hot copy groups into consecutive sub-chunks.
+
+    Each time chunk gets room for sub-chunks: rows before a hot group keep
+    sub-chunk 0, the group's rows spread over ``splits`` sub-chunks by the
+    salt, and rows after it move past them, so ids stay monotone in the
+    series order extended by the salt.
+    """
+    per_bucket: dict[tuple, int] = {}
+    for h in hot:
+        slot = (h.key, _bucket_of(h.values[0], width_micros))
+        per_bucket[slot] = per_bucket.get(slot, 0) + 1 + h.splits
+    room = 1 << max(1, math.ceil(math.log2(max(per_bucket.values()) + 1)))
+    base = F.coalesce(
+        floor_div(ntz_micros(F.col(order[0])), width_micros),
+        F.lit(NULL_TIME_CHUNK // room).cast("long"),
+    )
+    sub = F.lit(0).cast("long")
+    salt = F.col(SALT)
+    for h in hot:
+        bucket = _bucket_of(h.values[0], width_micros)
+        bucket_lit = NULL_TIME_CHUNK // room if bucket == NULL_TIME_CHUNK else bucket
+        here = F.col(key).eqNullSafe(F.lit(h.key)) & (base == F.lit(bucket_lit).cast("long"))
+        sub = sub + F.when(here & _after(order, h.values), F.lit(1 + h.splits)).otherwise(F.lit(0))
+        sub = sub + F.when(
+            here & _equal(order, h.values), (F.lit(1) + F.floor(salt * F.lit(h.splits))).cast("long")
+        ).otherwise(F.lit(0))
+    return base * F.lit(room).cast("long") + sub
+
+
+def find_hot_groups(
+    df: DataFrame, key: str, order: Sequence[str], rows_per_chunk: int
+) -> tuple[HotGroup, ...]:
+    """Copy groups estimated (from a sample) to hold at least half a chunk of rows.
+
+    The sample keeps about ``HOT_SAMPLE_PER_CHUNK`` rows per ``rows_per_chunk``
+    rows and is counted with a grouped aggregate; only groups frequent in the
+    sample come back to the driver (at most ``MAX_HOT_GROUPS``).
+    """
+    fraction = min(1.0, HOT_SAMPLE_PER_CHUNK / rows_per_chunk)
+    threshold = HOT_SAMPLE_PER_CHUNK // 2
+    sample = df.sample(fraction=fraction, seed=_SALT_SEED) if fraction < 1.0 else df
+    rows = (
+        sample.groupBy(key, *order).count()
+        .filter(F.col("count") >= threshold)
+        .orderBy(F.col("count").desc())
+        .limit(MAX_HOT_GROUPS)
+        .collect()
+    )
+    return tuple(
+        HotGroup(r[key], tuple(r[c] for c in order), max(2, math.ceil(r["count"] / fraction / rows_per_chunk)))
+        for r in rows
+    )
+
+
 def plan_chunk_width(
     series: Sequence[tuple[DataFrame, str, str]],
     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
@@ -109,18 +226,29 @@ def rolling_apply(
     compute: Callable[[WindowSpec], dict[str, Column]],
     width_micros: int | None = None,
     lookback: int = DEFAULT_LOOKBACK,
+    hot: Sequence[HotGroup] = (),
 ) -> DataFrame:
     """Add the columns ``compute(w)`` returns, evaluated over the series window ``w``.
 
     ``w`` is partitioned by ``key`` (and the chunk) and ordered by ``order``
     ascending with nulls last; ``order[0]`` must be the event time. Frames in
     ``compute`` may look back at most ``lookback`` rows; ``lead`` sees only
-    the rest of the row's chunk. The result keeps every input row
-    and column, plus ``_series_chunk`` and ``_series_pos``: together with the
-    time they give the row's exact place in its series.
+    the rest of the row's chunk. ``hot`` lists copy groups to spread over
+    several chunks (see :func:`find_hot_groups`). The result keeps every input
+    row and column, plus ``_series_chunk`` and ``_series_pos`` (together with
+    the time they give the row's exact place in its series) and
+    ``_series_latest_candidate``.
     """
+    output = df.columns
+    if hot and width_micros is not None:
+        # Seeded per partition, so every scan of the same input draws the same salt.
+        df = df.withColumn(SALT, F.rand(_SALT_SEED))
+        order = [*order, SALT]
+        chunk = salted_chunk_id(key, order[:-1], width_micros, hot)
+    else:
+        chunk = chunk_id(F.col(order[0]), width_micros)
     columns = df.columns
-    base = df.withColumn(CHUNK, chunk_id(F.col(order[0]), width_micros))
+    base = df.withColumn(CHUNK, chunk)
     if width_micros is None:
         rows = base.withColumn(_CTX, F.lit(False))
     else:
@@ -133,7 +261,7 @@ def rolling_apply(
     is_last = F.lead(F.lit(True)).over(w).isNull()
     last_timed = ts.isNotNull() & F.lead(ts).over(w).isNull()
     out = rows.select(
-        *[F.col(c) for c in columns],
+        *[F.col(c) for c in output],
         F.col(CHUNK),
         F.col(_CTX),
         F.row_number().over(w).alias(POS),

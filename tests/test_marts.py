@@ -196,3 +196,31 @@ def test_hot_copy_groups_are_split_and_exact(spark):
         lambda p: serving.latest_per_asset(marts.panic_with_position(stg_p, stg_s, p)),
     ):
         assert_same_rows(build(plan).toPandas(), build(plain).toPandas())
+
+
+def hot_times(spark):
+    """Most ticks share one timestamp (distinct prices), and many ticks have no time at all."""
+    base = dt.datetime(2026, 3, 2, 12, 0)
+    ticks = [(base + dt.timedelta(seconds=s), "BTCUSDT", 100.0 + s % 5, 1.0) for s in range(0, 300, 3)]
+    ticks += [(base + dt.timedelta(seconds=150), "BTCUSDT", 50.0 + (i % 997) / 7, float(i % 5)) for i in range(2500)]
+    ticks += [(None, "BTCUSDT", 20.0 + (i % 613) / 3, 1.0) for i in range(1500)]
+    ticks += [(None, "BTCUSDT", None, float(i % 2)) for i in range(40)]
+    return spark.createDataFrame(ticks, "fact_timestamp timestamp_ntz, asset_ticker string, asset_price double, traded_volume double")
+
+
+def test_hot_times_are_split_and_exact(spark):
+    stg_p = hot_times(spark)
+    plan = marts.ChunkPlan.for_feeds(stg_p, None, rows_per_chunk=200)
+    assert len(plan.hot_tick_times) == 2 and not plan.minute_aligned
+    sizes = marts.tick_series(stg_p, plan).groupBy("asset_ticker", rolling.CHUNK).count()
+    assert sizes.agg(F.max("count")).first()[0] <= 600
+    plain = marts.ChunkPlan()
+    assert_same_rows(marts.fact_market_anomalies(stg_p, plan).toPandas(), marts.fact_market_anomalies(stg_p, plain).toPandas())
+    assert_same_rows(
+        serving.latest_per_asset(marts.panic_with_position(stg_p, stg_p.limit(0).select(
+            "fact_timestamp", "asset_ticker", F.lit("x").alias("raw_text"),
+            F.col("asset_price").alias("simulated_sentiment_score"), F.lit("s").alias("analytics_source")), plan)).toPandas(),
+        serving.latest_per_asset(marts.panic_with_position(stg_p, stg_p.limit(0).select(
+            "fact_timestamp", "asset_ticker", F.lit("x").alias("raw_text"),
+            F.col("asset_price").alias("simulated_sentiment_score"), F.lit("s").alias("analytics_source")), plain)).toPandas(),
+    )

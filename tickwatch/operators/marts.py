@@ -55,11 +55,13 @@ class ChunkPlan:
     width_micros: int | None = None
     hot_ticks: tuple[rolling.HotGroup, ...] = ()
     hot_posts: tuple[rolling.HotGroup, ...] = ()
+    hot_tick_times: tuple[rolling.HotTime, ...] = ()
+    hot_post_times: tuple[rolling.HotTime, ...] = ()
 
     @property
     def minute_aligned(self) -> bool:
         """True when every minute lies inside one chunk (plain, or whole-minute widths)."""
-        if self.hot_ticks or self.hot_posts:
+        if self.hot_ticks or self.hot_posts or self.hot_tick_times or self.hot_post_times:
             return False
         return self.width_micros is None or self.width_micros % MICROS_PER_MINUTE == 0
 
@@ -78,13 +80,13 @@ class ChunkPlan:
         width = rolling.plan_chunk_width(series, rows_per_chunk)
         if width is None:
             return cls(None)
-        hot_ticks = () if stg_prices is None else rolling.find_hot_groups(
+        hot_ticks, hot_tick_times = ((), ()) if stg_prices is None else rolling.find_hot_groups(
             stg_prices, "asset_ticker", TICK_ORDER, rows_per_chunk
         )
-        hot_posts = () if stg_posts is None else rolling.find_hot_groups(
+        hot_posts, hot_post_times = ((), ()) if stg_posts is None else rolling.find_hot_groups(
             stg_posts, "asset_ticker", POST_ORDER, rows_per_chunk
         )
-        return cls(width, hot_ticks, hot_posts)
+        return cls(width, hot_ticks, hot_posts, hot_tick_times, hot_post_times)
 
 
 def _frame(w):
@@ -110,7 +112,7 @@ def tick_series(
 
     return rolling.rolling_apply(
         stg_prices.select(*STG_PRICE_COLUMNS), "asset_ticker", TICK_ORDER, compute,
-        plan.width_micros, hot=plan.hot_ticks,
+        plan.width_micros, hot=plan.hot_ticks, hot_times=plan.hot_tick_times,
     )
 
 
@@ -131,7 +133,7 @@ def post_series(stg_posts: DataFrame, plan: ChunkPlan = ChunkPlan()) -> DataFram
 
     return rolling.rolling_apply(
         stg_posts.select(*STG_POST_COLUMNS), "asset_ticker", POST_ORDER, compute,
-        plan.width_micros, hot=plan.hot_posts,
+        plan.width_micros, hot=plan.hot_posts, hot_times=plan.hot_post_times,
     )
 
 

@@ -64,6 +64,24 @@ _SALT_SEED = 20260302
 _EPOCH = _dt.datetime(1970, 1, 1)
 
 
+# At most this many breakpoints split one hot (ticker, time) of distinct rows.
+MAX_BREAKPOINTS_PER_TIME = 256
+
+
+@dataclass(frozen=True)
+class HotTime:
+    """A (key, event time) holding many distinct rows, split at values of the next order column.
+
+    ``time`` may be None: rows with a null time form one group per key.
+    ``cuts`` are ascending values of the second order column; a row starts a
+    new sub-chunk at each cut it reaches.
+    """
+
+    key: object
+    time: object
+    cuts: tuple
+
+
 @dataclass(frozen=True)
 class HotGroup:
     """Identical rows (same key and order values) numerous enough to need several chunks.
@@ -132,60 +150,114 @@ def _bucket_of(ts: _dt.datetime | None, width_micros: int) -> int:
 
 
 def salted_chunk_id(
-    key: str, order: Sequence[str], width_micros: int, hot: Sequence[HotGroup]
+    key: str,
+    order: Sequence[str],
+    width_micros: int,
+    hot: Sequence[HotGroup],
+    hot_times: Sequence[HotTime] = (),
 ) -> Column:
-    """Chunk id that also splits hot copy groups into consecutive sub-chunks.
+    """Chunk id that also splits hot groups of rows into consecutive sub-chunks.
+
+    The sub-chunk is a sum of step functions, each non-decreasing along the
+    series order extended by the salt, so ids stay monotone in that order:
 
-    Each time chunk gets room for sub-chunks: rows before a hot group keep
-    sub-chunk 0, the group's rows spread over ``splits`` sub-chunks by the
-    salt, and rows after it move past them, so ids stay monotone in the
-    series order extended by the salt.
+    * a hot copy group adds 0 before the group, 1 + floor(salt * splits) on
+      its rows and 1 + splits after it;
+    * a cut of a hot (key, time) adds 1 from the first row at or past it.
+
+    Only rows of a (key, time chunk) that holds hot groups evaluate the terms.
     """
-    per_bucket: dict[tuple, int] = {}
+    slots: dict[tuple, int] = {}
     for h in hot:
         slot = (h.key, _bucket_of(h.values[0], width_micros))
-        per_bucket[slot] = per_bucket.get(slot, 0) + 1 + h.splits
-    room = 1 << max(1, math.ceil(math.log2(max(per_bucket.values()) + 1)))
+        slots[slot] = slots.get(slot, 0) + 1 + h.splits
+    for t in hot_times:
+        slot = (t.key, _bucket_of(t.time, width_micros))
+        slots[slot] = slots.get(slot, 0) + len(t.cuts)
+    room = 1 << max(1, math.ceil(math.log2(max(slots.values()) + 1)))
+    null_base = NULL_TIME_CHUNK // room
+
+    def base_of(bucket: int) -> int:
+        return null_base if bucket == NULL_TIME_CHUNK else bucket
+
     base = F.coalesce(
-        floor_div(ntz_micros(F.col(order[0])), width_micros),
-        F.lit(NULL_TIME_CHUNK // room).cast("long"),
+        floor_div(ntz_micros(F.col(order[0])), width_micros), F.lit(null_base).cast("long")
     )
-    sub = F.lit(0).cast("long")
     salt = F.col(SALT)
+    terms = []
     for h in hot:
-        bucket = _bucket_of(h.values[0], width_micros)
-        bucket_lit = NULL_TIME_CHUNK // room if bucket == NULL_TIME_CHUNK else bucket
-        here = F.col(key).eqNullSafe(F.lit(h.key)) & (base == F.lit(bucket_lit).cast("long"))
-        sub = sub + F.when(here & _after(order, h.values), F.lit(1 + h.splits)).otherwise(F.lit(0))
-        sub = sub + F.when(
+        here = F.col(key).eqNullSafe(F.lit(h.key)) & (
+            base == F.lit(base_of(_bucket_of(h.values[0], width_micros))).cast("long")
+        )
+        terms.append(F.when(here & _after(order, h.values), F.lit(1 + h.splits)))
+        terms.append(F.when(
             here & _equal(order, h.values), (F.lit(1) + F.floor(salt * F.lit(h.splits))).cast("long")
-        ).otherwise(F.lit(0))
-    return base * F.lit(room).cast("long") + sub
+        ))
+    for t in hot_times:
+        here = F.col(key).eqNullSafe(F.lit(t.key)) & (
+            base == F.lit(base_of(_bucket_of(t.time, width_micros))).cast("long")
+        )
+        at_time = _equal(order[:1], (t.time,))
+        later_time = _after(order[:1], (t.time,))
+        second = F.col(order[1])
+        for cut in t.cuts:
+            reached = later_time | (at_time & (second.isNull() | (second >= F.lit(cut))))
+            terms.append(F.when(here & reached, F.lit(1)))
+    hot_slots = F.lit(False)
+    for k, bucket in slots:
+        hot_slots = hot_slots | (F.col(key).eqNullSafe(F.lit(k)) & (base == F.lit(base_of(bucket)).cast("long")))
+    sub = F.lit(0).cast("long")
+    for term in terms:
+        sub = sub + F.coalesce(term, F.lit(0)).cast("long")
+    return base * F.lit(room).cast("long") + F.when(hot_slots, sub).otherwise(F.lit(0).cast("long"))
 
 
 def find_hot_groups(
     df: DataFrame, key: str, order: Sequence[str], rows_per_chunk: int
-) -> tuple[HotGroup, ...]:
-    """Copy groups estimated (from a sample) to hold at least half a chunk of rows.
+) -> tuple[tuple[HotGroup, ...], tuple[HotTime, ...]]:
+    """Hot copy groups and hot (key, time) groups, estimated from one sample.
 
     The sample keeps about ``HOT_SAMPLE_PER_CHUNK`` rows per ``rows_per_chunk``
-    rows and is counted with a grouped aggregate; only groups frequent in the
-    sample come back to the driver (at most ``MAX_HOT_GROUPS``).
+    rows. Groups frequent in the sample (at least half a chunk estimated)
+    come back to the driver, at most ``MAX_HOT_GROUPS`` of each kind. For a
+    hot (key, time) the cuts are approximate quantiles of the next order
+    column, computed by Spark on the sample.
     """
     fraction = min(1.0, HOT_SAMPLE_PER_CHUNK / rows_per_chunk)
     threshold = HOT_SAMPLE_PER_CHUNK // 2
     sample = df.sample(fraction=fraction, seed=_SALT_SEED) if fraction < 1.0 else df
-    rows = (
+    copies = (
         sample.groupBy(key, *order).count()
         .filter(F.col("count") >= threshold)
         .orderBy(F.col("count").desc())
         .limit(MAX_HOT_GROUPS)
         .collect()
     )
-    return tuple(
+    groups = tuple(
         HotGroup(r[key], tuple(r[c] for c in order), max(2, math.ceil(r["count"] / fraction / rows_per_chunk)))
-        for r in rows
+        for r in copies
+    )
+    per_time = (
+        sample.groupBy(key, order[0]).agg(
+            F.count(F.lit(1)).alias("n"), F.count_distinct(order[1]).alias("values")
+        )
+        .filter((F.col("n") >= threshold) & (F.col("values") > 1))
+        .orderBy(F.col("n").desc())
+        .limit(MAX_HOT_GROUPS)
+        .collect()
     )
+    times = []
+    for r in per_time:
+        pieces = min(MAX_BREAKPOINTS_PER_TIME + 1, max(2, math.ceil(r["n"] / fraction / rows_per_chunk)))
+        probs = [i / pieces for i in range(1, pieces)]
+        same = F.col(key).eqNullSafe(F.lit(r[key])) & _equal(order[:1], (r[order[0]],))
+        cuts = sample.filter(same).agg(
+            F.percentile_approx(order[1], probs, 10_000).alias("q")
+        ).first()["q"] or []
+        cuts = tuple(sorted({c for c in cuts if c is not None}))
+        if cuts:
+            times.append(HotTime(r[key], r[order[0]], cuts))
+    return groups, tuple(times)
 
 
 def plan_chunk_width(
@@ -227,6 +299,7 @@ def rolling_apply(
     width_micros: int | None = None,
     lookback: int = DEFAULT_LOOKBACK,
     hot: Sequence[HotGroup] = (),
+    hot_times: Sequence[HotTime] = (),
 ) -> DataFrame:
     """Add the columns ``compute(w)`` returns, evaluated over the series window ``w``.
 
@@ -234,17 +307,18 @@ def rolling_apply(
     ascending with nulls last; ``order[0]`` must be the event time. Frames in
     ``compute`` may look back at most ``lookback`` rows; ``lead`` sees only
     the rest of the row's chunk. ``hot`` lists copy groups to spread over
-    several chunks (see :func:`find_hot_groups`). The result keeps every input
+    several chunks and ``hot_times`` the (key, time) groups of distinct rows to
+    split at value cuts (see :func:`find_hot_groups`). The result keeps every input
     row and column, plus ``_series_chunk`` and ``_series_pos`` (together with
     the time they give the row's exact place in its series) and
     ``_series_latest_candidate``.
     """
     output = df.columns
-    if hot and width_micros is not None:
+    if (hot or hot_times) and width_micros is not None:
         # Seeded per partition, so every scan of the same input draws the same salt.
         df = df.withColumn(SALT, F.rand(_SALT_SEED))
         order = [*order, SALT]
-        chunk = salted_chunk_id(key, order[:-1], width_micros, hot)
+        chunk = salted_chunk_id(key, order[:-1], width_micros, hot, hot_times)
     else:
         chunk = chunk_id(F.col(order[0]), width_micros)
     columns = df.columns

@@ -82,12 +82,14 @@ def _from_date(stg: DataFrame, order, first_date) -> DataFrame:
     return keep.unionByName(context)
 
 
-def _affected_dates(stg: DataFrame, order, plan: marts.ChunkPlan, hot) -> DataFrame:
+def _affected_dates(stg: DataFrame, order, plan: marts.ChunkPlan, hot, hot_times) -> DataFrame:
     def compute(w):
         frame = w.rowsBetween(-rolling.DEFAULT_LOOKBACK, 0)
         return {"_touched": F.max(F.col("_is_new").cast("int")).over(frame)}
 
-    flagged = rolling.rolling_apply(stg, "asset_ticker", order, compute, plan.width_micros, hot=hot)
+    flagged = rolling.rolling_apply(
+        stg, "asset_ticker", order, compute, plan.width_micros, hot=hot, hot_times=hot_times
+    )
     return flagged.filter(F.col("_touched") == 1).select(_date(flagged).alias("event_date")).distinct()
 
 
@@ -146,8 +148,8 @@ def update_once(
     recent_ticks = _from_date(ticks, marts.TICK_ORDER, first)
     recent_posts = _from_date(posts, marts.POST_ORDER, first)
     plan = marts.ChunkPlan.for_feeds(recent_ticks, recent_posts, rows_per_chunk)
-    affected = _affected_dates(recent_ticks, marts.TICK_ORDER, plan, plan.hot_ticks).unionByName(
-        _affected_dates(recent_posts, marts.POST_ORDER, plan, plan.hot_posts)
+    affected = _affected_dates(recent_ticks, marts.TICK_ORDER, plan, plan.hot_ticks, plan.hot_tick_times).unionByName(
+        _affected_dates(recent_posts, marts.POST_ORDER, plan, plan.hot_posts, plan.hot_post_times)
     ).distinct()
     dates = [r[0] for r in affected.collect()]
     date_text = [None if d is None else d.isoformat() for d in dates]

@@ -35,6 +35,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -226,6 +227,18 @@ def find_hot_groups(
     fraction = min(1.0, HOT_SAMPLE_PER_CHUNK / rows_per_chunk)
     threshold = HOT_SAMPLE_PER_CHUNK // 2
     sample = df.sample(fraction=fraction, seed=_SALT_SEED) if fraction < 1.0 else df
+    # The sample is read by several small aggregates; keep it instead of rescanning.
+    sample = sample.select(key, *order).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _hot_from_sample(sample, key, order, rows_per_chunk, fraction, threshold)
+    finally:
+        sample.unpersist()
+
+
+def _hot_from_sample(
+    sample: DataFrame, key: str, order: Sequence[str], rows_per_chunk: int, fraction: float,
+    threshold: int,
+) -> tuple[tuple[HotGroup, ...], tuple[HotTime, ...]]:
     copies = (
         sample.groupBy(key, *order).count()
         .filter(F.col("count") >= threshold)

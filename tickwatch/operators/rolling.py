@@ -383,5 +383,5 @@ def _context_rows(
 
 
 def plain_window(key: str, order: Sequence[str]) -> WindowSpec:
-    """The unchunked series window, kept as the reference form for tests."""
+    """The unchunked series window, for comparisons with the chunked form."""
     return Window.partitionBy(key).orderBy(*ascending(order))

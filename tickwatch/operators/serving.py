@@ -46,7 +46,7 @@ PANIC_FEED_SORT = ("fact_timestamp", "asset_ticker", "asset_price", "market_pani
 SENTIMENT_FEED_SORT = (
     "fact_timestamp", "asset_ticker", "simulated_sentiment_score", "raw_text", "analytics_source",
 )
-# Exact repeats share the four contract columns but not their volatility, which
+# Exact repeats share the four sort columns but not their volatility, which
 # is added as the last tie-breaker so that the first row of a ticker is defined.
 VOLATILITY_FEED_SORT = (
     "fact_timestamp", "asset_ticker", "spot_price", "trading_volume", "rolling_volatility",

@@ -279,8 +279,9 @@ def plan_chunk_width(
 ) -> int | None:
     """Chunk width in microseconds for the given (frame, key column, time column) series.
 
-    Runs one global aggregate (row count and time range; no grouping, so no
-    shuffle) and sizes chunks as if a single key held every row, so that a
+    Counts the rows first (no column is read); only inputs larger than one
+    chunk run a global aggregate of the time range (no grouping, so no
+    shuffle). It sizes chunks as if a single key held every row, so that a
     chunk holds about ``rows_per_chunk`` rows even then and a hot key is
     always split. Widths of a minute or more are rounded up to whole minutes,
     which keeps every minute inside one chunk; denser data gets sub-minute
@@ -292,6 +293,9 @@ def plan_chunk_width(
     for frame, _key, ts in series:
         times = frame.select(ntz_micros(F.col(ts)).alias("us"))
         parts = times if parts is None else parts.unionByName(times)
+    # Counting reads no column, so small inputs are settled before any data is read.
+    if parts.count() <= rows_per_chunk:
+        return None
     row = parts.agg(
         F.count(F.lit(1)).alias("n"), F.min("us").alias("lo"), F.max("us").alias("hi")
     ).first()

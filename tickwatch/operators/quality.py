@@ -93,15 +93,21 @@ def rule_counts(df: DataFrame, rules: list[Rule]) -> DataFrame:
     )
 
 
-def rule_report(df: DataFrame, rules: list[Rule]) -> DataFrame:
-    """One row per rule: ``rule``, ``failing_rows``, ``passed`` (from a single aggregate)."""
+def rule_report(df: DataFrame, rules: list[Rule], with_rows: bool = False) -> DataFrame:
+    """One row per rule: ``rule``, ``failing_rows``, ``passed`` (from a single aggregate).
+
+    With ``with_rows`` each row also carries ``relation_rows``, the row count
+    of the relation, from the same aggregate.
+    """
     counts = rule_counts(df, rules)
     stack = ", ".join(f"'{r.name}', `{r.name}`" for r in rules)
-    long = counts.selectExpr(f"stack({len(rules)}, {stack}) as (rule, failing_rows)")
+    long = counts.selectExpr(f"stack({len(rules)}, {stack}) as (rule, failing_rows)", "_rows")
+    extra = [F.col("_rows").cast("long").alias("relation_rows")] if with_rows else []
     return long.select(
         "rule",
         F.col("failing_rows").cast("long").alias("failing_rows"),
         (F.col("failing_rows") == 0).alias("passed"),
+        *extra,
     )
 
 
@@ -121,18 +127,24 @@ def staging_sentiment_contract(stg_posts: DataFrame) -> DataFrame:
     return rule_report(stg_posts, STAGING_SENTIMENT_RULES)
 
 
-def gate_report(stg_prices: DataFrame, stg_posts: DataFrame) -> DataFrame:
-    """The gate: eleven staging rules with ``relation`` and a shared ``published`` verdict."""
-    both = staging_price_contract(stg_prices).withColumn(
+def gate_report(stg_prices: DataFrame, stg_posts: DataFrame, with_rows: bool = False) -> DataFrame:
+    """The gate: eleven staging rules with ``relation`` and a shared ``published`` verdict.
+
+    With ``with_rows`` each row also carries its relation's row count.
+    """
+    both = rule_report(stg_prices, STAGING_PRICE_RULES, with_rows).withColumn(
         "relation", F.lit("stg_market_prices")
     ).unionByName(
-        staging_sentiment_contract(stg_posts).withColumn("relation", F.lit("stg_sentiment"))
+        rule_report(stg_posts, STAGING_SENTIMENT_RULES, with_rows).withColumn(
+            "relation", F.lit("stg_sentiment")
+        )
     )
     # Eleven rows: one window over all of them carries the shared verdict.
     everything = Window.partitionBy(F.lit(0))
     return both.select(
         "relation", "rule", "failing_rows", "passed",
         F.bool_and("passed").over(everything).alias("published"),
+        *(["relation_rows"] if with_rows else []),
     )
 
 

@@ -151,8 +151,10 @@ def gated_refresh(
     stg_posts = staging.stg_sentiment(raw_posts)
     error = None
     try:
-        gate_rows = quality.gate_report(stg_prices, stg_posts).collect()
-        counts = stg_prices.agg(F.count(F.lit(1))).first()[0], stg_posts.agg(F.count(F.lit(1))).first()[0]
+        report = quality.gate_report(stg_prices, stg_posts, with_rows=True).collect()
+        rows_of = {r["relation"]: r["relation_rows"] for r in report}
+        counts = rows_of["stg_market_prices"], rows_of["stg_sentiment"]
+        gate_rows = [tuple(r)[:5] for r in report]
     except Exception as exc:  # a read error must fail the gate, not pass it
         error = f"{type(exc).__name__}: {str(exc)[:500]}"
         rules = [("stg_market_prices", r.name) for r in quality.STAGING_PRICE_RULES] + [

@@ -335,7 +335,10 @@ def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
 
     work = new_run_dir(spark, "stream_ingest")
     messages = ingest.stored_messages(spark, tables.stream_path(root, "feed_messages"))
-    ingest.run_available(messages, f"{work}/ingest_log", f"{work}/checkpoint")
+    ingest.run_available(
+        messages, f"{work}/ingest_log", f"{work}/checkpoint",
+        spread_to=spark.sparkContext.defaultParallelism,
+    )
     return ingest.outcomes(spark, f"{work}/ingest_log")
 
 

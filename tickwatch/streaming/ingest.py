@@ -41,16 +41,22 @@ def kafka_messages(
     bootstrap_servers: str,
     topics: tuple[str, ...] = (schemas.PRICE_TOPIC, schemas.SENTIMENT_TOPIC),
     starting_offsets: str = "latest",
+    min_partitions: int | None = None,
 ) -> DataFrame:
-    """The envelope from a Kafka subscription (needs the Spark Kafka connector)."""
-    raw = (
+    """The envelope from a Kafka subscription (needs the Spark Kafka connector).
+
+    ``min_partitions`` lets Spark split large topic partitions across more tasks.
+    """
+    reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", ",".join(topics))
         .option("startingOffsets", starting_offsets)
         .option("failOnDataLoss", "false")
-        .load()
     )
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
+    raw = reader.load()
     return raw.select(
         "topic",
         F.col("partition").alias("kafka_partition"),
@@ -126,8 +132,15 @@ def start_ingest(
     checkpoint: str,
     trigger: dict | None = None,
     query_name: str | None = None,
+    spread_to: int | None = None,
 ) -> StreamingQuery:
-    """Start the ingest query; ``trigger`` as for ``DataStreamWriter.trigger`` (default: continuous micro-batches)."""
+    """Start the ingest query; ``trigger`` as for ``DataStreamWriter.trigger`` (default: continuous micro-batches).
+
+    ``spread_to`` rebalances each micro-batch over that many tasks before
+    decoding, for sources that arrive as a few large files or partitions.
+    """
+    if spread_to:
+        messages = messages.repartition(spread_to)
     writer = (
         ingest_log_rows(messages)
         .writeStream.format("parquet")
@@ -161,7 +174,11 @@ def outcomes(spark: SparkSession, ingest_root: str) -> DataFrame:
     )
 
 
-def run_available(messages: DataFrame, ingest_root: str, checkpoint: str) -> None:
+def run_available(
+    messages: DataFrame, ingest_root: str, checkpoint: str, spread_to: int | None = None
+) -> None:
     """Process everything available now, then stop (batch-style runs and tests)."""
-    query = start_ingest(messages, ingest_root, checkpoint, trigger={"availableNow": True})
+    query = start_ingest(
+        messages, ingest_root, checkpoint, trigger={"availableNow": True}, spread_to=spread_to
+    )
     query.awaitTermination()

@@ -111,7 +111,11 @@ def test_stream_refresh_publishes_once_per_batch(spark, workdir):
     raw_p = spark.read.parquet(f"{workdir}/prices")
     raw_s = spark.read.parquet(f"{workdir}/posts")
     expected = marts.fact_market_panic_index(staging.stg_market_prices(raw_p), staging.stg_sentiment(raw_s))
-    assert_same_rows(refresh.published_mart(spark, root, "fact_market_panic_index").toPandas(), expected.toPandas())
+    final = refresh.published_mart(spark, root, "fact_market_panic_index").toPandas()
+    assert_same_rows(final, expected.toPandas())
+    # Late rows restate rows published by the first refresh.
+    merged = first.merge(final, on=["fact_timestamp", "asset_ticker", "asset_price"], suffixes=("_first", "_final"))
+    assert (merged["market_panic_index_first"] != merged["market_panic_index_final"]).any()
 
 
 def test_registered_stream_queries_match_batch(spark, sf0001):
@@ -132,3 +136,42 @@ def test_ingest_resumes_from_committed_offsets(spark, sf0001, workdir):
     assert landed == expected == resume.agg(F.sum("to_read")).first()[0]
     spec = ingest.starting_offsets_json(resume)
     assert "market_prices" in spec and "social_sentiment" in spec
+
+
+def test_stream_refresh_restates_with_late_rows(spark, workdir):
+    """Two micro-batches; the second brings rows older than the first one's."""
+    ticks, posts = [], []
+    for i in range(30):
+        ts = dt.datetime(2026, 3, 2, 0, i)
+        ticks.append((ts, "BTCUSDT", 100.0 - (i % 4), 3.0))
+        # Made-up post text for the test.
+        posts.append((ts, "BTCUSDT", f"post {i}", -0.1 * (i % 5), "feed"))
+    late_ticks = [(dt.datetime(2026, 3, 2, 0, i, 30), "BTCUSDT", 90.0, 3.0) for i in range(0, 30, 7)]
+    late_posts = [(dt.datetime(2026, 3, 2, 0, i, 40), "BTCUSDT", "late post", -0.9, "feed") for i in range(0, 30, 6)]
+    root, ckpt = f"{workdir}/marts", f"{workdir}/ckpt"
+
+    def land(name, rows, schema):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{workdir}/{name}")
+
+    def run():
+        stream_refresh.start_stream_refresh(
+            spark, f"{workdir}/prices/*", f"{workdir}/posts/*", root, ckpt,
+            trigger={"availableNow": True}, max_files_per_trigger=1,
+        ).awaitTermination()
+
+    land("prices/a", ticks, tables.schemas.RAW_MARKET_PRICES)
+    land("posts/a", posts, tables.schemas.RAW_SENTIMENT)
+    run()
+    first = refresh.published_mart(spark, root, "fact_market_panic_index").toPandas()
+    land("prices/b", late_ticks, tables.schemas.RAW_MARKET_PRICES)
+    land("posts/b", late_posts, tables.schemas.RAW_SENTIMENT)
+    run()
+    assert refresh.published_runs(spark, root).count() == 2
+    raw_p = spark.read.parquet(f"{workdir}/prices/*")
+    raw_s = spark.read.parquet(f"{workdir}/posts/*")
+    expected = marts.fact_market_panic_index(staging.stg_market_prices(raw_p), staging.stg_sentiment(raw_s))
+    final = refresh.published_mart(spark, root, "fact_market_panic_index").toPandas()
+    assert_same_rows(final, expected.toPandas())
+    # Late rows restate rows published by the first refresh.
+    merged = first.merge(final, on=["fact_timestamp", "asset_ticker", "asset_price"], suffixes=("_first", "_final"))
+    assert (merged["market_panic_index_first"] != merged["market_panic_index_final"]).any()

@@ -26,10 +26,13 @@ from tickwatch.plans import refresh
 DEFAULT_TRIGGER = {"processingTime": "5 minutes"}
 
 
-def _landing_stream(spark: SparkSession, path: str, name: str) -> DataFrame:
-    return spark.readStream.schema(schemas.LANDING[name]).parquet(path).select(
-        F.lit(name).alias("relation")
-    )
+def _landing_stream(
+    spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    reader = spark.readStream.schema(schemas.LANDING[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(path).select(F.lit(name).alias("relation"))
 
 
 def _batch_done(spark: SparkSession, mart_root: str, batch_id: int) -> bool:
@@ -72,10 +75,11 @@ def start_stream_refresh(
     checkpoint: str,
     trigger: dict | None = None,
     rows_per_chunk: int | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the refresh query (default trigger: every five minutes of processing time)."""
-    signal = _landing_stream(spark, prices_path, "raw_market_prices").unionByName(
-        _landing_stream(spark, posts_path, "raw_sentiment")
+    signal = _landing_stream(spark, prices_path, "raw_market_prices", max_files_per_trigger).unionByName(
+        _landing_stream(spark, posts_path, "raw_sentiment", max_files_per_trigger)
     )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:

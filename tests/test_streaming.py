@@ -175,3 +175,41 @@ def test_stream_refresh_restates_with_late_rows(spark, workdir):
     # Late rows restate rows published by the first refresh.
     merged = first.merge(final, on=["fact_timestamp", "asset_ticker", "asset_price"], suffixes=("_first", "_final"))
     assert (merged["market_panic_index_first"] != merged["market_panic_index_final"]).any()
+
+
+def test_incremental_context_across_days(spark, workdir):
+    """Sparse tickers need context from several days back; late rows arrive in later batches."""
+    base = dt.datetime(2026, 3, 1)
+    ticks, posts = [], []
+    for day in range(6):
+        for i in range(12):
+            ts = base + dt.timedelta(days=day, hours=i * 2, minutes=7)
+            ticks.append((ts, "BTCUSDT", 100.0 + (i * 7 + day) % 9, 3.0))
+            # Made-up post text for the test.
+            posts.append((ts + dt.timedelta(seconds=20), "BTCUSDT", f"day {day} post {i}", ((i + day) % 7 - 3) / 3, "feed"))
+        ticks.append((base + dt.timedelta(days=day, hours=5), "SPARSE", 10.0 + day, 1.0))
+    ticks.append((None, "BTCUSDT", 50.0, 1.0))
+    late_ticks = [(base + dt.timedelta(days=d, hours=3), "SPARSE", 5.0, 1.0) for d in (1, 3)]
+    late_ticks += [(base + dt.timedelta(days=2, hours=4, minutes=7, seconds=5), "BTCUSDT", 60.0, 3.0)]
+    late_posts = [(base + dt.timedelta(days=4, hours=6, minutes=7, seconds=1), "BTCUSDT", "late news", -1.0, "feed")]
+    schema_p, schema_s = tables.schemas.RAW_MARKET_PRICES, tables.schemas.RAW_SENTIMENT
+    batches = [
+        ([t for t in ticks if t[0] is None or t[0] < base + dt.timedelta(days=3)],
+         [p for p in posts if p[0] < base + dt.timedelta(days=3)]),
+        ([t for t in ticks if t[0] is not None and t[0] >= base + dt.timedelta(days=3)],
+         [p for p in posts if p[0] >= base + dt.timedelta(days=3)]),
+        (late_ticks, late_posts),
+    ]
+    for i, (bt, bp) in enumerate(batches):
+        spark.createDataFrame(bt, schema_p).coalesce(1).write.parquet(f"{workdir}/prices/part-{i}")
+        spark.createDataFrame(bp, schema_s).coalesce(1).write.parquet(f"{workdir}/posts/part-{i}")
+    root = f"{workdir}/marts"
+    incremental.start_incremental(
+        spark, f"{workdir}/prices/part-*", f"{workdir}/posts/part-*", root, f"{workdir}/ckpt",
+        trigger={"availableNow": True}, max_files_per_trigger=1,
+    ).awaitTermination()
+    assert spark.read.parquet(f"{root}/_manifests").select("batch_id").distinct().count() == 3
+    raw_p = spark.read.parquet(f"{workdir}/prices/part-*")
+    raw_s = spark.read.parquet(f"{workdir}/posts/part-*")
+    full = marts.fact_market_panic_index(staging.stg_market_prices(raw_p), staging.stg_sentiment(raw_s))
+    assert_same_rows(incremental.published_panic(spark, root).toPandas(), full.toPandas())

@@ -4,9 +4,11 @@ The landing tables are read as file streams. For each micro-batch:
 
 1. The rows of the batch's new files are flagged in a fresh read of each
    landing table (older rows keep the flag off).
-2. Only rows dated on or after the earliest new row's date are read, plus the
-   last four rows of each ticker before that date (a partial top-k) as frame
-   context, for ticks and posts alike.
+2. Only rows dated on or after the earliest new row's date are read. Their
+   frame context, the last four rows of each ticker before that date, comes
+   from the stored per-date tails (four rows per ticker and date, written with
+   every update), so older landing rows are not read again; the first update
+   computes the tails from the landing tables.
 3. A row is *affected* when its five-row frame holds a new row: a late tick
    changes up to four later volatility rows and the next tick's drop; a late
    post changes up to four later rolling scores and so every tick of their
@@ -14,8 +16,8 @@ The landing tables are read as file streams. For each micro-batch:
    date, a short list).
 4. The panic mart is recomputed over the rows read in step 2 and only the
    affected dates are written, as a new version folder partitioned by date.
-5. A new manifest (event date -> version folder) is written last; it is the
-   atomic publish step. Readers (:func:`published_panic`) follow the newest
+5. A new manifest (event date -> version folder, plus the new tails folder) is
+   written last; it is the atomic publish step. Readers (:func:`published_panic`) follow the newest
    manifest, so they see each update whole or not at all.
 
 A manifest is keyed by micro-batch id, so a replayed batch after a restart is
@@ -67,19 +69,54 @@ def _date(df: DataFrame):
     return F.to_date(F.col("fact_timestamp"))
 
 
-def _from_date(stg: DataFrame, order, first_date) -> DataFrame:
-    """Rows dated on or after ``first_date`` (null times too) plus four rows of context per ticker."""
+def _from_date(stg: DataFrame, order, first_date, tails: DataFrame | None) -> DataFrame:
+    """Rows dated on or after ``first_date`` (null times too) plus four rows of context per ticker.
+
+    The context comes from the stored per-date tails when there are any (a
+    table of four rows per ticker and date), otherwise from the older rows.
+    """
     if first_date is None:
         keep = stg.filter(F.col("fact_timestamp").isNull())
-        before = stg.filter(F.col("fact_timestamp").isNotNull())
     else:
         keep = stg.filter(F.col("fact_timestamp").isNull() | (_date(stg) >= F.lit(first_date)))
+    if tails is not None:
+        older = tails if first_date is None else tails.filter(F.col("event_date") < F.lit(first_date.isoformat()))
+        before = older.drop("event_date").withColumn("_is_new", F.lit(False))
+    elif first_date is None:
+        before = stg.filter(F.col("fact_timestamp").isNotNull())
+    else:
         before = stg.filter(_date(stg) < F.lit(first_date))
     w = Window.partitionBy("asset_ticker").orderBy(*rolling.descending(order))
     context = before.withColumn("_r", F.row_number().over(w)).filter(
         F.col("_r") <= rolling.DEFAULT_LOOKBACK
     ).drop("_r")
-    return keep.unionByName(context)
+    return keep.unionByName(context.select(*keep.columns))
+
+
+def _tails_by_date(stg: DataFrame, order) -> DataFrame:
+    """The last four rows of every (ticker, event date): the context any later date can need."""
+    dated = stg.filter(F.col("fact_timestamp").isNotNull()).withColumn(
+        "event_date", F.to_date(F.col("fact_timestamp")).cast("string")
+    )
+    w = Window.partitionBy("asset_ticker", "event_date").orderBy(*rolling.descending(order))
+    return dated.withColumn("_r", F.row_number().over(w)).filter(
+        F.col("_r") <= rolling.DEFAULT_LOOKBACK
+    ).drop("_r")
+
+
+def _next_tails(
+    stg: DataFrame, order, first_date, tails: DataFrame | None, columns: list[str]
+) -> DataFrame:
+    """Tails after this update: stored tails before ``first_date``, recomputed ones from it on."""
+    staged = stg.select(*columns)
+    if first_date is None:
+        return tails if tails is not None else _tails_by_date(staged, order)
+    recent = _tails_by_date(staged.filter(_date(staged) >= F.lit(first_date)), order)
+    if tails is not None:
+        kept = tails.filter(F.col("event_date") < F.lit(first_date.isoformat()))
+    else:
+        kept = _tails_by_date(staged.filter(_date(staged) < F.lit(first_date)), order)
+    return kept.unionByName(recent)
 
 
 def _affected_dates(stg: DataFrame, order, plan: marts.ChunkPlan, hot, hot_times) -> DataFrame:
@@ -97,26 +134,40 @@ def _manifest_path(mart_root: str) -> str:
     return f"{mart_root}/_manifests"
 
 
+_MANIFEST_SCHEMA = "event_date string, version string, batch_id long, context string"
+_TICK_TAILS_SCHEMA = (
+    "fact_timestamp timestamp_ntz, asset_ticker string, asset_price double, traded_volume double, "
+    "event_date string"
+)
+_POST_TAILS_SCHEMA = (
+    "fact_timestamp timestamp_ntz, asset_ticker string, raw_text string, "
+    "simulated_sentiment_score double, analytics_source string, event_date string"
+)
+
+
 def _manifests(spark: SparkSession, mart_root: str) -> DataFrame | None:
     try:
-        return spark.read.schema(
-            "event_date string, version string, batch_id long"
-        ).parquet(_manifest_path(mart_root))
+        return spark.read.schema(_MANIFEST_SCHEMA).parquet(_manifest_path(mart_root))
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None
         raise
 
 
-def _latest_manifest(spark: SparkSession, mart_root: str) -> tuple[int | None, list[tuple[str, str]]]:
+def _latest_manifest(
+    spark: SparkSession, mart_root: str
+) -> tuple[int | None, list[tuple[str, str]], str | None]:
+    """(batch id, [(event date, version folder)], context folder) of the newest manifest."""
     manifests = _manifests(spark, mart_root)
     if manifests is None:
-        return None, []
+        return None, [], None
     last = manifests.agg(F.max("batch_id")).first()[0]
     if last is None:
-        return None, []
-    rows = manifests.filter(F.col("batch_id") == last).select("event_date", "version").collect()
-    return last, [(r[0], r[1]) for r in rows]
+        return None, [], None
+    rows = manifests.filter(F.col("batch_id") == last).collect()
+    entries = [(r["event_date"], r["version"]) for r in rows if r["version"] is not None]
+    context = next((r["context"] for r in rows if r["context"] is not None), None)
+    return last, entries, context
 
 
 def update_once(
@@ -145,8 +196,13 @@ def update_once(
         return
     first = new_dates["first"]
 
-    recent_ticks = _from_date(ticks, marts.TICK_ORDER, first)
-    recent_posts = _from_date(posts, marts.POST_ORDER, first)
+    _, current, context = _latest_manifest(spark, mart_root)
+    tick_tails = post_tails = None
+    if context is not None:
+        tick_tails = spark.read.schema(_TICK_TAILS_SCHEMA).parquet(f"{context}/ticks")
+        post_tails = spark.read.schema(_POST_TAILS_SCHEMA).parquet(f"{context}/posts")
+    recent_ticks = _from_date(ticks, marts.TICK_ORDER, first, tick_tails)
+    recent_posts = _from_date(posts, marts.POST_ORDER, first, post_tails)
     plan = marts.ChunkPlan.for_feeds(recent_ticks, recent_posts, rows_per_chunk)
     affected = _affected_dates(recent_ticks, marts.TICK_ORDER, plan, plan.hot_ticks, plan.hot_tick_times).unionByName(
         _affected_dates(recent_posts, marts.POST_ORDER, plan, plan.hot_posts, plan.hot_post_times)
@@ -171,15 +227,22 @@ def update_once(
     version = f"{mart_root}/versions/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
     out = panic.filter(keep).withColumn("event_date", day)
     out.write.mode("errorifexists").partitionBy("event_date").parquet(version)
-    # Dates that received rows: a short list, read from the version's folder names.
+    # Dates that received rows: a short list, one row per date.
     written = {r[0] for r in out.select("event_date").distinct().collect()}
-    _, current = _latest_manifest(spark, mart_root)
+    # Per-date tails for later updates: four rows per ticker and date, all dates.
+    context_dir = f"{mart_root}/_context/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+    _next_tails(ticks, marts.TICK_ORDER, first, tick_tails, marts.STG_PRICE_COLUMNS).write.mode(
+        "errorifexists"
+    ).parquet(f"{context_dir}/ticks")
+    _next_tails(posts, marts.POST_ORDER, first, post_tails, marts.STG_POST_COLUMNS).write.mode(
+        "errorifexists"
+    ).parquet(f"{context_dir}/posts")
     replaced = set(date_text)
     rows = [(d, v) for d, v in current if (None if d == _NULL_DATE else d) not in replaced]
     rows += [(_NULL_DATE if d is None else d, version) for d in written]
-    manifest = spark.createDataFrame(
-        [(d, v, batch_id) for d, v in rows], "event_date string, version string, batch_id long"
-    )
+    manifest_rows = [(d, v, batch_id, context_dir) for d, v in rows] or [(None, None, batch_id, context_dir)]
+    manifest = spark.createDataFrame(manifest_rows, _MANIFEST_SCHEMA)
+    # The manifest is written last: it publishes the new dates and the new tails together.
     manifest.coalesce(1).write.mode("errorifexists").parquet(
         f"{_manifest_path(mart_root)}/batch={batch_id:012d}"
     )
@@ -187,7 +250,7 @@ def update_once(
 
 def published_panic(spark: SparkSession, mart_root: str) -> DataFrame:
     """The panic mart as of the newest manifest."""
-    _, entries = _latest_manifest(spark, mart_root)
+    _, entries, _ = _latest_manifest(spark, mart_root)
     empty = spark.createDataFrame([], marts_schema())
     if not entries:
         return empty

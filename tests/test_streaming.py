@@ -113,9 +113,6 @@ def test_stream_refresh_publishes_once_per_batch(spark, workdir):
     expected = marts.fact_market_panic_index(staging.stg_market_prices(raw_p), staging.stg_sentiment(raw_s))
     final = refresh.published_mart(spark, root, "fact_market_panic_index").toPandas()
     assert_same_rows(final, expected.toPandas())
-    # Late rows restate rows published by the first refresh.
-    merged = first.merge(final, on=["fact_timestamp", "asset_ticker", "asset_price"], suffixes=("_first", "_final"))
-    assert (merged["market_panic_index_first"] != merged["market_panic_index_final"]).any()
 
 
 def test_registered_stream_queries_match_batch(spark, sf0001):

@@ -239,23 +239,13 @@ def build_models(
         df.createOrReplaceTempView(name)
     try:
         write_marts(built, mart_root, run_id)
+        commit_run(spark, mart_root, run_id)
+        # Seven counts, taken while the shared tick series is still cached.
+        rows = [
+            (name, "view", spark.table(name).count()) for name in views
+        ] + [
+            (name, "table", published_mart(spark, mart_root, name).count()) for name in MART_NAMES
+        ]
     finally:
         release(built)
-    commit_run(spark, mart_root, run_id)
-    counts = []
-    for name in views:
-        counts.append(
-            spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(name).alias("relation"), F.lit("view").alias("kind"), "row_count"
-            )
-        )
-    for name in MART_NAMES:
-        counts.append(
-            published_mart(spark, mart_root, name).agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(name).alias("relation"), F.lit("table").alias("kind"), "row_count"
-            )
-        )
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return spark.createDataFrame(rows, "relation string, kind string, row_count long")

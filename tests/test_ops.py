@@ -163,3 +163,20 @@ def test_keyed_json_values(spark, sf0001):
     assert all(s.endswith("+00:00") and len(s) == 32 for s in stamped)
     keys = [None if k is None else bytes(k).decode() for k in msgs["key"]]
     assert keys == [p["asset_tag"] for p in parsed]
+
+
+def test_ingest_row_counts(spark, sf0001):
+    d = feed.decode(tables.feed_messages(spark, sf0001)).toPandas()
+    exp = d.groupby(["topic", "outcome"]).size().rename("messages").reset_index()
+    assert_same_rows(q.ingest_row_counts(spark, sf0001).toPandas(), exp)
+
+
+def test_command_line_writes_a_new_folder(spark, sf0001, workdir):
+    from tickwatch.__main__ import available, main
+
+    assert "fact_market_panic_index" in available() and "_decoded" not in available()
+    out = f"{workdir}/dim"
+    assert main(["dim_assets", sf0001, "--output", out]) == 0
+    assert spark.read.parquet(out).count() == q.dim_assets(spark, sf0001).count()
+    with pytest.raises(Exception):
+        main(["dim_assets", sf0001, "--output", out])

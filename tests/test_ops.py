@@ -180,3 +180,15 @@ def test_command_line_writes_a_new_folder(spark, sf0001, workdir):
     assert spark.read.parquet(out).count() == q.dim_assets(spark, sf0001).count()
     with pytest.raises(Exception):
         main(["dim_assets", sf0001, "--output", out])
+
+
+def test_landing_append_round_trip(spark, workdir):
+    import datetime as dt
+
+    row = spark.createDataFrame(
+        [(dt.datetime(2026, 1, 1, 0, 0), "BTCUSDT", 65000.0, 1.5)], tables.schemas.RAW_MARKET_PRICES
+    )
+    tables.landing_append(row, workdir, "raw_market_prices")
+    tables.landing_append(row, workdir, "raw_market_prices")
+    back = tables.raw_market_prices(spark, workdir).collect()
+    assert [tuple(r) for r in back] == [(dt.datetime(2026, 1, 1, 0, 0), "BTCUSDT", 65000.0, 1.5)] * 2

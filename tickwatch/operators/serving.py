@@ -187,14 +187,17 @@ def asset_scorecard(
 ) -> DataFrame:
     """Per asset: name, tick and anomaly counts, latest panic index and volatility."""
     candidate = F.col(rolling.LATEST_CANDIDATE)
-    ticks = anomalies_with_pos.groupBy("asset_ticker").agg(
+    # Counts over every tick stay a hash aggregate; the struct-keyed "latest" picks
+    # (a sort-based aggregate) only see the few rows flagged as candidates.
+    counts = anomalies_with_pos.groupBy("asset_ticker").agg(
         F.count(F.lit(1)).alias("tick_count"),
         F.count_if(F.col("is_structural_anomaly")).alias("anomaly_count"),
-        F.max_by(
-            F.when(candidate, F.col("local_volatility_score")),
-            F.when(candidate, series_latest_key()),
-        ).alias("latest_volatility"),
     )
+    volatility = anomalies_with_pos.filter(candidate).groupBy("asset_ticker").agg(
+        F.max_by(F.col("local_volatility_score"), series_latest_key()).alias("latest_volatility")
+    )
+    v = volatility.withColumnRenamed("asset_ticker", "_v_ticker")
+    ticks = counts.join(v, counts["asset_ticker"].eqNullSafe(v["_v_ticker"]), "left").drop("_v_ticker")
     panic = panic_with_pos.filter(candidate).groupBy("asset_ticker").agg(
         F.max_by(F.col("market_panic_index"), series_latest_key()).alias("latest_panic_index")
     )

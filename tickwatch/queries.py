@@ -62,26 +62,32 @@ def _decoded(spark: SparkSession, root: str) -> DataFrame:
 # --- staging, intermediate relations and marts -------------------------------
 
 def stg_market_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Staged ticks: landing columns typed and renamed, nothing filtered."""
     return _stg_prices(spark, root)
 
 
 def stg_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Staged posts: landing columns typed and renamed, nothing filtered."""
     return _stg_posts(spark, root)
 
 
 def int_volatility(spark: SparkSession, root: str) -> DataFrame:
+    """Each tick with the mean and population deviation of its ticker's last five prices."""
     return marts.int_volatility(_stg_prices(spark, root), _plan(spark, root, posts=False))
 
 
 def int_sentiment_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Each post with the mean score of its ticker's last five posts."""
     return marts.int_sentiment_scores(_stg_posts(spark, root), _plan(spark, root, prices=False))
 
 
 def minute_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker and minute, the rolling score carried by the minute's last post."""
     return marts.minute_sentiment(_stg_posts(spark, root), _plan(spark, root, prices=False))
 
 
 def dim_assets(spark: SparkSession, root: str) -> DataFrame:
+    """One row per ticker seen in prices, with MD5 key, display name and asset class."""
     return marts.dim_assets(_stg_prices(spark, root))
 
 
@@ -92,6 +98,7 @@ def _panic_with_position(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_market_panic_index(spark: SparkSession, root: str) -> DataFrame:
+    """Per tick, min(1, 0.6 * price drop + 0.4 * negative sentiment of its minute)."""
     return marts.strip_position(_panic_with_position(spark, root)).select(*marts.PANIC_COLUMNS)
 
 
@@ -102,28 +109,34 @@ def _anomalies_with_position(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_market_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Every tick with an MD5 key, its five-tick volatility and the anomaly flag."""
     return _anomalies_with_position(spark, root).select(*marts.ANOMALY_COLUMNS)
 
 
 # --- data quality ------------------------------------------------------------
 
 def raw_price_contract(spark: SparkSession, root: str) -> DataFrame:
+    """The six price rules on the price landing table, with failing-row counts."""
     return quality.raw_price_contract(tables.raw_market_prices(spark, root))
 
 
 def raw_sentiment_contract(spark: SparkSession, root: str) -> DataFrame:
+    """The five post rules on the post landing table, with failing-row counts."""
     return quality.raw_sentiment_contract(tables.raw_sentiment(spark, root))
 
 
 def staging_price_contract(spark: SparkSession, root: str) -> DataFrame:
+    """The gate's six price rules on staged ticks."""
     return quality.staging_price_contract(_stg_prices(spark, root))
 
 
 def staging_sentiment_contract(spark: SparkSession, root: str) -> DataFrame:
+    """The gate's five post rules on staged posts."""
     return quality.staging_sentiment_contract(_stg_posts(spark, root))
 
 
 def model_tests(spark: SparkSession, root: str) -> DataFrame:
+    """The 23 declared not-null, accepted-ticker and uniqueness checks of staging and marts."""
     m = _Models(spark, root)
     return quality.model_tests({
         "stg_market_prices": m.stg_prices,
@@ -135,52 +148,64 @@ def model_tests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def panic_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Panic rows outside [0, 1] and repeated (ticker, time) grains; empty means pass."""
     return quality.panic_violations(fact_market_panic_index(spark, root))
 
 
 def duplicate_ticks(spark: SparkSession, root: str) -> DataFrame:
+    """Every (ticker, time) held by several staged ticks, with row and distinct-row counts."""
     return quality.duplicate_ticks(_stg_prices(spark, root))
 
 
 def quarantined_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every staged tick or post that breaks a gate rule, with the rules it breaks."""
     return quality.quarantined_rows(_stg_prices(spark, root), _stg_posts(spark, root))
 
 
 def unknown_tickers(spark: SparkSession, root: str) -> DataFrame:
+    """Tickers outside the accepted set per feed, with row counts."""
     return quality.unknown_tickers(_stg_prices(spark, root), _stg_posts(spark, root))
 
 
 # --- serving -----------------------------------------------------------------
 
 def latest_per_asset(spark: SparkSession, root: str) -> DataFrame:
+    """Scorecard: the newest panic row of each ticker, sorted by ticker."""
     return serving.latest_per_asset(_panic_with_position(spark, root))
 
 
 def recent_panic(spark: SparkSession, root: str) -> DataFrame:
+    """Panic feed: the newest 200 panic rows across all tickers."""
     return serving.recent_panic(fact_market_panic_index(spark, root))
 
 
 def recent_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Sentiment feed: the newest 100 staged posts, before any gate."""
     return serving.recent_sentiment(_stg_posts(spark, root))
 
 
 def recent_volatility(spark: SparkSession, root: str) -> DataFrame:
+    """Volatility feed: the newest 200 anomaly rows under display names."""
     return serving.recent_volatility(fact_market_anomalies(spark, root))
 
 
 def panic_tail(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker of the panic feed, its ten newest rows, oldest first."""
     return serving.panic_tail(recent_panic(spark, root))
 
 
 def latest_volatility(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker of the volatility feed, its newest spot price and volatility."""
     return serving.latest_volatility(recent_volatility(spark, root))
 
 
 def ranked_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Flagged anomalies of the volatility feed, most volatile first per ticker."""
     return serving.ranked_anomalies(recent_volatility(spark, root))
 
 
 def sentiment_pulse(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker of the sentiment feed, mean raw score, label and 2-decimal display."""
     return serving.sentiment_pulse(recent_sentiment(spark, root))
 
 
@@ -190,42 +215,51 @@ def asset_series(spark: SparkSession, root: str, ticker: str = "BTCUSDT", feed_n
 
 
 def panic_index_range(spark: SparkSession, root: str) -> DataFrame:
+    """Global minimum and maximum of the panic index."""
     return serving.panic_index_range(fact_market_panic_index(spark, root))
 
 
 def panic_regime(spark: SparkSession, root: str) -> DataFrame:
+    """Each panic row labelled panic selling, quiet accumulation, or neither."""
     return serving.panic_regime(fact_market_panic_index(spark, root))
 
 
 def distinct_assets(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct tickers of each feed, for selection lists."""
     return serving.distinct_assets(_stg_prices(spark, root), _stg_posts(spark, root))
 
 
 def asset_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Per asset: name, tick and anomaly counts, latest panic index and volatility."""
     m = _Models(spark, root)
     return serving.asset_scorecard(m.dim(), m.anomalies_with_position(), m.panic_with_position())
 
 
 def sentiment_match_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker, how many ticks find minute sentiment, and the share."""
     m = _Models(spark, root, rolling_stats=False)
     return serving.sentiment_match_rate(m.ticks, m.minutes(), m.plan)
 
 
 def panic_distribution_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate p50, p90 and p99 of the panic index per ticker, exact tick counts."""
     return serving.panic_distribution_approx(fact_market_panic_index(spark, root))
 
 
 # --- ingest and the topic log ------------------------------------------------
 
 def landed_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Price rows the ingest job lands from the topic log."""
     return feed.landed_prices(_decoded(spark, root))
 
 
 def landed_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Post rows the ingest job lands from the topic log."""
     return feed.landed_posts(_decoded(spark, root))
 
 
 def ingest_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Messages the ingest job does not land, with raw bytes and reason."""
     return feed.rejects(_decoded(spark, root))
 
 
@@ -235,40 +269,49 @@ def ingest_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Messages per topic and UTC hour: received, landed, rejected, dropped."""
     return feedops.feed_quality(_decoded(spark, root))
 
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Landed messages whose event time trails broker time by more than five minutes."""
     return feedops.late_arrivals(_decoded(spark, root))
 
 
 def replay_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Producer retries: identical messages stored again, with the first copy and count."""
     return feedops.replay_duplicates(tables.feed_messages(spark, root))
 
 
 def consumer_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per consumer group and partition: committed position, log end and unread count."""
     return feedops.consumer_lag(tables.feed_messages(spark, root), tables.consumer_offsets(spark, root))
 
 
 def ingest_resume(spark: SparkSession, root: str) -> DataFrame:
+    """Where the ingest consumer group resumes per partition, from its commits."""
     return feedops.ingest_resume(tables.feed_messages(spark, root), tables.consumer_offsets(spark, root))
 
 
 def late_row_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """Panic values that changed between the refresh halfway through the log and the final one."""
     return timeline.late_row_restatements(tables.spread(tables.feed_messages(spark, root)))
 
 
 def gate_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """The five-minute refresh schedule replayed over the topic log: counts and verdict."""
     return timeline.gate_timeline(tables.spread(tables.feed_messages(spark, root)))
 
 
 # --- sources, sinks and ad-hoc SQL ---------------------------------------------
 
 def source_select(spark: SparkSession, root: str) -> DataFrame:
+    """The raw price feed from the local landing table (or a lake location)."""
     return tables.source_select(spark, root, "prices", use_seed_data=True)
 
 
 def keyed_json_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Landed price rows as JSON messages keyed by ticker, the form the ingest job reads."""
     return publish.price_messages(tables.raw_market_prices(spark, root))
 
 
@@ -301,6 +344,7 @@ def seed_load(spark: SparkSession, root: str) -> DataFrame:
 # --- refresh -----------------------------------------------------------------
 
 def gated_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Gate one snapshot and publish the three marts or quarantine; returns the gate report."""
     work = new_run_dir(spark, "gated_refresh")
     result = refresh.gated_refresh(
         spark, tables.raw_market_prices(spark, root), tables.raw_sentiment(spark, root), f"{work}/marts"
@@ -309,6 +353,7 @@ def gated_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
+    """The report a failed gate stores: failing rules with counts and table sizes."""
     raw_p, raw_s = tables.raw_market_prices(spark, root), tables.raw_sentiment(spark, root)
     return refresh.quarantine_report(
         staging.stg_market_prices(raw_p), staging.stg_sentiment(raw_s), raw_p, raw_s
@@ -316,6 +361,7 @@ def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_models(spark: SparkSession, root: str) -> DataFrame:
+    """Build every model without a gate; returns each relation's kind and row count."""
     work = new_run_dir(spark, "build_models")
     return refresh.build_models(
         spark, tables.raw_market_prices(spark, root), tables.raw_sentiment(spark, root), f"{work}/marts"

@@ -1,0 +1,18 @@
+"""Intermediate results written to storage that all executors share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tickwatch.session import new_run_dir
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` below ``spark.checkpoint.dir`` and read it back.
+
+    What follows starts from the files, so neither reading it twice nor the loss of an
+    executor computes it again.
+    """
+    path = new_run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

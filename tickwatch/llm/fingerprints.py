@@ -118,21 +118,21 @@ def with_edited_text(docs: DataFrame) -> DataFrame:
 
     The edited text has its last third of characters replaced by as many from the start of the next document.
     """
-    keyed = docs.select(
-        F.xxhash64("doc_id", F.xxhash64("text")).alias("at"), F.struct("doc_id", F.xxhash64("text").alias("tie")).alias("key"),
-        F.coalesce("text", F.lit("")).alias("text"))
+    # both joins below read the same two columns, so that texts are shuffled once
+    keyed = docs.select(F.xxhash64("doc_id", F.xxhash64("text")).alias("at"), F.coalesce("text", F.lit("")).alias("text"))
     at = lambda name: F.xxhash64(F.col(f"{name}.doc_id"), F.col(f"{name}.tie"))
-    order = following(docs)
-    sizes = keyed.select("at", F.floor(F.length("text") / 3).cast("int").alias("cut")).distinct()
-    asked = order.select(at("key").alias("at"), "key", "next").join(sizes, "at").select(
-        at("next").alias("at"), F.col("at").alias("to"), "next", "cut")
+    sizes = docs.select(
+        F.xxhash64("doc_id", F.xxhash64("text")).alias("at"),
+        F.coalesce(F.floor(F.length("text") / 3), F.lit(0)).cast("int").alias("cut")).distinct()
+    asked = following(docs).select(at("key").alias("at"), "key", "next").join(sizes, "at").select(
+        at("next").alias("at"), F.struct("key", "next", "cut").alias("asker"))
     starts = (
-        keyed.select("at", "text").join(asked, "at")
-        .select("to", "next", "cut", F.substring("text", F.lit(1), F.col("cut")).alias("start"))
-        .groupBy(F.col("to").alias("at")).agg(F.first("next").alias("next"), F.first("cut").alias("cut"), F.first("start").alias("start"))
+        keyed.join(asked, "at")
+        .select(at("asker.key").alias("at"), "asker", F.substring("text", F.lit(1), F.col("asker.cut")).alias("start"))
+        .groupBy("at").agg(F.first("asker").alias("asker"), F.first("start").alias("start"))
     )
-    kept = F.substring("text", F.lit(1), F.length("text") - F.col("cut"))
-    return keyed.join(starts, "at").select("key", "next", "text", F.concat(kept, "start").alias("edited"))
+    kept = F.substring("text", F.lit(1), F.length("text") - F.col("asker.cut"))
+    return keyed.join(starts, "at").select("asker.key", "asker.next", "text", F.concat(kept, "start").alias("edited"))
 
 
 def compare_with_edits(docs: DataFrame, least_documents: int = 2, most_share: float = 0.1) -> DataFrame:

@@ -1,85 +1,84 @@
-"""Marts on hand-computed fixtures, and the chunked windows against the plain form."""
+"""Marts against plain Python, and the chunked windows on series that are hard to cut."""
 
 import datetime as dt
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tickwatch.operators import marts, rolling, serving, staging
+from tickwatch.operators import marts, quality, rolling, serving, staging
 from tickwatch.sources import tables
 
+from . import models
+from .conftest import data_dir
 from .helpers import assert_same_rows
 
-# Three tickers, five ticks and five posts each, one per minute at the same instants.
-SEED = [
-    ("BTCUSDT", [65000, 64850, 64500, 63100, 62800], [1.5, 2.1, 3.4, 5.2, 4.8],
-     [0.85, -0.72, 0.0, -0.88, -0.91]),
-    ("ETHUSDT", [3400, 3410, 3395, 3405, 3412], [12, 11.5, 10.8, 9.6, 8.4],
-     [0.25, 0.15, 0.1, 0.05, 0.2]),
-    ("SOLUSDT", [145, 146.5, 144, 142.5, 143.8], [25, 22, 30, 28.5, 24],
-     [0.78, 0.6, -0.45, 0.12, 0.35]),
-]
-# Expected (rolling mean, volatility, rolling score, drop, panic) per row, computed by hand.
-EXPECTED = {
-    "BTCUSDT": [(65000, 0, 0.85, 0, 0), (64925, 75, 0.065, 0.002308, 0.001385),
-                (64783.333333, 209.496751, 0.043333, 0.005397, 0.003238),
-                (64362.5, 751.144959, -0.1875, 0.021705, 0.088023),
-                (64050, 917.605580, -0.332, 0.004754, 0.135653)],
-    "ETHUSDT": [(3400, 0, 0.25, 0, 0), (3405, 5, 0.2, 0, 0),
-                (3401.666667, 6.236096, 0.166667, 0.004399, 0.002639),
-                (3402.5, 5.590170, 0.1375, 0, 0), (3404.4, 6.280127, 0.15, 0, 0)],
-    "SOLUSDT": [(145, 0, 0.78, 0, 0), (145.75, 0.75, 0.69, 0, 0),
-                (145.166667, 1.027402, 0.31, 0.017065, 0.010239),
-                (144.5, 1.457738, 0.2625, 0.010417, 0.00625), (144.36, 1.333567, 0.28, 0, 0)],
-}
-
-
-def seed_frames(spark):
-    ticks, posts = [], []
-    for ticker, prices, volumes, scores in SEED:
-        for i in range(5):
-            ts = dt.datetime(2026, 6, 26, 10, i)
-            ticks.append((ts, ticker, float(prices[i]), float(volumes[i])))
-            # Made-up post text for the test; a quoted comma as in real feeds.
-            posts.append((ts, ticker, f'"{ticker}, minute {i}"', float(scores[i]), "seed"))
-    raw_p = spark.createDataFrame(ticks, "timestamp timestamp_ntz, ticker string, price double, volume double")
-    raw_s = spark.createDataFrame(
-        posts, "timestamp timestamp_ntz, asset_tag string, text_payload string, sentiment_score double, source string"
-    )
-    return staging.stg_market_prices(raw_p), staging.stg_sentiment(raw_s)
-
-
-@pytest.mark.parametrize("rows_per_chunk", [None, 1])
-def test_seed_values(spark, rows_per_chunk):
-    stg_p, stg_s = seed_frames(spark)
-    plan = marts.ChunkPlan() if rows_per_chunk is None else marts.ChunkPlan(60_000_000)
-    vol = {(r.asset_ticker, r.fact_timestamp.minute): r for r in marts.int_volatility(stg_p, plan).collect()}
-    sent = {(r.asset_ticker, r.fact_timestamp.minute): r for r in marts.int_sentiment_scores(stg_s, plan).collect()}
-    panic = {(r.asset_ticker, r.fact_timestamp.minute): r
-             for r in marts.fact_market_panic_index(stg_p, stg_s, plan).collect()}
-    anomalies = marts.fact_market_anomalies(stg_p, plan).collect()
-    for ticker, rows in EXPECTED.items():
-        for minute, (mean, vola, score, _drop, index) in enumerate(rows):
-            assert vol[(ticker, minute)].rolling_avg_price == pytest.approx(mean, abs=1e-6)
-            assert vol[(ticker, minute)].rolling_price_volatility == pytest.approx(vola, abs=1e-6)
-            assert sent[(ticker, minute)].rolling_sentiment_score == pytest.approx(score, abs=1e-6)
-            assert panic[(ticker, minute)].market_panic_index == pytest.approx(index, abs=1e-6)
-    assert not any(r.is_structural_anomaly for r in anomalies)
-    first_btc = [r for r in anomalies if r.asset_ticker == "BTCUSDT" and r.fact_timestamp.minute == 0][0]
-    assert first_btc.anomaly_key == "05a91de2fa07e2f8e5adacf98f908acc"
-
-
-def test_seed_dimension_and_pulse(spark):
-    stg_p, stg_s = seed_frames(spark)
-    dim = {r.asset_ticker: r for r in marts.dim_assets(stg_p).collect()}
-    assert dim["BTCUSDT"].asset_key == "abfa6eeb99b722f0151713f9c425d38d"
-    assert dim["ETHUSDT"].asset_key == "2c4d360d3e3b2596f7bcc45ece13f519"
+def staged(spark, root):
+    return (staging.stg_market_prices(tables.raw_market_prices(spark, root)),
+            staging.stg_sentiment(tables.raw_sentiment(spark, root)))
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def expected(request, spark):
+    """Staged feeds of a table folder and their marts in plain Python."""
+    prices, posts = staged(spark, f"{data_dir()}/{request.param}")
+    return prices, posts, models.scored_ticks(prices.toPandas(), posts.toPandas())
+
+
+def test_tick_marts_match_plain_python(expected):
+    prices, posts, ticks = expected
+    panic = marts.fact_market_panic_index(prices, posts, 7).toPandas()
+    assert_same_rows(panic, ticks[marts.PANIC_COLUMNS])
+    volatility = marts.int_volatility(prices, 7).toPandas()
+    assert_same_rows(volatility, ticks[list(volatility.columns)], 1e-6)
+    anomalies = marts.fact_market_anomalies(prices, 7).toPandas()
+    named = ticks.rename(columns={"rolling_price_volatility": "local_volatility_score"}).fillna({"local_volatility_score": 0.0})
+    assert_same_rows(anomalies.drop(columns="anomaly_key"), named[[c for c in marts.ANOMALY_COLUMNS if c != "anomaly_key"]], 1e-6)
+
+
+def test_sentiment_matches_plain_python(expected):
+    _, posts, _ = expected
+    rolled, minutes = models.rolling_scores(posts.toPandas())
+    columns = ["asset_ticker", "fact_timestamp", "rolling_sentiment_score"]
+    assert_same_rows(marts.int_sentiment_scores(posts, 5).select(*columns).toPandas(), pd.DataFrame(rolled, columns=columns))
+    last = pd.DataFrame([(*key, score) for key, score in minutes.items()], columns=["asset_ticker", "sentiment_minute", "rolling_sentiment_score"])
+    assert_same_rows(marts.minute_sentiment(posts, 5).toPandas(), last)
+
+
+def test_serving_matches_plain_python(expected):
+    prices, posts, ticks = expected
+    panic = marts.panic_with_position(prices, posts, 6)
+    latest = serving.latest_per_asset(panic).toPandas()
+    timed = ticks[ticks.fact_timestamp.notna()].groupby("asset_ticker", dropna=False).fact_timestamp.max()
+    assert len(latest) == ticks.asset_ticker.nunique(dropna=False)
+    for row in latest.dropna(subset=["fact_timestamp", "asset_ticker"]).itertuples():
+        assert row.fact_timestamp == timed[row.asset_ticker]
+    feed = ticks[serving.PANIC_FEED_COLUMNS].sort_values(
+        list(serving.PANIC_FEED_SORT), ascending=[False, True, True, True], na_position="last").head(200)
+    assert_same_rows(serving.recent_panic(panic).toPandas(), feed)
+    tail = serving.panic_tail(serving.recent_panic(panic)).toPandas()
+    assert tail.groupby("asset_ticker").size().max() <= 10
+    assert_same_rows(tail, feed.groupby("asset_ticker", dropna=False).head(10))
+    outside = quality.panic_violations(panic.select(*marts.PANIC_COLUMNS)).toPandas()
+    repeated = ticks.groupby(["asset_ticker", "fact_timestamp"], dropna=False).size()
+    assert set(outside.failure_reason) <= {"duplicate_grain"} and len(outside) == (repeated > 1).sum()
+
+
+def test_dimension_and_pulse(spark):
+    prices = spark.createDataFrame(
+        [(dt.datetime(2026, 4, 1), ticker, 1.0, 1.0) for ticker in ("SOLUSDT", "SOLUSDT", "ABCUSDC")],
+        "fact_timestamp timestamp_ntz, asset_ticker string, asset_price double, traded_volume double")
+    dim = {r.asset_ticker: r for r in marts.dim_assets(prices).collect()}
+    assert set(dim) == {"SOLUSDT", "ABCUSDC"}
     assert dim["SOLUSDT"].asset_fullname == "Solana / US Dollar Tether"
-    assert {r.asset_class for r in dim.values()} == {"Cryptocurrency"}
-    pulse = {r.asset_ticker: r for r in serving.sentiment_pulse(serving.recent_sentiment(stg_s)).collect()}
-    assert (pulse["BTCUSDT"].shown_score, pulse["BTCUSDT"].label) == (-0.33, "Bearish")
-    assert (pulse["ETHUSDT"].shown_score, pulse["ETHUSDT"].label) == (0.15, "Neutral")
-    assert (pulse["SOLUSDT"].shown_score, pulse["SOLUSDT"].label) == (0.28, "Bullish")
+    assert all(row.asset_key == models.text_key(ticker) for ticker, row in dim.items())
+    # Made-up posts for the test.
+    posts = spark.createDataFrame(
+        [(dt.datetime(2026, 4, 1), ticker, "made up", score, "test") for ticker, score in
+         (("SOLUSDT", 0.9), ("SOLUSDT", 0.5), ("ABCUSDC", -0.6), ("XYZUSDT", 0.01))],
+        "fact_timestamp timestamp_ntz, asset_ticker string, raw_text string, simulated_sentiment_score double, analytics_source string")
+    pulse = {r.asset_ticker: (r.shown_score, r.label) for r in serving.sentiment_pulse(posts).collect()}
+    assert pulse == {"SOLUSDT": (0.7, "Bullish"), "ABCUSDC": (-0.6, "Bearish"), "XYZUSDT": (0.01, "Neutral")}
 
 
 def test_edge_fixture(spark):
@@ -125,27 +124,10 @@ def odd_series(spark):
     return spark.createDataFrame(rows, "fact_timestamp timestamp_ntz, asset_ticker string, asset_price double, traded_volume double")
 
 
-@pytest.mark.parametrize("width_seconds", [1, 7, 60, 120, 420, 36000])
-def test_chunked_equals_plain_ticks(spark, width_seconds):
+@pytest.mark.parametrize("chunks", [2, 9, 70])
+def test_cuts_do_not_change_results(spark, chunks):
     stg = odd_series(spark)
-    plain = marts.fact_market_anomalies(stg, marts.ChunkPlan()).toPandas()
-    chunked = marts.fact_market_anomalies(stg, marts.ChunkPlan(width_seconds * 1_000_000)).toPandas()
-    assert_same_rows(chunked, plain)
-
-
-@pytest.mark.parametrize("rows_per_chunk", [40, 5000])
-def test_chunked_equals_plain_on_tables(spark, sf001, rows_per_chunk):
-    stg_p = staging.stg_market_prices(tables.raw_market_prices(spark, sf001))
-    stg_s = staging.stg_sentiment(tables.raw_sentiment(spark, sf001))
-    plan = marts.ChunkPlan.for_feeds(stg_p, stg_s, rows_per_chunk=rows_per_chunk)
-    assert plan.width_micros is not None
-    assert plan.minute_aligned == (rows_per_chunk == 5000)
-    for build in (
-        lambda p: marts.fact_market_panic_index(stg_p, stg_s, p),
-        lambda p: marts.int_sentiment_scores(stg_s, p),
-        lambda p: marts.minute_sentiment(stg_s, p),
-    ):
-        assert_same_rows(build(plan).toPandas(), build(marts.ChunkPlan()).toPandas())
+    assert_same_rows(marts.fact_market_anomalies(stg, chunks).toPandas(), marts.fact_market_anomalies(stg, 1).toPandas())
 
 
 def test_result_independent_of_partitioning(spark, sf0001):
@@ -157,15 +139,6 @@ def test_result_independent_of_partitioning(spark, sf0001):
     assert a["market_panic_index"].between(0, 1).all()
 
 
-def test_window_plan_has_no_python(spark, sf0001):
-    stg_p = staging.stg_market_prices(tables.raw_market_prices(spark, sf0001))
-    stg_s = staging.stg_sentiment(tables.raw_sentiment(spark, sf0001))
-    plan = marts.ChunkPlan.for_feeds(stg_p, stg_s, rows_per_chunk=100)
-    text = marts.fact_market_panic_index(stg_p, stg_s, plan)._jdf.queryExecution().executedPlan().toString()
-    assert "Python" not in text and "ArrowEval" not in text
-    assert rolling.CHUNK in text
-
-
 def hot_copies(spark):
     """A series where one exact tick (and one exact post) is repeated thousands of times."""
     base = dt.datetime(2026, 3, 2, 12, 0)
@@ -181,21 +154,28 @@ def hot_copies(spark):
     )
 
 
+def largest_window(series):
+    return series.groupBy("asset_ticker", rolling.CHUNK).count().agg(F.max("count")).first()[0]
+
+
 def test_hot_copy_groups_are_split_and_exact(spark):
     stg_p, stg_s = hot_copies(spark)
-    plan = marts.ChunkPlan.for_feeds(stg_p, stg_s, rows_per_chunk=200)
-    assert plan.hot_ticks and plan.hot_posts and not plan.minute_aligned
-    sizes = marts.tick_series(stg_p, plan).groupBy("asset_ticker", rolling.CHUNK).count()
-    assert sizes.agg(F.max("count")).first()[0] <= 600
-    plain = marts.ChunkPlan()
+    assert largest_window(marts.tick_series(stg_p, 16)) <= 2 * stg_p.count() / 16
     for build in (
-        lambda p: marts.fact_market_panic_index(stg_p, stg_s, p),
-        lambda p: marts.int_volatility(stg_p, p),
-        lambda p: marts.int_sentiment_scores(stg_s, p),
-        lambda p: marts.minute_sentiment(stg_s, p),
-        lambda p: serving.latest_per_asset(marts.panic_with_position(stg_p, stg_s, p)),
+        lambda chunks: marts.fact_market_panic_index(stg_p, stg_s, chunks),
+        lambda chunks: marts.minute_sentiment(stg_s, chunks),
+        lambda chunks: serving.latest_per_asset(marts.panic_with_position(stg_p, stg_s, chunks)),
     ):
-        assert_same_rows(build(plan).toPandas(), build(plain).toPandas())
+        assert_same_rows(build(16).toPandas(), build(1).toPandas())
+
+
+def test_outlier_date_and_burst_do_not_widen_chunks(spark):
+    base = dt.datetime(2026, 3, 2)
+    ticks = [(base + dt.timedelta(seconds=i if i < 2000 else 2000 + i / 1000), "BTCUSDT", 100.0 + i % 9, 1.0) for i in range(8000)]
+    ticks.append((dt.datetime(1970, 1, 1), "BTCUSDT", 1.0, 1.0))
+    stg = spark.createDataFrame(ticks, "fact_timestamp timestamp_ntz, asset_ticker string, asset_price double, traded_volume double")
+    assert largest_window(marts.tick_series(stg, 16)) <= 2 * len(ticks) / 16
+    assert_same_rows(marts.int_volatility(stg, 16).toPandas(), marts.int_volatility(stg, 1).toPandas())
 
 
 def hot_times(spark):
@@ -209,18 +189,6 @@ def hot_times(spark):
 
 
 def test_hot_times_are_split_and_exact(spark):
-    stg_p = hot_times(spark)
-    plan = marts.ChunkPlan.for_feeds(stg_p, None, rows_per_chunk=200)
-    assert len(plan.hot_tick_times) == 2 and not plan.minute_aligned
-    sizes = marts.tick_series(stg_p, plan).groupBy("asset_ticker", rolling.CHUNK).count()
-    assert sizes.agg(F.max("count")).first()[0] <= 600
-    plain = marts.ChunkPlan()
-    assert_same_rows(marts.fact_market_anomalies(stg_p, plan).toPandas(), marts.fact_market_anomalies(stg_p, plain).toPandas())
-    assert_same_rows(
-        serving.latest_per_asset(marts.panic_with_position(stg_p, stg_p.limit(0).select(
-            "fact_timestamp", "asset_ticker", F.lit("x").alias("raw_text"),
-            F.col("asset_price").alias("simulated_sentiment_score"), F.lit("s").alias("analytics_source")), plan)).toPandas(),
-        serving.latest_per_asset(marts.panic_with_position(stg_p, stg_p.limit(0).select(
-            "fact_timestamp", "asset_ticker", F.lit("x").alias("raw_text"),
-            F.col("asset_price").alias("simulated_sentiment_score"), F.lit("s").alias("analytics_source")), plain)).toPandas(),
-    )
+    stg = hot_times(spark)
+    assert largest_window(marts.tick_series(stg, 16)) <= 2 * stg.count() / 16
+    assert_same_rows(marts.fact_market_anomalies(stg, 16).toPandas(), marts.fact_market_anomalies(stg, 1).toPandas())

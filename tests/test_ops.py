@@ -3,17 +3,17 @@
 import json
 import math
 
-import duckdb
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tickwatch import queries as q
-from tickwatch.operators import marts
+from tickwatch.operators import staging
 from tickwatch.plans import timeline
 from tickwatch.sources import feed, tables
 
+from . import models
 from .helpers import assert_same_rows
 
 STEP_US = 300_000_000
@@ -81,24 +81,18 @@ def test_gate_timeline_brute_force(spark, sf0001):
     assert_same_rows(got, exp)
 
 
-def test_late_row_restatements_against_duckdb(spark, sf001, workdir):
+def test_late_row_restatements_against_plain_python(spark, sf001):
     messages = tables.feed_messages(spark, sf001)
     earlier = timeline.halfway_trigger(messages)
     decoded = feed.decode(messages).filter("outcome = 'landed'")
-    con = duckdb.connect()
     counts = []
+    key = ["asset_ticker", "fact_timestamp", "asset_price", "traded_volume", "market_panic_index"]
     for label, frame in (("early", decoded.filter(F.unix_micros("broker_ts") <= earlier)), ("final", decoded)):
-        path = f"{workdir}/{label}"
-        frame.filter("topic = 'market_prices'").select("timestamp", "ticker", "price", "volume").write.parquet(f"{path}/p")
-        frame.filter("topic = 'social_sentiment'").select("timestamp", "asset_tag", "text_payload", "sentiment_score", "source").write.parquet(f"{path}/s")
-        con.sql(f"create or replace view raw_market_prices as select * from '{path}/p/*.parquet'")
-        con.sql(f"create or replace view raw_sentiment as select * from '{path}/s/*.parquet'")
-        mart = con.sql(marts.FACT_MARKET_PANIC_INDEX_SQL.replace(
-            "select fact_timestamp, asset_ticker, asset_price, market_panic_index, social_sentiment_score\nfrom fact_market_panic_index",
-            "select asset_ticker, fact_timestamp, asset_price, traded_volume, market_panic_index from fact_market_panic_index",
-        )).df()
-        key = ["asset_ticker", "fact_timestamp", "asset_price", "traded_volume", "market_panic_index"]
-        counts.append(mart.fillna({"asset_ticker": "<null>"}).groupby(key, dropna=False).size().rename(f"{label}_rows"))
+        ticks = models.scored_ticks(
+            staging.stg_market_prices(frame.filter("topic = 'market_prices'")).toPandas(),
+            staging.stg_sentiment(frame.filter("topic = 'social_sentiment'")).toPandas())
+        ticks["market_panic_index"] = ticks["market_panic_index"].round(9)
+        counts.append(ticks.fillna({"asset_ticker": "<null>"}).groupby(key, dropna=False).size().rename(f"{label}_rows"))
     both = pd.concat(counts, axis=1).fillna(0).reset_index()
     existed = set(map(tuple, both[both["early_rows"] > 0][["asset_ticker", "fact_timestamp", "asset_price", "traded_volume"]].astype(str).values))
     both = both[(both["early_rows"] != both["final_rows"])]

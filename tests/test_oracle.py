@@ -3,7 +3,7 @@
 import pytest
 
 from tickwatch import queries as q
-from tickwatch.operators import feedops, marts, quality, serving, staging
+from tickwatch.operators import feedops, quality, serving, staging
 
 from .conftest import data_dir
 from .helpers import assert_same_rows, duck
@@ -11,12 +11,6 @@ from .helpers import assert_same_rows, duck
 CASES = {
     "stg_market_prices": (q.stg_market_prices, staging.STG_MARKET_PRICES_SQL),
     "stg_sentiment": (q.stg_sentiment, staging.STG_SENTIMENT_SQL),
-    "int_volatility": (q.int_volatility, marts.INT_VOLATILITY_SQL),
-    "int_sentiment_scores": (q.int_sentiment_scores, marts.INT_SENTIMENT_SCORES_SQL),
-    "minute_sentiment": (q.minute_sentiment, marts.MINUTE_SENTIMENT_SQL),
-    "dim_assets": (q.dim_assets, marts.DIM_ASSETS_SQL),
-    "fact_market_panic_index": (q.fact_market_panic_index, marts.FACT_MARKET_PANIC_INDEX_SQL),
-    "fact_market_anomalies": (q.fact_market_anomalies, marts.FACT_MARKET_ANOMALIES_SQL),
     "raw_price_contract": (q.raw_price_contract, quality.RAW_PRICE_CONTRACT_SQL),
     "raw_sentiment_contract": (q.raw_sentiment_contract, quality.RAW_SENTIMENT_CONTRACT_SQL),
     "staging_price_contract": (q.staging_price_contract, quality.STAGING_PRICE_CONTRACT_SQL),
@@ -25,23 +19,8 @@ CASES = {
     "quarantine_report": (q.quarantine_report, quality.QUARANTINE_REPORT_SQL),
     "unknown_tickers": (q.unknown_tickers, quality.UNKNOWN_TICKERS_SQL),
     "duplicate_ticks": (q.duplicate_ticks, quality.DUPLICATE_TICKS_SQL),
-    "model_tests": (q.model_tests, quality.MODEL_TESTS_SQL),
-    "panic_violations": (q.panic_violations, quality.PANIC_VIOLATIONS_SQL),
     "quarantined_rows": (q.quarantined_rows, quality.QUARANTINED_ROWS_SQL),
-    "recent_panic": (q.recent_panic, serving.RECENT_PANIC_SQL),
-    "recent_sentiment": (q.recent_sentiment, serving.RECENT_SENTIMENT_SQL),
-    "recent_volatility": (q.recent_volatility, serving.RECENT_VOLATILITY_SQL),
-    "panic_tail": (q.panic_tail, serving.PANIC_TAIL_SQL),
-    "latest_volatility": (q.latest_volatility, serving.LATEST_VOLATILITY_SQL),
-    "ranked_anomalies": (q.ranked_anomalies, serving.RANKED_ANOMALIES_SQL),
-    "sentiment_pulse": (q.sentiment_pulse, serving.SENTIMENT_PULSE_SQL),
-    "asset_series": (q.asset_series, serving.ASSET_SERIES_SQL),
-    "panic_index_range": (q.panic_index_range, serving.PANIC_INDEX_RANGE_SQL),
-    "panic_regime": (q.panic_regime, serving.PANIC_REGIME_SQL),
     "distinct_assets": (q.distinct_assets, serving.DISTINCT_ASSETS_SQL),
-    "latest_per_asset": (q.latest_per_asset, serving.LATEST_PER_ASSET_SQL),
-    "asset_scorecard": (q.asset_scorecard, serving.ASSET_SCORECARD_SQL),
-    "sentiment_match_rate": (q.sentiment_match_rate, serving.SENTIMENT_MATCH_RATE_SQL),
     "consumer_lag": (q.consumer_lag, feedops.CONSUMER_LAG_SQL),
     "ingest_resume": (q.ingest_resume, feedops.INGEST_RESUME_SQL),
     "replay_duplicates": (q.replay_duplicates, feedops.REPLAY_DUPLICATES_SQL),

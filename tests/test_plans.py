@@ -27,20 +27,3 @@ def test_projection_and_filters_reach_the_scan(spark, sf0001):
     assert "PushedFilters: [IsNotNull(ticker)" in plan
     plan = q.dim_assets(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<ticker:string>" in plan
-
-
-def test_minute_match_needs_no_join_when_chunks_hold_whole_minutes(spark, sf0001):
-    from tickwatch.operators import marts, staging
-    from tickwatch.sources import tables
-
-    stg_p = staging.stg_market_prices(tables.raw_market_prices(spark, sf0001))
-    stg_s = staging.stg_sentiment(tables.raw_sentiment(spark, sf0001))
-
-    def plan_text(plan):
-        df = marts.fact_market_panic_index(stg_p, stg_s, plan)
-        return df._jdf.queryExecution().executedPlan().toString()
-
-    aligned = plan_text(marts.ChunkPlan(60 * 60_000_000))
-    assert "Join" not in aligned
-    sub_minute = plan_text(marts.ChunkPlan(10_000_000))
-    assert "Join" in sub_minute

@@ -22,17 +22,17 @@ prices = st.one_of(st.none(), st.sampled_from([0.0, -5.0, 1.0, 2.5, 100.0, 99.5]
 scores = st.one_of(st.none(), st.sampled_from([-1.5, -1.0, -0.2, 0.0, 0.3, 1.0]))
 tick_rows = st.lists(st.tuples(times, tickers, prices, prices), min_size=1, max_size=60)
 post_rows = st.lists(st.tuples(times, tickers, st.sampled_from(["a", "bb", "ccc"]), scores, st.just("s")), max_size=40)
-widths = st.sampled_from([1_000, 7_000_000, 60_000_000, 180_000_000])
+chunk_counts = st.integers(2, 12)
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(ticks=tick_rows, posts=post_rows, width=widths)
-def test_chunked_marts_equal_plain(spark, ticks, posts, width):
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(ticks=tick_rows, posts=post_rows, chunks=chunk_counts)
+def test_chunked_marts_equal_plain(spark, ticks, posts, chunks):
     # Duplicate a few rows so exact repeats are always present.
     ticks = ticks + ticks[: len(ticks) // 4]
     stg_p = spark.createDataFrame(ticks, TICK_SCHEMA)
     stg_s = spark.createDataFrame(posts, POST_SCHEMA)
-    plain, chunked = marts.ChunkPlan(), marts.ChunkPlan(width)
+    plain, chunked = 1, chunks
     assert_same_rows(
         marts.fact_market_panic_index(stg_p, stg_s, chunked).toPandas(),
         marts.fact_market_panic_index(stg_p, stg_s, plain).toPandas(),

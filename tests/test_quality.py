@@ -12,9 +12,9 @@ POST_SCHEMA = (
     "simulated_sentiment_score double, analytics_source string"
 )
 T0, T1 = dt.datetime(2026, 1, 1, 0, 0), dt.datetime(2026, 1, 1, 0, 1)
-GOOD_PRICES = [(T0, "BTCUSDT", 65000.0, 1.2), (T1, "ETHUSDT", 3500.0, 3.4)]
+GOOD_PRICES = [(T1, "SOLUSDT", 88.25, 0.0), (T0, "ETHUSDT", 2071.5, 640.0)]
 # Made-up post text for the test.
-GOOD_POST = (T0, "BTCUSDT", "strong breakout, buyers in control", 0.6, "feed")
+GOOD_POST = (T1, "SOLUSDT", "quiet morning on the book", -0.15, "test")
 
 
 def report(df, fn):
@@ -34,8 +34,9 @@ def test_empty_frames_pass(spark):
 
 @pytest.mark.parametrize("change, failed_rule", [
     (None, None),
-    ((2, -500.0), "asset_price_positive"),
-    ((1, "DOGEUSDT"), "asset_ticker_in_set"),
+    ((2, 0.0), "asset_price_positive"),
+    ((1, "solusdt"), "asset_ticker_in_set"),
+    ((3, -0.5), "traded_volume_non_negative"),
     ((2, float("nan")), "asset_price_not_null"),
     ((3, None), None),
 ])
@@ -52,10 +53,10 @@ def test_price_rules(spark, change, failed_rule):
 
 @pytest.mark.parametrize("change, failed_rule", [
     (None, None),
-    ((3, 5.0), "score_in_range"),
-    ((2, "hi"), "raw_text_min_length"),
+    ((3, -1.01), "score_in_range"),
+    ((2, ""), "raw_text_min_length"),
     ((2, "😀😀😀"), None),
-    ((1, "UNKNOWN"), None),
+    ((1, None), "asset_ticker_not_null"),
     ((3, float("nan")), "score_not_null"),
 ])
 def test_sentiment_rules(spark, change, failed_rule):

@@ -54,7 +54,7 @@ def test_incremental_equals_full_rebuild(spark, sf0001, workdir):
     marts_root = f"{workdir}/marts"
     query = incremental.start_incremental(
         spark, f"{workdir}/prices/part-*", f"{workdir}/posts/part-*", marts_root, f"{workdir}/ckpt",
-        trigger={"availableNow": True}, max_files_per_trigger=1, rows_per_chunk=50,
+        trigger={"availableNow": True}, max_files_per_trigger=1, chunks=5,
     )
     query.awaitTermination()
     manifests = spark.read.parquet(f"{marts_root}/_manifests").select("batch_id").distinct().count()

@@ -15,20 +15,17 @@
 Series order is fixed and total up to exact repeats: ticks by time, price,
 volume; posts by time, score, text, source; all ascending with nulls last.
 All windows run through :func:`tickwatch.operators.rolling.rolling_apply`,
-so a hot ticker is split into time chunks instead of landing in one task.
+so a hot ticker is split into chunks of rows instead of landing in one task.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwatch.functions import scoring
-from tickwatch.functions.timecols import MICROS_PER_MINUTE, minute_floor
+from tickwatch.functions.timecols import minute_floor
 from tickwatch.operators import rolling
-from tickwatch.operators.staging import STG_MARKET_PRICES_SQL, STG_SENTIMENT_SQL
 
 TICK_ORDER = ("fact_timestamp", "asset_price", "traded_volume")
 POST_ORDER = ("fact_timestamp", "simulated_sentiment_score", "raw_text", "analytics_source")
@@ -47,54 +44,12 @@ ANOMALY_COLUMNS = [
 ]
 
 
-@dataclass(frozen=True)
-class ChunkPlan:
-    """Chunk width shared by the tick and post series (None: plain windows), and
-    the hot copy groups of each series that are spread over several chunks."""
-
-    width_micros: int | None = None
-    hot_ticks: tuple[rolling.HotGroup, ...] = ()
-    hot_posts: tuple[rolling.HotGroup, ...] = ()
-    hot_tick_times: tuple[rolling.HotTime, ...] = ()
-    hot_post_times: tuple[rolling.HotTime, ...] = ()
-
-    @property
-    def minute_aligned(self) -> bool:
-        """True when every minute lies inside one chunk (plain, or whole-minute widths)."""
-        if self.hot_ticks or self.hot_posts or self.hot_tick_times or self.hot_post_times:
-            return False
-        return self.width_micros is None or self.width_micros % MICROS_PER_MINUTE == 0
-
-    @classmethod
-    def for_feeds(
-        cls,
-        stg_prices: DataFrame | None,
-        stg_posts: DataFrame | None,
-        rows_per_chunk: int = rolling.DEFAULT_ROWS_PER_CHUNK,
-    ) -> "ChunkPlan":
-        series = [
-            (frame, "asset_ticker", "fact_timestamp")
-            for frame in (stg_prices, stg_posts)
-            if frame is not None
-        ]
-        width = rolling.plan_chunk_width(series, rows_per_chunk)
-        if width is None:
-            return cls(None)
-        hot_ticks, hot_tick_times = ((), ()) if stg_prices is None else rolling.find_hot_groups(
-            stg_prices, "asset_ticker", TICK_ORDER, rows_per_chunk
-        )
-        hot_posts, hot_post_times = ((), ()) if stg_posts is None else rolling.find_hot_groups(
-            stg_posts, "asset_ticker", POST_ORDER, rows_per_chunk
-        )
-        return cls(width, hot_ticks, hot_posts, hot_tick_times, hot_post_times)
-
-
 def _frame(w):
     return w.rowsBetween(-(FRAME_ROWS - 1), 0)
 
 
 def tick_series(
-    stg_prices: DataFrame, plan: ChunkPlan = ChunkPlan(), rolling_stats: bool = True
+    stg_prices: DataFrame, chunks: int | None = None, rolling_stats: bool = True
 ) -> DataFrame:
     """Staged ticks with the prior price and, unless ``rolling_stats`` is off, the
     rolling mean and population deviation of the last five prices.
@@ -112,14 +67,13 @@ def tick_series(
 
     return rolling.rolling_apply(
         stg_prices.select(*STG_PRICE_COLUMNS), "asset_ticker", TICK_ORDER, compute,
-        plan.width_micros, hot=plan.hot_ticks, hot_times=plan.hot_tick_times,
+        chunks,
     )
 
 
-def post_series(stg_posts: DataFrame, plan: ChunkPlan = ChunkPlan()) -> DataFrame:
+def post_series(stg_posts: DataFrame, chunks: int | None = None) -> DataFrame:
     """Staged posts with the rolling score and a flag on the last post of its
-    minute within its chunk (the minute's last post overall when minutes do
-    not cross chunks)."""
+    minute within its chunk."""
 
     def compute(w):
         minute = minute_floor(F.col("fact_timestamp"))
@@ -133,52 +87,32 @@ def post_series(stg_posts: DataFrame, plan: ChunkPlan = ChunkPlan()) -> DataFram
 
     return rolling.rolling_apply(
         stg_posts.select(*STG_POST_COLUMNS), "asset_ticker", POST_ORDER, compute,
-        plan.width_micros, hot=plan.hot_posts, hot_times=plan.hot_post_times,
+        chunks,
     )
 
 
-def int_volatility(stg_prices: DataFrame, plan: ChunkPlan = ChunkPlan()) -> DataFrame:
-    return tick_series(stg_prices, plan).select(
+def int_volatility(stg_prices: DataFrame, chunks: int | None = None) -> DataFrame:
+    return tick_series(stg_prices, chunks).select(
         *STG_PRICE_COLUMNS, "rolling_avg_price", "rolling_price_volatility"
     )
 
 
-def int_sentiment_scores(stg_posts: DataFrame, plan: ChunkPlan = ChunkPlan()) -> DataFrame:
-    return post_series(stg_posts, plan).select(*STG_POST_COLUMNS, "rolling_sentiment_score")
+def int_sentiment_scores(stg_posts: DataFrame, chunks: int | None = None) -> DataFrame:
+    return post_series(stg_posts, chunks).select(*STG_POST_COLUMNS, "rolling_sentiment_score")
 
 
-def minute_sentiment_keyed(stg_posts: DataFrame, plan: ChunkPlan = ChunkPlan()) -> DataFrame:
-    """Minute sentiment with the chunk id of its minute (null for sub-minute chunks).
+def minute_sentiment(stg_posts: DataFrame, chunks: int | None = None) -> DataFrame:
+    """The rolling score of the last post of every (ticker, minute).
 
-    When minutes lie inside chunks, the last post of a minute is found with
-    ``lead`` inside the series window and needs no shuffle beyond the
-    window's own; the result stays partitioned like the tick series of the
-    same plan. With sub-minute chunks, each chunk proposes the last post it
-    holds of every minute and a grouped ``max_by`` over those few candidates
-    (partially aggregated) keeps the latest per (ticker, minute).
+    Each chunk proposes the last post it holds of a minute; a partially
+    aggregated ``max_by`` over those few keeps the latest.
     """
-    candidates = post_series(stg_posts, plan).filter(F.col("_minute_candidate"))
-    if plan.minute_aligned:
-        return candidates.select(
-            "asset_ticker", rolling.CHUNK, "sentiment_minute", "rolling_sentiment_score"
-        )
-    picked = candidates.groupBy("asset_ticker", "sentiment_minute").agg(
-        F.max_by("rolling_sentiment_score", F.struct(rolling.CHUNK, rolling.POS)).alias(
-            "rolling_sentiment_score"
-        )
-    )
-    return picked.select(
-        "asset_ticker",
-        F.lit(None).cast("long").alias(rolling.CHUNK),
-        "sentiment_minute",
-        "rolling_sentiment_score",
+    candidates = post_series(stg_posts, chunks).filter(F.col("_minute_candidate"))
+    return candidates.groupBy("asset_ticker", "sentiment_minute").agg(
+        F.max_by("rolling_sentiment_score", F.struct(rolling.CHUNK, rolling.POS)).alias("rolling_sentiment_score")
     )
 
 
-def minute_sentiment(stg_posts: DataFrame, plan: ChunkPlan = ChunkPlan()) -> DataFrame:
-    return minute_sentiment_keyed(stg_posts, plan).drop(rolling.CHUNK)
-
-
 def dim_assets(stg_prices: DataFrame) -> DataFrame:
     """One row per distinct ticker (null included); distinct is partially aggregated."""
     ticker = F.col("asset_ticker")
@@ -190,53 +124,23 @@ def dim_assets(stg_prices: DataFrame) -> DataFrame:
     )
 
 
-def attach_minute_sentiment(ticks: DataFrame, minutes: DataFrame, plan: ChunkPlan) -> DataFrame:
+def attach_minute_sentiment(ticks: DataFrame, minutes: DataFrame) -> DataFrame:
     """Ticks with the rolling score of their (ticker, minute), as ``_m_score`` and ``_m_found``.
 
-    Works as a left join on (ticker, minute) in which null keys never match.
-    When minutes lie inside chunks it is written as a union of tick rows and
-    minute rows followed by a window over (ticker, chunk, minute): both inputs
-    come out of their series windows hash-partitioned by (ticker, chunk), the
-    union keeps that partitioning and a window on a superset of those keys
-    needs no exchange, where a join would shuffle the whole tick table again.
-    With sub-minute chunks it is a plain left join on (ticker, minute); AQE's
-    skew handling splits a hot minute across tasks.
+    Null tickers and times match nothing. AQE splits a minute with very many ticks.
     """
-    minute = F.col("_minute")
-    t = ticks.withColumn("_minute", minute_floor(F.col("fact_timestamp")))
-    if not plan.minute_aligned:
-        m = minutes.select(
-            F.col("asset_ticker").alias("_m_ticker"),
-            F.col("sentiment_minute").alias("_m_minute"),
-            F.col("rolling_sentiment_score").alias("_m_score"),
-        )
-        joined = t.join(
-            m, (t["asset_ticker"] == m["_m_ticker"]) & (minute == m["_m_minute"]), "left"
-        )
-        return joined.withColumn("_m_found", F.col("_m_ticker").isNotNull()).drop(
-            "_m_ticker", "_m_minute", "_minute"
-        )
-    t = t.withColumn("_is_tick", F.lit(True))
     m = minutes.select(
-        "asset_ticker",
-        rolling.CHUNK,
-        F.col("sentiment_minute").alias("_minute"),
-        F.col("rolling_sentiment_score").alias("_m_value"),
-        F.lit(False).alias("_is_tick"),
+        F.col("asset_ticker").alias("_m_ticker"),
+        F.col("sentiment_minute").alias("_m_minute"),
+        F.col("rolling_sentiment_score").alias("_m_score"),
     )
-    both = t.unionByName(m, allowMissingColumns=True)
-    same_minute = Window.partitionBy("asset_ticker", rolling.CHUNK, "_minute")
-    keyed = F.col("asset_ticker").isNotNull() & minute.isNotNull()
-    return both.select(
-        "*",
-        F.when(keyed, F.max("_m_value").over(same_minute)).alias("_m_score"),
-        (keyed & (F.count_if(~F.col("_is_tick")).over(same_minute) > 0)).alias("_m_found"),
-    ).filter(F.col("_is_tick")).drop("_is_tick", "_m_value", "_minute")
-
-
-def panic_rows(ticks: DataFrame, minutes: DataFrame, plan: ChunkPlan) -> DataFrame:
-    """Score ticks against minute sentiment of the same chunk plan; keeps series positions."""
-    joined = attach_minute_sentiment(ticks, minutes, plan)
+    same = (F.col("asset_ticker") == F.col("_m_ticker")) & (minute_floor(F.col("fact_timestamp")) == F.col("_m_minute"))
+    return ticks.join(m, same, "left").withColumn("_m_found", F.col("_m_ticker").isNotNull()).drop("_m_ticker", "_m_minute")
+
+
+def panic_rows(ticks: DataFrame, minutes: DataFrame) -> DataFrame:
+    """Score ticks against minute sentiment; keeps series positions."""
+    joined = attach_minute_sentiment(ticks, minutes)
     score = F.coalesce(F.col("_m_score"), F.lit(0.0))
     drop = scoring.price_drop_ratio(F.col("prior_price"), F.col("asset_price"))
     return joined.select(
@@ -253,17 +157,17 @@ def panic_rows(ticks: DataFrame, minutes: DataFrame, plan: ChunkPlan) -> DataFra
 
 
 def panic_with_position(
-    stg_prices: DataFrame, stg_posts: DataFrame, plan: ChunkPlan = ChunkPlan()
+    stg_prices: DataFrame, stg_posts: DataFrame, chunks: int | None = None
 ) -> DataFrame:
-    ticks = tick_series(stg_prices, plan, rolling_stats=False)
-    minutes = minute_sentiment_keyed(stg_posts, plan)
-    return panic_rows(ticks, minutes, plan)
+    ticks = tick_series(stg_prices, chunks, rolling_stats=False)
+    minutes = minute_sentiment(stg_posts, chunks)
+    return panic_rows(ticks, minutes)
 
 
 def fact_market_panic_index(
-    stg_prices: DataFrame, stg_posts: DataFrame, plan: ChunkPlan = ChunkPlan()
+    stg_prices: DataFrame, stg_posts: DataFrame, chunks: int | None = None
 ) -> DataFrame:
-    return panic_with_position(stg_prices, stg_posts, plan).select(*PANIC_COLUMNS)
+    return panic_with_position(stg_prices, stg_posts, chunks).select(*PANIC_COLUMNS)
 
 
 def anomalies_from_series(ticks: DataFrame) -> DataFrame:
@@ -284,144 +188,9 @@ def anomalies_from_series(ticks: DataFrame) -> DataFrame:
     )
 
 
-def fact_market_anomalies(stg_prices: DataFrame, plan: ChunkPlan = ChunkPlan()) -> DataFrame:
-    return anomalies_from_series(tick_series(stg_prices, plan)).select(*ANOMALY_COLUMNS)
+def fact_market_anomalies(stg_prices: DataFrame, chunks: int | None = None) -> DataFrame:
+    return anomalies_from_series(tick_series(stg_prices, chunks)).select(*ANOMALY_COLUMNS)
 
 
 def strip_position(df: DataFrame) -> DataFrame:
     return df.drop(rolling.CHUNK, rolling.POS, rolling.LATEST_CANDIDATE)
-
-
-# ---------------------------------------------------------------------------
-# Oracle SQL (DuckDB) over the landing tables, used by the tests.
-
-_TICK_WINDOW = (
-    "partition by asset_ticker order by fact_timestamp asc nulls last, "
-    "asset_price asc nulls last, traded_volume asc nulls last"
-)
-_POST_WINDOW = (
-    "partition by asset_ticker order by fact_timestamp asc nulls last, "
-    "simulated_sentiment_score asc nulls last, raw_text asc nulls last, "
-    "analytics_source asc nulls last"
-)
-
-STAGING_CTES = f"""
-stg_market_prices as ({STG_MARKET_PRICES_SQL}),
-stg_sentiment as ({STG_SENTIMENT_SQL})
-"""
-
-_INT_VOLATILITY_BODY = f"""
-select fact_timestamp, asset_ticker, asset_price, traded_volume,
-       avg(asset_price) over (w rows between 4 preceding and current row) as rolling_avg_price,
-       stddev_pop(asset_price) over (w rows between 4 preceding and current row)
-           as rolling_price_volatility,
-       row_number() over w as series_pos
-from stg_market_prices
-window w as ({_TICK_WINDOW})
-"""
-
-_INT_SENTIMENT_BODY = f"""
-select fact_timestamp, asset_ticker, raw_text, simulated_sentiment_score, analytics_source,
-       avg(simulated_sentiment_score) over (w rows between 4 preceding and current row)
-           as rolling_sentiment_score,
-       row_number() over w as series_pos
-from stg_sentiment
-window w as ({_POST_WINDOW})
-"""
-
-_MINUTE_SENTIMENT_BODY = """
-select asset_ticker, sentiment_minute, rolling_sentiment_score
-from (
-  select asset_ticker, date_trunc('minute', fact_timestamp) as sentiment_minute,
-         rolling_sentiment_score,
-         row_number() over (partition by asset_ticker, date_trunc('minute', fact_timestamp)
-                            order by series_pos desc) as rn
-  from int_sentiment_scores
-) where rn = 1
-"""
-
-INT_VOLATILITY_SQL = f"""
-with {STAGING_CTES}, v as ({_INT_VOLATILITY_BODY})
-select fact_timestamp, asset_ticker, asset_price, traded_volume, rolling_avg_price,
-       rolling_price_volatility
-from v
-"""
-
-INT_SENTIMENT_SCORES_SQL = f"""
-with {STAGING_CTES}, s as ({_INT_SENTIMENT_BODY})
-select fact_timestamp, asset_ticker, raw_text, simulated_sentiment_score, analytics_source,
-       rolling_sentiment_score
-from s
-"""
-
-MINUTE_SENTIMENT_SQL = f"""
-with {STAGING_CTES}, int_sentiment_scores as ({_INT_SENTIMENT_BODY})
-{_MINUTE_SENTIMENT_BODY}
-"""
-
-PANIC_CTES = f"""
-{STAGING_CTES},
-int_sentiment_scores as ({_INT_SENTIMENT_BODY}),
-minute_sentiment as ({_MINUTE_SENTIMENT_BODY}),
-ticks as (
-  select *, lag(asset_price) over w as prior_price, row_number() over w as series_pos
-  from stg_market_prices
-  window w as ({_TICK_WINDOW})
-),
-fact_market_panic_index as (
-  select t.fact_timestamp, t.asset_ticker, t.asset_price,
-         least(1.0,
-               0.6 * (case when prior_price is null or prior_price = 0 then 0.0
-                           else coalesce(greatest(0.0, (prior_price - asset_price) / prior_price), 0.0)
-                      end)
-             + 0.4 * (case when coalesce(m.rolling_sentiment_score, 0.0) < 0
-                           then -coalesce(m.rolling_sentiment_score, 0.0) else 0.0 end)
-         ) as market_panic_index,
-         coalesce(m.rolling_sentiment_score, 0.0) as social_sentiment_score,
-         t.traded_volume, t.prior_price, t.series_pos
-  from ticks t
-  left join minute_sentiment m
-    on t.asset_ticker = m.asset_ticker
-   and date_trunc('minute', t.fact_timestamp) = m.sentiment_minute
-)
-"""
-
-FACT_MARKET_PANIC_INDEX_SQL = f"""
-with {PANIC_CTES}
-select fact_timestamp, asset_ticker, asset_price, market_panic_index, social_sentiment_score
-from fact_market_panic_index
-"""
-
-ANOMALY_MART_CTES = f"""
-int_volatility as ({_INT_VOLATILITY_BODY}),
-fact_market_anomalies as (
-  select md5(asset_ticker || cast(fact_timestamp as varchar)) as anomaly_key,
-         fact_timestamp, asset_ticker, asset_price, traded_volume,
-         coalesce(rolling_price_volatility, 0.0) as local_volatility_score,
-         coalesce(rolling_price_volatility > 0.02 * rolling_avg_price and traded_volume > 2.0,
-                  false) as is_structural_anomaly,
-         series_pos
-  from int_volatility
-)
-"""
-
-ANOMALY_CTES = f"{STAGING_CTES}, {ANOMALY_MART_CTES}"
-
-FACT_MARKET_ANOMALIES_SQL = f"""
-with {ANOMALY_CTES}
-select anomaly_key, fact_timestamp, asset_ticker, asset_price, traded_volume,
-       local_volatility_score, is_structural_anomaly
-from fact_market_anomalies
-"""
-
-DIM_ASSETS_SQL = f"""
-with {STAGING_CTES}
-select md5(asset_ticker) as asset_key, asset_ticker,
-       case asset_ticker
-         when 'BTCUSDT' then 'Bitcoin / US Dollar Tether'
-         when 'ETHUSDT' then 'Ethereum / US Dollar Tether'
-         when 'SOLUSDT' then 'Solana / US Dollar Tether'
-         else 'Unknown Crypto Asset' end as asset_fullname,
-       'Cryptocurrency' as asset_class
-from (select distinct asset_ticker from stg_market_prices)
-"""

@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwatch.functions.scoring import missing
-from tickwatch.operators.marts import ANOMALY_MART_CTES, PANIC_CTES
 from tickwatch.operators.staging import STG_MARKET_PRICES_SQL, STG_SENTIMENT_SQL
 from tickwatch.schemas import ACCEPTED_TICKERS
 
@@ -353,40 +352,6 @@ from raw_market_prices group by ticker, "timestamp" having count(*) >= 2
 """
 
 
-def _model_check_sql(relation: str, column: str, test: str) -> str:
-    if test == "not_null":
-        count = f"(select count(*) from {relation} where {column} is null)"
-    elif test == "accepted_values":
-        count = (
-            f"(select count(*) from {relation} "
-            f"where {column} is not null and {column} not in {_ACCEPTED_SQL})"
-        )
-    else:
-        count = (
-            f"(select count(*) from (select {column} from {relation} where {column} is not null "
-            f"group by {column} having count(*) > 1))"
-        )
-    return f"select '{relation}' as relation, '{column}' as column_name, '{test}' as test, {count} as failing_rows"
-
-
-MODEL_TESTS_SQL = f"""
-with {PANIC_CTES}, {ANOMALY_MART_CTES},
-dim_assets as (select md5(asset_ticker) as asset_key, asset_ticker
-               from (select distinct asset_ticker from stg_market_prices))
-{" union all ".join(_model_check_sql(r, c, t) for r, c, t in MODEL_CHECKS)}
-"""
-
-PANIC_VIOLATIONS_SQL = f"""
-with {PANIC_CTES}
-select asset_ticker, fact_timestamp, market_panic_index, 'out_of_bounds' as failure_reason
-from fact_market_panic_index where market_panic_index < 0 or market_panic_index > 1
-union all
-select asset_ticker, fact_timestamp, cast(null as double) as market_panic_index,
-       'duplicate_grain' as failure_reason
-from fact_market_panic_index group by asset_ticker, fact_timestamp having count(*) > 1
-"""
-
-
 def _failed_rules_sql(rules: list[Rule], doubles: set[str]) -> str:
     parts = []
     for r in rules:

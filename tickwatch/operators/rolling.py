@@ -2,44 +2,28 @@
 
 Every rolling statistic in the marts is a window partitioned by ticker and
 ordered by time. A plain ``Window.partitionBy(ticker)`` sends each ticker to a
-single task, and a ticker can hold a large share of all rows, so the plain form
-stops scaling with the cluster. AQE cannot split a window partition.
-
-The chunked form used here keeps the exact row-frame semantics:
-
-1. Every row gets a *chunk*: its event time floored to a fixed width (whole
-   minutes, or whole milliseconds when a minute is too dense). Rows with a null time, which sort last, share the last
-   chunk. Chunks are monotonic in the series order, so a series is the
-   concatenation of its chunks.
-2. The last ``lookback`` rows of every (ticker, chunk) form a small *tails*
-   table (a ``row_number`` filter that Spark plans as a partial, map-side
-   top-k before the shuffle).
-3. Over the tails of one ticker, ordered by series, the ``lookback`` rows
-   before a chunk's first tail row are exactly the rows that precede the chunk
-   in the full series. They may come from several earlier chunks when the
-   series is sparse, so no fixed time overlap is assumed.
-4. Those rows are added to their chunk as context, the window runs per
-   (ticker, chunk), and the context rows are removed.
-
-The tails table holds ``lookback`` rows per non-empty chunk, so it grows with
-the number of chunks, not with the data. The chunk width is picked from
-cheap statistics so that the busiest ticker's chunks hold about
-``rows_per_chunk`` rows even if one ticker held every row; when all rows fit
-in one partition, the plain window is used and the extra pass is skipped.
+single task, and a ticker can hold a large share of all rows. The form used
+here cuts the series by rows instead:
+
+1. All rows are range-partitioned by ticker and series order, so every
+   partition, a *chunk*, holds about as many rows however they lie in time.
+   A random number as the last key also splits a group of equal rows; they are
+   interchangeable. The rows are stored with their chunk, so that all later
+   steps and retries see the same cuts.
+2. The last ``lookback`` rows of each ticker in a chunk are copied to the next
+   ``lookback`` chunks as context. A ticker that reaches across a chunk has at
+   least one row in it, so these hold the rows right before every chunk.
+3. The window runs per (ticker, chunk), and the context rows are removed.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickwatch.functions.timecols import MICROS_PER_MILLI, MICROS_PER_MINUTE, floor_div, ntz_micros
+from tickwatch.session import stored
 
 CHUNK = "_series_chunk"
 POS = "_series_pos"
@@ -48,52 +32,10 @@ POS = "_series_pos"
 LATEST_CANDIDATE = "_series_latest_candidate"
 _CTX = "_series_context"
 _TAIL_RANK = "_series_tail_rank"
-_PREV_CHUNK = "_series_prev_chunk"
+_TIE = "_series_tie"
 
 # Rows of context a five-row frame needs: the four rows before the current one.
 DEFAULT_LOOKBACK = 4
-# Target rows per window partition of the busiest ticker.
-DEFAULT_ROWS_PER_CHUNK = 1_000_000
-# The chunk id of rows whose event time is null; they sort after every time.
-NULL_TIME_CHUNK = 2**62
-# Sampled rows expected per ``rows_per_chunk`` rows when looking for hot copy groups.
-HOT_SAMPLE_PER_CHUNK = 200
-# At most this many hot copy groups are salted; each is at least ``rows_per_chunk`` rows.
-MAX_HOT_GROUPS = 64
-SALT = "_series_salt"
-_SALT_SEED = 20260302
-_EPOCH = _dt.datetime(1970, 1, 1)
-
-
-# At most this many breakpoints split one hot (ticker, time) of distinct rows.
-MAX_BREAKPOINTS_PER_TIME = 256
-
-
-@dataclass(frozen=True)
-class HotTime:
-    """A (key, event time) holding many distinct rows, split at values of the next order column.
-
-    ``time`` may be None: rows with a null time form one group per key.
-    ``cuts`` are ascending values of the second order column; a row starts a
-    new sub-chunk at each cut it reaches.
-    """
-
-    key: object
-    time: object
-    cuts: tuple
-
-
-@dataclass(frozen=True)
-class HotGroup:
-    """Identical rows (same key and order values) numerous enough to need several chunks.
-
-    Copies are interchangeable in a series, so they are spread over ``splits``
-    consecutive sub-chunks by a random tie-breaker without changing any result.
-    """
-
-    key: object
-    values: tuple
-    splits: int
 
 
 def ascending(order: Sequence[str]) -> list[Column]:
@@ -106,206 +48,16 @@ def descending(order: Sequence[str]) -> list[Column]:
     return [F.col(c).desc_nulls_first() for c in order]
 
 
-def chunk_id(ts: Column, width_micros: int | None) -> Column:
-    """Chunk of an event time: floor(micros / width); null times share the last chunk."""
-    if width_micros is None:
-        return F.lit(0).cast("long")
-    return F.coalesce(floor_div(ntz_micros(ts), width_micros), F.lit(NULL_TIME_CHUNK).cast("long"))
-
-
-def _literal(value, is_time: bool) -> Column:
-    if is_time:
-        return F.lit((value - _EPOCH) // _dt.timedelta(microseconds=1)).cast("long")
-    return F.lit(value)
-
-
-def _comparable(col: str, is_time: bool) -> Column:
-    return ntz_micros(F.col(col)) if is_time else F.col(col)
-
-
-def _after(order: Sequence[str], values: tuple) -> Column:
-    """Row is later than ``values`` in the series order (ascending, nulls last)."""
-    later, same = F.lit(False), F.lit(True)
-    for i, (col, value) in enumerate(zip(order, values)):
-        c = _comparable(col, i == 0)
-        if value is not None:
-            later = later | (same & (c.isNull() | (c > _literal(value, i == 0))))
-            same = same & c.eqNullSafe(_literal(value, i == 0))
-        else:
-            same = same & c.isNull()
-    return later
-
-
-def _equal(order: Sequence[str], values: tuple) -> Column:
-    same = F.lit(True)
-    for i, (col, value) in enumerate(zip(order, values)):
-        c = _comparable(col, i == 0)
-        same = same & (c.isNull() if value is None else c.eqNullSafe(_literal(value, i == 0)))
-    return same
-
-
-def _bucket_of(ts: _dt.datetime | None, width_micros: int) -> int:
-    if ts is None:
-        return NULL_TIME_CHUNK
-    return ((ts - _EPOCH) // _dt.timedelta(microseconds=1)) // width_micros
-
-
-def salted_chunk_id(
-    key: str,
-    order: Sequence[str],
-    width_micros: int,
-    hot: Sequence[HotGroup],
-    hot_times: Sequence[HotTime] = (),
-) -> Column:
-    """Chunk id that also splits hot groups of rows into consecutive sub-chunks.
+def in_chunks(df: DataFrame, key: str, order: Sequence[str], chunks: int | None = None) -> DataFrame:
+    """Store ``df`` with the number of its chunk, which never falls along a series.
 
-    The sub-chunk is a sum of step functions, each non-decreasing along the
-    series order extended by the salt, so ids stay monotone in that order:
-
-    * a hot copy group adds 0 before the group, 1 + floor(salt * splits) on
-      its rows and 1 + splits after it;
-    * a cut of a hot (key, time) adds 1 from the first row at or past it.
-
-    Only rows of a (key, time chunk) that holds hot groups evaluate the terms.
-    """
-    slots: dict[tuple, int] = {}
-    for h in hot:
-        slot = (h.key, _bucket_of(h.values[0], width_micros))
-        slots[slot] = slots.get(slot, 0) + 1 + h.splits
-    for t in hot_times:
-        slot = (t.key, _bucket_of(t.time, width_micros))
-        slots[slot] = slots.get(slot, 0) + len(t.cuts)
-    room = 1 << max(1, math.ceil(math.log2(max(slots.values()) + 1)))
-    null_base = NULL_TIME_CHUNK // room
-
-    def base_of(bucket: int) -> int:
-        return null_base if bucket == NULL_TIME_CHUNK else bucket
-
-    base = F.coalesce(
-        floor_div(ntz_micros(F.col(order[0])), width_micros), F.lit(null_base).cast("long")
-    )
-    salt = F.col(SALT)
-    terms = []
-    for h in hot:
-        here = F.col(key).eqNullSafe(F.lit(h.key)) & (
-            base == F.lit(base_of(_bucket_of(h.values[0], width_micros))).cast("long")
-        )
-        terms.append(F.when(here & _after(order, h.values), F.lit(1 + h.splits)))
-        terms.append(F.when(
-            here & _equal(order, h.values), (F.lit(1) + F.floor(salt * F.lit(h.splits))).cast("long")
-        ))
-    for t in hot_times:
-        here = F.col(key).eqNullSafe(F.lit(t.key)) & (
-            base == F.lit(base_of(_bucket_of(t.time, width_micros))).cast("long")
-        )
-        at_time = _equal(order[:1], (t.time,))
-        later_time = _after(order[:1], (t.time,))
-        second = F.col(order[1])
-        for cut in t.cuts:
-            reached = later_time | (at_time & (second.isNull() | (second >= F.lit(cut))))
-            terms.append(F.when(here & reached, F.lit(1)))
-    hot_slots = F.lit(False)
-    for k, bucket in slots:
-        hot_slots = hot_slots | (F.col(key).eqNullSafe(F.lit(k)) & (base == F.lit(base_of(bucket)).cast("long")))
-    sub = F.lit(0).cast("long")
-    for term in terms:
-        sub = sub + F.coalesce(term, F.lit(0)).cast("long")
-    return base * F.lit(room).cast("long") + F.when(hot_slots, sub).otherwise(F.lit(0).cast("long"))
-
-
-def find_hot_groups(
-    df: DataFrame, key: str, order: Sequence[str], rows_per_chunk: int
-) -> tuple[tuple[HotGroup, ...], tuple[HotTime, ...]]:
-    """Hot copy groups and hot (key, time) groups, estimated from one sample.
-
-    The sample keeps about ``HOT_SAMPLE_PER_CHUNK`` rows per ``rows_per_chunk``
-    rows. Groups frequent in the sample (at least half a chunk estimated)
-    come back to the driver, at most ``MAX_HOT_GROUPS`` of each kind. For a
-    hot (key, time) the cuts are approximate quantiles of the next order
-    column, computed by Spark on the sample.
-    """
-    fraction = min(1.0, HOT_SAMPLE_PER_CHUNK / rows_per_chunk)
-    threshold = HOT_SAMPLE_PER_CHUNK // 2
-    sample = df.sample(fraction=fraction, seed=_SALT_SEED) if fraction < 1.0 else df
-    # The sample is read by several small aggregates; keep it instead of rescanning.
-    sample = sample.select(key, *order).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return _hot_from_sample(sample, key, order, rows_per_chunk, fraction, threshold)
-    finally:
-        sample.unpersist()
-
-
-def _hot_from_sample(
-    sample: DataFrame, key: str, order: Sequence[str], rows_per_chunk: int, fraction: float,
-    threshold: int,
-) -> tuple[tuple[HotGroup, ...], tuple[HotTime, ...]]:
-    copies = (
-        sample.groupBy(key, *order).count()
-        .filter(F.col("count") >= threshold)
-        .orderBy(F.col("count").desc())
-        .limit(MAX_HOT_GROUPS)
-        .collect()
-    )
-    groups = tuple(
-        HotGroup(r[key], tuple(r[c] for c in order), max(2, math.ceil(r["count"] / fraction / rows_per_chunk)))
-        for r in copies
-    )
-    per_time = (
-        sample.groupBy(key, order[0]).agg(
-            F.count(F.lit(1)).alias("n"), F.count_distinct(order[1]).alias("values")
-        )
-        .filter((F.col("n") >= threshold) & (F.col("values") > 1))
-        .orderBy(F.col("n").desc())
-        .limit(MAX_HOT_GROUPS)
-        .collect()
-    )
-    times = []
-    for r in per_time:
-        pieces = min(MAX_BREAKPOINTS_PER_TIME + 1, max(2, math.ceil(r["n"] / fraction / rows_per_chunk)))
-        probs = [i / pieces for i in range(1, pieces)]
-        same = F.col(key).eqNullSafe(F.lit(r[key])) & _equal(order[:1], (r[order[0]],))
-        cuts = sample.filter(same).agg(
-            F.percentile_approx(order[1], probs, 10_000).alias("q")
-        ).first()["q"] or []
-        cuts = tuple(sorted({c for c in cuts if c is not None}))
-        if cuts:
-            times.append(HotTime(r[key], r[order[0]], cuts))
-    return groups, tuple(times)
-
-
-def plan_chunk_width(
-    series: Sequence[tuple[DataFrame, str, str]],
-    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
-) -> int | None:
-    """Chunk width in microseconds for the given (frame, key column, time column) series.
-
-    Counts the rows first (no column is read); only inputs larger than one
-    chunk run a global aggregate of the time range (no grouping, so no
-    shuffle). It sizes chunks as if a single key held every row, so that a
-    chunk holds about ``rows_per_chunk`` rows even then and a hot key is
-    always split. Widths of a minute or more are rounded up to whole minutes,
-    which keeps every minute inside one chunk; denser data gets sub-minute
-    widths in whole milliseconds. Returns None when all rows fit in one
-    partition, which selects the plain window. Ticks and posts share one
-    width so their chunks line up.
+    ``chunks`` is how many there are; by default Spark sizes them like any
+    other shuffle partitions.
     """
-    parts = None
-    for frame, _key, ts in series:
-        times = frame.select(ntz_micros(F.col(ts)).alias("us"))
-        parts = times if parts is None else parts.unionByName(times)
-    # Counting reads no column, so small inputs are settled before any data is read.
-    if parts.count() <= rows_per_chunk:
-        return None
-    row = parts.agg(
-        F.count(F.lit(1)).alias("n"), F.min("us").alias("lo"), F.max("us").alias("hi")
-    ).first()
-    if row is None or row["n"] <= rows_per_chunk or row["lo"] is None:
-        return None
-    span = max(int(row["hi"]) - int(row["lo"]) + 1, 1)
-    width = max(span * rows_per_chunk // int(row["n"]), 1)
-    if width >= MICROS_PER_MINUTE:
-        return -(-width // MICROS_PER_MINUTE) * MICROS_PER_MINUTE
-    return -(-width // MICROS_PER_MILLI) * MICROS_PER_MILLI
+    by = [F.col(key).asc_nulls_last(), *ascending(order), F.col(_TIE)]
+    tied = df.withColumn(_TIE, F.rand())
+    ranged = tied.repartitionByRange(chunks, *by) if chunks else tied.repartitionByRange(*by)
+    return stored(ranged.drop(_TIE).withColumn(CHUNK, F.spark_partition_id()), "series")
 
 
 def rolling_apply(
@@ -313,77 +65,41 @@ def rolling_apply(
     key: str,
     order: Sequence[str],
     compute: Callable[[WindowSpec], dict[str, Column]],
-    width_micros: int | None = None,
+    chunks: int | None = None,
     lookback: int = DEFAULT_LOOKBACK,
-    hot: Sequence[HotGroup] = (),
-    hot_times: Sequence[HotTime] = (),
 ) -> DataFrame:
     """Add the columns ``compute(w)`` returns, evaluated over the series window ``w``.
 
     ``w`` is partitioned by ``key`` (and the chunk) and ordered by ``order``
     ascending with nulls last; ``order[0]`` must be the event time. Frames in
     ``compute`` may look back at most ``lookback`` rows; ``lead`` sees only
-    the rest of the row's chunk. ``hot`` lists copy groups to spread over
-    several chunks and ``hot_times`` the (key, time) groups of distinct rows to
-    split at value cuts (see :func:`find_hot_groups`). The result keeps every input
-    row and column, plus ``_series_chunk`` and ``_series_pos`` (together with
-    the time they give the row's exact place in its series) and
-    ``_series_latest_candidate``.
+    the rest of the row's chunk. The result keeps every input row and column,
+    plus ``_series_chunk`` and ``_series_pos`` (together they give the row's
+    place in its series) and ``_series_latest_candidate``.
     """
-    output = df.columns
-    if (hot or hot_times) and width_micros is not None:
-        # Seeded per partition, so every scan of the same input draws the same salt.
-        df = df.withColumn(SALT, F.rand(_SALT_SEED))
-        order = [*order, SALT]
-        chunk = salted_chunk_id(key, order[:-1], width_micros, hot, hot_times)
-    else:
-        chunk = chunk_id(F.col(order[0]), width_micros)
-    columns = df.columns
-    base = df.withColumn(CHUNK, chunk)
-    if width_micros is None:
-        rows = base.withColumn(_CTX, F.lit(False))
-    else:
-        rows = base.withColumn(_CTX, F.lit(False)).unionByName(
-            _context_rows(base, key, order, columns, lookback)
-        )
+    base = in_chunks(df, key, order, chunks)
+    tail = Window.partitionBy(key, CHUNK).orderBy(*descending(order))
+    context = (
+        base.withColumn(_TAIL_RANK, F.row_number().over(tail))
+        .filter(F.col(_TAIL_RANK) <= lookback)
+        .drop(_TAIL_RANK)
+        .withColumn("_step", F.explode(F.sequence(F.lit(1), F.lit(lookback))))
+        .withColumn(CHUNK, F.col(CHUNK) + F.col("_step"))
+        .drop("_step")
+    )
+    rows = base.withColumn(_CTX, F.lit(False)).unionByName(context.withColumn(_CTX, F.lit(True)))
     w = Window.partitionBy(key, CHUNK).orderBy(F.col(_CTX).desc(), *ascending(order))
-    added = compute(w)
     ts = F.col(order[0])
     is_last = F.lead(F.lit(True)).over(w).isNull()
     last_timed = ts.isNotNull() & F.lead(ts).over(w).isNull()
-    out = rows.select(
-        *[F.col(c) for c in output],
+    return rows.select(
+        *[F.col(c) for c in df.columns],
         F.col(CHUNK),
         F.col(_CTX),
         F.row_number().over(w).alias(POS),
         (is_last | last_timed).alias(LATEST_CANDIDATE),
-        *[expr.alias(name) for name, expr in added.items()],
-    )
-    return out.filter(~F.col(_CTX)).drop(_CTX)
-
-
-def _context_rows(
-    base: DataFrame, key: str, order: Sequence[str], columns: Sequence[str], lookback: int
-) -> DataFrame:
-    """For every chunk, the ``lookback`` rows that precede it in its series."""
-    tail_window = Window.partitionBy(key, CHUNK).orderBy(*descending(order))
-    tails = base.withColumn(_TAIL_RANK, F.row_number().over(tail_window)).filter(
-        F.col(_TAIL_RANK) <= lookback
-    )
-    series = Window.partitionBy(key).orderBy(F.col(CHUNK).asc(), *ascending(order))
-    row = F.struct(*[F.col(c) for c in columns])
-    lagged = tails.select(
-        F.col(CHUNK),
-        F.lag(F.col(CHUNK)).over(series).alias(_PREV_CHUNK),
-        F.array(*[F.lag(row, i).over(series) for i in range(1, lookback + 1)]).alias("_ctx"),
-    )
-    firsts = lagged.filter(F.col(_PREV_CHUNK).isNotNull() & (F.col(_PREV_CHUNK) != F.col(CHUNK)))
-    exploded = firsts.select(
-        F.col(CHUNK), F.explode(F.filter(F.col("_ctx"), lambda r: r.isNotNull())).alias("_r")
-    )
-    return exploded.select(
-        *[F.col(f"_r.{c}").alias(c) for c in columns], F.col(CHUNK), F.lit(True).alias(_CTX)
-    )
+        *[expr.alias(name) for name, expr in compute(w).items()],
+    ).filter(~F.col(_CTX)).drop(_CTX)
 
 
 def plain_window(key: str, order: Sequence[str]) -> WindowSpec:

@@ -18,14 +18,7 @@ from pyspark.sql import functions as F
 
 from tickwatch.functions import scoring
 from tickwatch.operators import rolling
-from tickwatch.operators.marts import (
-    ANOMALY_CTES,
-    ANOMALY_MART_CTES,
-    PANIC_COLUMNS,
-    PANIC_CTES,
-    STAGING_CTES,
-    attach_minute_sentiment,
-)
+from tickwatch.operators.marts import PANIC_COLUMNS, attach_minute_sentiment
 
 PANIC_FEED_ROWS = 200
 SENTIMENT_FEED_ROWS = 100
@@ -217,14 +210,13 @@ def asset_scorecard(
     )
 
 
-def sentiment_match_rate(ticks: DataFrame, minutes_keyed: DataFrame, plan) -> DataFrame:
+def sentiment_match_rate(ticks: DataFrame, minutes: DataFrame) -> DataFrame:
     """Per ticker, ticks whose (ticker, minute) has minute sentiment, and their share.
 
-    ``ticks`` is :func:`tick_series` output and ``minutes_keyed`` the matching
-    :func:`minute_sentiment_keyed`, both under one chunk plan, so the match
-    needs no further shuffle. Null keys never match.
+    ``ticks`` is :func:`tick_series` output and ``minutes`` that of
+    :func:`minute_sentiment`. Null keys never match.
     """
-    matched = attach_minute_sentiment(ticks, minutes_keyed, plan)
+    matched = attach_minute_sentiment(ticks, minutes)
     agg = matched.groupBy("asset_ticker").agg(
         F.count(F.lit(1)).alias("ticks"),
         F.count_if(F.col("_m_found")).alias("matched_ticks"),
@@ -252,149 +244,9 @@ def panic_distribution_approx(panic: DataFrame, accuracy: int = 10_000) -> DataF
     )
 
 
-# ---------------------------------------------------------------------------
-# Oracle SQL (DuckDB) over the landing tables, used by the tests.
-
-_RECENT_PANIC = """
-select fact_timestamp, asset_ticker, asset_price, market_panic_index
-from fact_market_panic_index
-order by fact_timestamp desc nulls last, asset_ticker asc nulls last, asset_price asc nulls last,
-         market_panic_index asc nulls last
-limit 200
-"""
-_RECENT_SENTIMENT = """
-select fact_timestamp, asset_ticker, raw_text, simulated_sentiment_score, analytics_source
-from stg_sentiment
-order by fact_timestamp desc nulls last, asset_ticker asc nulls last,
-         simulated_sentiment_score asc nulls last, raw_text asc nulls last,
-         analytics_source asc nulls last
-limit 100
-"""
-_RECENT_VOLATILITY = """
-select fact_timestamp, asset_ticker, asset_price as spot_price, traded_volume as trading_volume,
-       local_volatility_score as rolling_volatility, is_structural_anomaly
-from fact_market_anomalies
-order by fact_timestamp desc nulls last, asset_ticker asc nulls last, asset_price asc nulls last,
-         traded_volume asc nulls last, local_volatility_score asc nulls last
-limit 200
-"""
-
-RECENT_PANIC_SQL = f"with {PANIC_CTES} {_RECENT_PANIC}"
-RECENT_SENTIMENT_SQL = f"with {STAGING_CTES} {_RECENT_SENTIMENT}"
-RECENT_VOLATILITY_SQL = f"with {ANOMALY_CTES} {_RECENT_VOLATILITY}"
-
-PANIC_TAIL_SQL = f"""
-with {PANIC_CTES}, recent as ({_RECENT_PANIC})
-select fact_timestamp, asset_ticker, asset_price, market_panic_index
-from (select *, row_number() over (
-        partition by asset_ticker
-        order by fact_timestamp desc nulls last, asset_price asc nulls last,
-                 market_panic_index asc nulls last) as rn
-      from recent)
-where rn <= 10
-"""
-
-LATEST_VOLATILITY_SQL = f"""
-with {ANOMALY_CTES}, recent as ({_RECENT_VOLATILITY})
-select asset_ticker, spot_price, rolling_volatility
-from (select *, row_number() over (
-        partition by asset_ticker
-        order by fact_timestamp desc nulls last, spot_price asc nulls last,
-                 trading_volume asc nulls last, rolling_volatility asc nulls last) as rn
-      from recent)
-where rn = 1
-"""
-
-RANKED_ANOMALIES_SQL = f"""
-with {ANOMALY_CTES}, recent as ({_RECENT_VOLATILITY})
-select asset_ticker, fact_timestamp, spot_price, rolling_volatility, trading_volume
-from recent where is_structural_anomaly
-"""
-
-SENTIMENT_PULSE_SQL = f"""
-with {STAGING_CTES}, recent as ({_RECENT_SENTIMENT})
-select asset_ticker, avg(simulated_sentiment_score) as mean_score,
-       case when avg(simulated_sentiment_score) > 0.2 then 'Bullish'
-            when avg(simulated_sentiment_score) < -0.2 then 'Bearish'
-            else 'Neutral' end as label,
-       round_even(avg(simulated_sentiment_score), 2) as shown_score
-from recent where asset_ticker is not null group by asset_ticker
-"""
-
-ASSET_SERIES_SQL = f"""
-with {PANIC_CTES}, recent as ({_RECENT_PANIC})
-select * from recent where asset_ticker = 'BTCUSDT'
-"""
-
-PANIC_INDEX_RANGE_SQL = f"""
-with {PANIC_CTES}
-select min(market_panic_index) as min_index, max(market_panic_index) as max_index
-from fact_market_panic_index
-"""
-
-PANIC_REGIME_SQL = f"""
-with {PANIC_CTES}
-select fact_timestamp, asset_ticker, market_panic_index,
-       case when market_panic_index > 0.7 then 'panic selling'
-            when market_panic_index < 0.3 then 'quiet accumulation' end as regime
-from fact_market_panic_index
-"""
-
+# DuckDB SQL for the tests.
 DISTINCT_ASSETS_SQL = """
 select distinct 'prices' as feed, ticker as asset_ticker from raw_market_prices
 union all
 select distinct 'posts' as feed, asset_tag as asset_ticker from raw_sentiment
 """
-
-_LATEST_PANIC = """
-select * from (
-  select *, row_number() over (
-      partition by asset_ticker order by fact_timestamp desc nulls last, series_pos desc) as rn
-  from fact_market_panic_index)
-where rn = 1
-"""
-
-LATEST_PER_ASSET_SQL = f"""
-with {PANIC_CTES}
-select fact_timestamp, asset_ticker, asset_price, market_panic_index, social_sentiment_score,
-       rn
-from ({_LATEST_PANIC})
-"""
-
-ASSET_SCORECARD_SQL = f"""
-with {PANIC_CTES}, {ANOMALY_MART_CTES},
-dim as (select distinct asset_ticker from stg_market_prices),
-counts as (
-  select asset_ticker, count(*) as tick_count,
-         count(*) filter (where is_structural_anomaly) as anomaly_count
-  from fact_market_anomalies group by asset_ticker),
-latest_vol as (
-  select asset_ticker, local_volatility_score as latest_volatility from (
-    select *, row_number() over (
-        partition by asset_ticker order by fact_timestamp desc nulls last, series_pos desc) as rn
-    from fact_market_anomalies) where rn = 1),
-latest_panic as ({_LATEST_PANIC})
-select d.asset_ticker, md5(d.asset_ticker) as asset_key,
-       case d.asset_ticker
-         when 'BTCUSDT' then 'Bitcoin / US Dollar Tether'
-         when 'ETHUSDT' then 'Ethereum / US Dollar Tether'
-         when 'SOLUSDT' then 'Solana / US Dollar Tether'
-         else 'Unknown Crypto Asset' end as asset_fullname,
-       coalesce(c.tick_count, 0) as tick_count, coalesce(c.anomaly_count, 0) as anomaly_count,
-       p.market_panic_index as latest_panic_index, v.latest_volatility
-from dim d
-left join counts c on c.asset_ticker is not distinct from d.asset_ticker
-left join latest_vol v on v.asset_ticker is not distinct from d.asset_ticker
-left join latest_panic p on p.asset_ticker is not distinct from d.asset_ticker
-"""
-
-SENTIMENT_MATCH_RATE_SQL = f"""
-with {PANIC_CTES}
-select t.asset_ticker, count(*) as ticks, count(m.asset_ticker) as matched_ticks,
-       count(m.asset_ticker) / count(*) as match_share
-from stg_market_prices t
-left join minute_sentiment m
-  on t.asset_ticker = m.asset_ticker
- and date_trunc('minute', t.fact_timestamp) = m.sentiment_minute
-group by t.asset_ticker
-"""

@@ -61,7 +61,7 @@ class RefreshResult:
 def build_marts(
     stg_prices: DataFrame,
     stg_posts: DataFrame,
-    rows_per_chunk: int | None = None,
+    chunks: int | None = None,
 ) -> dict[str, DataFrame]:
     """The three marts as lazy DataFrames sharing one tick-series computation.
 
@@ -69,13 +69,8 @@ def build_marts(
     marts; it is persisted (memory and disk, recomputable from lineage if an
     executor is lost) so the window runs once. Call :func:`release` after use.
     """
-    plan = (
-        marts.ChunkPlan.for_feeds(stg_prices, stg_posts)
-        if rows_per_chunk is None
-        else marts.ChunkPlan.for_feeds(stg_prices, stg_posts, rows_per_chunk)
-    )
-    ticks = marts.tick_series(stg_prices, plan).persist(StorageLevel.MEMORY_AND_DISK)
-    minutes = marts.minute_sentiment_keyed(stg_posts, plan)
+    ticks = marts.tick_series(stg_prices, chunks).persist(StorageLevel.MEMORY_AND_DISK)
+    minutes = marts.minute_sentiment(stg_posts, chunks)
     return {
         "dim_assets": marts.dim_assets(stg_prices),
         "fact_market_panic_index": marts.strip_position(
@@ -139,7 +134,7 @@ def gated_refresh(
     raw_posts: DataFrame,
     mart_root: str,
     run_id: str | None = None,
-    rows_per_chunk: int | None = None,
+    chunks: int | None = None,
 ) -> RefreshResult:
     """Gate one snapshot and publish all three marts, or append a quarantine report.
 
@@ -168,7 +163,7 @@ def gated_refresh(
     failed = [(r[0], r[1], r[2], counts[0], counts[1]) for r in gate_rows if not r[3]]
     quarantine = spark.createDataFrame(failed, QUARANTINE_SCHEMA)
     if published:
-        built = build_marts(stg_prices, stg_posts, rows_per_chunk)
+        built = build_marts(stg_prices, stg_posts, chunks)
         try:
             write_marts(built, mart_root, run_id)
         finally:
@@ -212,7 +207,7 @@ def build_models(
     raw_prices: DataFrame,
     raw_posts: DataFrame,
     mart_root: str,
-    rows_per_chunk: int | None = None,
+    chunks: int | None = None,
     run_id: str | None = None,
 ) -> DataFrame:
     """Build every model without a gate: views registered, marts replaced.
@@ -226,14 +221,14 @@ def build_models(
     run_id = run_id or f"{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     stg_prices = staging.stg_market_prices(raw_prices)
     stg_posts = staging.stg_sentiment(raw_posts)
-    built = build_marts(stg_prices, stg_posts, rows_per_chunk)
+    built = build_marts(stg_prices, stg_posts, chunks)
     views = {
         "stg_market_prices": stg_prices,
         "stg_sentiment": stg_posts,
         "int_volatility": built["_ticks"].select(
             *marts.STG_PRICE_COLUMNS, "rolling_avg_price", "rolling_price_volatility"
         ),
-        "int_sentiment_scores": marts.int_sentiment_scores(stg_posts),
+        "int_sentiment_scores": marts.int_sentiment_scores(stg_posts, chunks),
     }
     for name, df in views.items():
         df.createOrReplaceTempView(name)

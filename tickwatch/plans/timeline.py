@@ -138,12 +138,10 @@ def late_row_restatements(messages: DataFrame, earlier_micros: int | None = None
     cutoff = F.timestamp_micros(F.lit(earlier_micros))
 
     def mart(prices: DataFrame, posts: DataFrame) -> DataFrame:
-        plan = marts.ChunkPlan.for_feeds(prices, posts)
         return marts.strip_position(
             marts.panic_rows(
-                marts.tick_series(prices, plan, rolling_stats=False),
-                marts.minute_sentiment_keyed(posts, plan),
-                plan,
+                marts.tick_series(prices, rolling_stats=False),
+                marts.minute_sentiment(posts),
             )
         )
 

@@ -27,26 +27,19 @@ def _stg_posts(spark: SparkSession, root: str) -> DataFrame:
     return staging.stg_sentiment(tables.raw_sentiment(spark, root))
 
 
-def _plan(spark: SparkSession, root: str, prices: bool = True, posts: bool = True) -> marts.ChunkPlan:
-    return marts.ChunkPlan.for_feeds(
-        _stg_prices(spark, root) if prices else None, _stg_posts(spark, root) if posts else None
-    )
-
-
 class _Models:
-    """Staged inputs, one chunk plan and one tick series shared by a query's marts."""
+    """Staged inputs and one tick series shared by a query's marts."""
 
     def __init__(self, spark: SparkSession, root: str, rolling_stats: bool = True):
         self.stg_prices = _stg_prices(spark, root)
         self.stg_posts = _stg_posts(spark, root)
-        self.plan = marts.ChunkPlan.for_feeds(self.stg_prices, self.stg_posts)
-        self.ticks = marts.tick_series(self.stg_prices, self.plan, rolling_stats)
+        self.ticks = marts.tick_series(self.stg_prices, rolling_stats=rolling_stats)
 
     def minutes(self) -> DataFrame:
-        return marts.minute_sentiment_keyed(self.stg_posts, self.plan)
+        return marts.minute_sentiment(self.stg_posts)
 
     def panic_with_position(self) -> DataFrame:
-        return marts.panic_rows(self.ticks, self.minutes(), self.plan)
+        return marts.panic_rows(self.ticks, self.minutes())
 
     def anomalies_with_position(self) -> DataFrame:
         return marts.anomalies_from_series(self.ticks)
@@ -73,17 +66,17 @@ def stg_sentiment(spark: SparkSession, root: str) -> DataFrame:
 
 def int_volatility(spark: SparkSession, root: str) -> DataFrame:
     """Each tick with the mean and population deviation of its ticker's last five prices."""
-    return marts.int_volatility(_stg_prices(spark, root), _plan(spark, root, posts=False))
+    return marts.int_volatility(_stg_prices(spark, root))
 
 
 def int_sentiment_scores(spark: SparkSession, root: str) -> DataFrame:
     """Each post with the mean score of its ticker's last five posts."""
-    return marts.int_sentiment_scores(_stg_posts(spark, root), _plan(spark, root, prices=False))
+    return marts.int_sentiment_scores(_stg_posts(spark, root))
 
 
 def minute_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Per ticker and minute, the rolling score carried by the minute's last post."""
-    return marts.minute_sentiment(_stg_posts(spark, root), _plan(spark, root, prices=False))
+    return marts.minute_sentiment(_stg_posts(spark, root))
 
 
 def dim_assets(spark: SparkSession, root: str) -> DataFrame:
@@ -93,7 +86,7 @@ def dim_assets(spark: SparkSession, root: str) -> DataFrame:
 
 def _panic_with_position(spark: SparkSession, root: str) -> DataFrame:
     return marts.panic_with_position(
-        _stg_prices(spark, root), _stg_posts(spark, root), _plan(spark, root)
+        _stg_prices(spark, root), _stg_posts(spark, root)
     )
 
 
@@ -104,7 +97,7 @@ def fact_market_panic_index(spark: SparkSession, root: str) -> DataFrame:
 
 def _anomalies_with_position(spark: SparkSession, root: str) -> DataFrame:
     return marts.anomalies_from_series(
-        marts.tick_series(_stg_prices(spark, root), _plan(spark, root, posts=False))
+        marts.tick_series(_stg_prices(spark, root))
     )
 
 
@@ -238,7 +231,7 @@ def asset_scorecard(spark: SparkSession, root: str) -> DataFrame:
 def sentiment_match_rate(spark: SparkSession, root: str) -> DataFrame:
     """Per ticker, how many ticks find minute sentiment, and the share."""
     m = _Models(spark, root, rolling_stats=False)
-    return serving.sentiment_match_rate(m.ticks, m.minutes(), m.plan)
+    return serving.sentiment_match_rate(m.ticks, m.minutes())
 
 
 def panic_distribution_approx(spark: SparkSession, root: str) -> DataFrame:

@@ -40,7 +40,7 @@ _NULL_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 def _read(spark: SparkSession, path: str, name: str, new_files: list[str]) -> DataFrame:
     raw = spark.read.schema(schemas.LANDING[name]).parquet(path)
-    is_new = F.input_file_name().isin(new_files) if new_files else F.lit(False)
+    is_new = F.col("_metadata.file_path").isin(new_files) if new_files else F.lit(False)
     return raw.withColumn("_is_new", is_new)
 
 
@@ -119,13 +119,13 @@ def _next_tails(
     return kept.unionByName(recent)
 
 
-def _affected_dates(stg: DataFrame, order, plan: marts.ChunkPlan, hot, hot_times) -> DataFrame:
+def _affected_dates(stg: DataFrame, order, chunks: int | None) -> DataFrame:
     def compute(w):
         frame = w.rowsBetween(-rolling.DEFAULT_LOOKBACK, 0)
         return {"_touched": F.max(F.col("_is_new").cast("int")).over(frame)}
 
     flagged = rolling.rolling_apply(
-        stg, "asset_ticker", order, compute, plan.width_micros, hot=hot, hot_times=hot_times
+        stg, "asset_ticker", order, compute, chunks
     )
     return flagged.filter(F.col("_touched") == 1).select(_date(flagged).alias("event_date")).distinct()
 
@@ -178,7 +178,7 @@ def update_once(
     batch_id: int,
     new_price_files: list[str],
     new_post_files: list[str],
-    rows_per_chunk: int = rolling.DEFAULT_ROWS_PER_CHUNK,
+    chunks: int | None = None,
 ) -> None:
     """Apply one batch of new landing files to the published panic mart."""
     manifests = _manifests(spark, mart_root)
@@ -203,9 +203,8 @@ def update_once(
         post_tails = spark.read.schema(_POST_TAILS_SCHEMA).parquet(f"{context}/posts")
     recent_ticks = _from_date(ticks, marts.TICK_ORDER, first, tick_tails)
     recent_posts = _from_date(posts, marts.POST_ORDER, first, post_tails)
-    plan = marts.ChunkPlan.for_feeds(recent_ticks, recent_posts, rows_per_chunk)
-    affected = _affected_dates(recent_ticks, marts.TICK_ORDER, plan, plan.hot_ticks, plan.hot_tick_times).unionByName(
-        _affected_dates(recent_posts, marts.POST_ORDER, plan, plan.hot_posts, plan.hot_post_times)
+    affected = _affected_dates(recent_ticks, marts.TICK_ORDER, chunks).unionByName(
+        _affected_dates(recent_posts, marts.POST_ORDER, chunks)
     ).distinct()
     dates = [r[0] for r in affected.collect()]
     date_text = [None if d is None else d.isoformat() for d in dates]
@@ -214,9 +213,8 @@ def update_once(
     stg_posts = recent_posts.drop("_is_new")
     panic = marts.strip_position(
         marts.panic_rows(
-            marts.tick_series(stg_ticks, plan, rolling_stats=False),
-            marts.minute_sentiment_keyed(stg_posts, plan),
-            plan,
+            marts.tick_series(stg_ticks, chunks, rolling_stats=False),
+            marts.minute_sentiment(stg_posts, chunks),
         )
     ).select(*marts.PANIC_COLUMNS)
     day = F.to_date(F.col("fact_timestamp")).cast("string")
@@ -273,7 +271,7 @@ def start_incremental(
     checkpoint: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
-    rows_per_chunk: int = rolling.DEFAULT_ROWS_PER_CHUNK,
+    chunks: int | None = None,
 ) -> StreamingQuery:
     """Start the incremental query over both landing tables' file streams."""
 
@@ -282,7 +280,7 @@ def start_incremental(
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         return reader.parquet(path).select(
-            F.lit(name).alias("relation"), F.input_file_name().alias("file")
+            F.lit(name).alias("relation"), F.col("_metadata.file_path").alias("file")
         )
 
     files = stream(prices_path, "raw_market_prices").unionByName(stream(posts_path, "raw_sentiment"))
@@ -294,7 +292,7 @@ def start_incremental(
         post_files = [r["file"] for r in listing if r["relation"] == "raw_sentiment"]
         update_once(
             batch.sparkSession, prices_path, posts_path, mart_root, batch_id,
-            price_files, post_files, rows_per_chunk,
+            price_files, post_files, chunks,
         )
 
     writer = files.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)

@@ -51,7 +51,7 @@ def refresh_once(
     posts_path: str,
     mart_root: str,
     batch_id: int,
-    rows_per_chunk: int | None = None,
+    chunks: int | None = None,
 ) -> None:
     """One refresh over the complete landing tables, stored under ``batch_id``."""
     if _batch_done(spark, mart_root, batch_id):
@@ -60,7 +60,7 @@ def refresh_once(
     raw_posts = spark.read.schema(schemas.RAW_SENTIMENT).parquet(posts_path)
     run_id = f"batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
     result = refresh.gated_refresh(
-        spark, raw_prices, raw_posts, mart_root, run_id=run_id, rows_per_chunk=rows_per_chunk
+        spark, raw_prices, raw_posts, mart_root, run_id=run_id, chunks=chunks
     )
     result.gate.select(
         F.lit(batch_id).cast("long").alias("batch_id"), F.lit(run_id).alias("run_id"), "*"
@@ -74,7 +74,7 @@ def start_stream_refresh(
     mart_root: str,
     checkpoint: str,
     trigger: dict | None = None,
-    rows_per_chunk: int | None = None,
+    chunks: int | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the refresh query (default trigger: every five minutes of processing time)."""
@@ -83,7 +83,7 @@ def start_stream_refresh(
     )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        refresh_once(batch.sparkSession, prices_path, posts_path, mart_root, batch_id, rows_per_chunk)
+        refresh_once(batch.sparkSession, prices_path, posts_path, mart_root, batch_id, chunks)
 
     return (
         signal.writeStream.foreachBatch(on_batch)

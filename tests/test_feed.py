@@ -13,7 +13,7 @@ from .conftest import data_dir
 from .helpers import assert_same_rows
 
 DECIMAL = re.compile(r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$")
-ISO = re.compile(r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}(:\d{2}(\.\d+)?)?)(Z|z|[+-]\d{2}:?\d{2})?$")
+ISO = re.compile(r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}(:\d{2}(\.\d+)?)?)(Z|z|[+-]\d{2}(:?\d{2})?)?$")
 MISSING = object()
 
 
@@ -151,3 +151,19 @@ def test_published_messages_land_again(spark, sf0001):
     landed = feed.landed_prices(feed.decode(log)).toPandas()
     expected = raw.filter("ticker is not null").toPandas()
     assert_same_rows(landed, expected)
+
+
+def test_only_a_single_object_lands(spark):
+    """Made-up messages: text after the object, several values, repeated keys, short times."""
+    good = '{"ticker": "SOLUSDT", "price": 2, "volume": 1, "timestamp": "%s"}'
+    texts = {
+        good % "2026-04-01T00:00Z": "landed", good % "2026-04-01 01:00:00+02": "landed", good % "2026-04-01T00:00-05": "landed",
+        '{"price": 1, "ticker": "SOLUSDT", "price": 2, "volume": 1, "timestamp": "2026-04-01T00:00:00"}': "landed",
+        good % "2026-04-01T00:00Z" + " trailing": "rejected", "{} {}": "rejected", "{},{}": "rejected", "{},0]": "rejected", "[{}]": "rejected",
+    }
+    rows = [("market_prices", 0, i, b"k", text.encode(), dt.datetime(2026, 4, 1)) for i, text in enumerate(texts)]
+    messages = spark.createDataFrame(
+        rows, "topic string, kafka_partition int, kafka_offset long, msg_key binary, msg_value binary, broker_ts timestamp")
+    found = {r.kafka_offset: (r.outcome, r.timestamp) for r in feed.decode(messages).collect()}
+    assert [found[i][0] for i in range(len(texts))] == list(texts.values())
+    assert [found[i][1] for i in range(3)] == [dt.datetime(2026, 4, 1), dt.datetime(2026, 3, 31, 23), dt.datetime(2026, 4, 1, 5)]

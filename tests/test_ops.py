@@ -145,6 +145,9 @@ def test_warehouse_query_is_parameterised_and_read_only(spark, sf0001):
         warehouse.warehouse_query(spark, "drop view fact_market_panic_index")
     with pytest.raises(ValueError):
         warehouse.warehouse_query(spark, "select 1; select 2")
+    with pytest.raises(ValueError):
+        warehouse.warehouse_query(spark, "/* note */ drop view fact_market_panic_index")
+    assert warehouse.warehouse_query(spark, "select 'a;b' as x -- note").first().x == "a;b"
 
 
 def test_keyed_json_values(spark, sf0001):
@@ -186,3 +189,16 @@ def test_landing_append_round_trip(spark, workdir):
     tables.landing_append(row, workdir, "raw_market_prices")
     back = tables.raw_market_prices(spark, workdir).collect()
     assert [tuple(r) for r in back] == [(dt.datetime(2026, 1, 1, 0, 0), "BTCUSDT", 65000.0, 1.5)] * 2
+
+
+def test_published_times_do_not_depend_on_the_session_zone(spark):
+    from tickwatch.sources.publish import price_messages
+
+    # 02:30 does not exist in New York on this day.
+    row = spark.sql("select timestamp_ntz'2026-03-08 02:30:00.5' as timestamp, 'X' as ticker, 1.0D as price, 1.0D as volume")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        value = json.loads(bytes(price_messages(row).first()["value"]))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert value["timestamp"] == "2026-03-08T02:30:00.500000+00:00"

@@ -6,6 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tickwatch import queries as q
+from tickwatch import schemas
 from tickwatch.operators import marts, staging
 from tickwatch.plans import refresh
 from tickwatch.sources import feed, tables
@@ -80,12 +81,12 @@ def test_failed_gate_keeps_published_marts(spark, workdir):
     raw_p = spark.read.parquet(f"{workdir}/prices")
     raw_s = spark.read.parquet(f"{workdir}/posts")
     root = f"{workdir}/marts"
-    ok = refresh.gated_refresh(spark, raw_p, raw_s, root)
+    ok = refresh.gated_refresh(spark, lambda: raw_p, lambda: raw_s, root)
     assert ok.published and ok.gate.filter("not passed").count() == 0
     first = refresh.published_mart(spark, root, "fact_market_panic_index").toPandas()
     bad = raw_p.unionByName(spark.createDataFrame(
         [(dt.datetime(2026, 3, 2, 1, 0), "DOGEUSDT", -5.0, 1.0)], tables.schemas.RAW_MARKET_PRICES))
-    failed = refresh.gated_refresh(spark, bad, raw_s, root)
+    failed = refresh.gated_refresh(spark, lambda: bad, lambda: raw_s, root)
     assert not failed.published
     assert {r.rule for r in failed.quarantine.collect()} == {"asset_ticker_in_set", "asset_price_positive"}
     assert refresh.current_run(spark, root) == ok.run_id
@@ -210,3 +211,24 @@ def test_incremental_context_across_days(spark, workdir):
     raw_s = spark.read.parquet(f"{workdir}/posts/part-*")
     full = marts.fact_market_panic_index(staging.stg_market_prices(raw_p), staging.stg_sentiment(raw_s))
     assert_same_rows(incremental.published_panic(spark, root).toPandas(), full.toPandas())
+
+
+def test_missing_table_fails_the_gate_and_keeps_marts(spark, sf0001, workdir):
+    def missing():
+        return spark.read.parquet(f"{workdir}/nowhere")
+
+    result = refresh.gated_refresh(spark, missing, lambda: tables.raw_sentiment(spark, sf0001), f"{workdir}/marts")
+    assert not result.published and result.gate.filter("passed").count() == 0
+    assert spark.read.parquet(f"{workdir}/marts/quarantine_report").filter("error is not null").count() == 11
+    assert refresh.current_run(spark, f"{workdir}/marts") is None
+
+
+def test_stop_between_publish_and_report_publishes_once(spark, workdir):
+    spark.createDataFrame([(dt.datetime(2026, 4, 1), "SOLUSDT", 5.0, 1.0)], schemas.RAW_MARKET_PRICES).write.parquet(f"{workdir}/p")
+    spark.createDataFrame([], schemas.RAW_SENTIMENT).write.parquet(f"{workdir}/s")
+    refresh.gated_refresh(
+        spark, lambda: spark.read.parquet(f"{workdir}/p"), lambda: spark.read.parquet(f"{workdir}/s"),
+        f"{workdir}/marts", run_id=f"batch-{0:012d}-stopped")
+    stream_refresh.refresh_once(spark, f"{workdir}/p", f"{workdir}/s", f"{workdir}/marts", 0)
+    assert refresh.published_runs(spark, f"{workdir}/marts").count() == 1
+    assert stream_refresh.latest_gate_report(spark, f"{workdir}/marts").filter("published").count() == 11

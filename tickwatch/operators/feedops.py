@@ -75,28 +75,17 @@ def latest_commits(offsets: DataFrame, group: str | None = None) -> DataFrame:
     )
 
 
-MAX_CONSUMER_GROUPS = 10_000
-
-
 def consumer_lag(messages: DataFrame, offsets: DataFrame) -> DataFrame:
     """Committed position, log end and unread count per group and stored partition.
 
     Every group of the commit log is paired with every partition of the topic
-    log. Consumer groups are a short list of names (checked against
-    ``MAX_CONSUMER_GROUPS``), so they are fetched and attached to each
-    partition row as a literal array; no cross join is planned.
+    log; the group names are one row, joined to each partition.
     """
-    names = [
-        r[0]
-        for r in offsets.select("consumer_group").distinct().limit(MAX_CONSUMER_GROUPS + 1).collect()
-    ]
-    if len(names) > MAX_CONSUMER_GROUPS:
-        raise ValueError(f"more than {MAX_CONSUMER_GROUPS} consumer groups")
-    extents = partition_extents(messages)
-    if not names:
-        grid = extents.withColumn("consumer_group", F.lit(None).cast("string")).limit(0)
-    else:
-        grid = extents.withColumn("consumer_group", F.explode(F.array(*[F.lit(n) for n in names])))
+    names = offsets.agg(F.collect_set("consumer_group").alias("_names")).withColumn("_all", F.lit(0))
+    grid = (
+        partition_extents(messages).withColumn("_all", F.lit(0)).join(names, "_all")
+        .withColumn("consumer_group", F.explode("_names")).drop("_all", "_names")
+    )
     commits = latest_commits(offsets)
     joined = grid.join(commits, ["consumer_group", "topic", "kafka_partition"], "left")
     return joined.select(

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -74,7 +75,7 @@ def build_marts(
     return {
         "dim_assets": marts.dim_assets(stg_prices),
         "fact_market_panic_index": marts.strip_position(
-            marts.panic_rows(ticks, minutes, plan)
+            marts.panic_rows(ticks, minutes)
         ).select(*marts.PANIC_COLUMNS),
         "fact_market_anomalies": marts.anomalies_from_series(ticks).select(*marts.ANOMALY_COLUMNS),
         "_ticks": ticks,
@@ -128,34 +129,43 @@ def published_mart(spark: SparkSession, mart_root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{mart_root}/runs/{run_id}/{name}")
 
 
+def gate_rules() -> list[tuple[str, str]]:
+    """Relation and name of every rule of the gate."""
+    return [("stg_market_prices", r.name) for r in quality.STAGING_PRICE_RULES] + [
+        ("stg_sentiment", r.name) for r in quality.STAGING_SENTIMENT_RULES
+    ]
+
+
+def passed_gate(spark: SparkSession) -> DataFrame:
+    """The report of a gate that published."""
+    return spark.createDataFrame([(rel, rule, 0, True, True) for rel, rule in gate_rules()], GATE_SCHEMA)
+
+
 def gated_refresh(
     spark: SparkSession,
-    raw_prices: DataFrame,
-    raw_posts: DataFrame,
+    raw_prices: Callable[[], DataFrame],
+    raw_posts: Callable[[], DataFrame],
     mart_root: str,
     run_id: str | None = None,
     chunks: int | None = None,
 ) -> RefreshResult:
     """Gate one snapshot and publish all three marts, or append a quarantine report.
 
-    An empty relation passes its rules. A read or evaluation error is not an
+    ``raw_prices`` and ``raw_posts`` open the landing tables. An empty relation passes its rules. A read or evaluation error is not an
     empty relation: it fails the gate and is quarantined with null counts.
     """
     run_id = run_id or f"{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    stg_prices = staging.stg_market_prices(raw_prices)
-    stg_posts = staging.stg_sentiment(raw_posts)
     error = None
     try:
+        stg_prices = staging.stg_market_prices(raw_prices())
+        stg_posts = staging.stg_sentiment(raw_posts())
         report = quality.gate_report(stg_prices, stg_posts, with_rows=True).collect()
         rows_of = {r["relation"]: r["relation_rows"] for r in report}
         counts = rows_of["stg_market_prices"], rows_of["stg_sentiment"]
         gate_rows = [tuple(r)[:5] for r in report]
     except Exception as exc:  # a read error must fail the gate, not pass it
         error = f"{type(exc).__name__}: {str(exc)[:500]}"
-        rules = [("stg_market_prices", r.name) for r in quality.STAGING_PRICE_RULES] + [
-            ("stg_sentiment", r.name) for r in quality.STAGING_SENTIMENT_RULES
-        ]
-        gate_rows = [(rel, rule, None, False, False) for rel, rule in rules]
+        gate_rows = [(rel, rule, None, False, False) for rel, rule in gate_rules()]
         counts = (None, None)
     gate_rows = [tuple(r) for r in gate_rows]
     published = error is None and all(r[3] for r in gate_rows)

@@ -2,15 +2,9 @@
 
 from __future__ import annotations
 
-import re
-
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
-_WRITE_STATEMENT = re.compile(
-    r"^\s*(insert|update|delete|merge|create|drop|alter|truncate|replace|set|reset|add|refresh|cache|uncache|msck|load)\b",
-    re.IGNORECASE,
-)
-
 
 def register_relations(spark: SparkSession, relations: dict[str, DataFrame]) -> None:
     """Expose DataFrames as temporary views under their relation names."""
@@ -23,10 +17,12 @@ def warehouse_query(
 ) -> DataFrame:
     """Run one read-only statement with positional ``?`` parameters.
 
-    Parameters are bound by Spark (never spliced into the text). Statements
-    that write or change session state are refused. The result stays a lazy,
-    distributed DataFrame.
+    Parameters are bound by Spark (never spliced into the text). The statement
+    runs as a subquery, where the grammar has no place for one that writes
+    or changes session state. The result stays a lazy, distributed DataFrame.
     """
-    if _WRITE_STATEMENT.match(query) or ";" in query.strip().rstrip(";"):
-        raise ValueError("only a single read-only query is allowed")
-    return spark.sql(query.strip().rstrip(";"), args=list(parameters or []))
+    statement = query.strip().removesuffix(";")
+    try:
+        return spark.sql(f"select * from (\n{statement}\n)", args=list(parameters or []))
+    except ParseException as error:
+        raise ValueError(f"only a single read-only query is allowed: {error}") from error

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickwatch.operators import feedops, marts, quality, serving, staging
 from tickwatch.plans import refresh, timeline, warehouse
-from tickwatch.session import new_run_dir
+from tickwatch.session import new_run_dir, stored
 from tickwatch.sources import feed, publish, seeds, tables
 
 
@@ -152,7 +152,7 @@ def duplicate_ticks(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantined_rows(spark: SparkSession, root: str) -> DataFrame:
     """Every staged tick or post that breaks a gate rule, with the rules it breaks."""
-    return quality.quarantined_rows(_stg_prices(spark, root), _stg_posts(spark, root))
+    return stored(quality.quarantined_rows(_stg_prices(spark, root), _stg_posts(spark, root)), "quarantined_rows")
 
 
 def unknown_tickers(spark: SparkSession, root: str) -> DataFrame:
@@ -253,7 +253,7 @@ def landed_posts(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Messages the ingest job does not land, with raw bytes and reason."""
-    return feed.rejects(_decoded(spark, root))
+    return stored(feed.rejects(_decoded(spark, root)), "ingest_rejects")
 
 
 def ingest_outcomes(spark: SparkSession, root: str) -> DataFrame:
@@ -340,7 +340,8 @@ def gated_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Gate one snapshot and publish the three marts or quarantine; returns the gate report."""
     work = new_run_dir(spark, "gated_refresh")
     result = refresh.gated_refresh(
-        spark, tables.raw_market_prices(spark, root), tables.raw_sentiment(spark, root), f"{work}/marts"
+        spark, lambda: tables.raw_market_prices(spark, root), lambda: tables.raw_sentiment(spark, root),
+        f"{work}/marts",
     )
     return result.gate
 
@@ -348,9 +349,9 @@ def gated_refresh(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
     """The report a failed gate stores: failing rules with counts and table sizes."""
     raw_p, raw_s = tables.raw_market_prices(spark, root), tables.raw_sentiment(spark, root)
-    return refresh.quarantine_report(
+    return stored(refresh.quarantine_report(
         staging.stg_market_prices(raw_p), staging.stg_sentiment(raw_s), raw_p, raw_s
-    )
+    ), "quarantine_report")
 
 
 def build_models(spark: SparkSession, root: str) -> DataFrame:
@@ -376,7 +377,6 @@ def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     messages = ingest.stored_messages(spark, tables.stream_path(root, "feed_messages"))
     ingest.run_available(
         messages, f"{work}/ingest_log", f"{work}/checkpoint",
-        spread_to=spark.sparkContext.defaultParallelism,
     )
     return ingest.outcomes(spark, f"{work}/ingest_log")
 

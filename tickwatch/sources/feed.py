@@ -34,10 +34,10 @@ _NUMERIC_PREFIXES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE"
 # A decimal number written as text, with optional sign, fraction and exponent.
 _DECIMAL_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 # ISO-8601 date and time with 'T' or a space, optional fraction and UTC offset.
-_ISO_TIME = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}(:\d{2}(\.\d+)?)?)(Z|z|[+-]\d{2}:?\d{2})?$"
+_ISO_TIME = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}(:\d{2}(\.\d+)?)?)(Z|z|[+-]\d{2}(:?\d{2})?)?$"
 
 
-_OFFSET = r"(Z|z|[+-]\d{2}:?\d{2})$"
+_OFFSET = r":.*(Z|z|[+-]\d{2}(:?\d{2})?)$"
 _NTZ_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
@@ -61,6 +61,9 @@ def parse_iso_time(text: Column) -> Column:
     arithmetic, so the session time zone never matters.
     """
     utc = F.when(text.rlike(_OFFSET), text).otherwise(F.concat(text, F.lit("Z")))
+    # A cast needs seconds, and minutes in the offset.
+    utc = F.regexp_replace(utc, r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2})(Z|z|[+-])", "$1:00$2")
+    utc = F.regexp_replace(utc, r"([+-]\d{2})$", "$1:00")
     instant = F.when(text.rlike(_ISO_TIME), utc.try_cast("timestamp"))
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_NTZ_EPOCH))
 
@@ -82,7 +85,14 @@ def decode(messages: DataFrame) -> DataFrame:
     Spark keeps these apart because each value is used several times.
     """
     text = F.when(F.expr("is_valid_utf8(msg_value)"), F.col("msg_value").cast("string"))
-    parsed = messages.select(*ENVELOPE_COLUMNS, F.try_parse_json(text).alias("_v"))
+    # The parser ignores what follows a value, so each text is parsed as the first
+    # item of an array that a number made from the text ends.
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    end = F.xxhash64(text)
+    array = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), end.cast("string"), F.lit("]")))
+    wrapped = messages.select(*ENVELOPE_COLUMNS, array.alias("_a"), end.alias("_end"))
+    alone = F.try_variant_get("_a", "$[1]", "bigint") == F.col("_end")
+    parsed = wrapped.select(*ENVELOPE_COLUMNS, F.when(alone, F.try_variant_get("_a", "$[0]", "variant")).alias("_v"))
 
     v = F.col("_v")
     fields = parsed.select(

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwatch.functions.timecols import ntz_text
 from tickwatch.schemas import PRICE_TOPIC
 
 # Producer settings: acknowledgement from all in-sync replicas and retries.
@@ -24,7 +25,10 @@ KAFKA_PRODUCER_OPTIONS = {
 def price_messages(raw_prices: DataFrame, topic: str = PRICE_TOPIC) -> DataFrame:
     """(topic, key, value) rows for every landed price row, repeats kept."""
     ts = F.col("timestamp")
-    iso = F.concat(F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("+00:00"))
+    # Formatting functions go through the session's zone; the text of a zone-less time does not.
+    plain = ntz_text(ts)
+    fraction = F.rpad(F.substring(plain, 21, 6), 6, "0")
+    iso = F.concat(F.translate(F.substring(plain, 1, 19), " ", "T"), F.lit("."), fraction, F.lit("+00:00"))
     value = F.to_json(
         F.struct(
             iso.alias("timestamp"),

@@ -52,7 +52,7 @@ def kafka_messages(
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", ",".join(topics))
         .option("startingOffsets", starting_offsets)
-        .option("failOnDataLoss", "false")
+        .option("failOnDataLoss", "true")
     )
     if min_partitions:
         reader = reader.option("minPartitions", str(min_partitions))

@@ -56,13 +56,20 @@ def refresh_once(
     """One refresh over the complete landing tables, stored under ``batch_id``."""
     if _batch_done(spark, mart_root, batch_id):
         return
-    raw_prices = spark.read.schema(schemas.RAW_MARKET_PRICES).parquet(prices_path)
-    raw_posts = spark.read.schema(schemas.RAW_SENTIMENT).parquet(posts_path)
-    run_id = f"batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-    result = refresh.gated_refresh(
-        spark, raw_prices, raw_posts, mart_root, run_id=run_id, chunks=chunks
-    )
-    result.gate.select(
+    prefix = f"batch-{batch_id:012d}-"
+    run_id = refresh.current_run(spark, mart_root)
+    if run_id is not None and run_id.startswith(prefix):
+        # Published, then stopped before the report: every rule had passed.
+        gate = refresh.passed_gate(spark)
+    else:
+        run_id = f"{prefix}{uuid.uuid4().hex[:8]}"
+        gate = refresh.gated_refresh(
+            spark,
+            lambda: spark.read.schema(schemas.RAW_MARKET_PRICES).parquet(prices_path),
+            lambda: spark.read.schema(schemas.RAW_SENTIMENT).parquet(posts_path),
+            mart_root, run_id=run_id, chunks=chunks,
+        ).gate
+    gate.select(
         F.lit(batch_id).cast("long").alias("batch_id"), F.lit(run_id).alias("run_id"), "*"
     ).write.mode("append").parquet(f"{mart_root}/gate_reports")
 

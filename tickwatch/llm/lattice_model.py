@@ -25,8 +25,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwatch.llm.words import in_small_batches
 from tickwatch.session import stored
 
+#: A task gives on its counts when it holds so many words, about 60 MB.
+COUNTED_WORDS = 400_000
 #: Workers hold the scores of words that make up at least this share of all tokens, so 300,000 words at most.
 FREQUENT = 1 / 300_000
 END = b""
@@ -94,10 +97,13 @@ class Lattice:
 def count_words(docs: DataFrame) -> DataFrame:
     """``word`` and ``count`` in texts with ``train``; words of other texts only are there with 0."""
 
+    def rows(counts: Counter, others: set[bytes]) -> pa.RecordBatch:
+        counts.update(dict.fromkeys(others, 0))
+        return pa.record_batch([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "count"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, others = Counter({END: 0}), set()
         for batch in batches:
-            counts: Counter = Counter({END: 0})
-            others: set[bytes] = set()
             for train, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 words = words_of(text.as_py())
                 if train:
@@ -105,8 +111,10 @@ def count_words(docs: DataFrame) -> DataFrame:
                     counts[END] += 1
                 else:
                     others.update(words)
-            counts.update(dict.fromkeys(others, 0))
-            yield pa.record_batch([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "count"])
+            if len(counts) + len(others) > COUNTED_WORDS:
+                yield rows(counts, others)
+                counts, others = Counter(), set()
+        yield rows(counts, others)
 
     return docs.select("train", "text").mapInArrow(count, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
@@ -149,7 +157,7 @@ def score_texts(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     only; a null ``train`` is false. Repeated rows are scored each.
     """
     spark = docs.sparkSession
-    docs = docs.select("doc_id", F.coalesce("train", F.lit(False)).alias("train"), "text")
+    docs = in_small_batches(docs).select("doc_id", F.coalesce("train", F.lit(False)).alias("train"), "text")
     counts = stored(count_words(docs), "word-counts")
     model = fit_lattice(counts, vocabulary_file)
     size = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n"), F.count_if(F.col("count") > 0).alias("v")).first()

@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwatch.llm.words import in_small_batches
 from tickwatch.session import stored
 
 #: Shorter blocks are common phrases, headings or licences and stay.
@@ -95,7 +96,7 @@ def hashed_lines(docs: DataFrame) -> DataFrame:
             yield pa.record_batch([*batch.columns[:2], pa.array(lines, pa.list_(pa.int64())), pa.array(words, pa.list_(pa.int32()))],
                                   ["key", "order", "lines", "words"])
 
-    source = docs.filter(F.col("text").isNotNull() & F.col("doc_id").isNotNull()).select("key", F.col("doc_id").alias("order"), "text")
+    source = in_small_batches(docs).filter(F.col("text").isNotNull() & F.col("doc_id").isNotNull()).select("key", F.col("doc_id").alias("order"), "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
     return source.mapInArrow(split, f"key long, order {kind}, lines array<bigint>, words array<int>")
 

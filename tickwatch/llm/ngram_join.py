@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwatch.llm.components import connected_components
-from tickwatch.llm.words import hash_words, mix
+from tickwatch.llm.words import hash_words, in_small_batches, mix
 from tickwatch.session import stored
 
 #: Frequencies are counted for one n-gram in so many, which come first in the common order.
@@ -81,7 +81,7 @@ def signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
                                   ["doc_id", "n_shingles", "node", "grams", "room"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(sign, f"doc_id {kind}, n_shingles long, node long, grams array<bigint>, room int")
+    return in_small_batches(docs).select("doc_id", "text").mapInArrow(sign, f"doc_id {kind}, n_shingles long, node long, grams array<bigint>, room int")
 
 
 def clusters(signed: DataFrame) -> DataFrame:

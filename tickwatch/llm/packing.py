@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwatch.llm.encoding import token_ids, vocabulary_path
-from tickwatch.llm.words import hash_words
+from tickwatch.llm.words import hash_words, in_small_batches
 
 BUCKETS, DIMENSIONS, BITS = 256, 4, 12
 #: Token that ends each document.
@@ -73,7 +73,7 @@ def with_curve_key(docs: DataFrame) -> DataFrame:
                 yield pa.record_batch([*part.columns, pa.array(keys, pa.int64())], ["doc_id", "text", "curve"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(add, f"doc_id {id_type}, text string, curve long")
+    return in_small_batches(docs).select("doc_id", "text").mapInArrow(add, f"doc_id {id_type}, text string, curve long")
 
 
 def pack_documents(docs: DataFrame, length: int = 1024, vocabulary: str | None = None) -> DataFrame:

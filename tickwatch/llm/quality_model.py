@@ -18,13 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tickwatch.llm.words import hash_words, text_bytes
+from tickwatch.llm.words import hash_words, in_small_batches, text_bytes
 
 BUCKETS = 1 << 15
 FACTORS = 8
 #: At most so many labelled rows are learned from, about 200 MB of features.
 MOST_ROWS = 20_000
-EPOCHS, BATCH, RATE, SHRINK = 12, 256, 0.05, 1e-5
+STEPS, BATCH, RATE, SHRINK = 300, 256, 0.05, 1e-5
 #: Texts of about so many bytes are turned into features at once.
 TEXT_SLICE = 4 << 20
 
@@ -128,31 +128,29 @@ def fit(buckets: list[np.ndarray], columns: np.ndarray, labels: np.ndarray) -> F
         random.normal(0, 0.05, (size, FACTORS)).astype(np.float32), mean, spread)
     dense = model.dense(columns)
     moved_w, moved_v = np.full(size, 1e-4, np.float32), np.full((size, FACTORS), 1e-4, np.float32)
-    for _ in range(EPOCHS):
-        order = random.permutation(len(labels))
-        for at in range(0, len(order), BATCH):
-            rows = order[at:at + BATCH]
-            some, split = np.concatenate([buckets[i] for i in rows]), np.cumsum([0] + [len(buckets[i]) for i in rows])
-            x = dense[rows]
-            owner, value, linear, total, squares = model.terms(some, split, x)
-            margin = model.bias + linear + 0.5 * (total ** 2 - squares).sum(axis=1)
-            error = ((1 / (1 + np.exp(-margin)) - labels[rows]) / len(rows)).astype(np.float32)
-            used, where = np.unique(some, return_inverse=True)
-            scale = (error * value)[owner]
-            down_w = np.bincount(where, scale, len(used))
-            own = np.bincount(where, (error * value ** 2)[owner], len(used))
-            pull = total[owner] * scale[:, None]
-            down_v = np.column_stack([np.bincount(where, pull[:, f], len(used)) for f in range(FACTORS)])
-            down_v -= own[:, None] * model.vectors[used]
-            every = np.concatenate([used, np.arange(BUCKETS, size)])
-            step_w = np.concatenate([down_w, error @ x]) + SHRINK * model.weights[every]
-            step_v = np.vstack([down_v, x.T @ (error[:, None] * total) - (x ** 2).T @ error[:, None] * model.vectors[BUCKETS:]])
-            step_v += SHRINK * model.vectors[every]
-            moved_w[every] += step_w ** 2
-            moved_v[every] += step_v ** 2
-            model.weights[every] -= RATE * step_w / np.sqrt(moved_w[every])
-            model.vectors[every] -= RATE * step_v / np.sqrt(moved_v[every])
-            model.bias -= RATE * float(error.sum())
+    for _ in range(STEPS if len(labels) else 0):
+        rows = random.choice(len(labels), min(BATCH, len(labels)), replace=False)
+        some, split = np.concatenate([buckets[i] for i in rows]), np.cumsum([0] + [len(buckets[i]) for i in rows])
+        x = dense[rows]
+        owner, value, linear, total, squares = model.terms(some, split, x)
+        margin = model.bias + linear + 0.5 * (total ** 2 - squares).sum(axis=1)
+        error = ((1 / (1 + np.exp(-margin)) - labels[rows]) / len(rows)).astype(np.float32)
+        used, where = np.unique(some, return_inverse=True)
+        scale = (error * value)[owner]
+        down_w = np.bincount(where, scale, len(used))
+        own = np.bincount(where, (error * value ** 2)[owner], len(used))
+        pull = total[owner] * scale[:, None]
+        down_v = np.column_stack([np.bincount(where, pull[:, f], len(used)) for f in range(FACTORS)])
+        down_v -= own[:, None] * model.vectors[used]
+        every = np.concatenate([used, np.arange(BUCKETS, size)])
+        step_w = np.concatenate([down_w, error @ x]) + SHRINK * model.weights[every]
+        step_v = np.vstack([down_v, x.T @ (error[:, None] * total) - (x ** 2).T @ error[:, None] * model.vectors[BUCKETS:]])
+        step_v += SHRINK * model.vectors[every]
+        moved_w[every] += step_w ** 2
+        moved_v[every] += step_v ** 2
+        model.weights[every] -= RATE * step_w / np.sqrt(moved_w[every])
+        model.vectors[every] -= RATE * step_v / np.sqrt(moved_v[every])
+        model.bias -= RATE * float(error.sum())
     return model
 
 
@@ -174,7 +172,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, label: str = "label", key:
         .select(F.col(key).alias("its_key"), F.col(label).cast("double").alias("its_label"))
         .orderBy(F.xxhash64("its_key"), "its_key", "its_label").limit(most_rows)
     )
-    sample = docs.join(F.broadcast(chosen), F.col(key) == F.col("its_key"))
+    sample = in_small_batches(docs).join(F.broadcast(chosen), F.col(key) == F.col("its_key"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -222,4 +220,4 @@ def score_quality(docs: DataFrame, model: FactorisationMachine, text: str = "tex
     chosen = docs.select(*keep, F.col(text).alias("scored_text"),
                          *[F.col(name).cast("double").alias(alias) for name, alias in zip(metadata, inputs)])
     fields = StructType([*[docs.schema[name] for name in keep], StructField(into, DoubleType())])
-    return chosen.mapInArrow(score, fields)
+    return in_small_batches(chosen).mapInArrow(score, fields)

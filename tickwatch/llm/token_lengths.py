@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwatch.llm.encoding import token_ids, vocabulary_path
+from tickwatch.llm.words import in_small_batches
 
 #: Lengths that share one partition of the running sums.
 BAND = 4096
@@ -27,7 +28,7 @@ def encoded_lengths(docs: DataFrame, text: str = "text", vocabulary: str | None
             lengths = [len(token_ids(value.as_py(), path)) for value in batch.column(0)]
             yield pa.record_batch([pa.array(lengths, pa.int64())], ["tokens"])
 
-    return docs.select(F.col(text)).mapInArrow(measure, "tokens long")
+    return in_small_batches(docs.select(F.col(text))).mapInArrow(measure, "tokens long")
 
 
 def length_histogram(docs: DataFrame, text: str = "text", vocabulary: str | None = None) -> DataFrame:

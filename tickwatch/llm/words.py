@@ -11,9 +11,11 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 WHITE = b" \t\n\x0b\x0c\r"
 SLICE = 1 << 18
+BATCH_BYTES = 4 << 20
 MASK = (1 << 64) - 1
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 POWERS = np.cumprod(np.array([1] + [BASE] * (SLICE - 1), dtype=np.uint64))
@@ -26,6 +28,12 @@ VALUES[ord("A"):ord("Z") + 1] = VALUES[ord("a"):ord("z") + 1]
 VALUES[~IN_WORD] = 0
 
 
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """``texts``, of which its session sends a few MB at a time to Python, however long they are."""
+    texts.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return texts
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the entropy of 64-bit numbers over all their bits."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

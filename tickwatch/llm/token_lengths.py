@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tickwatch.llm.encoding import token_ids, vocabulary_path
 from tickwatch.llm.words import in_small_batches
+from tickwatch.session import stored
 
 #: Lengths that share one partition of the running sums.
 BAND = 4096
@@ -45,7 +46,7 @@ def length_histogram(docs: DataFrame, text: str = "text", vocabulary: str | None
         .groupBy(F.col("tokens").alias("limit_tokens")).agg(F.count("*").alias("documents"))
         .withColumn("band", F.floor(F.col("limit_tokens") / BAND))
     )
-    return suffix_sums(counted)
+    return suffix_sums(stored(counted, "length-counts"))  # read twice, encoded once
 
 
 def suffix_sums(counted: DataFrame) -> DataFrame:

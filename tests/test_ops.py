@@ -94,9 +94,9 @@ def test_late_row_restatements_against_plain_python(spark, sf001):
         ticks["market_panic_index"] = ticks["market_panic_index"].round(9)
         counts.append(ticks.fillna({"asset_ticker": "<null>"}).groupby(key, dropna=False).size().rename(f"{label}_rows"))
     both = pd.concat(counts, axis=1).fillna(0).reset_index()
-    existed = set(map(tuple, both[both["early_rows"] > 0][["asset_ticker", "fact_timestamp", "asset_price", "traded_volume"]].astype(str).values))
+    changed = set(map(tuple, both[both["early_rows"] > both["final_rows"]][["asset_ticker", "fact_timestamp", "asset_price", "traded_volume"]].astype(str).values))
     both = both[(both["early_rows"] != both["final_rows"])]
-    both = both[[tuple(r) in existed for r in both[["asset_ticker", "fact_timestamp", "asset_price", "traded_volume"]].astype(str).values]]
+    both = both[[tuple(r) in changed for r in both[["asset_ticker", "fact_timestamp", "asset_price", "traded_volume"]].astype(str).values]]
     got = timeline.late_row_restatements(messages, earlier).toPandas()
     assert len(got) == len(both) and len(got) > 0
     assert int(got["earlier_rows"].sum()) == int(both["early_rows"].sum())

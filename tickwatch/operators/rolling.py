@@ -102,6 +102,19 @@ def rolling_apply(
     ).filter(~F.col(_CTX)).drop(_CTX)
 
 
+def recent_rows(
+    df: DataFrame, key: str, order: Sequence[str], since: Column, lookback: int = DEFAULT_LOOKBACK
+) -> DataFrame:
+    """Rows from the time ``since`` on, and the last ``lookback`` rows of each key before it.
+
+    Frames of the former are whole, so windows need not run over older rows.
+    """
+    time = F.col(order[0])
+    last = F.row_number().over(Window.partitionBy(key).orderBy(*descending(order)))
+    context = df.filter(time < since).withColumn(_TAIL_RANK, last).filter(F.col(_TAIL_RANK) <= lookback)
+    return df.filter(time >= since).unionByName(context.drop(_TAIL_RANK))
+
+
 def plain_window(key: str, order: Sequence[str]) -> WindowSpec:
     """The unchunked series window, for comparisons with the chunked form."""
     return Window.partitionBy(key).orderBy(*ascending(order))

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tickwatch.functions import scoring
 from tickwatch.operators import rolling
-from tickwatch.operators.marts import PANIC_COLUMNS, attach_minute_sentiment
+from tickwatch.functions.timecols import minute_floor
+from tickwatch.operators.marts import FRAME_ROWS, PANIC_COLUMNS, POST_ORDER, TICK_ORDER, attach_minute_sentiment
 
 PANIC_FEED_ROWS = 200
 SENTIMENT_FEED_ROWS = 100
@@ -70,6 +71,37 @@ def series_latest_key() -> Column:
     )
 
 
+def feed_inputs(stg_prices: DataFrame, stg_posts: DataFrame, rows: int) -> tuple[DataFrame, DataFrame]:
+    """The ticks and posts that decide the newest ``rows`` rows of a mart.
+
+    These are the rows since the oldest time such a feed shows, with their context. A feed
+    that reaches ticks without a time shows all the others too, and needs every row.
+    """
+    newest = stg_prices.select("fact_timestamp").orderBy(F.col("fact_timestamp").desc_nulls_last()).limit(rows)
+    oldest = newest.agg(F.min("fact_timestamp").cast("string").alias("time"), F.count("fact_timestamp").alias("timed")).first()
+    if oldest["timed"] < rows:
+        return stg_prices, stg_posts
+    since = F.lit(oldest["time"]).cast("timestamp_ntz")
+    return (
+        rolling.recent_rows(stg_prices, "asset_ticker", TICK_ORDER, since),
+        rolling.recent_rows(stg_posts, "asset_ticker", POST_ORDER, minute_floor(since)),
+    )
+
+
+def latest_inputs(stg_prices: DataFrame, stg_posts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ticks and posts that decide each ticker's newest panic row.
+
+    These are its newest tick and the one before, and the last five posts up to the end of that minute.
+    """
+    newest_last = Window.partitionBy("asset_ticker").orderBy(F.col("fact_timestamp").isNull(), *rolling.descending(TICK_ORDER))
+    ticks = stg_prices.withColumn("_rn", F.row_number().over(newest_last)).filter(F.col("_rn") <= 2).drop("_rn")
+    minutes = ticks.groupBy("asset_ticker").agg(minute_floor(F.max("fact_timestamp")).alias("_minute"))
+    until = stg_posts.join(minutes, "asset_ticker").filter(minute_floor(F.col("fact_timestamp")) <= F.col("_minute"))
+    last_posts = Window.partitionBy("asset_ticker").orderBy(*rolling.descending(POST_ORDER))
+    posts = until.withColumn("_rn", F.row_number().over(last_posts)).filter(F.col("_rn") <= FRAME_ROWS)
+    return ticks, posts.select(*stg_posts.columns)
+
+
 def latest_per_asset(panic_with_pos: DataFrame) -> DataFrame:
     """Newest panic row of each ticker, sorted by ticker, with ``rn`` (always 1).
 

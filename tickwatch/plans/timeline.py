@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tickwatch.functions.timecols import MICROS_PER_MINUTE, instant_ceil
 from tickwatch.operators import quality
 from tickwatch.schemas import PRICE_TOPIC
+from tickwatch.session import stored
 from tickwatch.sources import feed
 
 TRIGGER_MINUTES = 5
@@ -125,14 +126,14 @@ def late_row_restatements(messages: DataFrame, earlier_micros: int | None = None
 
     The two marts are compared as multisets of (ticker, time, price, volume,
     index): each output row is one such value with its row count in either
-    mart, kept where the counts differ and the tick already existed at the
-    earlier refresh. A changed tick therefore shows its old value (present
-    earlier, gone later) and its new one. Only grouped counts and joins on the
+    mart, kept where the counts differ and a value of the tick went away. A
+    changed tick therefore shows its old value (present earlier, gone later) and
+    its new one; a tick that was only delivered again is left out. Only grouped counts and joins on the
     full key are used, so repeated ticks never gather in one task.
     """
     from tickwatch.operators import marts
 
-    decoded = feed.decode(messages)
+    decoded = stored(feed.decode(messages), "decoded")
     if earlier_micros is None:
         earlier_micros = halfway_trigger(messages)
     cutoff = F.timestamp_micros(F.lit(earlier_micros))
@@ -157,8 +158,11 @@ def late_row_restatements(messages: DataFrame, earlier_micros: int | None = None
         F.coalesce(F.col("earlier_rows"), F.lit(0)).alias("earlier_rows"),
         F.coalesce(F.col("final_rows"), F.lit(0)).alias("final_rows"),
     ).filter(F.col("earlier_rows") != F.col("final_rows"))
-    existed = early.select(*_TICK_KEY).distinct()
-    kept = diff.join(existed, [diff[c].eqNullSafe(existed[c]) for c in _TICK_KEY], "left_semi")
+    diff = stored(diff, "restatements")
+    changed = diff.filter(F.col("earlier_rows") > F.col("final_rows")).select(
+        *[F.col(c).alias(f"_{c}") for c in _TICK_KEY]
+    ).distinct()
+    kept = diff.join(changed, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in _TICK_KEY], "left_semi")
     return kept.select(
         F.timestamp_micros(F.lit(earlier_micros)).alias("earlier_refresh"),
         *key,

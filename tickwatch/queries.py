@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwatch.operators import feedops, marts, quality, serving, staging
+from tickwatch.operators import feedops, history, marts, quality, serving, staging
 from tickwatch.plans import refresh, timeline, warehouse
 from tickwatch.session import new_run_dir, stored
 from tickwatch.sources import feed, publish, seeds, tables
@@ -164,12 +164,14 @@ def unknown_tickers(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_per_asset(spark: SparkSession, root: str) -> DataFrame:
     """Scorecard: the newest panic row of each ticker, sorted by ticker."""
-    return serving.latest_per_asset(_panic_with_position(spark, root))
+    inputs = serving.latest_inputs(_stg_prices(spark, root), _stg_posts(spark, root))
+    return serving.latest_per_asset(marts.panic_with_position(*inputs))
 
 
 def recent_panic(spark: SparkSession, root: str) -> DataFrame:
     """Panic feed: the newest 200 panic rows across all tickers."""
-    return serving.recent_panic(fact_market_panic_index(spark, root))
+    inputs = serving.feed_inputs(_stg_prices(spark, root), _stg_posts(spark, root), serving.PANIC_FEED_ROWS)
+    return serving.recent_panic(marts.fact_market_panic_index(*inputs))
 
 
 def recent_sentiment(spark: SparkSession, root: str) -> DataFrame:
@@ -179,7 +181,8 @@ def recent_sentiment(spark: SparkSession, root: str) -> DataFrame:
 
 def recent_volatility(spark: SparkSession, root: str) -> DataFrame:
     """Volatility feed: the newest 200 anomaly rows under display names."""
-    return serving.recent_volatility(fact_market_anomalies(spark, root))
+    ticks, _ = serving.feed_inputs(_stg_prices(spark, root), _stg_posts(spark, root), serving.VOLATILITY_FEED_ROWS)
+    return serving.recent_volatility(marts.fact_market_anomalies(ticks))
 
 
 def panic_tail(spark: SparkSession, root: str) -> DataFrame:
@@ -239,6 +242,21 @@ def panic_distribution_approx(spark: SparkSession, root: str) -> DataFrame:
     return serving.panic_distribution_approx(fact_market_panic_index(spark, root))
 
 
+def market_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Minute, hour and day bars per ticker, with price range, volume and peak panic."""
+    return history.market_bars(_panic_with_position(spark, root))
+
+
+def anomaly_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Unbroken runs of structural anomalies per ticker, for alerting."""
+    return history.anomaly_incidents(fact_market_anomalies(spark, root))
+
+
+def panic_forward_returns(spark: SparkSession, root: str) -> DataFrame:
+    """How prices moved after each panic reading, per ticker and horizon."""
+    return history.panic_forward_returns(fact_market_panic_index(spark, root))
+
+
 # --- ingest and the topic log ------------------------------------------------
 
 def landed_prices(spark: SparkSession, root: str) -> DataFrame:

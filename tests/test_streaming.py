@@ -1,6 +1,8 @@
 """Streaming jobs: parity with batch, restarts, late rows and gated publishing."""
 
 import datetime as dt
+import shutil
+from pathlib import Path
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -132,6 +134,9 @@ def test_ingest_resumes_from_committed_offsets(spark, sf0001, workdir):
     landed = ingest.outcomes(spark, out).count()
     expected = messages.join(resume, ["topic", "kafka_partition"]).filter("kafka_offset >= start_offset").count()
     assert landed == expected == resume.agg(F.sum("to_read")).first()[0]
+    ingest.commit_positions(spark, out, f"{workdir}/commits", "landing_sink")
+    commits = tables.consumer_offsets(spark, sf0001).unionByName(spark.read.parquet(f"{workdir}/commits"))
+    assert feedops.ingest_resume(messages, commits).agg(F.sum("to_read")).first()[0] == 0
     spec = ingest.starting_offsets_json(resume)
     assert "market_prices" in spec and "social_sentiment" in spec
 
@@ -232,3 +237,31 @@ def test_stop_between_publish_and_report_publishes_once(spark, workdir):
     stream_refresh.refresh_once(spark, f"{workdir}/p", f"{workdir}/s", f"{workdir}/marts", 0)
     assert refresh.published_runs(spark, f"{workdir}/marts").count() == 1
     assert stream_refresh.latest_gate_report(spark, f"{workdir}/marts").filter("published").count() == 11
+
+
+def test_refreshes_follow_the_ingest_log(spark, sf0001, workdir):
+    """Both refresh jobs read what ingest committed, and not a file that a stopped task left behind."""
+    log = f"{workdir}/log"
+    ingest.run_available(ingest.stored_messages(spark, tables.stream_path(sf0001, "feed_messages")), log, f"{workdir}/c1")
+    landed = next(Path(log, "route=raw_market_prices").glob("*.parquet"))
+    shutil.copy(landed, landed.with_name("part-left-behind.parquet"))
+    prices, posts = (ingest.landing_table(spark, log, name) for name in ("raw_market_prices", "raw_sentiment"))
+    assert prices.count() == q.landed_prices(spark, sf0001).count()
+
+    stream_refresh.start_stream_refresh(
+        spark, log, log, f"{workdir}/marts", f"{workdir}/c2", trigger={"availableNow": True}).awaitTermination()
+    gate = refresh.gated_refresh(spark, lambda: prices, lambda: posts, f"{workdir}/batch").gate
+    assert_same_rows(stream_refresh.latest_gate_report(spark, f"{workdir}/marts").toPandas(), gate.toPandas())
+
+    incremental.start_incremental(
+        spark, log, log, f"{workdir}/panic", f"{workdir}/c3", trigger={"availableNow": True}).awaitTermination()
+    expected = marts.fact_market_panic_index(staging.stg_market_prices(prices), staging.stg_sentiment(posts))
+    assert_same_rows(incremental.published_panic(spark, f"{workdir}/panic").toPandas(), expected.toPandas())
+
+
+def test_an_update_filters_old_rows_in_the_scan(spark, sf0001):
+    files = spark.createDataFrame([], "relation string, file string")
+    path = tables.stream_path(sf0001, "raw_market_prices")
+    ticks = incremental._stage_prices(incremental._read(spark, path, "raw_market_prices", files))
+    recent = ticks.filter(F.col("fact_timestamp") >= incremental._midnight(dt.date(2026, 3, 2)))
+    assert "GreaterThanOrEqual(timestamp," in recent._jdf.queryExecution().executedPlan().toString()

@@ -300,8 +300,15 @@ def consumer_lag(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_resume(spark: SparkSession, root: str) -> DataFrame:
-    """Where the ingest consumer group resumes per partition, from its commits."""
-    return feedops.ingest_resume(tables.feed_messages(spark, root), tables.consumer_offsets(spark, root))
+    """Resume the ingest consumer group: land what it has not read, commit its positions, return where it began."""
+    from tickwatch.streaming import ingest
+
+    work = new_run_dir(spark, "ingest_resume")
+    resume = stored(feedops.ingest_resume(tables.feed_messages(spark, root), tables.consumer_offsets(spark, root)), "resume_points")
+    messages = ingest.stored_messages(spark, tables.stream_path(root, "feed_messages"))
+    ingest.run_available(ingest.from_resume_points(messages, resume), f"{work}/ingest_log", f"{work}/checkpoint")
+    ingest.commit_positions(spark, f"{work}/ingest_log", f"{work}/commits", "landing_sink")
+    return resume
 
 
 def late_row_restatements(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,9 @@ declared schema, so column pruning and filter pushdown reach the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tickwatch import schemas
 
@@ -84,6 +86,15 @@ def source_select(
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(lake_root, lake_name))
 
 
+def landed_rows(reader: DataFrameReader | DataStreamReader, path: str, name: str) -> DataFrame:
+    """Landing table ``name`` at ``path``, which may also be the ingest log that holds it.
+
+    Of an ingest log, Spark reads the files that the ingest job committed.
+    """
+    rows = reader.schema(schemas.LANDING[name]).parquet(path)
+    return rows.filter(F.col("route") == name) if "route" in rows.columns else rows
+
+
 def landing_append(df: DataFrame, root: str, name: str) -> None:
     """Append rows to landing table ``name`` below ``root``; no de-duplication."""
     df.select(*schemas.LANDING[name].fieldNames()).write.mode("append").parquet(

@@ -2,8 +2,8 @@
 
 The landing tables are read as file streams. For each micro-batch:
 
-1. The rows of the batch's new files are flagged in a fresh read of each
-   landing table (older rows keep the flag off).
+1. The new files and the earliest date in them come from the batch itself. Rows
+   of these files are flagged in a fresh read of each landing table.
 2. Only rows dated on or after the earliest new row's date are read. Their
    frame context, the last four rows of each ticker before that date, comes
    from the stored per-date tails (four rows per ticker and date, written with
@@ -28,20 +28,21 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickwatch import schemas
 from tickwatch.operators import marts, rolling
+from tickwatch.session import stored
+from tickwatch.sources import tables
 
 _NULL_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 
-def _read(spark: SparkSession, path: str, name: str, new_files: list[str]) -> DataFrame:
-    raw = spark.read.schema(schemas.LANDING[name]).parquet(path)
-    is_new = F.col("_metadata.file_path").isin(new_files) if new_files else F.lit(False)
-    return raw.withColumn("_is_new", is_new)
+def _read(spark: SparkSession, path: str, name: str, new_files: DataFrame) -> DataFrame:
+    raw = tables.landed_rows(spark.read, path, name).withColumn("_file", F.col("_metadata.file_path"))
+    new = new_files.filter(F.col("relation") == name).select(F.col("file").alias("_file"), F.lit(True).alias("_new"))
+    return raw.join(new, "_file", "left").withColumn("_is_new", F.coalesce("_new", F.lit(False))).drop("_file", "_new")
 
 
 def _stage_prices(raw: DataFrame) -> DataFrame:
@@ -69,6 +70,11 @@ def _date(df: DataFrame):
     return F.to_date(F.col("fact_timestamp"))
 
 
+def _midnight(date) -> Column:
+    """The start of a date, in a form that filters reach the scan with."""
+    return F.lit(f"{date.isoformat()} 00:00:00").cast("timestamp_ntz")
+
+
 def _from_date(stg: DataFrame, order, first_date, tails: DataFrame | None) -> DataFrame:
     """Rows dated on or after ``first_date`` (null times too) plus four rows of context per ticker.
 
@@ -78,14 +84,14 @@ def _from_date(stg: DataFrame, order, first_date, tails: DataFrame | None) -> Da
     if first_date is None:
         keep = stg.filter(F.col("fact_timestamp").isNull())
     else:
-        keep = stg.filter(F.col("fact_timestamp").isNull() | (_date(stg) >= F.lit(first_date)))
+        keep = stg.filter(F.col("fact_timestamp").isNull() | (F.col("fact_timestamp") >= _midnight(first_date)))
     if tails is not None:
         older = tails if first_date is None else tails.filter(F.col("event_date") < F.lit(first_date.isoformat()))
         before = older.drop("event_date").withColumn("_is_new", F.lit(False))
     elif first_date is None:
         before = stg.filter(F.col("fact_timestamp").isNotNull())
     else:
-        before = stg.filter(_date(stg) < F.lit(first_date))
+        before = stg.filter(F.col("fact_timestamp") < _midnight(first_date))
     w = Window.partitionBy("asset_ticker").orderBy(*rolling.descending(order))
     context = before.withColumn("_r", F.row_number().over(w)).filter(
         F.col("_r") <= rolling.DEFAULT_LOOKBACK
@@ -111,11 +117,11 @@ def _next_tails(
     staged = stg.select(*columns)
     if first_date is None:
         return tails if tails is not None else _tails_by_date(staged, order)
-    recent = _tails_by_date(staged.filter(_date(staged) >= F.lit(first_date)), order)
+    recent = _tails_by_date(staged.filter(F.col("fact_timestamp") >= _midnight(first_date)), order)
     if tails is not None:
         kept = tails.filter(F.col("event_date") < F.lit(first_date.isoformat()))
     else:
-        kept = _tails_by_date(staged.filter(_date(staged) < F.lit(first_date)), order)
+        kept = _tails_by_date(staged.filter(F.col("fact_timestamp") < _midnight(first_date)), order)
     return kept.unionByName(recent)
 
 
@@ -176,25 +182,23 @@ def update_once(
     posts_path: str,
     mart_root: str,
     batch_id: int,
-    new_price_files: list[str],
-    new_post_files: list[str],
+    new_rows: DataFrame,
     chunks: int | None = None,
 ) -> None:
-    """Apply one batch of new landing files to the published panic mart."""
+    """Apply one batch of new landing rows to the published panic mart.
+
+    ``new_rows`` has the ``relation``, ``file`` and event ``date`` of each.
+    """
     manifests = _manifests(spark, mart_root)
     if manifests is not None and manifests.filter(F.col("batch_id") == batch_id).limit(1).count():
         return
-    if not new_price_files and not new_post_files:
+    new_files = stored(new_rows.groupBy("relation", "file").agg(F.min("date").alias("date")), "new-files")
+    found = new_files.agg(F.min("date").alias("first"), F.count(F.lit(1)).alias("files")).first()
+    if not found["files"]:
         return
-    ticks = _stage_prices(_read(spark, prices_path, "raw_market_prices", new_price_files))
-    posts = _stage_posts(_read(spark, posts_path, "raw_sentiment", new_post_files))
-
-    new_dates = ticks.filter("_is_new").select(_date(ticks).alias("d")).unionByName(
-        posts.filter("_is_new").select(_date(posts).alias("d"))
-    ).agg(F.min("d").alias("first"), F.count(F.lit(1)).alias("n")).first()
-    if not new_dates["n"]:
-        return
-    first = new_dates["first"]
+    first = found["first"]
+    ticks = _stage_prices(_read(spark, prices_path, "raw_market_prices", new_files))
+    posts = _stage_posts(_read(spark, posts_path, "raw_sentiment", new_files))
 
     _, current, context = _latest_manifest(spark, mart_root)
     tick_tails = post_tails = None
@@ -224,9 +228,13 @@ def update_once(
         keep = keep | day.isNull()
     version = f"{mart_root}/versions/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
     out = panic.filter(keep).withColumn("event_date", day)
-    out.write.mode("errorifexists").partitionBy("event_date").parquet(version)
+    # Rows of a date lie together, so that each date gets few files.
+    out.repartitionByRange("event_date", "asset_ticker", "fact_timestamp").write.mode("errorifexists").partitionBy(
+        "event_date"
+    ).parquet(version)
     # Dates that received rows: a short list, one row per date.
-    written = {r[0] for r in out.select("event_date").distinct().collect()}
+    published = spark.read.schema(f"{marts_schema()}, event_date string").parquet(version)
+    written = {r[0] for r in published.select("event_date").distinct().collect()}
     # Per-date tails for later updates: four rows per ticker and date, all dates.
     context_dir = f"{mart_root}/_context/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
     _next_tails(ticks, marts.TICK_ORDER, first, tick_tails, marts.STG_PRICE_COLUMNS).write.mode(
@@ -273,29 +281,25 @@ def start_incremental(
     max_files_per_trigger: int | None = None,
     chunks: int | None = None,
 ) -> StreamingQuery:
-    """Start the incremental query over both landing tables' file streams."""
+    """Start the incremental query over both landing tables' file streams.
+
+    To follow what the ingest job lands, give its ingest log as both paths.
+    """
 
     def stream(path: str, name: str) -> DataFrame:
-        reader = spark.readStream.schema(schemas.LANDING[name])
+        reader = spark.readStream
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        return reader.parquet(path).select(
-            F.lit(name).alias("relation"), F.col("_metadata.file_path").alias("file")
+        return tables.landed_rows(reader, path, name).select(
+            F.lit(name).alias("relation"), F.col("_metadata.file_path").alias("file"), F.to_date("timestamp").alias("date")
         )
 
-    files = stream(prices_path, "raw_market_prices").unionByName(stream(posts_path, "raw_sentiment"))
+    rows = stream(prices_path, "raw_market_prices").unionByName(stream(posts_path, "raw_sentiment"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        # One row per new file: the batch's file list is as long as the files it read.
-        listing = batch.distinct().collect()
-        price_files = [r["file"] for r in listing if r["relation"] == "raw_market_prices"]
-        post_files = [r["file"] for r in listing if r["relation"] == "raw_sentiment"]
-        update_once(
-            batch.sparkSession, prices_path, posts_path, mart_root, batch_id,
-            price_files, post_files, chunks,
-        )
+        update_once(batch.sparkSession, prices_path, posts_path, mart_root, batch_id, batch, chunks)
 
-    writer = files.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
+    writer = rows.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()

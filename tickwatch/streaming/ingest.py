@@ -157,7 +157,18 @@ def start_ingest(
 
 def ingest_log(spark: SparkSession, ingest_root: str) -> DataFrame:
     """Every committed ingest-log row (only files the sink committed are read)."""
-    return spark.read.parquet(ingest_root)
+    columns = ingest_log_rows(spark.createDataFrame([], schemas.FEED_MESSAGES)).schema
+    return spark.read.schema(columns).parquet(ingest_root)
+
+
+def commit_positions(spark: SparkSession, ingest_root: str, commits_path: str, group: str) -> None:
+    """Append to a commit log where ``group`` goes on: one past the last message in the ingest log of each partition."""
+    ingest_log(spark, ingest_root).groupBy("topic", "kafka_partition").agg(
+        (F.max("kafka_offset") + 1).alias("committed_offset")
+    ).select(
+        F.lit(group).alias("consumer_group"), "topic", "kafka_partition", "committed_offset",
+        F.current_timestamp().alias("committed_at"), F.lit(None).cast("string").alias("commit_metadata"),
+    ).write.mode("append").parquet(commits_path)
 
 
 def landing_table(spark: SparkSession, ingest_root: str, name: str) -> DataFrame:

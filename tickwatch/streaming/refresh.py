@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickwatch import schemas
 from tickwatch.plans import refresh
+from tickwatch.sources import tables
 
 DEFAULT_TRIGGER = {"processingTime": "5 minutes"}
 
@@ -29,10 +29,10 @@ DEFAULT_TRIGGER = {"processingTime": "5 minutes"}
 def _landing_stream(
     spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    reader = spark.readStream.schema(schemas.LANDING[name])
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path).select(F.lit(name).alias("relation"))
+    return tables.landed_rows(reader, path, name).select(F.lit(name).alias("relation"))
 
 
 def _batch_done(spark: SparkSession, mart_root: str, batch_id: int) -> bool:
@@ -65,8 +65,8 @@ def refresh_once(
         run_id = f"{prefix}{uuid.uuid4().hex[:8]}"
         gate = refresh.gated_refresh(
             spark,
-            lambda: spark.read.schema(schemas.RAW_MARKET_PRICES).parquet(prices_path),
-            lambda: spark.read.schema(schemas.RAW_SENTIMENT).parquet(posts_path),
+            lambda: tables.landed_rows(spark.read, prices_path, "raw_market_prices"),
+            lambda: tables.landed_rows(spark.read, posts_path, "raw_sentiment"),
             mart_root, run_id=run_id, chunks=chunks,
         ).gate
     gate.select(
@@ -84,7 +84,10 @@ def start_stream_refresh(
     chunks: int | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start the refresh query (default trigger: every five minutes of processing time)."""
+    """Start the refresh query (default trigger: every five minutes of processing time).
+
+    To refresh from what the ingest job lands, give its ingest log as both paths.
+    """
     signal = _landing_stream(spark, prices_path, "raw_market_prices", max_files_per_trigger).unionByName(
         _landing_stream(spark, posts_path, "raw_sentiment", max_files_per_trigger)
     )

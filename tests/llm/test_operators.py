@@ -67,6 +67,13 @@ def test_repeated_passage_goes_from_later_documents(spark):
     assert line_dedup.dedup_lines(df.limit(0)).count() == 0
 
 
+def test_passage_goes_whose_lines_began_in_different_documents(spark):
+    one, two, end = (" ".join(f"{name}{i}" for i in range(n)) for name, n in (("a", 30), ("b", 30), ("c", 5)))
+    texts = [f"{one}\nx", f"{two}\ny", f"{one}\n{two}\nz", f"{one}\n{two}\n{end}", f"w\n{one}\n{two}\n{end}\nv"]
+    out = line_dedup.dedup_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [text for _, text in sorted(collected(out, "doc_id", "text"))] == [*texts[:3], end, "w\nv"]
+
+
 def test_patience_aligns_in_order():
     assert line_dedup.patience([1, 2, 3, 4, 5], [9, 2, 3, 8, 5]) == [(1, 1), (2, 2), (4, 4)]
     assert line_dedup.patience([1, 1, 1], [1, 1]) == [(0, 0), (1, 1)]

@@ -1,7 +1,7 @@
 """Delete passages that an earlier document holds, by patience alignment of lines.
 
-Each line leads from a document to the first one that holds it, so however many share a line, the pairs to align
-grow only with the lines. Patience diff aligns a pair: lines that are unique in both and rise in order in both
+Each shortest run of lines with enough words leads from a document to the first one that holds the run, so however many
+share a passage, the pairs to align grow only with the lines. Patience diff aligns a pair: lines that are unique in both and rise in order in both
 are fixed points, and equal lines next to them join in. Aligned blocks of enough words go from the later document. The
 first holder of a line never loses it, so one copy of all text stays.
 """
@@ -83,31 +83,46 @@ def shared_blocks(left: list[int], right: list[int], words: list[int], least_wor
     return found
 
 
-def hashed_lines(docs: DataFrame) -> DataFrame:
-    """``key``, ``order``, ``lines`` (hashes of all lines; 0 for a blank one) and ``words`` of each different document."""
+def shortest_runs(lines: list[int], words: list[int], least_words: int) -> dict[tuple[int, int], int]:
+    """Start, end and hash of the shortest run with enough words from each line on, and of that up to each line.
+
+    Every line of a passage with enough words is in such a run inside it. No run starts or ends with a blank line.
+    """
+    data, least = np.array(lines, np.int64).tobytes(), max(1, least_words)
+    sums = np.concatenate([[0], np.cumsum(words, dtype=np.int64)])
+    full = np.flatnonzero(words)
+    ends = np.searchsorted(sums, sums[full] + least)
+    starts = np.searchsorted(sums, sums[full + 1] - least, "right") - 1
+    spans = [*zip(full.tolist(), ends.tolist()), *zip(starts.tolist(), (full + 1).tolist())]
+    return {(i, j): xxhash.xxh3_64_intdigest(data[8 * i:8 * j]) >> 1 for i, j in set(spans) if i >= 0 and j < len(sums)}
+
+
+def hashed_lines(docs: DataFrame, least_words: int) -> DataFrame:
+    """``key``, ``order``, ``lines`` (hashes of all lines; 0 for a blank one), ``words`` and ``runs`` of each document."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lines, words = [], []
+            lines, words, runs = [], [], []
             for text in batch.column(2):
                 parts = text.as_py().encode().split(b"\n")
                 words.append([len(part.split()) for part in parts])
                 lines.append([xxhash.xxh3_64_intdigest(part) >> 1 if n else 0 for part, n in zip(parts, words[-1])])
-            yield pa.record_batch([*batch.columns[:2], pa.array(lines, pa.list_(pa.int64())), pa.array(words, pa.list_(pa.int32()))],
-                                  ["key", "order", "lines", "words"])
+                runs.append(list(set(shortest_runs(lines[-1], words[-1], least_words).values())))
+            arrays = [pa.array(lines, pa.list_(pa.int64())), pa.array(words, pa.list_(pa.int32())), pa.array(runs, pa.list_(pa.int64()))]
+            yield pa.record_batch([*batch.columns[:2], *arrays], ["key", "order", "lines", "words", "runs"])
 
     source = in_small_batches(docs).filter(F.col("text").isNotNull() & F.col("doc_id").isNotNull()).select("key", F.col("doc_id").alias("order"), "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return source.mapInArrow(split, f"key long, order {kind}, lines array<bigint>, words array<int>")
+    return source.mapInArrow(split, f"key long, order {kind}, lines array<bigint>, words array<int>, runs array<bigint>")
 
 
 def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """``key`` and ``places`` (from 0) of the lines to delete from each document that repeats an earlier one."""
-    hashed = stored(hashed_lines(docs), "document-lines").dropDuplicates(["key"])
+    hashed = stored(hashed_lines(docs, least_words), "document-lines").dropDuplicates(["key"])
     rank = F.struct("order", "key")
-    lines = hashed.select(rank.alias("doc"), F.explode(F.array_distinct(F.filter("lines", lambda x: x != 0))).alias("line"))
-    first = lines.groupBy("line").agg(F.min("doc").alias("first"), F.count("*").alias("holders")).filter("holders > 1").drop("holders")
-    pairs = lines.join(first, "line").filter("first != doc").select(F.col("first.key").alias("first"), F.col("doc.key").alias("later")).distinct()
+    runs = hashed.select(rank.alias("doc"), F.explode("runs").alias("run"))
+    first = runs.groupBy("run").agg(F.min("doc").alias("first"), F.count("*").alias("holders")).filter("holders > 1").drop("holders")
+    pairs = runs.join(first, "run").filter("first != doc").select(F.col("first.key").alias("first"), F.col("doc.key").alias("later")).distinct()
     earlier = hashed.select(F.col("key").alias("first"), F.col("lines").alias("left"))
     later = hashed.select(F.col("key").alias("later"), F.col("lines").alias("right"), "words")
 
@@ -132,7 +147,7 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
 def dedup_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """All columns of ``docs``, its ``text`` without repeated passages, and ``deleted_lines``, how many lines went.
 
-    Earlier means the smaller ``doc_id``, then the smaller hash of the text. Blank lines lead to no document, but
+    Earlier means the smaller ``doc_id``, then the smaller hash of the text. Blank lines have no words, but
     belong to blocks. Rows with equal id and text are one document and lose the same lines; rows with a null id or text
     stay as they are. A document that repeats others all through ends empty. A column ``deleted_lines`` is replaced.
     """

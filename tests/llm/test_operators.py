@@ -81,6 +81,21 @@ def test_patience_aligns_in_order():
     assert matches in ([(0, 2), (1, 3)], [(2, 0), (3, 1)])
 
 
+def test_blocks_that_repeat_or_change_places_are_found():
+    def blocks(left, right, least=20):
+        return line_dedup.shared_blocks(left, right, [10 * (line > 0) for line in right], least)
+
+    assert blocks([1, 7, 8, 2, 7, 8, 3], [4, 7, 8, 5]) == [1, 2]
+    assert blocks([1, 7, 8, 2], [7, 8, 3, 7, 8, 4]) == [0, 1, 3, 4]
+    assert blocks([1, 2, 3, 4], [3, 4, 1, 2]) == [0, 1, 2, 3]
+    random = np.random.default_rng(2)
+    for _ in range(300):
+        left, right = (random.integers(0, 6, 14).tolist() for _ in range(2))
+        spans = [(i, j) for i in range(14) for j in range(i + 1, 15) if sum(line > 0 for line in right[i:j]) >= 3]
+        held = {k for i, j in spans if any(left[n:n + j - i] == right[i:j] for n in range(14)) for k in range(i, j) if right[k]}
+        assert {i for i in blocks(left, right, 30) if right[i]} == held
+
+
 def test_first_holder_keeps_every_line(spark, root, documents):
     out = dict(collected(queries.deduplicated_lines(spark, root), "doc_id", "text"))
     left = {line for text in out.values() for line in (text or "").split("\n")}

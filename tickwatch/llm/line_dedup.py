@@ -1,8 +1,9 @@
 """Delete passages that an earlier document holds, by patience alignment of lines.
 
 Each shortest run of lines with enough words leads from a document to the first one that holds the run, so however many
-share a passage, the pairs to align grow only with the lines. Patience diff aligns a pair: lines that are unique in both and rise in order in both
-are fixed points, and equal lines next to them join in. Aligned blocks of enough words go from the later document. The
+share a passage, the pairs to align grow only with the lines. Patience diff aligns a pair: lines that are unique in both and
+rise in order in both are fixed points, and equal lines next to them join in. Aligned blocks of enough words go from the
+later document. So do blocks that repeat or have changed places, which no common order holds: their runs are looked up. The
 first holder of a line never loses it, so one copy of all text stays.
 """
 
@@ -68,21 +69,6 @@ def patience(left: list[int], right: list[int]) -> list[tuple[int, int]]:
     return sorted(matches)
 
 
-def shared_blocks(left: list[int], right: list[int], words: list[int], least_words: int) -> list[int]:
-    """Places in ``right`` of blocks that are consecutive in both documents and have enough words."""
-    found: list[int] = []
-    block: list[int] = []
-    last = (-2, -2)
-    for match in [*patience(left, right), (-9, -9)]:
-        if match != (last[0] + 1, last[1] + 1):
-            if sum(words[i] for i in block) >= least_words:
-                found += block
-            block = []
-        block.append(match[1])
-        last = match
-    return found
-
-
 def shortest_runs(lines: list[int], words: list[int], least_words: int) -> dict[tuple[int, int], int]:
     """Start, end and hash of the shortest run with enough words from each line on, and of that up to each line.
 
@@ -97,6 +83,28 @@ def shortest_runs(lines: list[int], words: list[int], least_words: int) -> dict[
     return {(i, j): xxhash.xxh3_64_intdigest(data[8 * i:8 * j]) >> 1 for i, j in set(spans) if i >= 0 and j < len(sums)}
 
 
+def shared_blocks(left: list[int], right: list[int], words: list[int], least_words: int) -> list[int]:
+    """Places in ``right`` of all blocks that are consecutive in both documents and have enough words."""
+    found: set[int] = set()
+    block: list[int] = []
+    last = (-2, -2)
+    for match in [*patience(left, right), (-9, -9)]:
+        if match != (last[0] + 1, last[1] + 1):
+            if sum(words[i] for i in block) >= least_words:
+                found.update(block)
+            block = []
+        block.append(match[1])
+        last = match
+    if any(n and i not in found for i, n in enumerate(words)):
+        # blocks that repeat or have changed places are in no common order; a line that only left has ends any run
+        size = dict(zip(right, words))
+        held = set(shortest_runs(left, [size.get(line, least_words) for line in left], least_words).values())
+        for (i, j), run in shortest_runs(right, words, least_words).items():
+            if run in held:
+                found.update(range(i, j))
+    return sorted(found)
+
+
 def hashed_lines(docs: DataFrame, least_words: int) -> DataFrame:
     """``key``, ``order``, ``lines`` (hashes of all lines; 0 for a blank one), ``words`` and ``runs`` of each document."""
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tickwatch.llm import fingerprints, fixity, lattice_model, line_dedup, packing, queries, quality_model, top_k
+from tickwatch.llm import fingerprints, fixity, lattice_model, line_dedup, ngram_join, packing, queries, quality_model, top_k
 from tickwatch.llm.components import connected_components
 from tickwatch.llm.ngram_join import similar_documents
 from tickwatch.llm.source_mix import mix_sources
@@ -258,6 +258,23 @@ def test_components_match_all_pairs(spark, odd_docs, no_docs):
     assert similar_documents(no_docs).count() == 0
 
 
+def test_every_link_is_counted_once(spark, monkeypatch):
+    random = np.random.default_rng(3)
+    docs = []
+    for i in range(90):  # made-up near copies of one text, some of them equal
+        own = [f"w{j}" for j in range(120)]
+        for at in random.integers(0, 120, i % 4):
+            own[at] = f"new{i}"
+        docs.append((i, " ".join(own)))
+    docs += [(200, "two equal texts"), (201, "two equal texts"), (202, "alone"), (203, None), (204, ""), (5, docs[5][1])]
+    sets = [{tuple(own[i:i + 3]) for i in range(max(1, len(own) - 2))} if (own := words(text)) else set() for _, text in docs]
+    expected = sorted((doc, sum(100 * len(a & b) >= 90 * len(a | b) > 0 for b in sets) - (len(a) > 0)) for (doc, _), a in zip(docs, sets))
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    for rows in (1500, 20):
+        monkeypatch.setattr(ngram_join, "BLOCK_ROWS", rows)
+        assert sorted(collected(similar_documents(df, 3, 90), "doc_id", "n_links")) == expected
+
+
 def test_connected_components_of_a_chain(spark):
     chain = [(i, i + 1) for i in range(40)] + [(100, 90), (100, 95), (7, 7)]
     found = dict(collected(connected_components(spark.createDataFrame(chain, "a long, b long")), "node", "component"))

@@ -7,7 +7,8 @@ that product small without losing a link:
 * A row can only link to another if they share one of its first few n-grams in any common order, few because two sets that
   overlap by 90 % miss a tenth of each at most. With the rarest first, most rows share none of those and drop out.
 * Rows that may link are gathered in blocks, and the product is formed block by block. It adds up overlap counts and
-  discards pairs below the bound that their sizes set. A block returns only the links that connect its rows.
+  discards pairs below the bound that their sizes set. A block counts all links of each row, and returns those that connect
+  its rows. Where a cluster is dealt to pairs of blocks, each pair of rows is counted in one of them.
 """
 
 from __future__ import annotations
@@ -102,8 +103,11 @@ def clusters(signed: DataFrame) -> DataFrame:
     return connected_components(first.join(hubs, "gram").select(F.col("node").alias("a"), F.col("hub").alias("b")))
 
 
-def block_links(grams: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect all similar rows of one block, from the product of its incidence matrix."""
+def block_links(grams: list[np.ndarray], percent: int, sides: np.ndarray, copies: np.ndarray) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Links that connect all similar rows of one block, and the ``copies`` that each row's links reach.
+
+    They come from the product of the block's incidence matrix. Rows with equal ``sides`` are not compared, unless that is -1.
+    """
     sizes = np.array([len(g) for g in grams])
     _, columns, uses = np.unique(np.concatenate(grams), return_inverse=True, return_counts=True)
     owner = np.repeat(np.arange(len(grams)), sizes)
@@ -119,75 +123,100 @@ def block_links(grams: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
         return i
 
     links = []
+    reached = np.zeros(len(grams), np.int64)
     for i in range(len(grams)):
         own = columns[ends[i]:ends[i + 1]]
         own = own[uses[own] > 1]
         counts = uses[own]
         places = np.arange(counts.sum()) + np.repeat(starts[own] - np.cumsum(counts) + counts, counts)
         overlap = np.bincount(by_column[places], minlength=len(grams))[:i]
-        for j in np.flatnonzero(100 * overlap >= percent * (sizes[:i] + sizes[i] - overlap)).tolist():
+        alike = (100 * overlap >= percent * (sizes[:i] + sizes[i] - overlap)) & ((sides[:i] != sides[i]) | (sides[i] < 0))
+        others = np.flatnonzero(alike)
+        reached[i] += copies[others].sum()
+        reached[others] += copies[i]
+        for j in others.tolist():
             a, b = find(i), find(j)
             if a != b:
                 root[a] = b
                 links.append((i, j))
-    return links
+    return links, reached
 
 
 def set_links(docs: DataFrame, signed: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` between keys of similar sets, enough to connect all that are connected."""
+    """Links ``a``, ``b`` between keys of similar sets, enough to connect all that are connected.
+
+    Rows with equal keys tell in ``reached`` how many documents with other sets that set is linked with; they add up.
+    """
     members = stored(clusters(signed), "clusters")
     total = members.count()
     parts = F.ceil(F.col("rows") / BLOCK_ROWS)
     own = F.pmod("node", F.col("parts"))
-    whole = F.array(F.concat(F.lit("c"), F.pmod(F.xxhash64("component"), F.lit(max(1, math.ceil(2 * total / BLOCK_ROWS))))))
-    pairs = F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda other: F.concat_ws(
-        ".", F.col("component"), F.least(own, other), F.greatest(own, other)))
+    # the side is -1 where a task compares all its rows, and else the row's part, of which the task has two
+    whole = F.array(F.struct(
+        F.concat(F.lit("c"), F.pmod(F.xxhash64("component"), F.lit(max(1, math.ceil(2 * total / BLOCK_ROWS))))).alias("name"),
+        F.lit(-1).cast("long").alias("side")))
+    pairs = F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda other: F.struct(
+        F.concat_ws(".", F.col("component"), F.least(own, other), F.greatest(own, other)).alias("name"),
+        F.when(own == other, F.lit(-1).cast("long")).otherwise(own).alias("side")))
     tasks = (
         members.join(members.groupBy("component").agg(F.count("*").alias("rows")), "component").withColumn("parts", parts)
         .select("node", F.when(F.col("parts") == 1, whole).otherwise(pairs).alias("tasks"))
-        .join(signed.groupBy("node").agg(F.min("doc_id").alias("doc_id")), "node")
+        .join(signed.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), "node")
     )
-    wanted = tasks.select(F.col("doc_id").alias("its_id"), F.col("node").alias("its_node"), "tasks")
+    wanted = tasks.select(F.col("doc_id").alias("its_id"), F.col("node").alias("its_node"), "tasks", "copies")
     wanted = F.broadcast(wanted) if total <= BROADCAST_ROWS else wanted
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets = list(shingle_sets(batch.column(1), size))
             same = pa.array([len(g) > 0 and set_key(g) == node for g, node in zip(sets, batch.column(0).to_pylist())], pa.bool_())
-            yield pa.record_batch([batch.column(0), batch.column(2), pa.array([g.tobytes() for g in sets], pa.binary())],
-                                  ["node", "tasks", "grams"]).filter(same)
+            yield pa.record_batch([batch.column(0), batch.column(2), batch.column(3), pa.array([g.tobytes() for g in sets], pa.binary())],
+                                  ["node", "tasks", "copies", "grams"]).filter(same)
 
     def multiply(table: pa.Table) -> pa.Table:
-        nodes = table["node"].to_pylist()
-        found = block_links([np.frombuffer(g.as_py(), np.uint64) for g in table["grams"]], percent)
-        return pa.table({"a": pa.array([nodes[i] for i, _ in found], pa.int64()), "b": pa.array([nodes[j] for _, j in found], pa.int64())})
+        # a row that the input repeats comes as often
+        nodes, rows = np.unique(table["node"].to_numpy(), return_index=True)
+        table = table.take(pa.array(rows))
+        grams = [np.frombuffer(g.as_py(), np.uint64) for g in table["grams"]]
+        found, reached = block_links(grams, percent, table["side"].to_numpy(), table["copies"].to_numpy())
+        links = nodes[np.array(found, np.int64).reshape(-1, 2)]
+        linked = reached > 0
+        return pa.table({
+            "a": np.concatenate([links[:, 0], nodes[linked]]), "b": np.concatenate([links[:, 1], nodes[linked]]),
+            "reached": np.concatenate([np.zeros(len(links), np.int64), reached[linked]])})
 
     return (
-        docs.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("its_id")).select("its_node", "text", "tasks")
-        .mapInArrow(shingle, "node long, tasks array<string>, grams binary")
-        .select("node", "grams", F.explode("tasks").alias("task"))
-        .groupBy("task").applyInArrow(multiply, "a long, b long")
+        docs.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("its_id")).select("its_node", "text", "tasks", "copies")
+        .mapInArrow(shingle, "node long, tasks array<struct<name:string,side:bigint>>, copies long, grams binary")
+        .select("node", "copies", "grams", F.explode("tasks").alias("task"))
+        .select("node", "copies", "grams", F.col("task.name").alias("task"), "task.side")
+        .groupBy("task").applyInArrow(multiply, "a long, b long, reached long")
     )
 
 
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id``, ``n_shingles`` (different word n-grams) and ``component_id`` of each document.
+    """``doc_id``, ``n_shingles`` (different word n-grams), ``component_id`` and ``n_links`` of each document.
 
     Two documents are linked when their sets of n-grams of ``size`` words overlap by ``percent`` of their union; the component is the
-    least ``doc_id`` that links reach. Words are runs of bytes other than space and 0x09 to 0x0D, with A-Z folded to a-z. A text with fewer
-    words is one n-gram; one without words, a null too, is linked with nothing. Repeated rows are returned each. A row without ``doc_id`` is
+    least ``doc_id`` that links reach, and ``n_links`` is how many other documents one is linked with. Words are runs of bytes other than space and 0x09 to 0x0D, with A-Z folded to a-z. A text with fewer
+    words is one n-gram; one without words, a null too, is linked with nothing. Repeated rows are returned and counted each. A row without ``doc_id`` is
     linked with nothing and has no component.
     """
     signed = stored(signatures(docs, size, percent), "signatures")
     known = signed.filter("doc_id is not null")
-    links = connected_components(set_links(docs, known, size, percent))
-    rooted = (
-        known.join(links.withColumnRenamed("node", "its_node"), F.col("node") == F.col("its_node"), "left")
-        .select("doc_id", "n_shingles", F.coalesce("component", "node").alias("root"))
-    )
-    least = rooted.filter("root is not null").groupBy(F.col("root").alias("its_root")).agg(F.min("doc_id").alias("least"))
+    links = stored(set_links(docs, known, size, percent), "set-links")
+    reached = links.filter("a = b").groupBy("a").agg(F.sum("reached").alias("reached"))
+    linked = connected_components(links.select("a", "b")).join(reached, F.col("node") == F.col("a")).select(
+        F.col("node").alias("its_node"), "component", "reached")
+    copies = known.groupBy("node").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first"))
+    sets = stored(copies.join(linked, F.col("node") == F.col("its_node"), "left").select(
+        F.col("node").alias("its_node"), "first", F.coalesce("component", "node").alias("root"),
+        (F.col("copies") - 1 + F.coalesce("reached", F.lit(0))).alias("n_links")), "sets")
+    least = sets.groupBy("root").agg(F.min("first").alias("least"))
+    found = sets.join(least, "root").select("its_node", "least", "n_links")
     return (
-        rooted.join(least, F.col("root") == F.col("its_root"), "left")
-        .select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
-        .union(signed.filter("doc_id is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
+        known.join(found, F.col("node") == F.col("its_node"), "left")
+        .select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+        .union(signed.filter("doc_id is null").select(
+            "doc_id", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(0).cast("long").alias("n_links")))
     )

@@ -296,6 +296,20 @@ def test_fingerprints_tell_edits_from_other_texts(spark, root, documents):
     assert np.mean([row.near_edited for row in rows.values()]) > 0.3 > 0.05 > np.mean([row.near_next for row in rows.values()])
 
 
+def test_near_copies_of_a_frequent_text_are_alike(spark):
+    def text(name, n=60):
+        return " ".join(f"{name}{i}" for i in range(n))
+
+    # made-up documents: many copies of one text, many near copies of another, and pairs that share their words
+    docs = [text("same")] * 40 + [f"{text('near')} own{i}" for i in range(40)] + [f"{text(f'pair{i // 2}x')} end{i}" for i in range(80)]
+    df = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    terms, common = fingerprints.lexicon(df, "text", 2, 0.1)
+    assert terms.count() == 40 * 60 and len(common.first()[0]) == 60
+    edits = spark.createDataFrame([(i, docs[i], docs[i].replace("30", "changed")) for i in (0, 40, 80)], "id long, text string, edited string")
+    for row in fingerprints.fingerprints(edits, terms, common, ["text", "edited"]).collect():
+        assert len(set(row.text_hashes) & set(row.edited_hashes)) >= 0.5 * len(row.text_hashes) > 1
+
+
 def test_fingerprints_of_odd_rows(odd_docs, no_docs):
     rows = fingerprints.compare_with_edits(odd_docs).collect()
     assert len(rows) == len(ODD) and all(0 <= row.near_edited <= 1 and row.fingerprint for row in rows)

@@ -3,7 +3,8 @@
 Terms that too many or too few documents hold say little about a text, so a fingerprint keeps those within a
 band of inverse document frequency. A hash over all of them would change with any edit. Instead, random subsets
 of the lexicon are hashed apart, each thin enough to hold about one term of the text: those without an edited term
-stay as they were, and the share of equal ones tells how alike two texts are.
+stay as they were, and the share of equal ones tells how alike two texts are. Copies of a text count once in the frequencies,
+and a text with too few terms in the band adds its rarest others, so that texts of common words have several hashes too.
 """
 
 from __future__ import annotations
@@ -15,6 +16,10 @@ from tickwatch.session import stored
 
 #: Lexicon subsets of each thinness; a text uses two, the second half as dense as the first.
 SUBSETS = 16
+#: A text with fewer terms in the band adds others.
+LEAST_TERMS = 8
+#: At most so many texts that have copies, 8 MB, are sent to all executors.
+BROADCAST_ROWS = 500_000
 WHITE = r"[\x20\x09-\x0D]+"
 
 
@@ -34,14 +39,30 @@ def in_level(term: Column, level: Column) -> Column:
     return F.pmod(F.shiftrightunsigned(term, 8), F.pow(F.lit(2), level).cast("long")) == 0
 
 
-def lexicon(docs: DataFrame, text: str, least_documents: int, most_share: float) -> DataFrame:
-    """Terms whose document frequency is within the band, counted over all documents."""
-    most = docs.count() * most_share
-    return (
-        docs.select(F.explode(terms_of(F.col(text))).alias("term")).groupBy("term").count()
-        .filter((F.col("count") >= least_documents) & (F.col("count") <= F.greatest(F.lit(most), F.lit(2.0))))
-        .select("term")
-    )
+def lexicon(docs: DataFrame, text: str, least_documents: int, most_share: float) -> tuple[DataFrame, DataFrame]:
+    """Terms whose document frequency is within the band, and one row with an array of those above it, rarest first.
+
+    Frequencies are counted over distinct texts. As each term above the band is in a fixed share of them, the array is no
+    longer than a few texts.
+    """
+    copies = stored(docs.groupBy(F.xxhash64(text).alias("its_text")).agg(F.count("*").alias("copies")), "text-copies")
+    repeated = copies.filter("copies > 1")
+    repeated = F.broadcast(repeated) if repeated.count() <= BROADCAST_ROWS else repeated
+    most = F.greatest(F.lit(copies.count() * most_share), F.lit(2.0))
+    # the copies of a text share its count of one
+    counts = stored(
+        docs.select(F.xxhash64(text).alias("at"), F.col(text).alias("its_words")).join(repeated, F.col("at") == F.col("its_text"), "left")
+        .select((1 / F.coalesce("copies", F.lit(1))).alias("part"), F.explode(terms_of(F.col("its_words"))).alias("term"))
+        .groupBy("term").agg(F.round(F.sum("part")).cast("long").alias("documents")).filter(F.col("documents") >= least_documents), "lexicon")
+    above = counts.filter(F.col("documents") > most).agg(F.array_sort(F.collect_list(F.struct("documents", "term"))).alias("above"))
+    return counts.filter(F.col("documents") <= most).select("term"), above.select(F.col("above.term").alias("common_terms"))
+
+
+def enough_terms(known: Column, terms: Column, common: Column) -> Column:
+    """The ``known`` terms of a text, and if they are too few, its rarest ``common`` ones and then those of no other text."""
+    frequent = F.array_intersect(common, terms)
+    others = F.concat(frequent, F.array_sort(F.array_except(F.array_except(terms, frequent), known)))
+    return F.when(F.size(known) >= LEAST_TERMS, known).otherwise(F.slice(F.concat(known, others), 1, LEAST_TERMS))
 
 
 def subset_hashes(terms: Column, level: Column, whole: Column) -> Column:
@@ -58,11 +79,11 @@ def subset_hashes(terms: Column, level: Column, whole: Column) -> Column:
     return F.when(F.size(hashes) > 0, hashes).otherwise(F.array(F.concat(F.lit("text."), F.lower(F.hex(whole)))))
 
 
-def fingerprints(texts: DataFrame, terms: DataFrame, columns: list[str]) -> DataFrame:
+def fingerprints(texts: DataFrame, terms: DataFrame, common: DataFrame, columns: list[str]) -> DataFrame:
     """Add to each row an array ``<column>_hashes`` for each text column named.
 
-    ``terms`` is the lexicon. A text without any term in it, an empty one too, is hashed whole; a null text is empty. Equal
-    texts have equal fingerprints. The text columns go.
+    ``terms`` and ``common`` are the lexicon and the terms above its band. A text without words is hashed whole; a null text is
+    empty. Equal texts have equal fingerprints. The text columns go.
     """
     kept = [name for name in texts.columns if name not in columns]
     sketches = []
@@ -84,8 +105,8 @@ def fingerprints(texts: DataFrame, terms: DataFrame, columns: list[str]) -> Data
         .groupBy("row").agg(*[F.collect_list(F.when(F.col("text") == i, F.col("term"))).alias(f"known{i}") for i in range(len(columns))])
     )
     none = F.array().cast("array<bigint>")
-    return thin.join(known, "row", "left").select(*kept, *[
-        subset_hashes(F.coalesce(f"known{i}", none), F.col(f"{name}.level"), F.col(f"{name}.whole")).alias(f"{name}_hashes")
+    return thin.join(known, "row", "left").crossJoin(F.broadcast(common)).select(*kept, *[
+        subset_hashes(enough_terms(F.coalesce(f"known{i}", none), F.col(f"{name}.terms"), F.col("common_terms")), F.col(f"{name}.level"), F.col(f"{name}.whole")).alias(f"{name}_hashes")
         for i, name in enumerate(columns)])
 
 
@@ -137,10 +158,10 @@ def with_edited_text(docs: DataFrame) -> DataFrame:
 
 def compare_with_edits(docs: DataFrame, least_documents: int = 2, most_share: float = 0.1) -> DataFrame:
     """Fingerprint each document and its edited text, and tell how alike they are to each other and to the next one's."""
-    terms = lexicon(docs, "text", least_documents, most_share)
+    terms, common = lexicon(docs, "text", least_documents, most_share)
     texts = with_edited_text(docs).select(
         "key", "next", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), "text", "edited")
-    marked = stored(fingerprints(texts, terms, ["text", "edited"]), "fingerprints")
+    marked = stored(fingerprints(texts, terms, common, ["text", "edited"]), "fingerprints")
     others = marked.select(F.col("key").alias("next_key"), F.col("text_hashes").alias("next_hashes")).dropDuplicates(["next_key"])
     same = F.col("next.doc_id").eqNullSafe(F.col("next_key.doc_id")) & F.col("next.tie").eqNullSafe(F.col("next_key.tie"))
     return marked.join(others, same).select(

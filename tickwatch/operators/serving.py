@@ -75,7 +75,8 @@ def feed_inputs(stg_prices: DataFrame, stg_posts: DataFrame, rows: int) -> tuple
     """The ticks and posts that decide the newest ``rows`` rows of a mart.
 
     These are the rows since the oldest time such a feed shows, with their context. A feed
-    that reaches ticks without a time shows all the others too, and needs every row.
+    that reaches ticks without a time shows all the others too, and needs every row. What is left is
+    a few rows per ticker, so that its series need no cuts.
     """
     newest = stg_prices.select("fact_timestamp").orderBy(F.col("fact_timestamp").desc_nulls_last()).limit(rows)
     oldest = newest.agg(F.min("fact_timestamp").cast("string").alias("time"), F.count("fact_timestamp").alias("timed")).first()

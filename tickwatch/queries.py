@@ -165,13 +165,13 @@ def unknown_tickers(spark: SparkSession, root: str) -> DataFrame:
 def latest_per_asset(spark: SparkSession, root: str) -> DataFrame:
     """Scorecard: the newest panic row of each ticker, sorted by ticker."""
     inputs = serving.latest_inputs(_stg_prices(spark, root), _stg_posts(spark, root))
-    return serving.latest_per_asset(marts.panic_with_position(*inputs))
+    return serving.latest_per_asset(marts.panic_with_position(*inputs, chunks=1))
 
 
 def recent_panic(spark: SparkSession, root: str) -> DataFrame:
     """Panic feed: the newest 200 panic rows across all tickers."""
     inputs = serving.feed_inputs(_stg_prices(spark, root), _stg_posts(spark, root), serving.PANIC_FEED_ROWS)
-    return serving.recent_panic(marts.fact_market_panic_index(*inputs))
+    return serving.recent_panic(marts.fact_market_panic_index(*inputs, chunks=1))
 
 
 def recent_sentiment(spark: SparkSession, root: str) -> DataFrame:
@@ -182,7 +182,7 @@ def recent_sentiment(spark: SparkSession, root: str) -> DataFrame:
 def recent_volatility(spark: SparkSession, root: str) -> DataFrame:
     """Volatility feed: the newest 200 anomaly rows under display names."""
     ticks, _ = serving.feed_inputs(_stg_prices(spark, root), _stg_posts(spark, root), serving.VOLATILITY_FEED_ROWS)
-    return serving.recent_volatility(marts.fact_market_anomalies(ticks))
+    return serving.recent_volatility(marts.fact_market_anomalies(ticks, chunks=1))
 
 
 def panic_tail(spark: SparkSession, root: str) -> DataFrame:

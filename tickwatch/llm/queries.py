@@ -12,6 +12,7 @@ from tickwatch.llm.lattice_model import score_texts
 from tickwatch.llm.line_dedup import dedup_lines
 from tickwatch.llm.ngram_join import similar_documents
 from tickwatch.llm.packing import pack_documents
+from tickwatch.llm.private_data import KINDS, find_private_data, train_tagger
 from tickwatch.llm.quality_model import score_quality, train_quality
 from tickwatch.llm.source_mix import mix_sources
 from tickwatch.llm.token_lengths import length_histogram
@@ -86,3 +87,20 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     """How often each document is taken when sources are mixed to one and a half times their words."""
     mixed = mix_sources(table(spark, root, "documents").select("doc_id", "source", "text"), SOURCE_WEIGHTS)
     return mixed.select("doc_id", "mix.size", "mix.source_size", "mix.target", (F.col("mix.size") * F.col("mix.copies")).alias("taken"))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers in all documents.
+
+    Counts and ``base_sha256`` cover what the patterns find, ``spans`` also what the trained tagger adds.
+    """
+    docs = table(spark, root, "documents")
+    found = find_private_data(docs, train_tagger(docs))
+    by_pattern = F.filter("spans", lambda span: ~span["added"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"].cast("string"), span["end"].cast("string"))), ",")
+
+    kinds = F.transform(by_pattern, lambda span: span["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(by_pattern), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

@@ -8,6 +8,7 @@ from tickwatch import queries as q
 
 WRITING = {
     "seed_load", "gated_refresh", "build_models", "stream_ingest", "stream_refresh", "incremental_refresh",
+    "live_panic_index", "live_dashboard",
 }
 NAMES = sorted(
     name for name, fn in inspect.getmembers(q, inspect.isfunction)

@@ -20,6 +20,8 @@ so a hot ticker is split into chunks of rows instead of landing in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,13 +51,15 @@ def _frame(w):
 
 
 def tick_series(
-    stg_prices: DataFrame, chunks: int | None = None, rolling_stats: bool = True
+    stg_prices: DataFrame, chunks: int | None = None, rolling_stats: bool = True,
+    series: str = "asset_ticker", keep: Sequence[str] = (),
 ) -> DataFrame:
     """Staged ticks with the prior price and, unless ``rolling_stats`` is off, the
     rolling mean and population deviation of the last five prices.
 
     One window pass computes all of them (they share partitioning and order).
-    Keeps the series position columns for exact "latest row" picks.
+    Keeps the series position columns for exact "latest row" picks, and the
+    columns ``keep``. Rows that share a value of ``series`` form one series.
     """
 
     def compute(w):
@@ -66,14 +70,16 @@ def tick_series(
         return cols
 
     return rolling.rolling_apply(
-        stg_prices.select(*STG_PRICE_COLUMNS), "asset_ticker", TICK_ORDER, compute,
+        stg_prices.select(*STG_PRICE_COLUMNS, *keep), series, TICK_ORDER, compute,
         chunks,
     )
 
 
-def post_series(stg_posts: DataFrame, chunks: int | None = None) -> DataFrame:
+def post_series(
+    stg_posts: DataFrame, chunks: int | None = None, series: str = "asset_ticker", keep: Sequence[str] = ()
+) -> DataFrame:
     """Staged posts with the rolling score and a flag on the last post of its
-    minute within its chunk."""
+    minute within its chunk; ``series`` and ``keep`` as in :func:`tick_series`."""
 
     def compute(w):
         minute = minute_floor(F.col("fact_timestamp"))
@@ -86,7 +92,7 @@ def post_series(stg_posts: DataFrame, chunks: int | None = None) -> DataFrame:
         }
 
     return rolling.rolling_apply(
-        stg_posts.select(*STG_POST_COLUMNS), "asset_ticker", POST_ORDER, compute,
+        stg_posts.select(*STG_POST_COLUMNS, *keep), series, POST_ORDER, compute,
         chunks,
     )
 
@@ -102,12 +108,17 @@ def int_sentiment_scores(stg_posts: DataFrame, chunks: int | None = None) -> Dat
 
 
 def minute_sentiment(stg_posts: DataFrame, chunks: int | None = None) -> DataFrame:
-    """The rolling score of the last post of every (ticker, minute).
+    """The rolling score of the last post of every (ticker, minute)."""
+    return last_of_minute(post_series(stg_posts, chunks))
+
+
+def last_of_minute(posts: DataFrame) -> DataFrame:
+    """Minute sentiment from :func:`post_series` output.
 
     Each chunk proposes the last post it holds of a minute; a partially
     aggregated ``max_by`` over those few keeps the latest.
     """
-    candidates = post_series(stg_posts, chunks).filter(F.col("_minute_candidate"))
+    candidates = posts.filter(F.col("_minute_candidate"))
     return candidates.groupBy("asset_ticker", "sentiment_minute").agg(
         F.max_by("rolling_sentiment_score", F.struct(rolling.CHUNK, rolling.POS)).alias("rolling_sentiment_score")
     )

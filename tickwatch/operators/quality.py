@@ -12,7 +12,7 @@ tolerance, so one failing row fails it; an empty relation passes with 0.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -83,6 +83,12 @@ STAGING_SENTIMENT_RULES = sentiment_rules(
     "fact_timestamp", "asset_ticker", "raw_text", "simulated_sentiment_score", "score"
 )
 
+# The gate's rules by landing table, as they apply to landed columns.
+LANDED_ROW_RULES = {
+    "raw_market_prices": [replace(raw, name=staged.name) for raw, staged in zip(RAW_PRICE_RULES, STAGING_PRICE_RULES)],
+    "raw_sentiment": [replace(raw, name=staged.name) for raw, staged in zip(RAW_SENTIMENT_RULES, STAGING_SENTIMENT_RULES)],
+}
+
 
 def rule_counts(df: DataFrame, rules: list[Rule]) -> DataFrame:
     """One row: the row count and the failing-row count of every rule."""
@@ -147,18 +153,21 @@ def gate_report(stg_prices: DataFrame, stg_posts: DataFrame, with_rows: bool = F
     )
 
 
+def broken_rules(df: DataFrame, rules: list[Rule]) -> Column:
+    """The names of the rules that a row of ``df`` breaks, in ascending order."""
+    names = F.array_compact(F.array(*[F.when(rule.failing(df), F.lit(rule.name)) for rule in rules]))
+    return F.array_sort(F.array_distinct(names))
+
+
 def quarantined_rows(stg_prices: DataFrame, stg_posts: DataFrame) -> DataFrame:
     """Every staged row that breaks a gate rule, with its failed rules in ascending order."""
 
     def failed(df: DataFrame, rules: list[Rule], relation: str) -> DataFrame:
-        names = F.array_compact(
-            F.array(*[F.when(rule.failing(df), F.lit(rule.name)) for rule in rules])
-        )
         return df.select(
             F.lit(relation).alias("relation"),
             "fact_timestamp",
             "asset_ticker",
-            F.array_sort(F.array_distinct(names)).alias("failed_rules"),
+            broken_rules(df, rules).alias("failed_rules"),
         ).filter(F.size("failed_rules") > 0)
 
     return failed(stg_prices, STAGING_PRICE_RULES, "stg_market_prices").unionByName(

@@ -438,3 +438,23 @@ def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
     )
     query.awaitTermination()
     return incremental.published_panic(spark, f"{work}/marts")
+
+
+def live_panic_index(spark: SparkSession, root: str) -> DataFrame:
+    """Run the live job over the stored topic log; return the panic index of all rows that pass the gate."""
+    from tickwatch.streaming import ingest, live
+
+    work = new_run_dir(spark, "live_panic_index")
+    messages = ingest.stored_messages(spark, tables.stream_path(root, "feed_messages"))
+    live.start_live(live.topic_rows(messages), f"{work}/lake", f"{work}/checkpoint", trigger={"availableNow": True}).awaitTermination()
+    return live.published_mart(spark, f"{work}/lake", "fact_market_panic_index")
+
+
+def live_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """Run the live job over the landing tables; return the lines of all dashboard pages."""
+    from tickwatch.streaming import live
+
+    work = new_run_dir(spark, "live_dashboard")
+    rows = live.landing_rows(spark, *[tables.stream_path(root, name) for name in ("raw_market_prices", "raw_sentiment")])
+    live.start_live(rows, f"{work}/lake", f"{work}/checkpoint", trigger={"availableNow": True}).awaitTermination()
+    return live.dashboard(spark, f"{work}/lake")

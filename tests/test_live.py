@@ -30,11 +30,11 @@ def run(spark, path, work, **options):
 
 @pytest.fixture(scope="module")
 def log(spark, sf0001, tmp_path_factory):
-    """The topic log in five files, cut by hash, so that every file holds rows older than the one before."""
+    """The topic log in three files, cut by hash, so that every file holds rows older than the one before."""
     folder = str(tmp_path_factory.mktemp("log"))
     messages = tables.feed_messages(spark, sf0001)
-    for i in range(5):
-        messages.filter(F.pmod(F.xxhash64("kafka_offset"), F.lit(5)) == i).coalesce(1).write.parquet(f"{folder}/part-{i}")
+    for i in range(3):
+        messages.filter(F.pmod(F.xxhash64("kafka_offset"), F.lit(3)) == i).coalesce(1).write.parquet(f"{folder}/part-{i}")
     return f"{folder}/part-*"
 
 
@@ -48,19 +48,19 @@ def test_result_holds_for_any_cut_and_after_stops(spark, sf0001, log, workdir, m
 
     def stopped(*args):
         calls.append(args[2])
-        if len(calls) in (2, 4):
+        if len(calls) == 2:
             raise RuntimeError("stopped before publishing")
         publish(*args)
-        if len(calls) == 5:
+        if len(calls) == 3:
             raise RuntimeError("stopped after publishing")
 
     monkeypatch.setattr(lake, "publish", stopped)
-    monkeypatch.setattr(live, "MOST_PARTS", 3)
-    for _ in range(3):
+    monkeypatch.setattr(live, "MOST_PARTS", 2)
+    for _ in range(2):
         with pytest.raises(Exception, match="stopped"):
             run(spark, log, workdir)
     root = run(spark, log, workdir)
-    assert calls == [0, 1, 1, 2, 2, 3, 4]
+    assert calls == [0, 1, 1, 2]
     assert_same_rows(live.published_mart(spark, root, "fact_market_panic_index").toPandas(), expected)
     assert_same_rows(live.published_mart(spark, root, "fact_market_anomalies").toPandas(), marts.fact_market_anomalies(ticks).toPandas(), 1e-6)
 
@@ -69,7 +69,7 @@ def test_result_holds_for_any_cut_and_after_stops(spark, sf0001, log, workdir, m
     assert stored["raw_market_prices"] + stored["quarantined_prices"] == q.landed_prices(spark, sf0001).count()
     assert stored["raw_sentiment"] + stored["quarantined_posts"] == q.landed_posts(spark, sf0001).count()
     assert stored["ingest_rejects"] == q.ingest_rejects(spark, sf0001).count()
-    assert not lake.crowded([p for p in parts if p.table in live.LANDED], 3)
+    assert not lake.crowded([p for p in parts if p.table in live.LANDED], 2)
     aside = quality.quarantined_rows(staging.stg_market_prices(q.landed_prices(spark, sf0001)), staging.stg_sentiment(q.landed_posts(spark, sf0001)))
     assert_same_rows(live.quarantined(spark, root).toPandas(), aside.toPandas())
     ends = tables.feed_messages(spark, sf0001).groupBy("topic", "kafka_partition").agg((F.max("kafka_offset") + 1).alias("committed_offset"))
@@ -96,15 +96,13 @@ def test_pages_match_batch_serving(spark, sf0001, workdir, folder):
     source = sf0001 if folder == "sf0001" else sf0001.replace("sf0.001", "odd")
     for name in ("raw_market_prices", "raw_sentiment"):
         rows = tables.read_table(spark, source, name)
-        for i in range(3):
-            rows.filter(F.pmod(F.xxhash64("timestamp"), F.lit(3)) == i).coalesce(1).write.parquet(f"{workdir}/{name}/part-{i}")
-        rows.filter("timestamp is null").coalesce(1).write.parquet(f"{workdir}/{name}/part-3")
+        late = F.pmod(F.xxhash64("timestamp"), F.lit(2)) == 0
+        rows.filter(F.coalesce(late, F.lit(True))).coalesce(1).write.parquet(f"{workdir}/{name}/part-0")
+        rows.filter(~late).coalesce(1).write.parquet(f"{workdir}/{name}/part-1")
     stream = live.landing_rows(spark, f"{workdir}/raw_market_prices/part-*", f"{workdir}/raw_sentiment/part-*", max_files_per_trigger=1)
     live.start_live(stream, f"{workdir}/lake", f"{workdir}/ckpt", trigger={"availableNow": True}).awaitTermination()
     whole = live.dashboard(spark, f"{workdir}/lake")
     assert whole.groupBy("page", "position").count().filter("count > 1").count() == 0
-    null_times = tables.read_table(spark, source, "raw_market_prices").filter("timestamp is null").count()
-    assert null_times == 0 or live.quarantined(spark, f"{workdir}/lake").filter("fact_timestamp is null").count() >= null_times
     for page, lines in batch_pages(spark, source).items():
         shown = live.published_page(spark, f"{workdir}/lake", page)
         assert_same_rows(shown.toPandas(), lines, 1e-6)

@@ -53,10 +53,13 @@ def publish(spark: SparkSession, root: str, batch_id: int, parts: Iterable[Part]
 def write_parts(rows: DataFrame, root: str, batch_id: int, *order: str) -> list[Part]:
     """Store ``rows`` by their columns ``table`` and ``event_date``; they count once they are published.
 
-    Rows of a date lie together in few files, sorted into ranges by ``order``.
+    Rows of a date lie together in few files, cut into ranges by ``order``. Without an order each date of a
+    table is written by one task, which suits summaries.
     """
     folder = f"{root}/parts/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-    rows.repartitionByRange("table", "event_date", *order).write.partitionBy("table", "event_date").parquet(folder)
+    place = ("table", "event_date")
+    dealt = rows.repartitionByRange(*place, *order) if order else rows.repartition(*place)
+    dealt.write.partitionBy("table", "event_date").parquet(folder)
     counts = rows.sparkSession.read.schema(_PLACE).parquet(folder).groupBy("table", "event_date").count().collect()
     return [Part(r["table"], r["event_date"], f"{folder}/table={r['table']}/event_date={r['event_date'] or NO_DATE}", r["count"]) for r in counts]
 

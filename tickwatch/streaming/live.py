@@ -18,6 +18,7 @@ nothing that a reader sees. The result depends neither on the cut into batches n
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -194,26 +195,26 @@ def apply_batch(rows: DataFrame, batch_id: int, root: str, chunks: int | None =
     landed = merge_parts(spark, [*old, *new], gated_rows(rows).drop("table", "event_date").schema, root, batch_id)
     passed = {name: of_table(new, name) for name in (PRICES, POSTS)}
     parts, contexts, dates = landed, {}, {p.event_date for own in passed.values() for p in own}
+    tails = [merged_tails(spark, old, own, name, batch_id) for name, own in passed.items() if own]
+    if tails:
+        written = write_parts(functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tails), root, batch_id)
+        parts = [p for p in parts if (p.table, p.event_date) not in {part[:2] for part in written}] + written
     for name, own in passed.items():
-        tails = of_table(parts, f"{name}_tails")
-        if own:
-            own_dates = {p.event_date for p in own}
-            written = write_parts(merged_tails(spark, old, own, name, batch_id), root, batch_id, "asset_ticker")
-            parts = [p for p in parts if p not in tails or p.event_date not in own_dates] + written
-            tails = of_table(parts, f"{name}_tails")
-        contexts[name] = day_contexts(
-            read_parts(spark, tails, _and(STAGED[name], "batch", LongType())).withColumn("event_date", _date("fact_timestamp")), name)
+        known = read_parts(spark, of_table(parts, f"{name}_tails"), _and(STAGED[name], "batch", LongType()))
+        contexts[name] = day_contexts(known.withColumn("event_date", _date("fact_timestamp")), name)
         if own:
             changed = contexts[name].filter(F.exists("before", lambda row: row["batch"] == batch_id))
             dates |= {row.event_date for row in changed.select("event_date").distinct().collect()}
     if dates:
-        days = {name: whole_days(staged_rows(spark, [p for p in of_table(parts, name) if p.event_date in dates], name), contexts[name], sorted(dates))
-                for name in (PRICES, POSTS)}
+        own = {name: [p for p in of_table(parts, name) if p.event_date in dates] for name in (PRICES, POSTS)}
+        days = {name: whole_days(staged_rows(spark, own[name], name), contexts[name], sorted(dates)) for name in own}
+        if chunks is None and max(sum(p.rows for p in some) for some in own.values()) <= rolling.LEAST_CHUNK_ROWS:
+            chunks = 1  # no series can need a cut
         scored = write_parts(scored_days(days[PRICES], days[POSTS], chunks), root, batch_id, "asset_ticker", "fact_timestamp")
         parts = [p for p in parts if p.table not in ("scored_ticks", "newest_ticks") or p.event_date not in dates]
-        parts += scored + write_parts(newest_of_days(spark, scored), root, batch_id, "asset_ticker")
-    small = [dashboard_pages(spark, parts, new), read_positions(spark, old, new)]
-    written = [part for table in small for part in write_parts(table.withColumn("event_date", F.lit(None).cast("string")), root, batch_id)]
+        parts += scored + write_parts(newest_of_days(spark, scored), root, batch_id)
+    small = dashboard_pages(spark, parts, new).unionByName(read_positions(spark, old, new), allowMissingColumns=True)
+    written = write_parts(small.withColumn("event_date", F.lit(None).cast("string")), root, batch_id)
     parts = [p for p in parts if p.table not in ("pages", "consumer_positions")] + written
     lake.publish(spark, root, batch_id, parts)
 

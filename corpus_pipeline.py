@@ -11,18 +11,21 @@ from tickwatch.llm.packing import pack_documents
 from tickwatch.llm.quality_model import score_quality, train_quality
 from tickwatch.llm.queries import KEEP_FROM, SOURCE_WEIGHTS
 from tickwatch.llm.source_mix import mix_sources
-from tickwatch.session import new_run_dir
+from tickwatch.session import new_run_dir, stored
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts; null and empty texts are scored too, and repeated rows alike."""
     model = train_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), "quality")
     score = "_".join(["quality", *docs.columns])
     return score_quality(docs, model, keep=docs.columns, into=score).filter(F.col(f"`{score}`") >= KEEP_FROM).drop(score)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages that an earlier one holds; those with nothing else go."""
+    """Documents without passages that an earlier one holds; those with nothing else go.
+
+    Null texts and rows without ``doc_id`` stay as they are.
+    """
     cut = F.col("deleted_lines") > 0
     return (
         dedup_lines(docs).filter(~cut | (F.trim("text") != "") | F.col("text").isNull())
@@ -31,19 +34,26 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares four fifths of its five-word n-grams."""
-    copies = similar_documents(docs).filter("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group that shares four fifths of its five-word n-grams.
+
+    Rows are told apart by their place and not by ``doc_id``: of repeated rows one stays, a null ``doc_id`` is a row like any other,
+    and texts that share an id are judged apart. Rows without words all stay.
+    """
+    row = "_".join(["row", *docs.columns])
+    placed = stored(docs.withColumn(row, F.monotonically_increasing_id()), "placed-documents")
+    groups = similar_documents(placed.select(F.col(row).alias("doc_id"), "text"))
+    copies = groups.filter("doc_id != component_id").select(F.col("doc_id").alias(row))
+    return placed.join(copies, row, "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
+    """Documents as often as the mix of sources takes them; a null source is one source, and texts without words are not taken."""
     mixed = mix_sources(docs, SOURCE_WEIGHTS).filter("mix.copies > 0")
     return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "mix.copies"))).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of documents in full training sequences."""
+    """Pieces of documents in full training sequences; a null text is an empty one, of one end token."""
     return pack_documents(docs)
 
 

@@ -50,6 +50,32 @@ def test_audit_finds_each_damaged_record(spark):
     assert fixity.audit_replicas(df.limit(0)).count() == 0
 
 
+def test_audit_matches_a_comparison_of_all_records(spark):
+    """Archives with replicas of their own, some of them damaged, against plain Python."""
+    random = np.random.default_rng(8)
+    names = {"x": "ab", "y": "cde", "z": "abcd", "whole": "cd"}
+    records = {(a, r, 300 * i): f"record {i} of {a}" for a, replicas in names.items() for r in replicas for i in range(400)}
+    for key in [k for k in records if k[0] != "whole" and random.random() < 0.01]:
+        if random.random() < 0.4:
+            del records[key]
+        else:
+            records[key] = f"damaged {random.integers(2)}"
+    expected = []
+    for archive, offset in {(a, o) for a, _, o in records}:
+        held = {r: records.get((archive, r, offset)) for r in names[archive]}
+        (most, votes), = Counter(held.values()).most_common(1)
+        if votes == len(held):
+            continue
+        for replica, content in held.items():
+            if 2 * votes <= len(held):
+                expected.append((archive, replica, offset, "disputed"))
+            elif content != most:
+                expected.append((archive, replica, offset, "missing" if content is None else "extra" if most is None else "corrupt"))
+    df = spark.createDataFrame([(*key, content) for key, content in records.items()], "archive string, replica string, offset long, content string")
+    found = collected(fixity.audit_replicas(df), "archive", "replica", "offset", "state")
+    assert len(expected) > 20 and sorted(found) == sorted(expected)
+
+
 # --- line dedup ---
 
 PASSAGE = "\n".join(" ".join(f"word{i}x{j}" for j in range(15)) for i in range(4))
@@ -162,9 +188,7 @@ def test_top_k_matches_all_products(spark):
 def tokenizer():
     import os
 
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def test_histogram_answers_every_limit(odd_docs, no_docs, tokenizer):
@@ -339,3 +363,10 @@ def test_mix_meets_targets(spark, no_docs, odd_docs):
         assert rows_of.target.iloc[0] == pytest.approx(targets[source])
         assert taken[source] == pytest.approx(targets[source], rel=0.02, abs=1)
     assert mix_sources(odd_docs, (1,)).count() == len(ODD) and mix_sources(no_docs, (1,)).count() == 0
+
+
+def test_classifier_takes_any_column_names(spark):
+    docs = spark.createDataFrame([(i, f"text {i} " * 5, "own", "own", "own") for i in range(8)], "doc_id long, text string, its_key string, its_label string, scored_text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(8)], "doc_id long, label int")
+    scored = quality_model.score_quality(docs, quality_model.train_quality(docs, labels), keep=docs.columns, into="kept0")
+    assert scored.columns == [*docs.columns, "kept0"] and scored.filter("scored_text = 'own' and kept0 between 0 and 1").count() == 8

@@ -20,3 +20,11 @@ def test_every_stage_takes_odd_and_no_rows(spark, root, odd_docs):
     for rows in (docs, docs.limit(0)):
         for _, stage in corpus_pipeline.STAGES:
             assert stage(spark, rows, root).count() <= 2 * 600 * rows.count()
+
+
+def test_near_copies_go_by_row(spark, root):
+    text = " ".join(f"word{i}" for i in range(60))
+    rows = [(1, text), (1, text), (1, "quite another text with an id that is taken"), (None, text + " more"), (2, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.drop_near_copies(spark, docs, root).collect()
+    assert sorted(map(str, (row.text for row in left))) == sorted(["None", "None", rows[2][1], next(row.text for row in left if row.text and row.text.startswith(text))])

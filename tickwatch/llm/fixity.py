@@ -34,11 +34,11 @@ def tree_levels(records: DataFrame, leaf_bits: int, branch_bits: int) -> list[Da
     return levels
 
 
-def differing(nodes: DataFrame, place: str, replicas: int) -> DataFrame:
-    """``archive`` and ``place`` of nodes that some replica lacks or holds with another hash."""
+def differing(nodes: DataFrame, place: str, holders: DataFrame) -> DataFrame:
+    """``archive`` and ``place`` of nodes that one of the archive's replicas lacks or holds with another hash."""
     return nodes.groupBy("archive", place).agg(
         F.min("hash").alias("low"), F.max("hash").alias("high"), F.count("*").alias("n")
-    ).filter((F.col("low") != F.col("high")) | (F.col("n") != replicas)).select("archive", place)
+    ).join(holders, "archive").filter((F.col("low") != F.col("high")) | (F.col("n") != F.size("names"))).select("archive", place)
 
 
 def audit_replicas(records: DataFrame, leaf_bits: int = LEAF_BITS, branch_bits: int = BRANCH_BITS) -> DataFrame:
@@ -46,7 +46,8 @@ def audit_replicas(records: DataFrame, leaf_bits: int = LEAF_BITS, branch_bits:
 
     ``records`` has ``archive``, ``replica``, ``offset`` (long, from 0) and ``content`` (string or binary). Returns ``archive``, ``offset``, ``replica``,
     ``hash`` (null if the replica lacks the record), ``agreed_hash``, what most replicas hold, and ``state``: 'missing', 'extra' (most lack it),
-    'corrupt', or 'disputed' if no version has a majority. Replicas that agree with the majority have no row. A null content is a
+    'corrupt', or 'disputed' if no version has a majority. Replicas that agree with the majority have no row. An archive's replicas are those that
+    hold any of its records. A null content is a
     record of its own kind, unlike an empty one; rows without archive, replica or offset take no part; a record that repeats at its offset
     counts with all its hashes.
     """
@@ -57,18 +58,18 @@ def audit_replicas(records: DataFrame, leaf_bits: int = LEAF_BITS, branch_bits:
     kept = stored(hashed, "record-hashes").groupBy("archive", "replica", "offset").agg(
         F.array_join(F.array_sort(F.collect_list("hash")), "+").alias("hash"))
     levels = tree_levels(kept, leaf_bits, branch_bits)
-    names = [row.replica for row in levels[0].select("replica").distinct().collect()]
-    replicas = len(names)
-    suspects = differing(levels[-1], "range", replicas)
+    holders = levels[0].groupBy("archive").agg(F.collect_set("replica").alias("names"))
+    suspects = differing(levels[-1], "range", holders)
     for level in reversed(levels[:-1]):
         parent = (F.shiftright(level["range"], branch_bits) == suspects["range"]) & (level["archive"] == suspects["archive"])
-        suspects = differing(level.join(suspects, parent, "left_semi"), "range", replicas)
+        suspects = differing(level.join(suspects, parent, "left_semi"), "range", holders)
     suspects = suspects.withColumnRenamed("archive", "its_archive")
     within = (F.shiftright("offset", leaf_bits) == F.col("range")) & (F.col("archive") == F.col("its_archive"))
     held = stored(kept.join(suspects, within, "left_semi"), "suspect-records")
-    every = held.select("archive", "offset").distinct().withColumn(
-        "replica", F.explode(F.array(*[F.lit(name) for name in names]).cast("array<string>")))
+    every = held.select("archive", "offset").distinct().join(holders, "archive").select(
+        "archive", "offset", F.size("names").alias("replicas"), F.explode("names").alias("replica"))
     versions = every.join(held, ["archive", "offset", "replica"], "left").withColumn("version", F.coalesce("hash", F.lit("")))
+    replicas = F.col("replicas")
     votes = versions.groupBy("archive", "offset", "version").agg(F.count("*").alias("votes"))
     most = votes.groupBy("archive", "offset").agg(F.max_by("version", "votes").alias("agreed"), F.max("votes").alias("votes"))
     majority = F.col("votes") * 2 > replicas

@@ -30,8 +30,8 @@ from tickwatch.session import stored
 COUNTED = 4
 #: Rows in one block of the product; a larger cluster is dealt to pairs of blocks.
 BLOCK_ROWS = 1500
-#: At most so many pairs of numbers, 20 MB, are sent to all executors; beyond it both sides are shuffled.
-BROADCAST_ROWS = 500_000
+#: At most so many tasks of rows, about 40 bytes each, are sent to all executors; beyond it both sides are shuffled.
+BROADCAST_TASKS = 500_000
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -148,8 +148,9 @@ def set_links(docs: DataFrame, signed: DataFrame, size: int, percent: int) -> Da
     Rows with equal keys tell in ``reached`` how many documents with other sets that set is linked with; they add up.
     """
     members = stored(clusters(signed), "clusters")
-    total = members.count()
     parts = F.ceil(F.col("rows") / BLOCK_ROWS)
+    sizes = members.groupBy("component").agg(F.count("*").alias("rows"))
+    total, dealt = (n or 0 for n in sizes.agg(F.sum("rows"), F.sum(F.col("rows") * parts)).first())
     own = F.pmod("node", F.col("parts"))
     # the side is -1 where a task compares all its rows, and else the row's part, of which the task has two
     whole = F.array(F.struct(
@@ -159,12 +160,12 @@ def set_links(docs: DataFrame, signed: DataFrame, size: int, percent: int) -> Da
         F.concat_ws(".", F.col("component"), F.least(own, other), F.greatest(own, other)).alias("name"),
         F.when(own == other, F.lit(-1).cast("long")).otherwise(own).alias("side")))
     tasks = (
-        members.join(members.groupBy("component").agg(F.count("*").alias("rows")), "component").withColumn("parts", parts)
+        members.join(sizes, "component").withColumn("parts", parts)
         .select("node", F.when(F.col("parts") == 1, whole).otherwise(pairs).alias("tasks"))
         .join(signed.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), "node")
     )
     wanted = tasks.select(F.col("doc_id").alias("its_id"), F.col("node").alias("its_node"), "tasks", "copies")
-    wanted = F.broadcast(wanted) if total <= BROADCAST_ROWS else wanted
+    wanted = F.broadcast(wanted) if dealt <= BROADCAST_TASKS else wanted
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

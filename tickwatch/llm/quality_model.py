@@ -172,7 +172,9 @@ def train_quality(docs: DataFrame, labels: DataFrame, label: str = "label", key:
         .select(F.col(key).alias("its_key"), F.col(label).cast("double").alias("its_label"))
         .orderBy(F.xxhash64("its_key"), "its_key", "its_label").limit(most_rows)
     )
-    sample = in_small_batches(docs).join(F.broadcast(chosen), F.col(key) == F.col("its_key"))
+    # Only columns named here, so that none of the documents' own can clash.
+    own = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), *[F.col(name).cast("double").alias(f"m{i}") for i, name in enumerate(metadata)])
+    sample = in_small_batches(own).join(F.broadcast(chosen), F.col("key") == F.col("its_key"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -188,8 +190,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, label: str = "label", key:
                 ], ["label", "buckets", "dense"])
 
     rows = (
-        sample.select(F.col(text).alias("text"), F.col("its_label").alias("label"),
-                      *[F.col(name).cast("double").alias(f"m{i}") for i, name in enumerate(metadata)])
+        sample.select("text", F.col("its_label").alias("label"), *[f"m{i}" for i in range(len(metadata))])
         .mapInArrow(extract, "label double, buckets binary, dense binary")
         .orderBy(F.xxhash64("buckets", "dense"), "label").toArrow()
     )
@@ -215,9 +216,9 @@ def score_quality(docs: DataFrame, model: FactorisationMachine, text: str = "tex
             yield pa.record_batch([*kept, pa.array(values)], schema=schema_of(batch, kept))
 
     def schema_of(batch: pa.RecordBatch, kept: list) -> pa.Schema:
-        return pa.schema([*[batch.schema.field(i) for i in range(len(kept))], pa.field(into, pa.float64())])
+        return pa.schema([*[batch.schema.field(i).with_name(name) for i, name in enumerate(keep)], pa.field(into, pa.float64())])
 
-    chosen = docs.select(*keep, F.col(text).alias("scored_text"),
+    chosen = docs.select(*[F.col(name).alias(f"kept{i}") for i, name in enumerate(keep)], F.col(text).alias("scored_text"),
                          *[F.col(name).cast("double").alias(alias) for name, alias in zip(metadata, inputs)])
     fields = StructType([*[docs.schema[name] for name in keep], StructField(into, DoubleType())])
     return in_small_batches(chosen).mapInArrow(score, fields)

@@ -20,10 +20,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwatch.llm.words import in_small_batches
+
 #: Vectors in one block of candidates, and in one block of queries.
 CANDIDATES, QUERIES = 8192, 512
-#: Shares of the lists that are read before bounds are compared.
-DEPTHS = (0.25, 1.0)
+#: Shares of the lists that are read before bounds are compared. Of vectors with many dimensions, bounds rarely part
+#: candidates earlier.
+DEPTHS = (0.9, 1.0)
 
 
 def exact_type(queries: np.ndarray, vectors: np.ndarray) -> type:
@@ -116,8 +119,8 @@ def exact_top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (
-        left.join(right, ["dims", "block"])
-        .repartition("block", "query_ids")
+        # A block of candidates stays in its task and meets the blocks of queries there, one at a time.
+        in_small_batches(left.hint("merge").join(right, ["dims", "block"]))
         .select("query_ids", "queries", "ids", "vectors")
         .mapInArrow(search, "query_id long, id long, score long")
         .withColumn("rank", F.row_number().over(best))

@@ -3,7 +3,7 @@
 Each dimension of a block of candidates is a list sorted by component. An anchor reads every list from the end
 that raises its inner product, scores each candidate it meets for the first time from its whole vector, and
 knows that no other can score more than the *threshold*, the product with the values read last. It
-stops when the threshold is below the k-th best score of each of its windows. Blocks are
+stops when the threshold is below the k-th best score of each of its windows, or when it has met every candidate. Blocks are
 searched apart and their winners merged.
 
 Candidates stay where their block is. Anchors, a small share of all rows, are sent to every block and pass
@@ -27,8 +27,8 @@ from tickwatch.session import stored
 
 #: Vectors in one block of candidates.
 BLOCK = 16_384
-#: Entries of each list that are read before the threshold is looked at first; then twice as many each time.
-FIRST_DEPTH = 32
+#: Entries of each list that are read before the threshold is looked at first; then four times as many each time.
+FIRST_DEPTH = 64
 ENDS = 2**63
 
 
@@ -42,30 +42,37 @@ class Candidates:
 
     def __post_init__(self):
         self.lists = np.argsort(self.vectors, axis=0, kind="stable").T.astype(np.int32)
+        # The largest component stands for all vectors when the type of scores is chosen.
+        self.largest = np.full((1, self.vectors.shape[1]), np.abs(self.vectors).max(initial=0))
+        self.typed = {}
 
     def best(self, anchor: int, label: int, vector: np.ndarray, windows: list[tuple[float, float]], k: int, same: bool):
         """For each window of scores, the places and scores of its ``k`` best candidates with the anchor's label, or with another.
 
         Also returns how many candidates were scored.
         """
-        kind = exact_type(vector, self.vectors)
-        vector, vectors = vector.astype(kind), self.vectors.astype(kind, copy=False)
+        kind = exact_type(vector, self.largest)
+        if kind not in self.typed:
+            self.typed[kind] = self.vectors.astype(kind)
+        vector, vectors = vector.astype(kind), self.typed[kind]
         size, used = len(self.ids), np.flatnonzero(vector)
         rising = vector[used] < 0
+        up, down = used[rising], used[~rising]
         met, scores, depth = np.zeros(size, bool), np.full(size, -np.inf, object if kind is object else np.float64), 0
         fits = ((self.labels == label) == same) & (self.ids != anchor)
         while True:
-            deeper = min(size, max(FIRST_DEPTH, 2 * depth)) if len(used) else size
-            lists = self.lists[used]
-            read = np.concatenate([lists[rising, depth:deeper].ravel(), lists[~rising, size - deeper:size - depth].ravel()])
-            fresh = np.ones(size, bool) if not len(used) else np.zeros(size, bool)
-            fresh[read] = True
+            deeper = min(size, max(FIRST_DEPTH, 4 * depth)) if len(used) else size
+            fresh = np.full(size, not len(used))
+            fresh[self.lists[up, depth:deeper]] = True
+            fresh[self.lists[down, size - deeper:size - depth]] = True
             new = np.flatnonzero(fresh & ~met)
             met[new] = True
-            scores[new] = vectors[new] @ vector
-            depth = deeper
-            last = np.where(rising, lists[:, depth - 1], lists[:, size - depth])
-            threshold = vector[used] @ vectors[last, used] if depth < size else -np.inf
+            # Most candidates are met at once; then it is cheaper to score all than to pick them out.
+            scores[new] = vectors[new] @ vector if 4 * len(new) < size else (vectors @ vector)[new]
+            depth = size if met.all() else deeper
+            threshold = -np.inf
+            if depth < size:
+                threshold = vector[up] @ vectors[self.lists[up, depth - 1], up] + vector[down] @ vectors[self.lists[down, size - depth], down]
             known = np.flatnonzero(met & fits)
             found = [self.leading(known[(scores[known] >= low) & (scores[known] <= high)], scores, k) for low, high in windows]
             if all(threshold < (scores[places[-1]] if len(places) == k else low) for places, (low, _) in zip(found, windows)) or depth == size:

@@ -33,6 +33,7 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rel: float =
             if out[c].dtype.kind in "mM":
                 out[c] = pd.to_datetime(out[c]).dt.tz_localize(None) if getattr(out[c].dt, "tz", None) else out[c]
             if out[c].dtype == object:
+                out[c] = out[c].astype(object).where(out[c].notna(), None)
                 out[c] = out[c].map(lambda v: tuple(v) if hasattr(v, "__len__") and not isinstance(v, (str, bytes)) else v)
         keys = [c for c in cols if out[c].dtype.kind != "f"] + [c for c in cols if out[c].dtype.kind == "f"]
         return out.sort_values(keys, na_position="last", key=lambda s: s.astype(str) if s.dtype == object else s).reset_index(drop=True)

@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from tickwatch import queries as q
 from tickwatch.operators import quality
 
 PRICE_SCHEMA = "fact_timestamp timestamp_ntz, asset_ticker string, asset_price double, traded_volume double"
@@ -78,3 +79,13 @@ def test_gate_verdict_and_row_quarantine(spark):
     rows = quality.quarantined_rows(prices, posts).collect()
     assert len(rows) == 1
     assert rows[0].failed_rules == ["asset_price_positive", "asset_ticker_in_set", "traded_volume_non_negative"]
+
+
+def test_quarantine_table_keeps_earlier_reports(spark, sf0001):
+    from tickwatch.session import checkpoint_root
+
+    first = q.quarantine_report(spark, sf0001).toPandas()
+    again = q.quarantine_report(spark, sf0001).toPandas()
+    reports = spark.read.parquet(f"{checkpoint_root(spark)}/quarantine_report/reports")
+    assert len(first) > 0 and len(first) == len(again)
+    assert reports.count() >= 2 * len(first) and reports.select("run_id").distinct().count() >= 2

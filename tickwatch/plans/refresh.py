@@ -3,8 +3,8 @@
 Publishing layout below a mart root::
 
     runs/<run_id>/dim_assets/                 Parquet
-    runs/<run_id>/fact_market_panic_index/    Parquet
-    runs/<run_id>/fact_market_anomalies/      Parquet
+    runs/<run_id>/fact_market_panic_index/    Parquet, split by event date
+    runs/<run_id>/fact_market_anomalies/      Parquet, split by event date
     _published/run_id=<run_id>/               one-row commit marker, written last
     quarantine_report/                        appended on every failed gate
     quarantined_rows/                         the failing rows of every failed gate
@@ -89,8 +89,14 @@ def release(built: dict[str, DataFrame]) -> None:
 
 
 def write_marts(built: dict[str, DataFrame], mart_root: str, run_id: str) -> None:
+    """Write the marts of a run, the fact marts by event date; rows of a date lie together in few files."""
     for name in MART_NAMES:
-        built[name].write.mode("errorifexists").parquet(f"{mart_root}/runs/{run_id}/{name}")
+        mart, path = built[name], f"{mart_root}/runs/{run_id}/{name}"
+        if "fact_timestamp" in mart.columns:
+            dated = mart.withColumn("event_date", F.to_date("fact_timestamp").cast("string"))
+            dated.repartitionByRange("event_date", "asset_ticker", "fact_timestamp").write.partitionBy("event_date").parquet(path)
+        else:
+            mart.write.parquet(path)
 
 
 def commit_run(spark: SparkSession, mart_root: str, run_id: str) -> None:
@@ -121,12 +127,35 @@ def current_run(spark: SparkSession, mart_root: str) -> str | None:
     return None if row is None else row[0]
 
 
-def published_mart(spark: SparkSession, mart_root: str, name: str) -> DataFrame:
-    """Read mart ``name`` of the newest committed run."""
+def published_mart(
+    spark: SparkSession, mart_root: str, name: str, since: str | None = None, until: str | None = None
+) -> DataFrame:
+    """Read mart ``name`` of the newest committed run.
+
+    Of a fact mart, ``since`` and ``until`` (ISO dates) choose event dates; files of other dates are not read.
+    """
     run_id = current_run(spark, mart_root)
     if run_id is None:
         raise FileNotFoundError(f"no published marts below {mart_root}")
-    return spark.read.parquet(f"{mart_root}/runs/{run_id}/{name}")
+    mart = spark.read.parquet(f"{mart_root}/runs/{run_id}/{name}")
+    if since:
+        mart = mart.filter(F.col("event_date") >= F.lit(since))
+    if until:
+        mart = mart.filter(F.col("event_date") <= F.lit(until))
+    return mart.drop("event_date")
+
+
+def store_report(report: DataFrame, path: str, run_id: str, error: str | None = None) -> None:
+    """Append the report of a failed gate to the quarantine table at ``path``; earlier reports stay."""
+    report.select(
+        F.lit(run_id).alias("run_id"), F.current_timestamp().alias("reported_at"), "*", F.lit(error).cast("string").alias("error"),
+    ).write.mode("append").parquet(path)
+
+
+def stored_report(spark: SparkSession, path: str, run_id: str) -> DataFrame:
+    """The report that a run appended to the quarantine table."""
+    columns = T.StructType([T.StructField("run_id", T.StringType()), *QUARANTINE_SCHEMA])
+    return spark.read.schema(columns).parquet(path).filter(F.col("run_id") == run_id).drop("run_id")
 
 
 def gate_rules() -> list[tuple[str, str]]:
@@ -180,13 +209,7 @@ def gated_refresh(
             release(built)
         commit_run(spark, mart_root, run_id)
     else:
-        report = quarantine.select(
-            F.lit(run_id).alias("run_id"),
-            F.current_timestamp().alias("reported_at"),
-            "*",
-            F.lit(error).cast("string").alias("error"),
-        )
-        report.write.mode("append").parquet(f"{mart_root}/quarantine_report")
+        store_report(quarantine, f"{mart_root}/quarantine_report", run_id, error)
         if error is None:
             quality.quarantined_rows(stg_prices, stg_posts).select(
                 F.lit(run_id).alias("run_id"), "*"

@@ -10,12 +10,14 @@ session's ``spark.checkpoint.dir`` and return what they read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwatch.operators import feedops, history, marts, quality, serving, staging
 from tickwatch.plans import refresh, timeline, warehouse
-from tickwatch.session import new_run_dir, stored
+from tickwatch.session import checkpoint_root, new_run_dir, stored
 from tickwatch.sources import feed, publish, seeds, tables
 
 
@@ -372,11 +374,12 @@ def gated_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
-    """The report a failed gate stores: failing rules with counts and table sizes."""
+    """The report of a failed gate, appended to one quarantine table: failing rules with counts and table sizes."""
     raw_p, raw_s = tables.raw_market_prices(spark, root), tables.raw_sentiment(spark, root)
-    return stored(refresh.quarantine_report(
-        staging.stg_market_prices(raw_p), staging.stg_sentiment(raw_s), raw_p, raw_s
-    ), "quarantine_report")
+    report = refresh.quarantine_report(staging.stg_market_prices(raw_p), staging.stg_sentiment(raw_s), raw_p, raw_s)
+    path, run_id = f"{checkpoint_root(spark)}/quarantine_report/reports", uuid.uuid4().hex
+    refresh.store_report(report, path, run_id)
+    return refresh.stored_report(spark, path, run_id)
 
 
 def build_models(spark: SparkSession, root: str) -> DataFrame:

@@ -461,3 +461,13 @@ def live_dashboard(spark: SparkSession, root: str) -> DataFrame:
     rows = live.landing_rows(spark, *[tables.stream_path(root, name) for name in ("raw_market_prices", "raw_sentiment")])
     live.start_live(rows, f"{work}/lake", f"{work}/checkpoint", trigger={"availableNow": True}).awaitTermination()
     return live.dashboard(spark, f"{work}/lake")
+
+
+def lake_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Land the stored topic log in lake tables, each event once; return what each event date holds."""
+    from tickwatch.streaming import ingest, landing
+
+    work = new_run_dir(spark, "lake_landing")
+    messages = ingest.stored_messages(spark, tables.stream_path(root, "feed_messages"))
+    landing.start_landing(messages, f"{work}/lake", f"{work}/checkpoint", trigger={"availableNow": True}).awaitTermination()
+    return landing.landed_days(spark, f"{work}/lake")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tickwatch import schemas
+from tickwatch.sources import lake
 
 
 def table_path(root: str, name: str) -> str:
@@ -74,14 +75,17 @@ def source_select(
 
     With ``use_seed_data`` the rows come from the landing table below ``root``
     unchanged, every repeat kept. Otherwise the same schema is read from
-    ``lake_root`` (an external location holding ``prices.parquet`` and
-    ``sentiment.parquet``), with the same result contract.
+    ``lake_root``: the lake that :mod:`tickwatch.streaming.landing` fills, or any location
+    holding ``prices.parquet`` and ``sentiment.parquet``.
     """
     name = {"prices": "raw_market_prices", "posts": "raw_sentiment"}[feed]
     if use_seed_data:
         return read_table(spark, root, name)
     if not lake_root:
         raise ValueError("lake_root is required when use_seed_data is false")
+    batch, parts = lake.current(spark, lake_root)
+    if batch >= 0:
+        return lake.read_parts(spark, lake.of_table(parts, name), schemas.LANDING[name])
     lake_name = {"prices": "prices", "posts": "sentiment"}[feed]
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(lake_root, lake_name))
 

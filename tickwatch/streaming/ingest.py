@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -108,8 +108,8 @@ def stored_messages(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(path)
 
 
-def ingest_log_rows(messages: DataFrame) -> DataFrame:
-    """Decoded messages with their route; works on a stream or a batch alike."""
+def ingest_log_rows(messages: DataFrame, *more: Column) -> DataFrame:
+    """Decoded messages with their route, and ``more`` columns made from key and value; works on a stream or a batch alike."""
     decoded = feed.decode(messages)
     route = (
         F.when(F.col("outcome") != "landed", F.lit("ingest_rejects"))
@@ -122,6 +122,7 @@ def ingest_log_rows(messages: DataFrame) -> DataFrame:
             F.when(keep_bytes, F.col(c)).alias(c) if c in ("msg_key", "msg_value") else F.col(c)
             for c in LOG_COLUMNS
         ],
+        *more,
         route.alias("route"),
     )
 

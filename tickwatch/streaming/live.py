@@ -64,7 +64,7 @@ def _date(time: str) -> Column:
     return F.to_date(time).cast("string")
 
 
-def _landed_date(table: Column) -> Column:
+def landed_date(table: Column) -> Column:
     """The event date, or for messages that did not land and have none, the date they arrived."""
     arrived = F.date_from_unix_date(F.floor(F.unix_micros("broker_ts") / 86_400_000_000).cast("int")).cast("string")
     return F.when(table == "ingest_rejects", arrived).otherwise(_date("timestamp"))
@@ -81,7 +81,7 @@ def gated_rows(rows: DataFrame) -> DataFrame:
         route == POSTS, quality.broken_rules(rows, quality.LANDED_ROW_RULES[POSTS]))
     aside = F.size("failed_rules") > 0
     table = F.when(aside & (route == PRICES), QUARANTINE[PRICES]).when(aside & (route == POSTS), QUARANTINE[POSTS]).otherwise(route)
-    return rows.withColumn("failed_rules", broken).withColumn("table", table).withColumn("event_date", _landed_date(route)).drop("route")
+    return rows.withColumn("failed_rules", broken).withColumn("table", table).withColumn("event_date", landed_date(route)).drop("route")
 
 
 def merge_parts(spark: SparkSession, parts: Sequence[Part], columns: StructType, root: str, batch_id: int) -> list[Part]:
@@ -90,7 +90,7 @@ def merge_parts(spark: SparkSession, parts: Sequence[Part], columns: StructType,
     out = [p for p in parts if p not in crowded]
     for table in {p.table for p in crowded}:
         rows = read_parts(spark, of_table(crowded, table), columns).withColumn("table", F.lit(table))
-        out += write_parts(rows.withColumn("event_date", _landed_date(F.col("table"))), root, batch_id, "timestamp")
+        out += write_parts(rows.withColumn("event_date", landed_date(F.col("table"))), root, batch_id, "timestamp")
     return out
 
 

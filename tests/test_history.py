@@ -1,12 +1,14 @@
-"""Bars, incidents and forward returns against plain Python; feeds against whole marts."""
+"""Bars, incidents, contagion and forward returns against plain Python; feeds against whole marts."""
 
 from bisect import bisect_left
+from collections import Counter
+from datetime import datetime, timedelta
 
 import pandas as pd
 import pytest
 
 from tickwatch import queries as q
-from tickwatch.operators import marts, serving, staging
+from tickwatch.operators import history, marts, serving, staging
 from tickwatch.sources import tables
 
 from . import models
@@ -53,6 +55,39 @@ def test_incidents(spark, scored):
         "asset_ticker", "started_at", "ended_at", "flagged_ticks", "peak_volatility", "low_price", "high_price"]), 1e-6)
 
 
+def plain_contagion(incidents, minutes):
+    """Every pair of incidents, one after the other."""
+    counts, cases = Counter(ticker for ticker, _ in incidents), set()
+    for leader, led_at in incidents:
+        cases |= {(leader, led_at, follower) for follower, at in incidents
+                  if follower != leader and pd.Timedelta(0) < at - led_at <= pd.Timedelta(minutes=minutes)}
+    followed, usual = Counter((leader, follower) for leader, _, follower in cases), Counter(follower for _, _, follower in cases)
+    rows = []
+    for (leader, follower), n in followed.items():
+        share, common = n / counts[leader], usual[follower] / (len(incidents) - counts[follower])
+        rows.append((leader, follower, counts[leader], n, share, common, share / common))
+    return pd.DataFrame(rows, columns=["leader", "follower", "leader_incidents", "followed", "follow_share", "usual_share", "lift"])
+
+
+def test_contagion(spark, scored):
+    root = scored[0]
+    incidents = q.anomaly_incidents(spark, root).toPandas()
+    expected = plain_contagion(list(zip(incidents.asset_ticker, incidents.started_at)), 5)
+    assert_same_rows(q.anomaly_contagion(spark, root).toPandas(), expected)
+
+
+def test_contagion_counts_an_incident_once(spark):
+    # Made-up starts, in minutes: ties, both ends of the wait, and followers that come twice within it.
+    starts = [("a", 0), ("a", 30), ("b", 0), ("b", 10), ("b", 16), ("c", 10), ("c", 20), ("c", 40), ("a", -7), ("B", -1), ("d", 500)]
+    incidents = [(ticker, datetime(1970, 1, 1) + timedelta(minutes=at)) for ticker, at in starts]
+    given = spark.createDataFrame(incidents, "asset_ticker string, started_at timestamp_ntz")
+    for minutes in (5, 10, 20):
+        expected = plain_contagion(incidents, minutes)
+        assert len(expected) > 1
+        assert_same_rows(history.anomaly_contagion(given, minutes).toPandas(), expected)
+    assert history.anomaly_contagion(given.limit(0)).count() == 0
+
+
 def test_forward_returns(spark, scored):
     root, _, _, _, named = scored
     rows = []

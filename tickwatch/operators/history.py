@@ -1,4 +1,4 @@
-"""Long-term views of the marts: price bars, anomaly incidents, and returns after panic.
+"""Long-term views of the marts: price bars, anomaly incidents, who announces whom, and returns after panic.
 
 Each first condenses ticks with grouped aggregates, which Spark combines before
 it shuffles. Windows run over what is left, one row per ticker and minute, so a hot
@@ -86,6 +86,34 @@ def anomaly_incidents(anomalies: DataFrame, gap_minutes: int = INCIDENT_GAP_MINU
     ).drop("run")
 
 
+def anomaly_contagion(incidents: DataFrame, minutes: int = INCIDENT_GAP_MINUTES) -> DataFrame:
+    """How often an incident of one ticker, the leader, is followed within ``minutes`` by one of another.
+
+    One row per pair with such a case. ``lift`` compares the leader's share of followed incidents with that of
+    all tickers but the follower. An incident meets only those of its own stretch of ``minutes`` and of the next, and
+    a ticker has few incidents in one: the work grows with time and with the pairs that the result may list.
+    """
+    starts = stored(incidents.select("asset_ticker", "started_at"), "incident-starts")
+    per_ticker = starts.groupBy("asset_ticker").agg(F.count(F.lit(1)).alias("leader_incidents"))
+    total = per_ticker.agg(F.sum("leader_incidents")).first()[0] or 0
+    span = minutes * MICROS_PER_MINUTE
+    at = ntz_micros(F.col("started_at"))
+    stretch = F.floor(at / span)
+    leaders = starts.select(F.col("asset_ticker").alias("leader"), at.alias("led_at"), F.explode(F.array(stretch, stretch + 1)).alias("stretch"))
+    followers = starts.select(F.col("asset_ticker").alias("follower"), at.alias("followed_at"), stretch.alias("stretch"))
+    wait = F.col("followed_at") - F.col("led_at")
+    cases = leaders.join(followers, "stretch").filter((wait > 0) & (wait <= span) & (F.col("leader") != F.col("follower")))
+    pairs = cases.groupBy("leader", "follower").agg(F.count_distinct("led_at").alias("followed"))
+    of_follower = per_ticker.select(F.col("asset_ticker").alias("follower"), F.col("leader_incidents").alias("own"))
+    usual = F.sum("followed").over(Window.partitionBy("follower")) / (F.lit(total) - F.col("own"))
+    return (
+        pairs.join(per_ticker.withColumnRenamed("asset_ticker", "leader"), "leader").join(of_follower, "follower")
+        .withColumn("follow_share", F.col("followed") / F.col("leader_incidents")).withColumn("usual_share", usual)
+        .select("leader", "follower", "leader_incidents", "followed", "follow_share", "usual_share",
+                (F.col("follow_share") / F.col("usual_share")).alias("lift"))
+    )
+
+
 def panic_forward_returns(panic: DataFrame, minutes: Sequence[int] = HORIZON_MINUTES) -> DataFrame:
     """Mean return from each reading to the first one ``minutes`` later, plain and weighted by panic.
 

@@ -254,6 +254,11 @@ def anomaly_incidents(spark: SparkSession, root: str) -> DataFrame:
     return history.anomaly_incidents(fact_market_anomalies(spark, root))
 
 
+def anomaly_contagion(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of tickers of which one's anomaly incidents are soon followed by the other's."""
+    return history.anomaly_contagion(anomaly_incidents(spark, root))
+
+
 def panic_forward_returns(spark: SparkSession, root: str) -> DataFrame:
     """How prices moved after each panic reading, per ticker and horizon."""
     return history.panic_forward_returns(fact_market_panic_index(spark, root))

@@ -1,5 +1,7 @@
 """The live job against batch marts of the rows that pass the gate, for different cuts and after stops."""
 
+import math
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -38,6 +40,19 @@ def log(spark, sf0001, tmp_path_factory):
     return f"{folder}/part-*"
 
 
+def assert_same_summaries(spark, root, panic, **dates):
+    """Stored summaries against all rows of the mart: the range exactly, percentiles within 1 % of the ranks."""
+    assert tuple(live.panic_range(spark, root, **dates).first()) == (panic.market_panic_index.min(), panic.market_panic_index.max())
+    rows = live.panic_distribution(spark, root, **dates).collect()
+    assert {r.asset_ticker: r.ticks for r in rows} == panic.asset_ticker.value_counts().to_dict()
+    for r in rows:
+        values = panic.market_panic_index[panic.asset_ticker == r.asset_ticker]
+        for share, found in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            rank = math.ceil(share * len(values))
+            assert (values == found).any()
+            assert (values < found).sum() + 1 - 0.01 * len(values) <= rank <= (values <= found).sum() + 0.01 * len(values)
+
+
 def test_result_holds_for_any_cut_and_after_stops(spark, sf0001, log, workdir, monkeypatch):
     ticks, posts = expected_inputs(q.landed_prices(spark, sf0001), q.landed_posts(spark, sf0001))
     expected = marts.fact_market_panic_index(ticks, posts).toPandas()
@@ -64,6 +79,8 @@ def test_result_holds_for_any_cut_and_after_stops(spark, sf0001, log, workdir, m
     assert_same_rows(live.published_mart(spark, root, "fact_market_panic_index").toPandas(), expected)
     assert_same_rows(live.published_mart(spark, root, "fact_market_anomalies").toPandas(), marts.fact_market_anomalies(ticks).toPandas(), 1e-6)
 
+    assert_same_summaries(spark, root, expected)
+
     done, parts = lake.current(spark, root)
     stored = {table: sum(p.rows for p in parts if p.table == table) for table in live.LANDED}
     assert stored["raw_market_prices"] + stored["quarantined_prices"] == q.landed_prices(spark, sf0001).count()
@@ -118,3 +135,5 @@ def test_one_day_is_read_for_one_day(spark, sf001, workdir):
     day = live.published_mart(spark, f"{workdir}/lake", "fact_market_panic_index", since=last, until=last)
     assert day.count() == whole.filter(F.to_date("fact_timestamp") == last).count()
     assert all(f"event_date={last}" in path for path in day.inputFiles())
+    assert_same_summaries(spark, f"{workdir}/lake", whole.toPandas())
+    assert_same_summaries(spark, f"{workdir}/lake", day.toPandas(), since=last, until=last)

@@ -9,7 +9,8 @@ Each micro-batch goes through the same steps, on tables split by event date (:mo
    later date needs of an earlier one, so they also tell which later dates the new rows change.
 3. Marts of the changed dates are computed again from the landed rows of these dates and the tails before them.
    No other date is read, however old a late row is.
-4. The newest rows of each ticker and the dashboard pages follow from the published dates.
+4. The newest rows of each ticker, a summary of its panic index with a quantile sketch, and the dashboard pages
+   follow from the published dates.
 5. One manifest publishes all of it, consumer positions included.
 
 A batch that was published is skipped when it comes again after a stop, and one that was not leaves
@@ -48,6 +49,10 @@ SCORED = (
     "social_sentiment_score double, anomaly_key string, local_volatility_score double, is_structural_anomaly boolean"
 )
 NEWEST = "fact_timestamp timestamp_ntz, asset_ticker string, asset_price double, market_panic_index double, social_sentiment_score double"
+#: Numbers of a ticker's panic index on one date; those of several dates merge.
+SUMMARY = "asset_ticker string, ticks long, min_index double, max_index double, index_sketch binary"
+#: Size of the quantile sketches; merged ones miss a rank by about 0.3 % of the rows.
+SKETCH_SIZE = 1000
 POSITIONS = "topic string, kafka_partition int, committed_offset long"
 PAGES = (
     "page string, position int, fact_timestamp timestamp_ntz, asset_ticker string, asset_price double, market_panic_index double, "
@@ -150,6 +155,14 @@ def newest_of_days(spark: SparkSession, scored: Sequence[Part]) -> DataFrame:
     return last.select("event_date", "r.*").withColumn("table", F.lit("newest_ticks"))
 
 
+def day_summaries(spark: SparkSession, scored: Sequence[Part]) -> DataFrame:
+    """The panic index of each ticker on each date of ``scored`` in a few numbers and a sketch."""
+    index = F.col("market_panic_index")
+    return read_parts(spark, scored, SCORED).groupBy("asset_ticker", _date("fact_timestamp").alias("event_date")).agg(
+        F.count(F.lit(1)).alias("ticks"), F.min(index).alias("min_index"), F.max(index).alias("max_index"),
+        F.kll_sketch_agg_double(index, SKETCH_SIZE).alias("index_sketch")).withColumn("table", F.lit("day_summaries"))
+
+
 def dashboard_pages(spark: SparkSession, parts: Sequence[Part], new: Sequence[Part]) -> DataFrame:
     """The lines of all four pages in order, from the newest dates of the marts, the newest rows and the new posts."""
     def numbered(page: str, lines: DataFrame, order: Sequence[Column]) -> DataFrame:
@@ -211,8 +224,8 @@ def apply_batch(rows: DataFrame, batch_id: int, root: str, chunks: int | None =
         if chunks is None and max(sum(p.rows for p in some) for some in own.values()) <= rolling.LEAST_CHUNK_ROWS:
             chunks = 1  # no series can need a cut
         scored = write_parts(scored_days(days[PRICES], days[POSTS], chunks), root, batch_id, "asset_ticker", "fact_timestamp")
-        parts = [p for p in parts if p.table not in ("scored_ticks", "newest_ticks") or p.event_date not in dates]
-        parts += scored + write_parts(newest_of_days(spark, scored), root, batch_id)
+        parts = [p for p in parts if p.table not in ("scored_ticks", "newest_ticks", "day_summaries") or p.event_date not in dates]
+        parts += scored + write_parts(newest_of_days(spark, scored).unionByName(day_summaries(spark, scored), allowMissingColumns=True), root, batch_id)
     small = dashboard_pages(spark, parts, new).unionByName(read_positions(spark, old, new), allowMissingColumns=True)
     written = write_parts(small.withColumn("event_date", F.lit(None).cast("string")), root, batch_id)
     parts = [p for p in parts if p.table not in ("pages", "consumer_positions")] + written
@@ -248,11 +261,30 @@ def start_live(rows: DataFrame, root: str, checkpoint: str, trigger: dict | None
     )
 
 
+def published_days(spark: SparkSession, root: str, table: str, since: str | None, until: str | None) -> list[Part]:
+    """The published parts of a table from date ``since`` to ``until`` (ISO dates); rows without a date count as oldest."""
+    parts = of_table(lake.current(spark, root)[1], table)
+    return [p for p in parts if (since or "") <= (p.event_date or "") <= (until or "9")]
+
+
 def published_mart(spark: SparkSession, root: str, name: str, since: str | None = None, until: str | None = None) -> DataFrame:
     """A fact mart as published, of all dates or of those from ``since`` to ``until`` (ISO dates); other dates are not read."""
     columns = {"fact_market_panic_index": marts.PANIC_COLUMNS, "fact_market_anomalies": marts.ANOMALY_COLUMNS}[name]
-    parts = of_table(lake.current(spark, root)[1], "scored_ticks")
-    return read_parts(spark, [p for p in parts if (since or "") <= (p.event_date or "") <= (until or "9")], SCORED).select(*columns)
+    return read_parts(spark, published_days(spark, root, "scored_ticks", since, until), SCORED).select(*columns)
+
+
+def panic_range(spark: SparkSession, root: str, since: str | None = None, until: str | None = None) -> DataFrame:
+    """Least and greatest panic index of all dates or some, from the dates' summaries; no mart is read."""
+    days = read_parts(spark, published_days(spark, root, "day_summaries", since, until), SUMMARY)
+    return days.agg(F.min("min_index").alias("min_index"), F.max("max_index").alias("max_index"))
+
+
+def panic_distribution(spark: SparkSession, root: str, since: str | None = None, until: str | None = None) -> DataFrame:
+    """Each ticker's number of ticks and its approximate median, 90th and 99th percentile of the panic index, from the same summaries."""
+    days = read_parts(spark, published_days(spark, root, "day_summaries", since, until), SUMMARY)
+    merged = days.groupBy("asset_ticker").agg(F.sum("ticks").alias("ticks"), F.kll_merge_agg_double("index_sketch", SKETCH_SIZE).alias("sketch"))
+    points = F.kll_sketch_get_quantile_double("sketch", F.array(F.lit(0.5), F.lit(0.9), F.lit(0.99)))
+    return merged.withColumn("p", points).select("asset_ticker", "ticks", *[F.col("p")[i].alias(f"p{n}") for i, n in enumerate((50, 90, 99))])
 
 
 def page_lines(spark: SparkSession, parts: Sequence[Part], page: str) -> DataFrame:

@@ -5,7 +5,8 @@ that product small without losing a link:
 
 * Texts with equal sets are one row of the matrix.
 * A row can only link to another if they share one of its first few n-grams in any common order, few because two sets that
-  overlap by 90 % miss a tenth of each at most. With the rarest first, most rows share none of those and drop out.
+  overlap by 90 % miss a tenth of each at most. With the rarest first, most rows share none of those and drop out. Rows of
+  very different sizes can't link, so they don't meet either.
 * Rows that may link are gathered in blocks, and the product is formed block by block. It adds up overlap counts and
   discards pairs below the bound that their sizes set. A block counts all links of each row, and returns those that connect
   its rows. Where a cluster is dealt to pairs of blocks, each pair of rows is counted in one of them.
@@ -26,8 +27,8 @@ from tickwatch.llm.components import connected_components
 from tickwatch.llm.words import hash_words, in_small_batches, mix
 from tickwatch.session import stored
 
-#: Frequencies are counted for one n-gram in so many, which come first in the common order.
-COUNTED = 4
+#: The n-grams that matter are the rarest of those whose frequency is counted: up to so many of a hundred of these.
+MATTER = 40
 #: Rows in one block of the product; a larger cluster is dealt to pairs of blocks.
 BLOCK_ROWS = 1500
 #: At most so many tasks of rows, about 40 bytes each, are sent to all executors; beyond it both sides are shuffled.
@@ -54,6 +55,14 @@ def set_key(grams: np.ndarray) -> int:
     return int.from_bytes(xxhash.xxh3_64_digest(grams.tobytes()), "big", signed=True)
 
 
+def counted_one_in(percent: int) -> int:
+    """Frequencies are counted for one n-gram in so many, a power of two; those come first in the common order.
+
+    The lower the similarity, the more n-grams matter and the more are counted, so that those which many texts share stay out.
+    """
+    return 1 << (max(1, MATTER // max(1, 100 - percent)).bit_length() - 1)
+
+
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for low in range(0, batch.num_rows, rows):
@@ -67,13 +76,15 @@ def signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
     in order. ``room`` is how many matter, less those counted.
     """
 
+    one_in = np.uint64(counted_one_in(percent))
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             rows = []
             for grams in shingle_sets(batch.column(1), size):
                 n = len(grams)
                 matter = n + (-n * percent // 100) + 1
-                counted = grams % np.uint64(COUNTED) == 0
+                counted = grams % one_in == 0
                 room = matter - int(counted.sum())
                 chosen = np.concatenate([grams[counted], grams[~counted][:max(0, room)]])
                 rows.append((n, set_key(grams) if n else None, chosen.view(np.int64) if n else np.zeros(0, np.int64), room))
@@ -85,22 +96,29 @@ def signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return in_small_batches(docs).select("doc_id", "text").mapInArrow(sign, f"doc_id {kind}, n_shingles long, node long, grams array<bigint>, room int")
 
 
-def clusters(signed: DataFrame) -> DataFrame:
-    """``node`` and ``component`` of all sets that share one of their first n-grams with another set."""
-    rows = signed.filter("node is not null").select("node", "room", F.explode("grams").alias("gram"))
+def clusters(signed: DataFrame, percent: int) -> DataFrame:
+    """``node`` and ``component`` of all sets that share one of their first n-grams with another set of a similar size.
+
+    Linked sets differ in size by the factor of one size class at most, so they meet in the class of one of them or the next.
+    """
+    rows = signed.filter("node is not null").select("node", "room", "n_shingles", F.explode("grams").alias("gram"))
     shared = rows.groupBy("gram").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("uses"))
     shared = shared.filter("low < high").select("gram", "uses")
-    counted = F.pmod("gram", F.lit(COUNTED)) == 0
+    counted = F.pmod("gram", F.lit(counted_one_in(percent))) == 0
     of_set = Window.partitionBy("node", "counted")
     first = (
-        rows.join(shared, "gram").groupBy("node", "gram", "room", "uses").agg(F.lit(0)).withColumn("counted", counted)
+        rows.join(shared, "gram").groupBy("node", "gram", "room", "n_shingles", "uses").agg(F.lit(0)).withColumn("counted", counted)
         .withColumn("after", F.count("*").over(of_set) - F.row_number().over(of_set.orderBy("uses", "gram")))
         # counted n-grams that no other set has come first, then those shared by few
-        .filter(~F.col("counted") | (F.col("after") >= -F.col("room"))).select("gram", "node")
+        .filter(~F.col("counted") | (F.col("after") >= -F.col("room"))).select("gram", "node", "n_shingles")
     )
     first = stored(first, "shared-grams")
-    hubs = first.groupBy("gram").agg(F.min("node").alias("hub"))
-    return connected_components(first.join(hubs, "gram").select(F.col("node").alias("a"), F.col("hub").alias("b")))
+    # a little wider than the bound, for rounding
+    own = F.floor(F.log(F.col("n_shingles")) / (1.001 * math.log(100 / percent))) if percent < 100 else F.col("n_shingles")
+    sized = first.select("gram", "node", F.explode(F.array(own, own + 1)).alias("size_class"))
+    hubs = sized.groupBy("gram", "size_class").agg(F.min("node").alias("hub"))
+    near = sized.join(hubs, ["gram", "size_class"]).filter("node != hub")
+    return connected_components(near.select(F.col("node").alias("a"), F.col("hub").alias("b")))
 
 
 def block_links(grams: list[np.ndarray], percent: int, sides: np.ndarray, copies: np.ndarray) -> tuple[list[tuple[int, int]], np.ndarray]:
@@ -147,7 +165,7 @@ def set_links(docs: DataFrame, signed: DataFrame, size: int, percent: int) -> Da
 
     Rows with equal keys tell in ``reached`` how many documents with other sets that set is linked with; they add up.
     """
-    members = stored(clusters(signed), "clusters")
+    members = stored(clusters(signed, percent), "clusters")
     parts = F.ceil(F.col("rows") / BLOCK_ROWS)
     sizes = members.groupBy("component").agg(F.count("*").alias("rows"))
     total, dealt = (n or 0 for n in sizes.agg(F.sum("rows"), F.sum(F.col("rows") * parts)).first())

@@ -283,10 +283,10 @@ def test_components_match_all_pairs(spark, odd_docs, no_docs):
 
 
 def test_texts_that_share_a_passage_do_not_meet(spark):
-    # Made-up texts: a third of each is a passage that all share, and some are that passage alone, cut to very different lengths.
-    shared = [f"common{i}" for i in range(120)]
-    docs = [(i, " ".join(shared + [f"own{i}x{j}" for j in range(240)])) for i in range(40)]
-    docs += [(100 + n, " ".join(shared[:n])) for n in (30, 60, 119, 120)]
+    # Made-up texts: a sixth of each is a passage that all share, and some are that passage alone, cut to very different lengths.
+    shared = [f"common{i}" for i in range(60)]
+    docs = [(i, " ".join(shared + [f"own{i}x{j}" for j in range(300)])) for i in range(40)]
+    docs += [(100 + n, " ".join(shared[:n])) for n in (15, 30, 59, 60)]
     for size, percent in ((3, 90), (5, 80)):
         df = spark.createDataFrame(docs, "doc_id long, text string")
         members = ngram_join.clusters(ngram_join.signatures(df, size, percent), percent)

@@ -28,7 +28,7 @@ from tickwatch.llm.words import hash_words, in_small_batches, mix
 from tickwatch.session import stored
 
 #: The n-grams that matter are the rarest of those whose frequency is counted: up to so many of a hundred of these.
-MATTER = 40
+MATTER = 60
 #: Rows in one block of the product; a larger cluster is dealt to pairs of blocks.
 BLOCK_ROWS = 1500
 #: At most so many tasks of rows, about 40 bytes each, are sent to all executors; beyond it both sides are shuffled.
@@ -56,11 +56,11 @@ def set_key(grams: np.ndarray) -> int:
 
 
 def counted_one_in(percent: int) -> int:
-    """Frequencies are counted for one n-gram in so many, a power of two; those come first in the common order.
+    """Frequencies are counted for one n-gram in so many, four at most; those come first in the common order.
 
     The lower the similarity, the more n-grams matter and the more are counted, so that those which many texts share stay out.
     """
-    return 1 << (max(1, MATTER // max(1, 100 - percent)).bit_length() - 1)
+    return min(4, max(1, MATTER // max(1, 100 - percent)))
 
 
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
@@ -84,7 +84,7 @@ def signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
             for grams in shingle_sets(batch.column(1), size):
                 n = len(grams)
                 matter = n + (-n * percent // 100) + 1
-                counted = grams % one_in == 0
+                counted = (grams >> np.uint64(1)) % one_in == 0
                 room = matter - int(counted.sum())
                 chosen = np.concatenate([grams[counted], grams[~counted][:max(0, room)]])
                 rows.append((n, set_key(grams) if n else None, chosen.view(np.int64) if n else np.zeros(0, np.int64), room))
@@ -104,7 +104,7 @@ def clusters(signed: DataFrame, percent: int) -> DataFrame:
     rows = signed.filter("node is not null").select("node", "room", "n_shingles", F.explode("grams").alias("gram"))
     shared = rows.groupBy("gram").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("uses"))
     shared = shared.filter("low < high").select("gram", "uses")
-    counted = F.pmod("gram", F.lit(counted_one_in(percent))) == 0
+    counted = F.shiftrightunsigned("gram", 1) % counted_one_in(percent) == 0
     of_set = Window.partitionBy("node", "counted")
     first = (
         rows.join(shared, "gram").groupBy("node", "gram", "room", "n_shingles", "uses").agg(F.lit(0)).withColumn("counted", counted)

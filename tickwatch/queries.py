@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwatch.operators import feedops, history, marts, quality, serving, staging
+from tickwatch.operators import feedops, forecast, history, marts, quality, serving, staging
 from tickwatch.plans import refresh, timeline, warehouse
 from tickwatch.session import checkpoint_root, new_run_dir, stored
 from tickwatch.sources import feed, publish, seeds, tables
@@ -264,6 +264,11 @@ def panic_forward_returns(spark: SparkSession, root: str) -> DataFrame:
     return history.panic_forward_returns(fact_market_panic_index(spark, root))
 
 
+def fall_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Learn from the first 70 % of readings how likely each is to drop within five minutes; forecast the rest."""
+    return forecast.fall_forecast(_stg_prices(spark, root), _stg_posts(spark, root), new_run_dir(spark, "fall_forecast"))
+
+
 # --- ingest and the topic log ------------------------------------------------
 
 def landed_prices(spark: SparkSession, root: str) -> DataFrame:

@@ -50,3 +50,21 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rel: float =
         else:
             bad = ~((x == y) | (x.isna() & y.isna()))
         assert not bad.any(), f"column {c}: {int(bad.sum())} mismatches, e.g.\n{a[bad].head()}\n{b[bad].head()}"
+
+
+def shuffled(df, metric: str = "shuffleBytesWritten") -> int:
+    """Run ``df`` and add up what its shuffles wrote; files that it reads are not traced back."""
+    df.collect()
+    total, nodes = 0, [df._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        name = node.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif name.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+        else:
+            if name == "ShuffleExchangeExec":
+                total += node.metrics().apply(metric).value()
+            nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return total

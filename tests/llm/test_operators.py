@@ -18,6 +18,7 @@ from tickwatch.llm.source_mix import mix_sources
 from tickwatch.llm.token_lengths import length_histogram
 from tickwatch.llm.words import hash_words
 
+from ..helpers import shuffled
 from .conftest import ODD, words
 
 
@@ -295,6 +296,15 @@ def test_texts_that_share_a_passage_do_not_meet(spark):
         assert {i: (n, c) for i, n, c in collected(out, "doc_id", "n_shingles", "component_id")} == brute_components(docs, size, percent)
 
 
+def test_ngrams_are_shuffled_once(spark):
+    # Made-up texts without a common word, but for the last two.
+    docs = [(i, " ".join(f"own{i}x{j}" for j in range(100))) for i in range(40)]
+    docs = spark.createDataFrame(docs + [(40, docs[-1][1] + " more")], "doc_id long, text string")
+    signed = ngram_join.signatures(docs, 5, 80)
+    grams = signed.selectExpr("sum(size(grams))").first()[0]
+    assert shuffled(ngram_join.first_shared_grams(signed, 80), "shuffleRecordsWritten") < 1.5 * grams
+
+
 def test_every_link_is_counted_once(spark, monkeypatch):
     random = np.random.default_rng(3)
     docs = []

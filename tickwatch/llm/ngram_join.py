@@ -96,23 +96,29 @@ def signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return in_small_batches(docs).select("doc_id", "text").mapInArrow(sign, f"doc_id {kind}, n_shingles long, node long, grams array<bigint>, room int")
 
 
-def clusters(signed: DataFrame, percent: int) -> DataFrame:
-    """``node`` and ``component`` of all sets that share one of their first n-grams with another set of a similar size.
-
-    Linked sets differ in size by the factor of one size class at most, so they meet in the class of one of them or the next.
-    """
+def first_shared_grams(signed: DataFrame, percent: int) -> DataFrame:
+    """``gram``, ``node`` and ``n_shingles``: the first n-grams of each set, without those that no other set has."""
     rows = signed.filter("node is not null").select("node", "room", "n_shingles", F.explode("grams").alias("gram"))
-    shared = rows.groupBy("gram").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("uses"))
-    shared = shared.filter("low < high").select("gram", "uses")
+    # Most n-grams stand in one text only: grouping them apart from the rows would shuffle them all twice.
+    of_gram, of_set = Window.partitionBy("gram"), Window.partitionBy("node", "counted")
+    shared = rows.select(
+        "*", F.min("node").over(of_gram).alias("low"), F.max("node").over(of_gram).alias("high"), F.count("*").over(of_gram).alias("uses")
+    ).filter("low < high")
     counted = F.shiftrightunsigned("gram", 1) % counted_one_in(percent) == 0
-    of_set = Window.partitionBy("node", "counted")
-    first = (
-        rows.join(shared, "gram").groupBy("node", "gram", "room", "n_shingles", "uses").agg(F.lit(0)).withColumn("counted", counted)
+    return (
+        shared.groupBy("node", "gram", "room", "n_shingles", "uses").agg(F.lit(0)).withColumn("counted", counted)
         .withColumn("after", F.count("*").over(of_set) - F.row_number().over(of_set.orderBy("uses", "gram")))
         # counted n-grams that no other set has come first, then those shared by few
         .filter(~F.col("counted") | (F.col("after") >= -F.col("room"))).select("gram", "node", "n_shingles")
     )
-    first = stored(first, "shared-grams")
+
+
+def clusters(signed: DataFrame, percent: int) -> DataFrame:
+    """``node`` and ``component`` of all sets that share one of their first n-grams with another set of a similar size.
+
+    Linked sets differ in size by the factor of one size class at most, so they meet in the class of one of them or the next.
+    """
+    first = stored(first_shared_grams(signed, percent), "shared-grams")
     # a little wider than the bound, for rounding
     own = F.floor(F.log(F.col("n_shingles")) / (1.001 * math.log(100 / percent))) if percent < 100 else F.col("n_shingles")
     sized = first.select("gram", "node", F.explode(F.array(own, own + 1)).alias("size_class"))

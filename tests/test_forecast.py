@@ -10,7 +10,7 @@ from tickwatch.operators import forecast, staging
 from tickwatch.sources import tables
 
 from .conftest import data_dir
-from .helpers import assert_same_rows
+from .helpers import assert_same_rows, shuffled
 
 WARNING = pd.Timedelta(minutes=5)
 TICKS = "fact_timestamp timestamp_ntz, asset_ticker string, asset_price double"
@@ -100,3 +100,11 @@ def test_without_readings_or_falls(spark, workdir):
     flat = spark.createDataFrame([(datetime(2026, 3, 2, 0, minute), "a", 1.0) for minute in range(40)], TICKS)
     chances = forecast.fall_forecast(flat, posts, f"{workdir}/flat").toPandas().fall_chance
     assert len(chances) == 12 and (chances < 0.1).all()
+
+
+def test_signals_shuffle_each_reading_twice_at_most(spark, sf001):
+    prices, posts = staged(spark, sf001)
+    readings = forecast.price_readings(prices)
+    moved = shuffled(forecast.with_signals(readings, posts), "shuffleRecordsWritten")
+    # Two rows for each reading, and the sums of its blocks.
+    assert moved < 5 * readings.count()

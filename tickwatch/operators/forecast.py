@@ -69,32 +69,27 @@ def _blocks(readings: DataFrame, posts: DataFrame) -> DataFrame:
 def with_signals(readings: DataFrame, posts: DataFrame) -> DataFrame:
     """Each reading with ``fell`` (null if nothing follows in time) and what was known at its time.
 
-    Readings of one ticker and time share all but their price, so they are worked out once for each such moment.
     Posts count from the end of their block on.
     """
-    level, at = F.ln("asset_price"), ntz_micros(F.col("fact_timestamp"))
-    moments = readings.groupBy("asset_ticker", at.alias("at")).agg(
-        F.count(F.lit(1)).alias("ticks"), F.sum(level).alias("level"), F.sum(level * level).alias("squares"),
-        F.min("asset_price").alias("lowest"))
-    # Each moment stands in its own block, and once more in the next one, where its warning ends.
-    shown = moments.withColumn("ends", F.explode(F.array(F.lit(False), F.lit(True)))).withColumn(
-        "shown_at", F.when(F.col("ends"), F.col("at") + _BLOCK).otherwise(F.col("at")))
-    shown = shown.select("asset_ticker", "at", "ends", "shown_at", floor_div(F.col("shown_at"), _BLOCK).alias("block"),
-                         *[F.when(~F.col("ends"), F.col(name)).alias(name) for name in (*_SUMS, "lowest")])
-    so_far = Window.partitionBy("asset_ticker", "block").orderBy("shown_at")
-    rest = Window.partitionBy("asset_ticker", "block").orderBy(F.col("shown_at").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    at, price = ntz_micros(F.col("fact_timestamp")), F.col("asset_price")
+    # Each price stands in its own block, and once more in the one before, at the first time whose warning covers it.
+    shown = readings.select("asset_ticker", "asset_price", at.alias("at"), F.explode(F.array(F.lit(False), F.lit(True))).alias("ahead"))
+    shown = shown.select("asset_ticker", "asset_price", "ahead", F.when(F.col("ahead"), F.col("at") - _BLOCK).otherwise(F.col("at")).alias("at"))
+    shown = shown.withColumn("block", floor_div(F.col("at"), _BLOCK))
+    own = F.when(~F.col("ahead"), price)
+    block = Window.partitionBy("asset_ticker", "block")
+    so_far, rest = block.orderBy("at"), block.orderBy(F.col("at").desc()).rangeBetween(Window.unboundedPreceding, -1)
     running = shown.select(
-        "asset_ticker", "at", "ends", "block",
-        F.when(F.col("ends"), F.min("lowest").over(so_far)).otherwise(F.min("lowest").over(rest)).alias("later"),
-        *[F.sum(name).over(so_far).alias(name) for name in _SUMS])
-    known = running.join(_blocks(readings, posts), ["asset_ticker", "block"], "left")
-    own = ~F.col("ends")
-    sums = [F.max(F.when(own, F.col(f"{memory}_{name}") + F.col(name))).alias(f"{memory}_{name}") for memory in MEMORIES for name in _SUMS]
-    told = [F.max(F.when(own, F.col(f"{memory}_{name}"))).alias(f"{memory}_{name}") for memory in MEMORIES for name in ("posts", "mood")]
-    by_moment = known.groupBy("asset_ticker", "at").agg(F.min("later").alias("later"), *sums, *told)
-    return readings.withColumn("at", at).join(by_moment, ["asset_ticker", "at"]).select(
-        "fact_timestamp", "asset_ticker", "asset_price",
-        (F.col("later") < (1 - FALL) * F.col("asset_price")).alias("fell"),
+        "asset_ticker", "asset_price", "at", "block", "ahead",
+        F.least(F.min(F.when(F.col("ahead"), price)).over(so_far), F.min(own).over(rest)).alias("later"),
+        F.count(own).over(so_far).alias("ticks"), F.sum(F.ln(own)).over(so_far).alias("level"),
+        F.sum(F.ln(own) * F.ln(own)).over(so_far).alias("squares")).filter(~F.col("ahead"))
+    sums = [(F.col(f"{memory}_{name}") + F.col(name)).alias(f"{memory}_{name}") for memory in MEMORIES for name in _SUMS]
+    told = [f"{memory}_{name}" for memory in MEMORIES for name in ("posts", "mood")]
+    known = running.join(_blocks(readings, posts), ["asset_ticker", "block"]).select("asset_ticker", "asset_price", "at", "later", *sums, *told)
+    return known.select(
+        micros_to_ntz(F.col("at")).alias("fact_timestamp"), "asset_ticker", "asset_price",
+        (F.col("later") < (1 - FALL) * price).alias("fell"),
         *[_finite(signal).alias(name) for name, signal in _signals().items()])
 
 

@@ -13,7 +13,7 @@ from tickwatch.sources import tables
 
 from . import models
 from .conftest import data_dir
-from .helpers import assert_same_rows
+from .helpers import assert_same_rows, shuffled
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -105,6 +105,11 @@ def test_forward_returns(spark, scored):
         "asset_ticker", "horizon_minutes", "readings", "mean_return", "panic_weighted_return"]), 1e-8)
 
 
+def test_forward_returns_shuffle_little(spark, sf001):
+    prices = tables.raw_market_prices(spark, sf001).count()
+    assert shuffled(q.panic_forward_returns(spark, sf001)) < 150 * prices
+
+
 def test_feeds_need_only_recent_rows(spark, scored):
     root, prices, posts, _, _ = scored
     panic = marts.panic_with_position(prices, posts)

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwatch.functions.timecols import MICROS_PER_MINUTE, floor_micros, micros_to_ntz, minute_floor, ntz_micros
+from tickwatch.functions.timecols import MICROS_PER_HOUR, MICROS_PER_MINUTE, floor_div, floor_micros, micros_to_ntz, minute_floor, ntz_micros
 from tickwatch.session import stored
 
 BAR_MINUTES = (1, 60, 1440)
@@ -118,30 +118,33 @@ def panic_forward_returns(panic: DataFrame, minutes: Sequence[int] = HORIZON_MIN
     """Mean return from each reading to the first one ``minutes`` later, plain and weighted by panic.
 
     Readings of one time share their exit, and the sum of ``exit / price - 1`` over them
-    needs only their count and the sum of ``1 / price``. The exit is looked up among the readings of its
-    minute, then in the next minute that has any.
+    needs only their count and the sum of ``1 / price``. For each horizon, exits are moved back in time by it, as they
+    have fewer columns than readings. A reading's exit is then the next one of its hour, or the first of the next hour that has any.
     """
     price, weight = F.col("asset_price"), F.col("market_panic_index")
     times = stored(
         panic.filter(_named_and_timed() & (price > 0)).groupBy("asset_ticker", "fact_timestamp").agg(
             F.count(F.lit(1)).alias("readings"), F.sum(1 / price).alias("inverse"), F.sum(weight).alias("weight"),
             F.sum(weight / price).alias("weighted_inverse"), F.min(price).alias("lowest")),
-        "readings")
-    exits = times.select("asset_ticker", F.col("fact_timestamp").alias("at"), F.col("lowest").alias("exit"))
-    entries = times.drop("lowest").withColumn("horizon_minutes", F.explode(F.array(*map(F.lit, minutes)))).withColumn(
-        "at", F.timestamp_add("MINUTE", F.col("horizon_minutes"), F.col("fact_timestamp"))).drop("fact_timestamp")
-    both = entries.unionByName(exits, allowMissingColumns=True).withColumn("minute", minute_floor(F.col("at")))
-
-    within = Window.partitionBy("asset_ticker", "minute").orderBy(F.col("at").desc())
-    before = Window.partitionBy("asset_ticker").orderBy(F.col("minute").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    later = both.groupBy("asset_ticker", "minute").agg(
-        F.min(F.when(F.col("exit").isNotNull(), F.struct("at", "exit")))["exit"].alias("first")
-    ).select("asset_ticker", "minute", F.last("first", ignorenulls=True).over(before).alias("later"))
+        "readings").withColumn("at", ntz_micros(F.col("fact_timestamp"))).drop("fact_timestamp")
+    horizons = sorted(set(minutes))
+    exits = times.select("asset_ticker", "at", F.col("lowest").alias("exit"), F.explode(F.array(*map(F.lit, horizons))).alias("horizon_minutes"))
+    exits = exits.withColumn("at", F.col("at") - F.col("horizon_minutes").cast("long") * MICROS_PER_MINUTE)
+    both = times.drop("lowest").unionByName(exits, allowMissingColumns=True).withColumn("hour", floor_div(F.col("at"), MICROS_PER_HOUR))
+
+    within = Window.partitionBy("asset_ticker", "hour").orderBy(F.col("at").desc())
+    before = Window.partitionBy("asset_ticker").orderBy(F.col("hour").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    of_horizon = {m: F.when(F.col("horizon_minutes") == m, F.col("exit")) for m in horizons}
+    hours = both.groupBy("asset_ticker", "hour").agg(
+        *[F.min_by("exit", F.when(F.col("horizon_minutes") == m, F.col("at"))).alias(f"first_{m}") for m in horizons])
+    later = hours.select("asset_ticker", "hour", *[F.last(f"first_{m}", ignorenulls=True).over(before).alias(f"later_{m}") for m in horizons])
+    found = both.select("*", *[F.last(exit_price, ignorenulls=True).over(within).alias(f"next_{m}") for m, exit_price in of_horizon.items()])
+    returns = F.explode(F.array(*[
+        F.struct(F.lit(m).alias("horizon_minutes"), F.coalesce(f"next_{m}", f"later_{m}").alias("exit")) for m in horizons]))
+    sums = ["readings", "inverse", "weight", "weighted_inverse"]
     found = (
-        both.withColumn("exit", F.last("exit", ignorenulls=True).over(within))
-        .filter(F.col("horizon_minutes").isNotNull())
-        .join(later, ["asset_ticker", "minute"])
-        .withColumn("exit", F.coalesce("exit", "later")).filter(F.col("exit").isNotNull())
+        found.filter(F.col("readings").isNotNull()).join(later, ["asset_ticker", "hour"])
+        .select("asset_ticker", *sums, returns.alias("found")).select("asset_ticker", *sums, "found.*").filter(F.col("exit").isNotNull())
     )
     exit_price = F.col("exit")
     return found.groupBy("asset_ticker", "horizon_minutes").agg(
